@@ -1,0 +1,52 @@
+"""Training examples in the form that MLlib takes.
+
+A tree ensemble reads its examples once per level of every tree: 750 times for the classifier.
+Features made of categories, months and quantities repeat heavily, so rows with equal features
+are first merged into one weighted example. Training then costs as much as there are distinct
+combinations, however many sales stand behind them, and no sale is left out.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterable, Sequence
+
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from shelfmart.errors import InputError
+from shelfmart.scratch import shared_folder
+
+FEATURES, LABEL, WEIGHT = "features", "label", "weight"
+
+
+def feature_vector(values: Iterable[Column]) -> Column:
+    """The values as an MLlib vector. A null becomes 0, the mean of a standardised feature."""
+    numbers = [F.coalesce(value.cast("double"), F.lit(0.0)) for value in values]
+    return array_to_vector(F.array(*numbers))
+
+
+def class_examples(cases: DataFrame, features: Sequence[str], label: str) -> DataFrame:
+    """One example per combination of features and class, weighted by its rows."""
+    groups = cases.groupBy(*features, F.col(label).cast("double").alias(LABEL))
+    return _pinned(groups.agg(F.count("*").alias(WEIGHT)), features)
+
+
+def mean_examples(cases: DataFrame, features: Sequence[str], target: str) -> DataFrame:
+    """One example per combination of features, with its mean target and weighted by its rows.
+
+    Under squared error these give the same split gains and leaf values as the rows themselves.
+    """
+    mean = F.avg(F.col(target).cast("double")).alias(LABEL)
+    return _pinned(cases.groupBy(*features).agg(mean, F.count(target).alias(WEIGHT)), features)
+
+
+def _pinned(examples: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Checkpoint the examples in a fixed order, so a task that runs again draws the same sample."""
+    shared_folder(examples.sparkSession)
+    vector = feature_vector(map(F.col, features)).alias(FEATURES)
+    ordered = examples.sortWithinPartitions(*features, LABEL)
+    pinned = ordered.select(vector, LABEL, WEIGHT).checkpoint()
+    if pinned.isEmpty():
+        raise InputError("there are no rows to train on")
+    return pinned
