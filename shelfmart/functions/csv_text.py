@@ -1,4 +1,4 @@
-"""Split CSV text into records and fields, and type the fields.
+"""SQL expressions that split CSV text into records and fields, and type the fields.
 
 Spark's CSV reader gives all files of a scan one column order, whereas each till has its own.
 These expressions keep the work in the JVM while letting every file bring its header. All
@@ -7,8 +7,7 @@ quantifiers are possessive, so the patterns neither backtrack nor recurse on lon
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from shelfmart.functions.sql_text import literal, literals
 
 # What tills and spreadsheets write for a missing value.
 NULL_TOKENS = ("", "NA", "N/A", "NULL", "NaN", "nan")
@@ -23,32 +22,32 @@ _WHOLE_NUMBER = r"\A-?[0-9]+\z"
 _DECIMAL_NUMBER = r"\A-?[0-9]+(?:\.[0-9]+)?\z"
 
 
-def split_records(text: Column) -> Column:
+def split_records(text: str) -> str:
     """The records of a file, header included. Empty lines are none; quoted line breaks stay."""
-    return F.regexp_extract_all(text, F.lit(_RECORD), 0)
+    return f"regexp_extract_all({text}, {literal(_RECORD)}, 0)"
 
 
-def split_fields(record: Column) -> Column:
-    """The fields of a record, still in their quotes."""
-    return F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_FIELD_AND_COMMA), 1)
+def split_fields(record: str) -> str:
+    """The fields of a record, still in their quotes. Most have none and take the quick way."""
+    careful = f"regexp_extract_all({record} || ',', {literal(_FIELD_AND_COMMA)}, 1)"
+    return f"""if(contains({record}, '"'), {careful}, split({record}, ','))"""
 
 
-def unquoted(field: Column) -> Column:
+def unquoted(field: str) -> str:
     """The text that a field stands for."""
-    in_quotes = field.like('"%"')
-    inner = field.substr(F.lit(2), F.length(field) - 2)
-    return F.when(in_quotes, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+    inner = f"substr({field}, 2, length({field}) - 2)"
+    return f"""if({field} LIKE '"%"', replace({inner}, '""', '"'), {field})"""
 
 
-def typed(text: Column, data_type: str) -> Column:
+def typed(text: str, data_type: str) -> str:
     """The text as ``data_type``; null for a null token and for what is unreadable or too large.
 
     Numbers must be plain digits, since a cast alone would also accept padding and exponents.
     """
     if data_type in ("int", "bigint"):
-        readable = text.rlike(_WHOLE_NUMBER)
+        readable = f"{text} RLIKE {literal(_WHOLE_NUMBER)}"
     elif data_type.startswith("decimal"):
-        readable = text.rlike(_DECIMAL_NUMBER)
+        readable = f"{text} RLIKE {literal(_DECIMAL_NUMBER)}"
     else:
-        readable = ~text.isin(*NULL_TOKENS)
-    return F.when(readable, text.try_cast(data_type))
+        readable = f"{text} NOT IN ({literals(NULL_TOKENS)})"
+    return f"if({readable}, try_cast({text} AS {data_type}), NULL)"

@@ -47,10 +47,10 @@ class Calendar:
 DEFAULT_CALENDAR = Calendar()
 
 
-def written_date(text: Column) -> Column:
+def written_date_sql(text: str) -> str:
     """The day with which the text starts as ``yyyy-MM-dd``, or null. No time zone shifts it."""
-    well_formed = text.rlike(r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}")
-    return F.when(well_formed, F.substring(text, 1, 10).try_cast("date"))
+    well_formed = f"{text} RLIKE '^(?!0000)[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}'"
+    return f"if({well_formed}, try_cast(left({text}, 10) AS date), NULL)"
 
 
 def fiscal_year(day: Column) -> Column:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from shelfmart.functions.presence import if_positive
 from shelfmart.functions.replies import CATALOG_DEFAULTS
+from shelfmart.functions.sql_text import literals
 
 AS_OF_YEAR = 2025
 BULK_QUANTITY = 3
@@ -50,7 +51,7 @@ def month_features(month: Column) -> dict[str, Column]:
     features = {}
     for name, wave in (("month_sin", math.sin), ("month_cos", math.cos)):
         values = [round(wave(angle), _WAVE_DECIMALS) + 0.0 for angle in _MONTH_ANGLES]
-        features[name] = F.get(F.lit(values), month - 1)
+        features[name] = F.get(F.expr(f"array({literals(values)})"), month - 1)
     return features
 
 

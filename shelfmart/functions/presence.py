@@ -6,7 +6,6 @@ import math
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DoubleType, FloatType
 
 
 def is_positive(number: Column) -> Column:
@@ -24,13 +23,6 @@ def has_text(text: Column) -> Column:
     return text.isNotNull() & (text != "")
 
 
-def is_missing(value: Column, data_type: DataType) -> Column:
-    """True for null and, in a floating-point column, for NaN."""
-    if isinstance(data_type, (DoubleType, FloatType)):
-        return value.isNull() | F.isnan(value)
-    return value.isNull()
-
-
 def if_positive(number: Column) -> Column:
     """The number, or null where 0, a negative number or NaN stands for "unknown"."""
     return F.when(is_positive(number), number)

@@ -63,7 +63,7 @@ class ProfitClassifier:
         return cls(encoder, scaler, trees)
 
     def score(self, flat: DataFrame, row_id: str) -> DataFrame:
-        """Add the ``probability`` of a high profit and the ``predicted`` class. Nothing is fitted."""
+        """Add the ``probability`` of a high profit and the ``predicted`` class."""
         vector = examples.feature_vector(map(self.scaler.scaled, CLASSIFIER_FEATURES))
         cases = classifier_features(flat, self.encoder, row_id)
         scored = self.trees.transform(cases.withColumn(examples.FEATURES, vector))

@@ -8,6 +8,7 @@ combinations, however many sales stand behind them, and no sale is left out.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Sequence
 
 from pyspark.ml.functions import array_to_vector
@@ -15,9 +16,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfmart.errors import InputError
-from shelfmart.scratch import shared_folder
+from shelfmart.scratch import checkpoint
 
 FEATURES, LABEL, WEIGHT = "features", "label", "weight"
+FEWEST_EXAMPLES = 10_000
 
 
 def feature_vector(values: Iterable[Column]) -> Column:
@@ -27,26 +29,33 @@ def feature_vector(values: Iterable[Column]) -> Column:
 
 
 def class_examples(cases: DataFrame, features: Sequence[str], label: str) -> DataFrame:
-    """One example per combination of features and class, weighted by its rows."""
+    """Examples per combination of features and class, weighted by its rows."""
     groups = cases.groupBy(*features, F.col(label).cast("double").alias(LABEL))
-    return _pinned(groups.agg(F.count("*").alias(WEIGHT)), features)
+    return _ready(groups.agg(F.count("*").alias(WEIGHT)), features, cases.count())
 
 
 def mean_examples(cases: DataFrame, features: Sequence[str], target: str) -> DataFrame:
-    """One example per combination of features, with its mean target and weighted by its rows.
+    """Examples per combination of features, with its mean target and weighted by its rows.
 
     Under squared error these give the same split gains and leaf values as the rows themselves.
     """
     mean = F.avg(F.col(target).cast("double")).alias(LABEL)
-    return _pinned(cases.groupBy(*features).agg(mean, F.count(target).alias(WEIGHT)), features)
+    groups = cases.groupBy(*features).agg(mean, F.count(target).alias(WEIGHT))
+    return _ready(groups, features, cases.count())
 
 
-def _pinned(examples: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Checkpoint the examples in a fixed order, so a task that runs again draws the same sample."""
-    shared_folder(examples.sparkSession)
-    vector = feature_vector(map(F.col, features)).alias(FEATURES)
-    ordered = examples.sortWithinPartitions(*features, LABEL)
-    pinned = ordered.select(vector, LABEL, WEIGHT).checkpoint()
-    if pinned.isEmpty():
+def _ready(groups: DataFrame, features: Sequence[str], total_rows: int) -> DataFrame:
+    """Cut heavy groups into equal examples and checkpoint all examples in a fixed order.
+
+    Trees draw samples of examples and count them per leaf, so no example may stand for a large
+    share of the rows. The fixed order lets a task that runs again draw the same sample.
+    """
+    if not total_rows:
         raise InputError("there are no rows to train on")
-    return pinned
+    pieces = F.ceil(F.col(WEIGHT) / math.ceil(total_rows / FEWEST_EXAMPLES)).cast("int")
+    examples = groups.sortWithinPartitions(*features, LABEL).select(
+        feature_vector(map(F.col, features)).alias(FEATURES),
+        LABEL,
+        F.explode(F.array_repeat(F.try_divide(WEIGHT, pieces), pieces)).alias(WEIGHT),
+    )
+    return checkpoint(examples)

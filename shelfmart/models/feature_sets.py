@@ -219,8 +219,11 @@ def regression_features(sales: DataFrame) -> DataFrame:
 
 def quantity_cases(facts: DataFrame, categories: DataFrame) -> DataFrame:
     """The sales of known categories with the features that predict their quantity."""
-    named = with_natural_keys(facts, {CATEGORY: categories})
-    sales = named.withColumns({"category": F.col("category_name"), "month": F.month("purchase_date")})
+    sales = (
+        with_natural_keys(facts, {CATEGORY: categories})
+        .withColumnRenamed("category_name", "category")
+        .withColumn("month", F.month("purchase_date"))
+    )
     return LabelEncoder.fit(sales, ["category"]).transform(sales, "sale_id")
 
 

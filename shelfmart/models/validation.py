@@ -1,4 +1,4 @@
-"""Judge regressors on rows that they did not learn from."""
+"""Rate regressors on rows that they did not learn from."""
 
 from __future__ import annotations
 
@@ -90,9 +90,9 @@ def compare_regressors(
     return compare_models(stack(run_concurrently(rows.sparkSession, fits))).drop("target")
 
 
-def _scores(regressor: Regressor, task: Task, training: DataFrame, judged: DataFrame) -> DataFrame:
+def _scores(regressor: Regressor, task: Task, training: DataFrame, tested: DataFrame) -> DataFrame:
     predictor = regressor.fit(training, task.features, task.target)
-    scored = predictor.predict(judged, "predicted").drop(*task.features)
+    scored = predictor.predict(tested, "predicted").drop(*task.features)
     return scored.withColumn("actual", F.col(task.target).cast("double"))
 
 

@@ -13,10 +13,11 @@ from shelfmart.functions import replies
 from shelfmart.functions.dates import timestamp_literal
 from shelfmart.functions.lookup_keys import catalog_title
 from shelfmart.functions.replies import CATALOG_SITE
+from shelfmart.functions.sql_text import literal, quoted
 from shelfmart.functions.text import trimmed
 from shelfmart.operators.joins import Lookup, join_lookups
 from shelfmart.operators.sampling import SEED, sample_keys
-from shelfmart.schemas import CATALOG_COLUMNS, quoted
+from shelfmart.schemas import CATALOG_COLUMNS
 from shelfmart.sources.services import LookupService
 
 log = logging.getLogger(__name__)
@@ -79,13 +80,11 @@ class CatalogMatches:
         """The rows with the fifteen columns, never null. A name in use gets ``_api_dup``."""
         keyed = rows.withColumn(_KEY, trimmed(F.col(title)))
         joined = join_lookups(keyed, Lookup(self.books, [_KEY]), row_id=row_id)
-        added = [
-            F.coalesce(F.col(_BOOK)[name], F.lit(default)).alias(
-                name + CLASH_SUFFIX if name in rows.columns else name
-            )
-            for name, default in replies.catalog_defaults(self.site).items()
-        ]
-        return joined.select(*map(quoted, rows.columns), *added)
+        columns = list(map(quoted, rows.columns))
+        for name, default in replies.catalog_defaults(self.site).items():
+            added = name + CLASH_SUFFIX if name in rows.columns else name
+            columns.append(f"coalesce({_BOOK}.{name}, {literal(default)}) AS {added}")
+        return joined.selectExpr(*columns)
 
 
 def enrich_from_catalog(
@@ -103,22 +102,28 @@ def enrich_from_catalog(
     return matches.attach(sales, title)
 
 
-def summarize_enrichment(sales: DataFrame, matches: CatalogMatches) -> DataFrame:
-    """One row on how many of the sales find their book, counted per title before the join."""
-    titles = matches.attach(sales.groupBy("title").agg(F.count("*").alias("sales")), row_id="title")
-    found = F.when(F.col("api_found"), F.col("sales"))
-    totals = titles.agg(
-        F.coalesce(F.sum("sales"), F.lit(0)).alias("total_rows"),
-        F.lit(len(sales.columns) + len(CATALOG_COLUMNS)).alias("total_columns"),
-        F.count("title").alias("sample_size"),
-        F.coalesce(F.sum(found), F.lit(0)).alias("api_found_count"),
+def summarize_enrichment(enriched: DataFrame, sample_size: int | None = None) -> DataFrame:
+    """One row on how many of the enriched sales found their book.
+
+    Its ``sample_size`` is the number of distinct titles, or that of the sample if one was taken.
+    """
+    titles = F.count_distinct("title")
+    found = F.count_if("api_found")
+    return enriched.agg(
+        F.count("*").alias("total_rows"),
+        F.lit(len(enriched.columns)).alias("total_columns"),
+        (F.least(titles, F.lit(sample_size)) if sample_size else titles).alias("sample_size"),
+        found.alias("api_found_count"),
+        F.try_divide(100 * found, F.count("*")).alias("enrichment_rate"),
     )
-    rate = F.try_divide(100 * F.col("api_found_count"), F.col("total_rows"))
-    return totals.withColumn("enrichment_rate", rate)
 
 
 def upsert_books(
-    stored: DataFrame, new: DataFrame, service: LookupService, load_time: dt.datetime
+    stored: DataFrame,
+    new: DataFrame,
+    service: LookupService,
+    load_time: dt.datetime,
+    site: str = CATALOG_SITE,
 ) -> DataFrame:
     """All books after a lookup of the new ones and of the stored ones not found before.
 
@@ -130,7 +135,8 @@ def upsert_books(
         new.withColumns({"_new": F.lit(True), "created_at": now}), allowMissingColumns=True
     )
     wanted = F.col("_new") | ~F.col("api_found").eqNullSafe(True)
-    offered = CatalogMatches.look_up(books.where(wanted), service).attach(books, row_id="book_id")
+    matches = CatalogMatches.look_up(books.where(wanted), service, site=site)
+    offered = matches.attach(books, row_id="book_id")
 
     offers = {name: F.col(name + CLASH_SUFFIX) for name in CATALOG_COLUMNS}
     outcome = F.when(F.col("_new"), INSERTED).when(wanted & offers["api_found"], UPDATED)

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfmart.functions.presence import is_finite
+from shelfmart.functions.sql_text import literals
 from shelfmart.operators.numbering import SLICE, sorted_slices
 
 DECISION_THRESHOLD = 0.5
@@ -124,7 +125,7 @@ def approximate_roc_auc(scores: DataFrame, quantiles: int = AUC_QUANTILES) -> Da
     Each class is replaced by evenly spaced quantiles of its scores. That moves its distribution
     by at most half a step plus the sketch's error of a quarter step, wherever the scores lie.
     """
-    steps = F.expr(f"array({', '.join(f'{(i + 0.5) / quantiles}D' for i in range(quantiles))})")
+    steps = F.expr(f"array({literals((i + 0.5) / quantiles for i in range(quantiles))})")
 
     def sketch(label: int) -> Column:
         score = F.when(F.col("actual") == label, F.col("predicted"))

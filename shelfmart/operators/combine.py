@@ -6,7 +6,8 @@ from collections.abc import Iterable, Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+
+from shelfmart.functions.sql_text import literal, quoted
 
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
@@ -16,10 +17,10 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
 
 def stack_labelled(frames: Mapping[str, DataFrame], label: str) -> DataFrame:
     """:func:`stack`, with a first column ``label`` that names each row's frame."""
-    return stack(rows.select(F.lit(name).alias(label), "*") for name, rows in frames.items())
+    return stack(rows.selectExpr(f"{literal(name)} {label}", "*") for name, rows in frames.items())
 
 
 def side_by_side(*single_rows: DataFrame) -> DataFrame:
     """One row with the columns of several one-row aggregates, made without a join."""
     stacked = stack(single_rows)
-    return stacked.agg(*(F.max(name).alias(name) for name in stacked.columns))
+    return stacked.selectExpr(*(f"max({name}) AS {name}" for name in map(quoted, stacked.columns)))

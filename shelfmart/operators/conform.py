@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfmart.errors import require_columns
-from shelfmart.functions.dates import timestamp_literal, written_date
-from shelfmart.schemas import DIM_LOCATION, SALE_FIELDS, STAGING, Table
+from shelfmart.functions.dates import timestamp_literal, written_date_sql
+from shelfmart.functions.sql_text import literal, quoted
+from shelfmart.schemas import DIM_LOCATION, LEGACY_BOOKS, SALE_FIELDS, STAGING, Table
 
 # The header spellings of each sale field: in staging, in raw exports and in cleaned exports.
 HEADER_SPELLINGS = {
@@ -29,9 +31,22 @@ AUDIT_COLUMNS = ("created_at", "updated_at")
 
 
 def canonical_columns(sales: DataFrame) -> DataFrame:
-    """Rename the sale fields from any known spelling to their staging names."""
-    names = {spelling: name for name, known in HEADER_SPELLINGS.items() for spelling in known}
-    return sales.toDF(*(names.get(column, column) for column in sales.columns))
+    """Give sale fields and legacy book columns their staging names, from any spelling and case."""
+    names = {name: name for name in LEGACY_BOOKS.columns}
+    for name, spellings in HEADER_SPELLINGS.items():
+        names.update((spelling.lower(), name) for spelling in spellings)
+    return sales.toDF(*(names.get(column.lower(), column) for column in sales.columns))
+
+
+def with_defaults(rows: DataFrame, defaults: Mapping[str, object]) -> DataFrame:
+    """Put each default in place of its column's nulls, or in a new column if there is none."""
+    present = set(rows.columns)
+    return rows.withColumns(
+        {
+            name: F.coalesce(name, F.lit(value)) if name in present else F.lit(value)
+            for name, value in defaults.items()
+        }
+    )
 
 
 def typed_sales(staged: DataFrame) -> DataFrame:
@@ -46,41 +61,31 @@ def typed_sales(staged: DataFrame) -> DataFrame:
         for name, data_type in SALE_FIELDS.items()
         if types[name] != data_type
     }
-    columns["purchase_date"] = written_date(F.col("purchase_date").cast("string"))
+    columns["purchase_date"] = F.expr(written_date_sql("string(purchase_date)"))
     return staged.withColumns(columns).withColumnRenamed("customer_id", "customer_code")
 
 
 def conform_sales(staged: DataFrame, load_time: dt.datetime) -> DataFrame:
     """:func:`typed_sales` with defaults for ``country``, ``processed`` and ``created_at``.
 
-    These three columns are optional; an absent one is treated as null throughout.
+    These three columns are optional and come last.
     """
     defaults = {
-        "country": F.lit(DIM_LOCATION.defaults["country"]),
-        "processed": F.lit(STAGING.defaults["processed"]),
+        "country": DIM_LOCATION.defaults["country"],
+        "processed": STAGING.defaults["processed"],
         "created_at": timestamp_literal(load_time),
     }
     sales = typed_sales(canonical_columns(staged))
-    filled = [
-        (F.coalesce(name, default) if name in sales.columns else default).alias(name)
-        for name, default in defaults.items()
-    ]
-    return sales.select(*(sales[name] for name in sales.columns if name not in defaults), *filled)
+    others = [quoted(name) for name in sales.columns if name not in defaults]
+    return with_defaults(sales, defaults).selectExpr(*others, *defaults)
 
 
 def conform_to_table(rows: DataFrame, table: Table, load_time: dt.datetime) -> DataFrame:
     """Exactly the table's columns and types. An absent column takes its default or null."""
-    types = dict(rows.dtypes)
-
-    def column(name: str, data_type: str) -> Column:
-        if types.get(name) == data_type:
-            return F.col(name)
-        if name in types:
-            value = F.col(name)
-        elif name in AUDIT_COLUMNS:
-            value = timestamp_literal(load_time)
-        else:
-            value = F.lit(table.defaults.get(name))
-        return value.cast(data_type).alias(name)
-
-    return rows.select(*(column(name, data_type) for name, data_type in table.columns.items()))
+    present = set(rows.columns)
+    defaults = {**dict.fromkeys(AUDIT_COLUMNS, load_time.isoformat()), **table.defaults}
+    columns = []
+    for name, data_type in table.columns.items():
+        value = quoted(name) if name in present else literal(defaults.get(name))
+        columns.append(f"CAST({value} AS {data_type}) AS {quoted(name)}")
+    return rows.selectExpr(*columns)

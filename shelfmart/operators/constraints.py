@@ -6,14 +6,11 @@ aside with its reasons instead of failing the whole load.
 
 from __future__ import annotations
 
-import operator
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfmart.errors import require_columns
-from shelfmart.functions.dates import DEFAULT_CALENDAR, Calendar, written_date
+from shelfmart.functions.dates import DEFAULT_CALENDAR, Calendar, written_date_sql
 from shelfmart.operators.conform import typed_sales
 from shelfmart.schemas import MONEY_FIELDS, SALE_FIELDS
 
@@ -27,43 +24,42 @@ MAX_LENGTHS = {
 }
 
 
-def _rules(name: str, calendar: Calendar) -> dict[str, Column]:
-    """What must hold for a sale field, under the name of the breach, in order of testing."""
-    value = F.col(name)
-    rules = {"null": value.isNotNull()}
+def _rules(name: str, calendar: Calendar) -> dict[str, str]:
+    """The SQL conditions that a sale field must meet, in order, each named for its breach."""
+    rules = {"null": f"{name} IS NOT NULL"}
     if name == "purchase_date":
-        day = written_date(value)
-        rules["bad_date"] = day.isNotNull()
-        rules["outside_calendar"] = calendar.contains(day)
+        # Days written as yyyy-MM-dd sort like the days themselves.
+        first_day, last_day = calendar.first_day, calendar.last_day
+        rules["bad_date"] = f"{written_date_sql(name)} IS NOT NULL"
+        rules["outside_calendar"] = f"left({name}, 10) BETWEEN '{first_day}' AND '{last_day}'"
     elif name == "quantity":
-        rules["not_positive"] = value > 0
+        rules["not_positive"] = f"{name} > 0"
     elif name in MONEY_FIELDS:
-        rules["negative"] = value >= 0
+        rules["negative"] = f"{name} >= 0"
     else:
-        rules["too_long"] = F.length(value) <= MAX_LENGTHS[name]
+        rules["too_long"] = f"length({name}) <= {MAX_LENGTHS[name]}"
     return rules
 
 
 def is_valid_sale(calendar: Calendar = DEFAULT_CALENDAR) -> Column:
     """Whether a staged row meets every rule; never null."""
-    holds = [rule for name in SALE_FIELDS for rule in _rules(name, calendar).values()]
-    return reduce(operator.and_, holds)
+    conditions = [holds for name in SALE_FIELDS for holds in _rules(name, calendar).values()]
+    return F.expr(" AND ".join(f"({holds})" for holds in conditions))
 
 
 def is_unprocessed() -> Column:
     """Whether no load has dealt with a staged row; an unset flag counts as unprocessed."""
-    return ~F.col("processed").eqNullSafe(True)
+    return F.expr("processed IS NOT TRUE")
 
 
 def breaches(calendar: Calendar = DEFAULT_CALENDAR) -> Column:
     """An array of ``column_name`` and ``broken_rule``: the first rule that each field breaks."""
     per_field = []
     for name in SALE_FIELDS:
-        broken = [F.when(~holds, rule) for rule, holds in _rules(name, calendar).items()]
-        per_field.append(
-            F.struct(F.lit(name).alias("column_name"), F.coalesce(*broken).alias("broken_rule"))
-        )
-    return F.filter(F.array(*per_field), lambda breach: breach["broken_rule"].isNotNull())
+        rules = _rules(name, calendar).items()
+        cases = " ".join(f"WHEN NOT ({holds}) THEN '{rule}'" for rule, holds in rules)
+        per_field.append(f"struct('{name}' AS column_name, CASE {cases} END AS broken_rule)")
+    return F.expr(f"filter(array({', '.join(per_field)}), each -> each.broken_rule IS NOT NULL)")
 
 
 def valid_sales(staged: DataFrame, calendar: Calendar = DEFAULT_CALENDAR) -> DataFrame:

@@ -2,59 +2,29 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfmart.functions.csv_text import split_fields, split_records, typed, unquoted
+from shelfmart.functions.sql_text import literal
 from shelfmart.operators.conform import HEADER_SPELLINGS
-from shelfmart.schemas import SALE_FIELDS
+from shelfmart.schemas import OPTIONAL_BOOK_FIELDS, SALE_FIELDS
 
 MISSING_FIELDS, WRONG_FIELD_COUNT = "missing_fields", "wrong_field_count"
 RECORDS_PER_PIECE = 2_000
 
-
-def _pieces(deliveries: DataFrame) -> DataFrame:
-    """Cut each file into pieces of records and spread the pieces over the cluster.
-
-    Finding where records end is the only work done per file; even one huge file has its fields
-    parsed everywhere. Every piece carries its file's layout, and every file has a piece 0.
-    """
-    lines = F.col("lines")
-    record_count = F.greatest(F.size(lines) - 1, F.lit(1))
-    starts = F.sequence(F.lit(1), record_count, F.lit(RECORDS_PER_PIECE))
-    pieces = F.transform(starts, lambda start: F.slice(lines, start + 1, RECORDS_PER_PIECE))
-    header = F.transform(split_fields(F.coalesce(F.get(lines, 0), F.lit(""))), unquoted)
-    return (
-        deliveries.select("file_name", split_records(F.col("file_text")).alias("lines"))
-        .select("file_name", header.alias("header"), pieces.alias("pieces"))
-        .select("file_name", "header", F.posexplode_outer("pieces").alias("piece", "records"))
-        .repartition("file_name", "piece")
-        .withColumn("positions", F.array(*map(_position, SALE_FIELDS)))
-        .withColumn("missing_fields", _missing_fields())
-    )
-
-
-def _position(name: str) -> Column:
-    """Where the header has the sale field, from 0, or -1."""
-    spellings = HEADER_SPELLINGS[name]
-    found = F.greatest(*(F.array_position("header", spelling) for spelling in spellings))
-    return found.cast("int") - 1
-
-
-def _missing_fields() -> Column:
-    absent = [F.when(F.col("positions")[i] < 0, name) for i, name in enumerate(SALE_FIELDS)]
-    return F.concat_ws(",", *absent)
+_FIELDS = {**SALE_FIELDS, **OPTIONAL_BOOK_FIELDS}
 
 
 def audit_deliveries(deliveries: DataFrame) -> DataFrame:
     """Per file: the sale fields that its header lacks, its records and the malformed ones."""
-    malformed = F.filter("records", lambda line: F.size(split_fields(line)) != F.size("header"))
+    malformed = f"filter(records, record -> size({split_fields('record')}) != width)"
     counts = (
         _pieces(deliveries)
         .groupBy("file_name", "missing_fields")
         .agg(
             F.sum(F.size("records")).alias("records"),
-            F.sum(F.size(malformed)).alias("malformed_records"),
+            F.sum(F.size(F.expr(malformed))).alias("malformed_records"),
         )
     )
     accepted = (F.col("missing_fields") == "").alias("accepted")
@@ -62,41 +32,72 @@ def audit_deliveries(deliveries: DataFrame) -> DataFrame:
 
 
 def parse_deliveries(deliveries: DataFrame) -> DataFrame:
-    """One row per record, with the sale fields in staging's types or with a ``problem``.
+    """One row per record, with its fields in staging's types or with a ``problem``.
 
     A file that lacks a sale field gives a single row, number 0, whose ``detail`` names the fields.
     A record whose field count differs from the header's keeps its text as ``detail``. Use
     :func:`sound_records` and :func:`quarantined_records` to part the rows.
     """
-    skipped = F.col("missing_fields") != ""
-    records = F.when(skipped, F.array("missing_fields")).otherwise(F.col("records"))
-    lines = (
-        _pieces(deliveries)
-        .withColumn("records", F.when(~skipped | (F.col("piece") == 0), records))
-        .select("*", F.posexplode("records").alias("offset", "record"))
-        .withColumn("fields", split_fields(F.col("record")))
+    lines = _pieces(deliveries).selectExpr(
+        "file_name",
+        "piece",
+        "positions",
+        "width",
+        "missing_fields != '' AS skipped",
+        """posexplode(CASE WHEN missing_fields = '' THEN records
+                           WHEN piece = 0 THEN array(missing_fields) END) AS (place, record)""",
     )
-    number = F.col("piece").cast("bigint") * RECORDS_PER_PIECE + F.col("offset") + 1
-    misshapen = F.size("fields") != F.size("header")
-    texts = lines.select(
+    texts = lines.withColumn("fields", F.expr(split_fields("record"))).selectExpr(
         "file_name",
-        F.when(skipped, 0).otherwise(number).alias("record_number"),
-        F.when(skipped, MISSING_FIELDS).when(misshapen, WRONG_FIELD_COUNT).alias("problem"),
-        F.when(skipped | misshapen, F.col("record")).alias("detail"),
-        *(
-            unquoted(F.get("fields", F.col("positions")[i])).alias(name)
-            for i, name in enumerate(SALE_FIELDS)
-        ),
+        f"if(skipped, 0, bigint(piece) * {RECORDS_PER_PIECE} + place + 1) AS record_number",
+        f"""CASE WHEN skipped THEN {literal(MISSING_FIELDS)}
+                 WHEN size(fields) != width THEN {literal(WRONG_FIELD_COUNT)} END AS problem""",
+        "if(skipped OR size(fields) != width, record, NULL) AS detail",
+        *(f"get(fields, positions.{name}) AS {name}" for name in _FIELDS),
     )
-    return texts.withColumns({name: typed(F.col(name), kind) for name, kind in SALE_FIELDS.items()})
+    about = ["file_name", "record_number", "problem", "detail"]
+    values = texts.selectExpr(*about, *(f"{unquoted(name)} AS {name}" for name in _FIELDS))
+    fields = (f"{typed(name, data_type)} AS {name}" for name, data_type in _FIELDS.items())
+    return values.selectExpr(*about, *fields)
 
 
 def sound_records(records: DataFrame) -> DataFrame:
     """The parsed records that can be staged."""
-    return records.where(F.col("problem").isNull()).drop("problem", "detail")
+    return records.where("problem IS NULL").drop("problem", "detail")
 
 
 def quarantined_records(records: DataFrame) -> DataFrame:
     """The skipped files and malformed records, with what is wrong."""
-    faulty = records.where(F.col("problem").isNotNull())
-    return faulty.select("file_name", "record_number", "problem", "detail")
+    return records.where("problem IS NOT NULL").drop(*_FIELDS)
+
+
+def _pieces(deliveries: DataFrame) -> DataFrame:
+    """Cut each file into pieces of records and spread the pieces over the cluster.
+
+    Finding where records end is the only work done per file; even one huge file has its fields
+    parsed everywhere. Every piece carries its file's layout, and every file has a piece 0.
+    """
+    lines = deliveries.selectExpr("file_name", f"{split_records('file_text')} AS lines")
+    starts = f"sequence(2, greatest(size(lines), 2), {RECORDS_PER_PIECE})"
+    pieces = lines.selectExpr(
+        "file_name",
+        "coalesce(get(lines, 0), '') AS header",
+        f"transform({starts}, start -> slice(lines, start, {RECORDS_PER_PIECE})) AS pieces",
+    ).selectExpr("file_name", "header", "posexplode_outer(pieces) AS (piece, records)")
+
+    header = f"transform({split_fields('header')}, name -> {unquoted('name')})"
+    positions = ", ".join(f"{_position(name)} AS {name}" for name in _FIELDS)
+    absent = ", ".join(f"if(positions.{name} < 0, '{name}', NULL)" for name in SALE_FIELDS)
+    return (
+        pieces.repartition("file_name", "piece")
+        .withColumn("header", F.expr(header))
+        .selectExpr("*", "size(header) AS width", f"struct({positions}) AS positions")
+        .withColumn("missing_fields", F.expr(f"concat_ws(',', {absent})"))
+    )
+
+
+def _position(name: str) -> str:
+    """Where the header has the field in any of its spellings, from 0, or -1."""
+    spellings = HEADER_SPELLINGS.get(name, (name,))
+    found = ", ".join(f"array_position(header, {literal(spelling)})" for spelling in spellings)
+    return f"int(greatest(0, {found})) - 1"

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from shelfmart import star_schema
 from shelfmart.functions.dates import DEFAULT_CALENDAR, Calendar, fiscal_quarter, fiscal_year
 from shelfmart.functions.profit import PROFIT_RANGES, ProfitRange
+from shelfmart.operators.conform import with_defaults
 from shelfmart.operators.numbering import Numbered, number_rows
 from shelfmart.schemas import CATALOG_COLUMNS, Table, literal_rows
 
@@ -75,9 +76,8 @@ def new_members(
         members = members.join(stored.select(*keys).distinct(), keys, "left_anti")
     rows, size = number_rows(members, ["first_id"], dimension.id_column, start=after_id + 1)
     table = dimension.table
-    defaults = {name: F.lit(value) for name, value in table.defaults.items()}
-    added = {name: value for name, value in defaults.items() if name not in rows.columns}
-    return Numbered(rows.drop("first_id").withColumns({**added, **table.derive()}), size)
+    completed = with_defaults(rows.drop("first_id"), table.defaults).withColumns(table.derive())
+    return Numbered(completed, size)
 
 
 def member_ids(members: DataFrame, dimension: Dimension) -> DataFrame:

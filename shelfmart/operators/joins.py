@@ -7,12 +7,18 @@ copied. One bestseller or walk-in customer may therefore hold any share of the r
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
+from itertools import chain
 from typing import Literal, NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfmart.functions.sql_text import literals, quoted
+
+HOT_SHARE_OF_PARTITION = 0.25
+SALTS_PER_PARTITION = 32
 MAX_HOT_KEYS = 256
 
 _SALT = "_salt"
@@ -25,6 +31,11 @@ class Lookup(NamedTuple):
     table: DataFrame
     on: Sequence[str]
 
+    @property
+    def key_hash(self) -> str:
+        """SQL for the key's hash. A null key has one too, so it can be found hot."""
+        return f"xxhash64({', '.join(map(quoted, self.on))})"
+
 
 def join_lookups(
     rows: DataFrame,
@@ -44,10 +55,8 @@ def join_lookups(
             joined = joined.join(F.broadcast(lookup.table), list(lookup.on), how)
         else:
             large.append(lookup)
-    if large:
-        partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        for lookup, hot_keys in zip(large, _hot_key_hashes(rows, large, partitions)):
-            joined = _salted_join(joined, lookup, how, hot_keys, spread, partitions)
+    for lookup, salts in zip(large, _hot_key_salts(rows, large)):
+        joined = _salted_join(joined, lookup, how, salts, spread)
     return joined
 
 
@@ -57,27 +66,36 @@ def fits_broadcast(table: DataFrame) -> bool:
     return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
 
 
-def _hot_key_hashes(rows: DataFrame, lookups: Sequence[Lookup], partitions: int) -> list[list[int]]:
-    """Per lookup, the hashes of the keys that would fill half a partition on their own.
+def _hot_key_salts(rows: DataFrame, lookups: Sequence[Lookup]) -> list[dict[int, int]]:
+    """Per lookup, the hash of each hot key and a number of salts in proportion to its rows.
 
     One pass over the key columns feeds a fixed-size frequent-items sketch for each lookup.
     """
+    if not lookups:
+        return []
     sketches = [
-        F.call_function(
-            "approx_top_k", F.xxhash64(*lookup.on), F.lit(MAX_HOT_KEYS), F.lit(_TRACKED_KEYS)
-        )
-        for lookup in lookups
+        f"approx_top_k({lookup.key_hash}, {MAX_HOT_KEYS}, {_TRACKED_KEYS})" for lookup in lookups
+    ]
+    total, *leaders = rows.selectExpr("count(*)", *sketches).first()
+    rows_per_partition = total / int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return [
+        {
+            key: math.ceil(SALTS_PER_PARTITION * count / rows_per_partition)
+            for key, count in frequent
+            if count > HOT_SHARE_OF_PARTITION * rows_per_partition
+        }
+        for frequent in leaders
     ]
-    total, *leaders = rows.agg(F.count("*"), *sketches).first()
-    return [[key for key, count in top if 2 * count * partitions > total] for top in leaders]
 
 
 def _salted_join(
-    rows: DataFrame, lookup: Lookup, how: str, hot_keys: list[int], spread: Column, salts: int
+    rows: DataFrame, lookup: Lookup, how: str, salts: dict[int, int], spread: Column
 ) -> DataFrame:
-    if not hot_keys:
+    if not salts:
         return rows.join(lookup.table, list(lookup.on), how)
-    key_salts = F.when(F.xxhash64(*lookup.on).isin(hot_keys), salts).otherwise(1)
+    key = lookup.key_hash
+    hot_salts = f"map({literals(chain(*salts.items()))})[{key}]"
+    key_salts = F.expr(f"if({key} IN ({literals(salts)}), {hot_salts}, 1)")
     salted = rows.withColumn(_SALT, F.pmod(spread, key_salts).cast("int"))
     copies = lookup.table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), key_salts - 1)))
     return salted.join(copies, [*lookup.on, _SALT], how).drop(_SALT)

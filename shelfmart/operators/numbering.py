@@ -6,21 +6,19 @@ the sizes of the slices before it, so only one count per slice is ever collected
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Sequence
+from itertools import chain
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfmart.schemas import literal_rows
+from shelfmart.functions.sql_text import literals
 from shelfmart.scratch import materialize
 
 SLICE = "_slice"
 
 _PLACE = "_place"
-_SERIES = "_series"
-_SHIFT = "_shift"
 
 
 class Numbered(NamedTuple):
@@ -49,18 +47,21 @@ def number_rows(
     ``order_by`` must be unique. ``within`` names a text column with a handful of values, such as
     column names; each of them is numbered on its own.
     """
-    labelled = rows.withColumn(_SERIES, F.col(within) if within else F.lit(""))
-    sliced = sorted_slices(labelled, [_SERIES, *order_by] if within else order_by)
-    runs = sliced.groupBy(SLICE, _SERIES).agg(F.min(_PLACE), F.count("*")).collect()
-
-    seen: Counter[str] = Counter()
-    shifts = []
-    for slice_number, series, first_place, size in sorted(runs):
-        shifts.append((slice_number, series, start + seen[series] - first_place))
-        seen[series] += size
-
-    columns = {SLICE: "int", _SERIES: "string", _SHIFT: "bigint"}
-    one_row_per_slice = F.broadcast(literal_rows(rows.sparkSession, shifts, columns))
-    numbered = sliced.join(one_row_per_slice, [SLICE, _SERIES])
-    number = (F.col(_PLACE) + F.col(_SHIFT)).alias(name)
-    return Numbered(numbered.select(*rows.columns, number), seen.total())
+    sliced = sorted_slices(rows, [within, *order_by] if within else order_by)
+    series = within or "''"
+    runs = sliced.groupBy(SLICE, F.expr(series)).agg(F.min(_PLACE), F.count("*")).collect()
+    if not runs:
+        return Numbered(sliced.drop(SLICE).withColumnRenamed(_PLACE, name), 0)
+
+    slice_shifts = [0] * (max(run[0] for run in runs) + 1)
+    series_starts: dict[str, int] = {}
+    rows_before = 0
+    for slice_number, label, first_place, size in sorted(runs):
+        slice_shifts[slice_number] = rows_before - first_place
+        series_starts.setdefault(label, rows_before)
+        rows_before += size
+
+    position = f"{_PLACE} + array({literals(slice_shifts)})[{SLICE}]"
+    series_start = f"map({literals(chain(*series_starts.items()))})[{series}]"
+    number = F.expr(f"{position} - {series_start} + {start}")
+    return Numbered(sliced.withColumn(name, number).drop(SLICE, _PLACE), rows_before)

@@ -7,24 +7,19 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfmart.functions.presence import is_missing
-from shelfmart.schemas import quoted
+from shelfmart.functions.sql_text import literal, literals, quoted
 
 DISTINCT_ERROR = 0.01
 
 
 def missing_counts(rows: DataFrame) -> DataFrame:
     """``column_name`` and ``missing_count``: the nulls, and NaN in floating-point columns."""
-    counts = [
-        F.struct(
-            F.lit(field.name).alias("column_name"),
-            F.count_if(is_missing(F.col(quoted(field.name)), field.dataType)).alias(
-                "missing_count"
-            ),
-        )
-        for field in rows.schema
-    ]
-    return rows.agg(F.array(*counts).alias("counts")).select(F.inline("counts"))
+    counts = []
+    for name, data_type in rows.dtypes:
+        value = f"nanvl({quoted(name)}, NULL)" if data_type in ("double", "float") else quoted(name)
+        missing = f"count_if({value} IS NULL)"
+        counts.append(f"struct({literal(name)} AS column_name, {missing} AS missing_count)")
+    return rows.agg(F.expr(f"array({', '.join(counts)}) AS counts")).select(F.inline("counts"))
 
 
 def column_profile(rows: DataFrame) -> DataFrame:
@@ -33,7 +28,7 @@ def column_profile(rows: DataFrame) -> DataFrame:
     Cells are counted per column and value, so a frequent value is reduced before the shuffle and
     the distinct values of one column are spread over all tasks.
     """
-    cells = _cells(rows, [F.col(quoted(name)).cast("string") for name in rows.columns])
+    cells = _cells(rows, [f"string({quoted(name)})" for name in rows.columns])
     values = cells.groupBy("position", "value").agg(F.sum("rows").alias("rows"))
     counts = values.groupBy("position").agg(*_presence(), F.count("value").alias("distinct_count"))
     total = F.col("non_null_count") + F.col("null_count")
@@ -49,18 +44,18 @@ def column_profile(rows: DataFrame) -> DataFrame:
 
 def approximate_profile(rows: DataFrame, relative_error: float = DISTINCT_ERROR) -> DataFrame:
     """Exact null counts and an estimated distinct count; only fixed-size sketches are shuffled."""
-    columns = [F.col(quoted(name)) for name in rows.columns]
-    cells = _cells(rows, [F.when(column.isNotNull(), F.xxhash64(column)) for column in columns])
+    hashes = [f"if({name} IS NULL, NULL, xxhash64({name}))" for name in map(quoted, rows.columns)]
+    cells = _cells(rows, hashes)
     estimate = F.approx_count_distinct("value", relative_error).alias("approx_distinct")
     counts = cells.groupBy("position").agg(*_presence(), estimate)
     name = _at_position(rows.columns).alias("column_name")
     return counts.select(name, "non_null_count", "null_count", "approx_distinct")
 
 
-def _cells(rows: DataFrame, values: Sequence[Column]) -> DataFrame:
+def _cells(rows: DataFrame, values: Sequence[str]) -> DataFrame:
     """One row per cell, and a weightless one per column that keeps an empty table's columns."""
-    cells = rows.select(
-        F.posexplode(F.array(*values)).alias("position", "value"), F.lit(1).alias("rows")
+    cells = rows.selectExpr(
+        f"posexplode(array({', '.join(values)})) AS (position, value)", "1 AS rows"
     )
     placeholders = rows.sparkSession.range(0, len(values), numPartitions=1).select(
         F.col("id").cast("int").alias("position"), F.lit(0).alias("rows")
@@ -77,4 +72,4 @@ def _presence() -> list[Column]:
 
 
 def _at_position(labels: Sequence[str]) -> Column:
-    return F.get(F.lit(list(labels)), F.col("position"))
+    return F.expr(f"array({literals(labels)})[position]")

@@ -2,17 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfmart.functions import lookup_keys, replies
 from shelfmart.functions.presence import has_text, is_positive
 from shelfmart.functions.replies import FAILED, FOUND, NOT_FOUND, VOLUME_DEFAULTS
+from shelfmart.functions.sql_text import literal, quoted
 from shelfmart.functions.text import trimmed
 from shelfmart.operators.joins import Lookup, join_lookups
-from shelfmart.schemas import VOLUME_COLUMNS, quoted
+from shelfmart.schemas import VOLUME_COLUMNS
 from shelfmart.sources.services import LookupService
 
 # The column of an enriched sale that each cached value fills.
@@ -123,17 +122,15 @@ def as_enriched(rows: DataFrame) -> DataFrame:
     return rows.withColumns(filled).withColumnsRenamed(ENRICHED_NAMES)
 
 
-def attach_volumes(
-    sales: DataFrame, cache: DataFrame, values: Sequence[str] = tuple(VOLUME_DEFAULTS)
-) -> DataFrame:
-    """The sales with the ``google_`` columns of the chosen cached values, never null."""
-    entries = cache.select("title", F.struct(*values).alias("_entry"))
-    added = {
-        ENRICHED_NAMES[name]: F.coalesce(F.col("_entry")[name], F.lit(VOLUME_DEFAULTS[name]))
-        for name in values
-    }
-    kept = [quoted(name) for name in sales.columns if name not in added]
-    return join_cache(sales, entries).withColumns(added).select(*kept, *added)
+def attach_volumes(sales: DataFrame, cache: DataFrame) -> DataFrame:
+    """The sales with the five ``google_`` columns, never null, in place of any earlier ones."""
+    entries = cache.select("title", F.struct(*VOLUME_DEFAULTS).alias("_entry"))
+    kept = [quoted(name) for name in sales.columns if name not in VOLUME_COLUMNS]
+    added = [
+        f"coalesce(_entry.{name}, {literal(default)}) AS {ENRICHED_NAMES[name]}"
+        for name, default in VOLUME_DEFAULTS.items()
+    ]
+    return join_cache(sales, entries).selectExpr(*kept, *added)
 
 
 def with_full_metadata(sales: DataFrame, cache: DataFrame) -> DataFrame:

@@ -73,7 +73,7 @@ def train(tables: Snapshot, model: str, settings: ClassifierSettings = DEFAULT_S
 def train_and_evaluate(
     tables: Snapshot, output: str, settings: ClassifierSettings = DEFAULT_SETTINGS
 ) -> Evaluated:
-    """Train and judge the classifier, writing everything to the new folder ``output``.
+    """Train and test the classifier, writing everything to the new folder ``output``.
 
     It gets ``model``, the ``scores`` of all cases, ``summary.json`` with the headline metrics, and
     ``report.json`` with the input's nulls and class shares, the confusion matrix and the figures

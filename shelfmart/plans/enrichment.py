@@ -1,13 +1,13 @@
 """Jobs that extract sales, enrich them from the two services and hand them on as CSV.
 
-Sales are read from the first existing location of ``inputs``, as Parquet or as CSV. The CSV
-data sets hold no staging bookkeeping, but the returned rows keep ``id`` if the input has it.
+Sales are read from the first existing location of ``inputs``, as Parquet or as CSV.
 """
 
 from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -18,7 +18,7 @@ from shelfmart.errors import require_columns
 from shelfmart.functions.dates import utc_now
 from shelfmart.functions.replies import CATALOG_SITE
 from shelfmart.models.feature_sets import PROCESSED_COLUMNS, process_enriched_sales
-from shelfmart.operators.catalog import CatalogMatches, enrich_from_catalog, summarize_enrichment
+from shelfmart.operators.catalog import enrich_from_catalog, summarize_enrichment
 from shelfmart.operators.facts import with_legacy_books
 from shelfmart.operators.profiling import column_profile
 from shelfmart.operators.volumes import attach_volumes, coverage
@@ -61,6 +61,25 @@ def extract_sales(sales: DataFrame, books: DataFrame, output: str) -> DataFrame:
     return extract
 
 
+@dataclass(frozen=True)
+class CatalogRun:
+    """A finished catalog enrichment: the enriched rows, where they came from and where they are."""
+
+    rows: DataFrame
+    source: str
+    output: str
+    sample_size: int | None
+
+    def write_summary(self, location: str) -> DataFrame:
+        """Write as JSON how many of the sales found their book, and return that row."""
+        require_columns(self.rows, ["title", "api_found"], "enriched sales")
+        figures = summarize_enrichment(self.rows.drop(*BOOKKEEPING), self.sample_size)
+        summary = materialize(figures, "summary")
+        run = {"timestamp": f"{utc_now():%F %T}", "input": self.source, "output": self.output}
+        files.write_json(summary.sparkSession, location, {**run, **summary.first().asDict()})
+        return summary
+
+
 def enrich_with_catalog(
     spark: SparkSession,
     inputs: Sequence[str],
@@ -68,29 +87,16 @@ def enrich_with_catalog(
     catalog: LookupService,
     sample_size: int | None = None,
     site: str = CATALOG_SITE,
-) -> DataFrame:
-    """Write the sales with the fifteen catalog columns, and return them.
+) -> CatalogRun:
+    """Write the sales with the fifteen catalog columns, leaving out staging's bookkeeping.
 
     With ``sample_size`` only that many titles are looked up and the rest take the defaults.
     """
-    sales = read_sales(spark, *inputs)
+    source = files.first_existing(spark, inputs)
+    sales = read_sales(spark, source)
     enriched = enrich_from_catalog(sales, catalog, sample_size=sample_size, site=site)
     write_csv(enriched.drop(*BOOKKEEPING), output)
-    return enriched
-
-
-def summarize_catalog_run(
-    spark: SparkSession, inputs: Sequence[str], output: str, catalog: LookupService
-) -> DataFrame:
-    """Write to the JSON file ``output`` how many sales find their book, and return that row."""
-    source = files.first_existing(spark, inputs)
-    sales = read_sales(spark, source).drop(*BOOKKEEPING)
-    require_columns(sales, ["title"], "sales")
-    matches = CatalogMatches.look_up(sales, catalog)
-    summary = materialize(summarize_enrichment(sales, matches), "summary")
-    run = {"timestamp": f"{utc_now():%Y-%m-%d %H:%M:%S}", "input": source, "output": output}
-    files.write_json(spark, output, {**run, **summary.first().asDict()})
-    return summary
+    return CatalogRun(enriched, source, output, sample_size)
 
 
 def enrich_with_volumes(
@@ -124,7 +130,7 @@ def report_coverage(enriched: DataFrame) -> DataFrame:
 def extract_enrich_and_check(
     sales: DataFrame, books: DataFrame, output: str, cache: VolumeCache, volumes: LookupService
 ) -> DataFrame:
-    """Write ``<output>/extract`` and from it ``<output>/enriched``; return the latter's coverage."""
+    """Write ``<output>/extract``, enrich it into ``<output>/enriched`` and report on that."""
     spark = sales.sparkSession
     extract_location, enriched_location = f"{output}/extract", f"{output}/enriched"
     extract = extract_sales(sales, books, extract_location)

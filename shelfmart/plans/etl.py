@@ -28,11 +28,20 @@ from shelfmart.operators.volumes import attach_volumes
 from shelfmart.plans import loading
 from shelfmart.plans.volume_cache import VolumeCache
 from shelfmart.schemas import SALE_FIELDS, TYPED_SALE_FIELDS, VOLUME_COLUMNS, Table
+from shelfmart.sources import files
 from shelfmart.sources.csv_datasets import read_csv, write_csv
+from shelfmart.sources.deliveries import read_deliveries
 from shelfmart.sources.sales import read_sales
 from shelfmart.sources.services import LookupService
 from shelfmart.sources.store import Load, Store
-from shelfmart.star_schema import DATES, ENRICHED_SALES, FACTS, REJECTED_SALES, STAGED_SALES
+from shelfmart.star_schema import (
+    DATES,
+    ENRICHED_SALES,
+    FACTS,
+    REJECTED_RECORDS,
+    REJECTED_SALES,
+    STAGED_SALES,
+)
 
 log = logging.getLogger(__name__)
 
@@ -88,18 +97,19 @@ class EtlChain:
         return self.output_counts()
 
     def stage(self, load: Load) -> None:
-        """Empty the warehouse, copy the source into staging and quarantine the invalid sales."""
-        staged = read_sales(load.spark, self.source)
-        require_columns(staged, ["id", *SALE_FIELDS], "staging")
+        """Empty the warehouse, stage the source and quarantine the invalid sales.
+
+        The source is a Parquet table of sales with ids, or a folder of CSV files.
+        """
         loading.start_empty(load, self.calendar)
-        load.clear(QUALITY_FINDINGS, ENRICHED_SALES)
-        run_concurrently(
-            load.spark,
-            [
-                partial(load.replace, STAGED_SALES, staged),
-                partial(loading.quarantine, load, staged),
-            ],
-        )
+        load.clear(STAGED_SALES, REJECTED_RECORDS, QUALITY_FINDINGS, ENRICHED_SALES)
+        if files.holds_parquet(load.spark, self.source):
+            sales = read_sales(load.spark, self.source)
+            require_columns(sales, ["id", *SALE_FIELDS], "staging")
+            staged = load.append(STAGED_SALES, sales)
+        else:
+            staged = loading.stage_deliveries(load, read_deliveries(load.spark, self.source))
+        loading.quarantine(load, staged)
 
     def build_dimensions(self, load: Load) -> None:
         """Write all six dimensions."""

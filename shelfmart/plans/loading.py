@@ -114,7 +114,7 @@ def unseen_members(load: Load, sales: DataFrame, dimension: Dimension) -> DataFr
 
 
 def add_members(load: Load, sales: DataFrame) -> None:
-    """Append the unseen keys of typed sales to the four dimensions. Stored rows stay as they are."""
+    """Append the unseen keys of typed sales to the four dimensions."""
 
     def extend(dimension: Dimension) -> None:
         load.append(dimension.table, unseen_members(load, sales, dimension))

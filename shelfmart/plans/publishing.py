@@ -7,12 +7,14 @@ from functools import partial
 from pyspark.sql import SparkSession
 
 from shelfmart.concurrency import run_concurrently
+from shelfmart.functions.sql_text import literal, quoted
 from shelfmart.operators.reports import QUALITY_REPORT, REPORT_VIEWS
-from shelfmart.schemas import Table, ddl, quoted
+from shelfmart.schemas import Table, ddl
 from shelfmart.sources.store import Store
 from shelfmart.star_schema import REJECTED_SALES, STAGED_SALES, STAR_TABLES
 
 DATABASE = "shelfmart"
+QUALITY_VIEW = "vw_quality_report"
 QUALITY_FUNCTION = "get_data_quality_report"
 PUBLISHED_TABLES = (STAGED_SALES, *STAR_TABLES, REJECTED_SALES)
 
@@ -22,10 +24,11 @@ def publish(warehouse: Store, database: str = DATABASE) -> None:
 
     The tables are external and show the warehouse as it is now; publish again after a later load.
     A catalog table has one location, so a table that is spread over several loads is compacted.
+    The quality report is a view and, for use from within the database, also a table function.
     """
     spark, schema = warehouse.spark, quoted(database)
     tables = warehouse.compact(*PUBLISHED_TABLES)
-    home = _literal(f"{warehouse.root}/_database")
+    home = literal(f"{warehouse.root}/_database")
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {schema} LOCATION {home}")
     run_concurrently(
         spark,
@@ -35,12 +38,12 @@ def publish(warehouse: Store, database: str = DATABASE) -> None:
         ],
     )
     names = {table.name: f"{schema}.{table.name}" for table in STAR_TABLES}
-    for view, report in REPORT_VIEWS.items():
+    for view, report in {**REPORT_VIEWS, QUALITY_VIEW: QUALITY_REPORT}.items():
         spark.sql(f"CREATE OR REPLACE VIEW {schema}.{view} AS {report.format(**names)}")
     spark.sql(
         f"CREATE OR REPLACE FUNCTION {schema}.{QUALITY_FUNCTION}() "
         "RETURNS TABLE (metric_name STRING, metric_value STRING) "
-        f"RETURN {QUALITY_REPORT.format(**names)}"
+        f"RETURN SELECT * FROM {schema}.{QUALITY_VIEW}"
     )
 
 
@@ -50,7 +53,7 @@ def _register(spark: SparkSession, schema: str, table: Table, folder: str) -> No
     _forget(spark, name)
     spark.sql(
         f"CREATE TABLE {name} ({ddl(table.columns)}) USING parquet {layout} "
-        f"LOCATION {_literal(folder)} COMMENT {_literal(table.comment)}"
+        f"LOCATION {literal(folder)} COMMENT {literal(table.comment)}"
     )
     if table.partition_by:
         spark.catalog.recoverPartitions(name)
@@ -60,7 +63,3 @@ def _forget(spark: SparkSession, name: str) -> None:
     """Drop an earlier registration. A managed table is left alone, as its files would go too."""
     if spark.catalog.tableExists(name) and spark.catalog.getTable(name).tableType == "EXTERNAL":
         spark.sql(f"DROP TABLE {name}")
-
-
-def _literal(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

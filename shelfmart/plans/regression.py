@@ -41,7 +41,8 @@ def train_and_test(
     The new folder ``output`` gets these ``predictions`` and a ``summary.json`` with the features,
     the rows used and each model's test figures.
     """
-    predictions = write_table(predict_with_holdout(cases, task, regressors), f"{output}/predictions")
+    predicted = predict_with_holdout(cases, task, regressors)
+    predictions = write_table(predicted, f"{output}/predictions")
     actual = F.col(task.target).cast("double").alias("actual")
     scores = predictions.unpivot(["data_split", actual], list(regressors), "model", "predicted")
     figures = regression_metrics(scores, ["model", "data_split"]).collect()

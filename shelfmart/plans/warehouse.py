@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from shelfmart.concurrency import run_concurrently
 from shelfmart.errors import require_columns
 from shelfmart.functions.dates import DEFAULT_CALENDAR, Calendar, timestamp_literal
+from shelfmart.functions.replies import CATALOG_SITE
 from shelfmart.operators.catalog import upsert_books
 from shelfmart.operators.combine import side_by_side
 from shelfmart.operators.conform import conform_to_table, typed_sales
@@ -55,7 +56,9 @@ def load_files(
     return side_by_side(verify(tables), invalid)
 
 
-def rebuild(warehouse: Store, staged: DataFrame, calendar: Calendar = DEFAULT_CALENDAR) -> DataFrame:
+def rebuild(
+    warehouse: Store, staged: DataFrame, calendar: Calendar = DEFAULT_CALENDAR
+) -> DataFrame:
     """Replace the star schema with the valid staged sales, processed or not; return the facts."""
     require_columns(staged, ["id", *SALE_FIELDS], "staging")
     with warehouse.load() as load:
@@ -107,7 +110,9 @@ def merge_dimensions(warehouse: Store, staged: DataFrame) -> dict[Dimension, Dat
         return dict(zip(DIMENSIONS, run_concurrently(warehouse.spark, merges)))
 
 
-def enrich_books(warehouse: Store, staged: DataFrame, catalog: LookupService) -> DataFrame:
+def enrich_books(
+    warehouse: Store, staged: DataFrame, catalog: LookupService, site: str = CATALOG_SITE
+) -> DataFrame:
     """Fill in stored books that the catalog now knows and insert the unseen staged titles.
 
     Returns all books with the ``outcome`` of each.
@@ -115,7 +120,7 @@ def enrich_books(warehouse: Store, staged: DataFrame, catalog: LookupService) ->
     require_columns(staged, ["id", "title"], "staging")
     with warehouse.load() as load:
         unseen = loading.unseen_members(load, staged, BOOK)
-        books = upsert_books(load.read(BOOKS), unseen, catalog, load.started_at)
+        books = upsert_books(load.read(BOOKS), unseen, catalog, load.started_at, site)
         load.replace(BOOKS, books)
     return books
 

@@ -5,9 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfmart.operators.catalog import catalog_requests, fill_catalog_defaults, parse_catalog_replies
+from shelfmart.operators.catalog import (
+    catalog_requests,
+    fill_catalog_defaults,
+    parse_catalog_replies,
+)
 from shelfmart.operators.sampling import flag_sample
-from shelfmart.plans.enrichment import enrich_with_catalog, summarize_catalog_run
+from shelfmart.plans.enrichment import CatalogRun, enrich_with_catalog
 from shelfmart.queries.inputs import recorded_catalog
 from shelfmart.queries.sql_parts import API_COLUMNS, CATALOG_REPLIES, CATALOG_SALES, trim, usable
 from shelfmart.schemas import CATALOG_COLUMNS, CATALOG_RESPONSES, DIM_BOOK, STAGING
@@ -17,11 +21,14 @@ from shelfmart.sources.tables import read_table, table_path
 TRIAL_TITLES = 50
 
 
+def _enrich_staging(spark: SparkSession, folder: str) -> CatalogRun:
+    inputs, output = [table_path(folder, STAGING)], scratch_path(spark, "catalog-enriched")
+    return enrich_with_catalog(spark, inputs, output, recorded_catalog(spark, folder))
+
+
 def catalog_enrichment(spark: SparkSession, folder: str) -> DataFrame:
     """Every staged sale with the fifteen catalog columns, also written as a CSV data set."""
-    inputs, output = [table_path(folder, STAGING)], scratch_path(spark, "catalog-enriched")
-    enriched = enrich_with_catalog(spark, inputs, output, recorded_catalog(spark, folder))
-    return enriched.select("id", "title", *CATALOG_COLUMNS)
+    return _enrich_staging(spark, folder).rows.select("id", "title", *CATALOG_COLUMNS)
 
 
 CATALOG_ENRICHMENT_SQL = f"""
@@ -30,8 +37,7 @@ WITH {CATALOG_SALES} SELECT id, title, COLUMNS('^api_') FROM catalog_sales"""
 
 def enrichment_summary(spark: SparkSession, folder: str) -> DataFrame:
     """How many staged sales find their book in the catalog, also written as JSON."""
-    inputs, output = [table_path(folder, STAGING)], f"{scratch_path(spark, 'summary')}.json"
-    return summarize_catalog_run(spark, inputs, output, recorded_catalog(spark, folder))
+    return _enrich_staging(spark, folder).write_summary(f"{scratch_path(spark, 'summary')}.json")
 
 
 ENRICHMENT_SUMMARY_SQL = f"""
@@ -83,7 +89,8 @@ def fill_book_defaults(spark: SparkSession, folder: str) -> DataFrame:
 
 
 FILL_BOOK_DEFAULTS_SQL = f"""
-WITH not_found AS (SELECT book_id, {API_COLUMNS} FROM (SELECT book_id, NULL::JSON AS doc FROM dim_book))
+WITH not_found AS (
+    SELECT book_id, {API_COLUMNS} FROM (SELECT book_id, NULL::JSON AS doc FROM dim_book))
 SELECT book_id, {", ".join(f"coalesce(b.{name}, d.{name}) AS {name}" for name in CATALOG_COLUMNS)}
 FROM dim_book b JOIN not_found d USING (book_id)"""
 

@@ -55,7 +55,8 @@ def binary_metrics(spark: SparkSession, folder: str) -> DataFrame:
 
 BINARY_METRICS_SQL = f"""
 WITH {_CLASS_FIGURES}
-SELECT model_name, test_rows, accuracy, "precision", recall, f1_score FROM figures WHERE class = 1"""
+SELECT model_name, test_rows, accuracy, "precision", recall, f1_score
+FROM figures WHERE class = 1"""
 
 
 def confusion_matrix(spark: SparkSession, folder: str) -> DataFrame:

@@ -103,7 +103,8 @@ FROM checked GROUP BY 1"""
 def stream_title_enrichment(spark: SparkSession, folder: str) -> DataFrame:
     """Every staged sale with the rating and page count that it was given on arrival."""
     cache, service = working_cache(spark, folder), recorded_volumes(spark, folder)
-    enriched = enrich_arriving_sales(table_path(folder, STAGING), empty_store(spark), cache, service)
+    staging = table_path(folder, STAGING)
+    enriched = enrich_arriving_sales(staging, empty_store(spark), cache, service)
     return enriched.select("id", "title", "google_rating", "google_page_count")
 
 

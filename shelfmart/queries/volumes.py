@@ -44,6 +44,10 @@ _BEST_HIT = f"""
     LEFT JOIN first_replies t ON t.outcome = 'found' AND t.search_query = {_TITLE_REQUEST}"""
 
 
+def _percent_sql(count: str) -> str:
+    return f"(round_even(1000 * {count} / nullif(total_rows, 0), 0) / 10)::DECIMAL(4,1)"
+
+
 def volume_enrichment(spark: SparkSession, folder: str) -> DataFrame:
     """Every staged sale with rating, pages, categories and description, also written as CSV."""
     inputs, output = [table_path(folder, STAGING)], scratch_path(spark, "volume-enriched")
@@ -69,7 +73,8 @@ def catalog_guided_enrichment(spark: SparkSession, folder: str) -> DataFrame:
 
 CATALOG_GUIDED_ENRICHMENT_SQL = f"""
 WITH {CATALOG_SALES}, {VOLUME_REPLIES},
-sales AS (SELECT id, title, api_isbn, api_author, {trim("title")} AS key, {_KEYS} FROM catalog_sales),
+sales AS (
+    SELECT id, title, api_isbn, api_author, {trim("title")} AS key, {_KEYS} FROM catalog_sales),
 hits AS (
     SELECT DISTINCT key, coalesce(i.response_id, t.response_id) AS response_id
     FROM sales {_BEST_HIT}
@@ -94,9 +99,9 @@ def enrichment_coverage(spark: SparkSession, folder: str) -> DataFrame:
 ENRICHMENT_COVERAGE_SQL = f"""
 WITH {UPDATED_CACHE}
 SELECT count(*) AS total_rows, count(*) FILTER (rating > 0 AND NOT isnan(rating)) AS with_rating,
-    (round_even(1000 * with_rating / nullif(total_rows, 0), 0) / 10)::DECIMAL(4,1) AS rating_percent,
+    {_percent_sql("with_rating")} AS rating_percent,
     count(*) FILTER (pages > 0) AS with_pages,
-    (round_even(1000 * with_pages / nullif(total_rows, 0), 0) / 10)::DECIMAL(4,1) AS pages_percent,
+    {_percent_sql("with_pages")} AS pages_percent,
     count(*) FILTER (description <> '') AS with_description
 FROM staging_oltp_data s LEFT JOIN legacy_books b ON b.title = s.title
 LEFT JOIN updated_cache c ON c.title = {trim("s.title")}"""
@@ -127,7 +132,8 @@ hits AS (
         CASE WHEN i.response_id IS NOT NULL THEN 'isbn' WHEN t.response_id IS NOT NULL THEN 'title'
              ELSE 'none' END AS matched_by
     FROM (SELECT book_id, {_KEYS} FROM dim_book) {_BEST_HIT})
-SELECT book_id, matched_by, {GOOGLE_COLUMNS} FROM hits LEFT JOIN first_replies USING (response_id)"""
+SELECT book_id, matched_by, {GOOGLE_COLUMNS}
+FROM hits LEFT JOIN first_replies USING (response_id)"""
 
 
 def parse_volume_info(spark: SparkSession, folder: str) -> DataFrame:

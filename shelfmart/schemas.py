@@ -8,6 +8,8 @@ from dataclasses import dataclass, field, replace
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 
+from shelfmart.functions.sql_text import quoted
+
 Columns = Mapping[str, str]
 
 
@@ -16,11 +18,6 @@ def ddl(columns: Columns) -> str:
     return ", ".join(f"{quoted(name)} {data_type}" for name, data_type in columns.items())
 
 
-def quoted(name: str) -> str:
-    """A column or table name as an identifier, whatever characters it holds."""
-    return "`" + name.replace("`", "``") + "`"
-
-
 def literal_rows(spark: SparkSession, rows: Iterable[Sequence], columns: Columns) -> DataFrame:
     """A few known rows as a local relation, which needs no Python worker and has a known size."""
     values = list(zip(*rows)) or [() for _ in columns]
@@ -85,6 +82,11 @@ CATALOG_COLUMNS = {
     "api_search_url": "string",
 }
 
+# What the book dimension takes from a delivered file that was enriched beforehand.
+OPTIONAL_BOOK_FIELDS = {
+    name: CATALOG_COLUMNS[name] for name in ("api_found", "api_author", "api_first_publish_year")
+}
+
 VOLUME_COLUMNS = {
     "google_rating": "double",
     "google_ratings_count": "int",

@@ -19,6 +19,9 @@ import pyarrow as pa
 
 log = logging.getLogger(__name__)
 
+# Unlike a plus sign in a title, this one parts two search terms and is sent as it is.
+_AUTHOR_TERM = "+inauthor:"
+
 REPLY_SCHEMA = pa.schema(
     {
         "request": pa.string(),
@@ -121,7 +124,8 @@ def ask_all(
 
 def send_over_http(url: str, row: Mapping[str, Any], attempt: int, timeout: float) -> Reply:
     """GET ``url`` with the URL-encoded request in place of ``{request}``."""
-    address = url.replace("{request}", urllib.parse.quote(row["request"], safe=":"))
+    terms = [urllib.parse.quote(term, safe=":") for term in row["request"].split(_AUTHOR_TERM)]
+    address = url.replace("{request}", _AUTHOR_TERM.join(terms))
     try:
         with urllib.request.urlopen(address, timeout=timeout) as response:
             return Reply(response.status, response.read().decode(errors="replace"))

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfmart.schemas import Columns, ddl, quoted
+from shelfmart.functions.sql_text import quoted
+from shelfmart.schemas import Columns, ddl
 
 # A file with line breaks inside its values cannot be split, so each one is kept small enough to be
 # one reading task.

@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shelfmart.functions.csv_text import typed
+from shelfmart.functions.sql_text import quoted
 from shelfmart.operators.conform import canonical_columns
 from shelfmart.schemas import CATALOG_COLUMNS, LEGACY_BOOKS, STAGING, VOLUME_COLUMNS
 from shelfmart.sources import files
@@ -25,7 +25,13 @@ def read_sales(spark: SparkSession, *locations: str) -> DataFrame:
         return canonical_columns(spark.read.parquet(location))
     header = dict.fromkeys(csv_header(spark, location), "string")
     sales = canonical_columns(read_csv(spark, location, header))
-    types = {name: DECLARED_TYPES.get(name, "string") for name in sales.columns}
-    return sales.withColumns(
-        {name: typed(F.col(name), kind) for name, kind in types.items() if kind != "string"}
-    )
+    return sales.selectExpr(*map(_in_declared_type, sales.columns))
+
+
+def _in_declared_type(name: str) -> str:
+    data_type = DECLARED_TYPES.get(name, "string")
+    if data_type == "string":
+        return quoted(name)
+    # pandas writes a column of whole numbers as 4.0 as soon as one of them is missing.
+    text = f"regexp_replace({name}, '[.]0$', '')" if data_type.endswith("int") else name
+    return f"{typed(text, data_type)} AS {name}"

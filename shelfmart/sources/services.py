@@ -6,12 +6,12 @@ from dataclasses import replace
 from functools import partial
 
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from shelfmart.scratch import scratch_path
-from shelfmart.sources import client
+from shelfmart.sources import client, files
 from shelfmart.sources.client import RequestPolicy, Transport
 from shelfmart.sources.tables import write_table
 
@@ -85,3 +85,13 @@ class RecordedService(LookupService):
         )
         # Both sides are already partitioned by request, so merging them costs no further shuffle.
         return requests.join(recorded.hint("merge"), "request", "left")
+
+
+def open_service(
+    spark: SparkSession, address: str, request_column: str, policy: RequestPolicy
+) -> LookupService:
+    """The live service at an HTTP address, or else the recordings in the Parquet table there."""
+    if address.startswith(("http://", "https://")):
+        return HttpService(address, policy)
+    recordings = spark.read.parquet(files.first_existing(spark, [address]))
+    return RecordedService(recordings, request_column, policy)

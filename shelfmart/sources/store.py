@@ -73,7 +73,7 @@ class Snapshot:
     def _read_folders(self, table: Table, folders: list[str]) -> DataFrame:
         reader = self.spark.read.schema(ddl({**table.columns, "load": "string"}))
         rows = reader.option("basePath", f"{self.root}/{table.name}").parquet(*folders)
-        return rows.select(*table.columns)
+        return rows.selectExpr(*table.columns)
 
 
 class Load(Snapshot):

@@ -85,7 +85,7 @@ FACTS = schemas.FACT_SALES.extended(
     derive=computed_fact_keys,
 )
 
-STAGED_SALES = schemas.STAGING.extended({"file_name": "string"})
+STAGED_SALES = schemas.STAGING.extended({"file_name": "string", **schemas.OPTIONAL_BOOK_FIELDS})
 
 REJECTED_SALES = Table(
     "rejected_sales",

@@ -6,6 +6,7 @@ import math
 from pathlib import Path
 
 import duckdb
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
 _SPARK_TYPES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
@@ -15,8 +16,9 @@ def run_sql(folder: str, sql: str) -> tuple[list[tuple[str, str]], list[tuple]]:
     """The result's columns, with Spark's type names, and its rows."""
     with duckdb.connect() as connection:
         for path in Path(folder).glob("*.parquet"):
-            source = path / "*.parquet" if path.is_dir() else path
-            connection.read_parquet(str(source)).create_view(path.stem)
+            if path.stem in sql:
+                # Reading Parquet itself, DuckDB trusts column statistics that leave NaN out.
+                connection.register(path.stem, pq.read_table(path))
         result = connection.sql(sql)
         types = [str(data_type).lower() for data_type in result.types]
         columns = list(zip(result.columns, (_SPARK_TYPES.get(name, name) for name in types)))
