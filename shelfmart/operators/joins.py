@@ -54,12 +54,23 @@ def join_lookups(
         if fits_broadcast(lookup.table):
             joined = joined.join(F.broadcast(lookup.table), list(lookup.on), how)
         else:
-            large.append(lookup)
+            large.append(Lookup(narrowed_to(rows, lookup), lookup.on))
     for lookup, salts in zip(large, _hot_key_salts(rows, large)):
         joined = _salted_join(joined, lookup, how, salts, spread)
     return joined
 
 
+def narrowed_to(rows: DataFrame, lookup: Lookup) -> DataFrame:
+    """The lookup table, cut down to the keys of ``rows`` if these are few and the table is large.
+
+    A small batch then only scans a large dimension instead of shuffling it.
+    """
+    keys = rows.select(*lookup.on)
+    if fits_broadcast(lookup.table) or not fits_broadcast(keys):
+        return lookup.table
+    return lookup.table.join(F.broadcast(keys.distinct()), list(lookup.on), "left_semi")
+
+
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether the table's size is within ``spark.sql.autoBroadcastJoinThreshold``."""
     limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

@@ -61,8 +61,7 @@ tries AS (
     SELECT search_title, unnest([1, 2, 3]) AS attempt
     FROM (SELECT DISTINCT {usable(trim("title"), "nan")} AS search_title FROM staging_oltp_data)
     WHERE search_title IS NOT NULL)
-SELECT search_title, attempt::INT AS attempts, sound_body IS NOT NULL AS answered, http_status,
-    if(http_status IS NULL, NULL, body) AS body
+SELECT search_title, attempt::INT AS attempts, sound_body IS NOT NULL AS answered, http_status, body
 FROM tries LEFT JOIN catalog_replies USING (search_title, attempt)
 WHERE sound_body IS NOT NULL OR attempt = 3
 QUALIFY row_number() OVER (PARTITION BY search_title ORDER BY attempt) = 1"""

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfmart.models import feature_sets
 from shelfmart.models.classifier import ProfitClassifier
-from shelfmart.models.regressors import Boosting, Forest
+from shelfmart.models.regressors import Boosting, Forest, Regressor
 from shelfmart.models.validation import Task, cross_validate
 from shelfmart.plans import classification, regression
 from shelfmart.schemas import DIM_CATEGORY, FACT_SALES, STAGING, VOLUME_CACHE
@@ -30,6 +30,12 @@ def _regression_cases(spark: SparkSession, folder: str) -> DataFrame:
     return regression.warehouse_cases(open_tables(spark, folder), cache)
 
 
+def _predicted_amounts(spark: SparkSession, folder: str, name: str, kind: Regressor) -> DataFrame:
+    cases, output = _regression_cases(spark, folder), scratch_path(spark, name)
+    predicted = regression.train_and_test(cases, AMOUNT, {name: kind}, output)
+    return predicted.withColumnRenamed(name, "prediction")
+
+
 def profit_classifier_training(spark: SparkSession, folder: str) -> DataFrame:
     """Train, evaluate and save the profit classifier; every case with its split and score."""
     return _evaluated_classifier(spark, folder).scores
@@ -55,22 +61,21 @@ def ridge_regression(spark: SparkSession, folder: str) -> DataFrame:
 
 def forest_regression(spark: SparkSession, folder: str) -> DataFrame:
     """Each sale's amount as a random forest predicts it."""
-    cases, output = _regression_cases(spark, folder), scratch_path(spark, "forest")
-    return regression.train_and_test(cases, AMOUNT, {"prediction": Forest()}, output)
+    return _predicted_amounts(spark, folder, "forest", Forest())
 
 
 def boosted_regression(spark: SparkSession, folder: str) -> DataFrame:
     """Each sale's amount as boosted trees predict it, with their test figures written as JSON."""
-    cases, output = _regression_cases(spark, folder), scratch_path(spark, "boosting")
-    return regression.train_and_test(cases, AMOUNT, {"prediction": Boosting()}, output)
+    return _predicted_amounts(spark, folder, "boosted", Boosting())
 
 
 def quantity_regression(spark: SparkSession, folder: str) -> DataFrame:
     """Each sale's quantity as a random forest and as boosted trees predict it."""
     facts, categories = (read_table(spark, folder, table) for table in (FACT_SALES, DIM_CATEGORY))
     cases = feature_sets.quantity_cases(facts, categories)
-    regressors = {"forest_prediction": Forest(), "boosted_prediction": Boosting()}
-    return regression.train_and_test(cases, QUANTITY, regressors, scratch_path(spark, "quantity"))
+    regressors, output = {"forest": Forest(), "boosted": Boosting()}, scratch_path(spark, "models")
+    predicted = regression.train_and_test(cases, QUANTITY, regressors, output)
+    return predicted.withColumnsRenamed({name: f"{name}_prediction" for name in regressors})
 
 
 def cross_validation(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,13 +8,19 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfmart.errors import ShelfmartError
+from shelfmart.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a local session may fall back on a temporary one."""
@@ -31,7 +37,24 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A path in the shared folder that nothing else uses."""
-    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    return f"{_scope_folder.get() or shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Give the block a scratch folder of its own, which is made here and removed at its end.
+
+    DataFrames that were built inside must not be read afterwards. Outside a scope scratch data
+    stays, because a returned DataFrame may still need it.
+    """
+    own_folder = scratch_path(spark, "scope")
+    token = _scope_folder.set(own_folder)
+    try:
+        yield
+    finally:
+        _scope_folder.reset(token)
+        file_system, path = files.resolve(spark, own_folder)
+        file_system.delete(path, True)
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:

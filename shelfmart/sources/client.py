@@ -140,6 +140,6 @@ def send_over_http(url: str, row: Mapping[str, Any], attempt: int, timeout: floa
 def replay(row: Mapping[str, Any], attempt: int, timeout: float) -> Reply:
     """The reply recorded for this attempt, which travels with the row; without one, a timeout."""
     for recorded in row["recorded"] or ():
-        if recorded["attempt"] == attempt and recorded["http_status"] is not None:
+        if recorded["attempt"] == attempt:
             return Reply(recorded["http_status"], recorded["body"])
     raise TimeoutError(f"no reply within {timeout} seconds")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from typing import Any
 
 from py4j.java_gateway import JavaObject
@@ -13,20 +13,21 @@ from pyspark.sql import SparkSession
 from shelfmart.errors import InputError, ShelfmartError
 
 
-def _resolve(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
+def resolve(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system and path of a location."""
     path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
 def exists(spark: SparkSession, location: str) -> bool:
     """Whether a file or folder is there."""
-    file_system, path = _resolve(spark, location)
+    file_system, path = resolve(spark, location)
     return file_system.exists(path)
 
 
 def is_file(spark: SparkSession, location: str) -> bool:
     """Whether the location is a single file."""
-    file_system, path = _resolve(spark, location)
+    file_system, path = resolve(spark, location)
     return file_system.isFile(path)
 
 
@@ -38,22 +39,22 @@ def first_existing(spark: SparkSession, locations: Sequence[str]) -> str:
     raise InputError(f"no input found at {', '.join(locations) or 'any location'}")
 
 
-def last_name(spark: SparkSession, pattern: str) -> str | None:
-    """The name of the file that sorts last among those matching a glob pattern, if any."""
-    file_system, path = _resolve(spark, pattern)
-    matches = file_system.globStatus(path)
-    return matches[len(matches) - 1].getPath().getName() if matches else None
+def matching(spark: SparkSession, pattern: str) -> Iterator[str]:
+    """The paths that match a glob pattern, from the one that sorts last to the first."""
+    file_system, path = resolve(spark, pattern)
+    matches = file_system.globStatus(path) or []
+    return (matches[index].getPath().toString() for index in reversed(range(len(matches))))
 
 
 def holds_parquet(spark: SparkSession, location: str) -> bool:
     """Whether the location is a Parquet file or a folder of them."""
     named_so = location.rstrip("/").endswith(".parquet")
-    return named_so or last_name(spark, f"{location}/*.parquet") is not None
+    return named_so or any(matching(spark, f"{location}/*.parquet"))
 
 
 def read_json(spark: SparkSession, location: str) -> Any:
     """Read one small JSON document."""
-    file_system, path = _resolve(spark, location)
+    file_system, path = resolve(spark, location)
     stream = file_system.open(path)
     try:
         return json.loads(stream.readAllBytes())
@@ -64,7 +65,7 @@ def read_json(spark: SparkSession, location: str) -> Any:
 def write_json(spark: SparkSession, location: str, document: Any) -> None:
     """Write one small JSON document, such as a run summary."""
     content = json.dumps(document, indent=2, ensure_ascii=False, default=str).encode()
-    file_system, path = _resolve(spark, location)
+    file_system, path = resolve(spark, location)
     stream = file_system.create(path)
     try:
         stream.write(content)
@@ -76,6 +77,6 @@ def publish_json(spark: SparkSession, location: str, document: Any) -> None:
     """Create a JSON document that readers see whole or not at all. It must not exist yet."""
     draft = f"{location}.{uuid.uuid4().hex}.draft"
     write_json(spark, draft, document)
-    file_system, path = _resolve(spark, location)
-    if file_system.exists(path) or not file_system.rename(_resolve(spark, draft)[1], path):
+    file_system, path = resolve(spark, location)
+    if file_system.exists(path) or not file_system.rename(resolve(spark, draft)[1], path):
         raise ShelfmartError(f"another job has just written {location}; run this one again")

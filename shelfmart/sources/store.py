@@ -120,8 +120,8 @@ class Store:
 
     def snapshot(self) -> Snapshot:
         """The tables as the last finished load left them."""
-        if newest := files.last_name(self.spark, f"{self.root}/_loads/*.json"):
-            contents = files.read_json(self.spark, f"{self.root}/_loads/{newest}")
+        if newest := next(files.matching(self.spark, f"{self.root}/_loads/*.json"), None):
+            contents = files.read_json(self.spark, newest)
         else:
             contents = {
                 "number": 0,
@@ -157,6 +157,12 @@ class Store:
                 load.replace(table, load.read(table))
         return load
 
+    def unused_folders(self) -> list[str]:
+        """The folders of replaced and unfinished loads. Ask only while no load is running."""
+        in_use = {load_id for ids in self.snapshot().contents["loads"].values() for load_id in ids}
+        folders = files.matching(self.spark, f"{self.root}/*/load=*")
+        return sorted(folder for folder in folders if folder.rpartition("=")[2] not in in_use)
+
 
 def open_tables(spark: SparkSession, location: str) -> Snapshot:
     """The current tables of a store, or of a plain folder of ``<name>.parquet`` tables."""

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
 from shelfmart.schemas import STAGING, ddl
+from shelfmart.scratch import scratch_scope
 from shelfmart.sources import files
 from shelfmart.sources.deliveries import scan_deliveries
 from shelfmart.sources.store import Load, Store
@@ -61,7 +62,7 @@ def run_stream(
             # Spark commits the state of an aggregation only for a batch that was read to its end.
             batch.write.format("noop").mode("append").save()
             return
-        with store.load() as load:
+        with scratch_scope(store.spark), store.load() as load:
             apply_batch(load, batch)
             load.notes.setdefault("last_batches", {})[name] = batch_id
 

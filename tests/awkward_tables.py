@@ -91,6 +91,8 @@ CATALOG = recordings(
     ("Unknown", 200, catalog_body()),
     ("dune roads", 200, "{}"),
     ("Odd Numbers", 200, None),
+    ("Odd Numbers", 200, "null"),
+    ("Odd Numbers", None, FULL_DOC),
 )
 
 VOLUMES = recordings(

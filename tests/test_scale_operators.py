@@ -14,7 +14,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from shelfmart.operators import order_statistics
-from shelfmart.operators.joins import Lookup, fits_broadcast, join_lookups
+from shelfmart.operators.joins import Lookup, fits_broadcast, join_lookups, narrowed_to
 from shelfmart.operators.numbering import number_rows
 from shelfmart.operators.order_statistics import median, medians
 from shelfmart.operators.sampling import (
@@ -61,6 +61,13 @@ def test_only_a_table_of_small_size_is_broadcast(spark, shuffling_spark):
     assert not fits_broadcast(lookup_table(shuffling_spark))
 
 
+def test_a_small_batch_cuts_a_large_table_down_before_the_join(spark):
+    batch = literal_rows(spark, [(5,), (5,), (-1,), (None,)], {"key": "bigint"})
+    large = Lookup(spark.range(3_000_000).selectExpr("id AS key", "2 * id AS value"), ["key"])
+    assert tuples(narrowed_to(batch, large)) == [(5, 10)]
+    assert tuples(join_lookups(batch, large)) == [(None, None), (-1, None), (5, 10), (5, 10)]
+
+
 def test_numbers_follow_the_order_across_slices(shuffling_spark):
     keys = random.Random(1).sample(range(-(10**15), 10**15), 500)
     rows = literal_rows(shuffling_spark, [(key,) for key in keys], {"key": "bigint"})

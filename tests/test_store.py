@@ -11,7 +11,8 @@ import pytest
 from shelfmart.concurrency import run_concurrently
 from shelfmart.errors import InputError, ShelfmartError
 from shelfmart.schemas import Table
-from shelfmart.scratch import materialize, shared_folder
+from shelfmart.scratch import materialize, scratch_scope, shared_folder
+from shelfmart.sources import files
 from shelfmart.sources.store import Store, open_tables
 from tests.rows import tuples, values, write_file
 
@@ -51,6 +52,7 @@ def test_a_load_that_stops_changes_no_table_and_no_note(spark, tmp_path):
         raise RuntimeError("stopped")
     after = store.snapshot()
     assert (values(after.read(NUMBERS), "id"), after.has(LABELLED), after.notes) == ([0], False, {})
+    assert [folder.split("/")[-2] for folder in store.unused_folders()] == ["labelled", "numbers"]
 
 
 def test_of_two_overlapping_loads_the_later_fails(spark, tmp_path):
@@ -85,6 +87,15 @@ def test_scratch_tables_lie_in_the_configured_folder(spark):
     assert all(spark.conf.get("spark.checkpoint.dir") in path for path in written)
 
 
+def test_a_scope_removes_its_own_scratch_data_and_no_other(spark):
+    kept = materialize(spark.range(3), "kept")
+    with scratch_scope(spark):
+        (inner,) = run_concurrently(spark, [lambda: materialize(spark.range(3), "inner")])
+        assert inner.count() == 3
+    assert not any(files.exists(spark, path) for path in inner.inputFiles())
+    assert kept.count() == 3
+
+
 def test_a_cluster_never_falls_back_on_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ShelfmartError, match="spark.checkpoint.dir"):
