@@ -24,7 +24,11 @@ from shelfmart.sources import files
 
 @dataclass(frozen=True)
 class ClassifierSettings:
-    """The hyperparameters of the boosted trees."""
+    """The hyperparameters of the boosted trees.
+
+    With ``strict_holdout`` even the profit threshold and the vocabularies are learned without the
+    test rows. The split is then not stratified, as there are no classes before the threshold.
+    """
 
     trees: int = 150
     learning_rate: float = 0.05
@@ -32,6 +36,7 @@ class ClassifierSettings:
     min_rows_per_leaf: int = 5
     subsample: float = 0.8
     seed: int = SEED
+    strict_holdout: bool = False
 
 
 @dataclass(frozen=True)

@@ -14,7 +14,7 @@ from shelfmart.errors import InputError, require_columns
 from shelfmart.models.regressors import Regressor
 from shelfmart.operators.combine import stack
 from shelfmart.operators.regression_metrics import HELD_OUT_FOLD, compare_models, regression_metrics
-from shelfmart.operators.sampling import SEED, TRAIN, fold_number, split_rows
+from shelfmart.operators.sampling import SEED, fold_number, split_rows, training_side
 from shelfmart.scratch import materialize
 
 FOLDS = 5
@@ -46,7 +46,7 @@ def predict_with_holdout(
     The regressors share one split and learn from its training side only.
     """
     cases = split_rows(task.prepare(rows), task.row_id, seed=task.seed)
-    training = cases.where(F.col("data_split") == TRAIN)
+    training = training_side(cases)
     fits = [partial(kind.fit, training, task.features, task.target) for kind in regressors.values()]
     for name, predictor in zip(regressors, run_concurrently(rows.sparkSession, fits)):
         cases = predictor.predict(cases, name)
@@ -75,7 +75,7 @@ def compare_regressors(
 ) -> DataFrame:
     """One row per regressor: its fit on both sides of one split and over the training folds."""
     cases = split_rows(task.prepare(rows), task.row_id, seed=task.seed)
-    training = cases.where(F.col("data_split") == TRAIN)
+    training = training_side(cases)
 
     def scores(name: str, fold: int | None) -> DataFrame:
         regressor = regressors[name]

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from shelfmart.errors import require_columns
 from shelfmart.functions.presence import if_positive
+from shelfmart.functions.sql_text import quoted
 from shelfmart.operators.order_statistics import medians
 from shelfmart.operators.volumes import join_cache
 from shelfmart.scratch import materialize
@@ -20,7 +21,9 @@ CLEAN_NAMES = {"rating": "google_rating_clean", "pages": "google_page_count_clea
 def complete_rows(rows: DataFrame, required: Sequence[str]) -> DataFrame:
     """The rows that have a value, neither null nor NaN, in every required column."""
     require_columns(rows, required, "rows")
-    return rows.dropna(subset=list(required))
+    # Tested one by one, the columns can be filtered before a join and inside the scan.
+    present = " AND ".join(f"{quoted(name)} IS NOT NULL" for name in required)
+    return rows.where(present or "true").dropna(subset=list(required))
 
 
 def median_filled(

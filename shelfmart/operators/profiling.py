@@ -2,74 +2,71 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfmart.functions.sql_text import literal, literals, quoted
 
-DISTINCT_ERROR = 0.01
+# 2 ** 15 registers give a standard error of 0.6%.
+SKETCH_BITS = 15
 
 
 def missing_counts(rows: DataFrame) -> DataFrame:
     """``column_name`` and ``missing_count``: the nulls, and NaN in floating-point columns."""
-    counts = []
-    for name, data_type in rows.dtypes:
-        value = f"nanvl({quoted(name)}, NULL)" if data_type in ("double", "float") else quoted(name)
-        missing = f"count_if({value} IS NULL)"
-        counts.append(f"struct({literal(name)} AS column_name, {missing} AS missing_count)")
-    return rows.agg(F.expr(f"array({', '.join(counts)}) AS counts")).select(F.inline("counts"))
 
+    def missing(column: str, data_type: str) -> str:
+        value = f"nanvl({column}, NULL)" if data_type in ("double", "float") else column
+        return f"count_if({value} IS NULL) AS missing_count"
 
-def column_profile(rows: DataFrame) -> DataFrame:
+    return _per_column(rows, missing)
+
+
+def approximate_profile(rows: DataFrame) -> DataFrame:
+    """Exact null counts and an estimated distinct count; only fixed-size sketches are shuffled."""
+
+    def figures(column: str, data_type: str) -> str:
+        sketch = f"hll_sketch_agg(if({column} IS NULL, NULL, xxhash64({column})), {SKETCH_BITS})"
+        # A merged sketch estimates from its registers alone, whatever the order of the rows.
+        return f"""count({column}) AS non_null_count, count(*) - count({column}) AS null_count,
+            hll_sketch_estimate(hll_union({sketch}, {sketch})) AS approx_distinct"""
+
+    return _per_column(rows, figures)
+
+
+def column_profile(rows: DataFrame, weight: str | None = None) -> DataFrame:
     """Per column its type, non-null and null counts, null percentage and exact distinct count.
 
     Cells are counted per column and value, so a frequent value is reduced before the shuffle and
-    the distinct values of one column are spread over all tasks.
+    the distinct values of one column are spread over all tasks. ``weight`` names a column that
+    says how many rows each row stands for.
     """
-    cells = _cells(rows, [f"string({quoted(name)})" for name in rows.columns])
-    values = cells.groupBy("position", "value").agg(F.sum("rows").alias("rows"))
-    counts = values.groupBy("position").agg(*_presence(), F.count("value").alias("distinct_count"))
-    total = F.col("non_null_count") + F.col("null_count")
-    return counts.select(
-        _at_position(rows.columns).alias("column_name"),
-        _at_position([data_type for _, data_type in rows.dtypes]).alias("data_type"),
+    types = {name: data_type for name, data_type in rows.dtypes if name != weight}
+    texts = ", ".join(f"string({quoted(name)})" for name in types)
+    cells = rows.selectExpr(f"posexplode(array({texts})) AS (position, value)", f"{weight or 1} n")
+    # A weightless cell per column keeps the columns of an empty table in the profile.
+    blanks = rows.sparkSession.range(0, len(types), 1, 1).selectExpr("int(id)", "NULL", "0")
+    values = cells.union(blanks).groupBy("position", "value").agg(F.sum("n").alias("n"))
+    counts = values.groupBy("position").agg(
+        F.expr("sum(if(value IS NULL, 0, n)) AS non_null_count"),
+        F.expr("sum(if(value IS NULL, n, 0)) AS null_count"),
+        F.expr("count(value) AS distinct_count"),
+    )
+    return counts.selectExpr(
+        f"array({literals(types)})[position] AS column_name",
+        f"array({literals(types.values())})[position] AS data_type",
         "non_null_count",
         "null_count",
-        F.try_divide(100 * F.col("null_count"), total).alias("null_percent"),
+        "try_divide(100 * null_count, non_null_count + null_count) AS null_percent",
         "distinct_count",
     )
 
 
-def approximate_profile(rows: DataFrame, relative_error: float = DISTINCT_ERROR) -> DataFrame:
-    """Exact null counts and an estimated distinct count; only fixed-size sketches are shuffled."""
-    hashes = [f"if({name} IS NULL, NULL, xxhash64({name}))" for name in map(quoted, rows.columns)]
-    cells = _cells(rows, hashes)
-    estimate = F.approx_count_distinct("value", relative_error).alias("approx_distinct")
-    counts = cells.groupBy("position").agg(*_presence(), estimate)
-    name = _at_position(rows.columns).alias("column_name")
-    return counts.select(name, "non_null_count", "null_count", "approx_distinct")
-
-
-def _cells(rows: DataFrame, values: Sequence[str]) -> DataFrame:
-    """One row per cell, and a weightless one per column that keeps an empty table's columns."""
-    cells = rows.selectExpr(
-        f"posexplode(array({', '.join(values)})) AS (position, value)", "1 AS rows"
-    )
-    placeholders = rows.sparkSession.range(0, len(values), numPartitions=1).select(
-        F.col("id").cast("int").alias("position"), F.lit(0).alias("rows")
-    )
-    return cells.unionByName(placeholders, allowMissingColumns=True)
-
-
-def _presence() -> list[Column]:
-    present = F.col("value").isNotNull()
-    return [
-        F.sum(F.when(present, F.col("rows")).otherwise(0)).alias("non_null_count"),
-        F.sum(F.when(present, 0).otherwise(F.col("rows"))).alias("null_count"),
+def _per_column(rows: DataFrame, aggregates: Callable[[str, str], str]) -> DataFrame:
+    """One row per column with the named SQL aggregates for that column and its type."""
+    lines = [
+        f"struct({literal(name)} AS column_name, {aggregates(quoted(name), data_type)})"
+        for name, data_type in rows.dtypes
     ]
-
-
-def _at_position(labels: Sequence[str]) -> Column:
-    return F.expr(f"array({literals(labels)})[position]")
+    return rows.selectExpr(f"array({', '.join(lines)}) AS lines").select(F.inline("lines"))

@@ -75,3 +75,8 @@ def split_rows(
     for name, (last_lot,) in values_at_ranks(lots, last_test_ranks).items():
         is_test |= label.eqNullSafe(name) & (lot <= last_lot)
     return rows.withColumn("data_split", F.when(is_test, TEST).otherwise(TRAIN))
+
+
+def training_side(rows: DataFrame) -> DataFrame:
+    """The rows of a split that a model may learn from."""
+    return rows.where(F.col("data_split") == TRAIN)

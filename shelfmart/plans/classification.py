@@ -21,7 +21,7 @@ from shelfmart.operators import classification_metrics as metrics
 from shelfmart.operators.constraints import valid_sales
 from shelfmart.operators.labels import LABEL, class_shares, label_high_profit
 from shelfmart.operators.profiling import missing_counts
-from shelfmart.operators.sampling import TEST, TRAIN, split_rows
+from shelfmart.operators.sampling import TEST, split_rows, training_side
 from shelfmart.plans.loading import calendar_of
 from shelfmart.schemas import DIM_CATEGORY, DIM_LOCATION, FACT_SALES
 from shelfmart.scratch import materialize
@@ -55,17 +55,22 @@ class Evaluated(NamedTuple):
 def train(tables: Snapshot, model: str, settings: ClassifierSettings = DEFAULT_SETTINGS) -> Trained:
     """Fit the classifier on four fifths of the warehouse's sales and save it to a new folder.
 
-    The threshold and the vocabularies come from all sales; the scaler and the trees see only the
-    training side of a split that keeps the class shares.
+    By default the threshold and the vocabularies come from all sales, while the scaler and the
+    trees see only the training side of a split that keeps the class shares.
     """
     star = map(tables.require, (FACT_SALES, DIM_CATEGORY, DIM_LOCATION))
     flat = materialize(flatten_sales(*star, calendar_of(tables)), "flat-sales")
-    threshold, encoder = fit_threshold_and_encoder(flat)
-    if threshold is None:
+    if flat.isEmpty():
         raise InputError(f"the warehouse at {tables.root} has no sales to train on")
-    labelled = label_high_profit(flat, threshold)
-    cases = split_rows(labelled, "sale_id", stratify_by=LABEL, seed=settings.seed)
-    classifier = ProfitClassifier.fit(cases.where(F.col("data_split") == TRAIN), encoder, settings)
+    if settings.strict_holdout:
+        split = split_rows(flat, "sale_id", seed=settings.seed)
+        threshold, encoder = fit_threshold_and_encoder(training_side(split))
+        cases = label_high_profit(split, threshold)
+    else:
+        threshold, encoder = fit_threshold_and_encoder(flat)
+        labelled = label_high_profit(flat, threshold)
+        cases = split_rows(labelled, "sale_id", stratify_by=LABEL, seed=settings.seed)
+    classifier = ProfitClassifier.fit(training_side(cases), encoder, settings)
     classifier.save(tables.spark, model)
     return Trained(classifier, float(threshold), cases)
 

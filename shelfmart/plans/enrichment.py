@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmart.concurrency import run_concurrently
-from shelfmart.errors import require_columns
+from shelfmart.errors import InputError, require_columns
 from shelfmart.functions.dates import utc_now
 from shelfmart.functions.replies import CATALOG_SITE
 from shelfmart.models.feature_sets import PROCESSED_COLUMNS, process_enriched_sales
@@ -92,7 +92,7 @@ def enrich_with_catalog(
 
     With ``sample_size`` only that many titles are looked up and the rest take the defaults.
     """
-    source = files.first_existing(spark, inputs)
+    source = _source(spark, inputs, output)
     sales = read_sales(spark, source)
     enriched = enrich_from_catalog(sales, catalog, sample_size=sample_size, site=site)
     write_csv(enriched.drop(*BOOKKEEPING), output)
@@ -110,7 +110,7 @@ def enrich_with_volumes(
 
     Only titles that the cache lacks are looked up, and a rerun repeats no saved lookup.
     """
-    sales = read_sales(spark, *inputs)
+    sales = read_sales(spark, _source(spark, inputs, output))
     require_columns(sales, ["title"], "sales")
     cache.top_up(sales, volumes)
     enriched = attach_volumes(sales, cache.entries())
@@ -152,7 +152,26 @@ def write_processed_dataset(enriched: DataFrame, output: str) -> DataFrame:
         enriched.sparkSession,
         [
             partial(write_csv, dataset, f"{output}/sales"),
-            partial(write_csv, column_profile(dataset), f"{output}/columns"),
+            partial(write_csv, profile_processed(dataset), f"{output}/columns"),
         ],
     )
     return processed
+
+
+def profile_processed(dataset: DataFrame) -> DataFrame:
+    """The data set's column profile.
+
+    Most columns describe the book and not the sale. They are reduced to their distinct
+    combinations first, so that they are not taken apart once per sale.
+    """
+    per_sale = [*SALE_FIELDS, "category_encoded", "quantity_scaled", "total_amount_scaled"]
+    books = dataset.drop(*per_sale)
+    per_book = column_profile(books.groupBy(*books.columns).count(), weight="count")
+    return column_profile(dataset.select(*per_sale)).union(per_book)
+
+
+def _source(spark: SparkSession, inputs: Sequence[str], output: str) -> str:
+    source = files.first_existing(spark, inputs)
+    if f"{source}/".startswith(f"{output.rstrip('/')}/"):
+        raise InputError(f"writing to {output} would overwrite the input")
+    return source

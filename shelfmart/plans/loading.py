@@ -131,9 +131,13 @@ def number_sales(load: Load, staged: DataFrame) -> DataFrame:
 
 
 def add_facts(load: Load, sales: DataFrame) -> DataFrame:
-    """Append numbered sales, whose keys the dimensions must have, to the fact table."""
+    """Append numbered sales, whose keys the dimensions must have, to the fact table.
+
+    With a folder per year and files in date order, a query for some days skips all the others.
+    """
     members = {dimension: load.read(dimension.table) for dimension in DIMENSIONS}
-    return load.append(FACTS, build_facts(sales, members, calendar_of(load)))
+    facts = build_facts(sales, members, calendar_of(load))
+    return load.append(FACTS, facts.sortWithinPartitions(*FACTS.partition_by, "purchase_date"))
 
 
 def mark_processed(load: Load, loaded: DataFrame, rejected: DataFrame) -> None:

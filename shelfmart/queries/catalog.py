@@ -21,9 +21,9 @@ from shelfmart.sources.tables import read_table, table_path
 TRIAL_TITLES = 50
 
 
-def _enrich_staging(spark: SparkSession, folder: str) -> CatalogRun:
+def _enrich_staging(spark: SparkSession, folder: str, sample_size: int | None = None) -> CatalogRun:
     inputs, output = [table_path(folder, STAGING)], scratch_path(spark, "catalog-enriched")
-    return enrich_with_catalog(spark, inputs, output, recorded_catalog(spark, folder))
+    return enrich_with_catalog(spark, inputs, output, recorded_catalog(spark, folder), sample_size)
 
 
 def catalog_enrichment(spark: SparkSession, folder: str) -> DataFrame:
@@ -48,6 +48,12 @@ SELECT count(*) AS total_rows, 25 AS total_columns, count(DISTINCT title) AS sam
 FROM catalog_sales"""
 
 
+def trial_enrichment_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """The same summary of a trial run that looks up fifty random titles and enriches all sales."""
+    run = _enrich_staging(spark, folder, sample_size=TRIAL_TITLES)
+    return run.write_summary(f"{scratch_path(spark, 'summary')}.json")
+
+
 def catalog_fetch_retries(spark: SparkSession, folder: str) -> DataFrame:
     """The final reply for each distinct staged title, after up to three attempts."""
     requests = catalog_requests(read_table(spark, folder, STAGING))

@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfmart.errors import InputError
 from shelfmart.functions.sql_text import quoted
 from shelfmart.schemas import Columns, ddl
+from shelfmart.sources import files
 
 # A file with line breaks inside its values cannot be split, so each one is kept small enough to be
 # one reading task.
@@ -24,7 +26,12 @@ _NO_NULL_TOKEN = "\0null\0"
 
 
 def write_csv(rows: DataFrame, location: str) -> None:
-    """Overwrite the data set. Null is written as nothing and empty text as ``""``."""
+    """Overwrite the data set. Null is written as nothing and empty text as ``""``.
+
+    Only an earlier data set is ever replaced, so a mistyped location cannot wipe out other files.
+    """
+    if _holds_something_else(rows.sparkSession, location):
+        raise InputError(f"{location} exists and is not a CSV data set; choose another output")
     writer = rows.write.options(**_DIALECT, maxRecordsPerFile=RECORDS_PER_FILE)
     writer.mode("overwrite").csv(location)
 
@@ -46,3 +53,9 @@ def read_csv(
         return rows
     texts = [name for name, data_type in columns.items() if data_type == "string"]
     return rows.withColumns({name: F.nullif(F.col(quoted(name)), F.lit("")) for name in texts})
+
+
+def _holds_something_else(spark: SparkSession, location: str) -> bool:
+    everything = files.count_matching(spark, f"{location}/*")
+    own = files.count_matching(spark, f"{location}/{{part-*.csv*,_SUCCESS,_temporary}}")
+    return everything > own or files.is_file(spark, location)

@@ -41,15 +41,19 @@ def first_existing(spark: SparkSession, locations: Sequence[str]) -> str:
 
 def matching(spark: SparkSession, pattern: str) -> Iterator[str]:
     """The paths that match a glob pattern, from the one that sorts last to the first."""
-    file_system, path = resolve(spark, pattern)
-    matches = file_system.globStatus(path) or []
+    matches = _glob(spark, pattern)
     return (matches[index].getPath().toString() for index in reversed(range(len(matches))))
 
 
+def count_matching(spark: SparkSession, pattern: str) -> int:
+    """How many paths match a glob pattern."""
+    return len(_glob(spark, pattern))
+
+
 def holds_parquet(spark: SparkSession, location: str) -> bool:
     """Whether the location is a Parquet file or a folder of them."""
     named_so = location.rstrip("/").endswith(".parquet")
-    return named_so or any(matching(spark, f"{location}/*.parquet"))
+    return named_so or count_matching(spark, f"{location}/*.parquet") > 0
 
 
 def read_json(spark: SparkSession, location: str) -> Any:
@@ -80,3 +84,8 @@ def publish_json(spark: SparkSession, location: str, document: Any) -> None:
     file_system, path = resolve(spark, location)
     if file_system.exists(path) or not file_system.rename(resolve(spark, draft)[1], path):
         raise ShelfmartError(f"another job has just written {location}; run this one again")
+
+
+def _glob(spark: SparkSession, pattern: str) -> Sequence[JavaObject]:
+    file_system, path = resolve(spark, pattern)
+    return file_system.globStatus(path) or []

@@ -36,4 +36,4 @@ def track_daily_sales(staging: str, reports: Store, schedule: Schedule = CATCH_U
 
 
 def _replace_report(load: Load, days: DataFrame) -> None:
-    load.replace(DAILY_SALES, days)
+    load.replace(DAILY_SALES, days.hint("rebalance"))

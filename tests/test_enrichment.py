@@ -10,13 +10,23 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfmart.errors import InputError
-from shelfmart.operators.catalog import enrich_from_catalog, fill_catalog_defaults
+from shelfmart.operators.catalog import catalog_requests, enrich_from_catalog, fill_catalog_defaults
+from shelfmart.operators.sampling import sample_keys
 from shelfmart.operators.volumes import coverage, look_up_volumes
 from shelfmart.plans import enrichment
 from shelfmart.plans.volume_cache import VolumeCache
-from shelfmart.schemas import CATALOG_COLUMNS, DIM_BOOK, LEGACY_BOOKS, SALE_FIELDS, VOLUME_COLUMNS
+from shelfmart.queries.catalog import CATALOG_ENRICHMENT_SQL, trial_enrichment_summary
+from shelfmart.schemas import (
+    CATALOG_COLUMNS,
+    DIM_BOOK,
+    LEGACY_BOOKS,
+    SALE_FIELDS,
+    STAGING,
+    VOLUME_COLUMNS,
+)
 from shelfmart.sources.csv_datasets import csv_header
 from shelfmart.sources.sales import read_sales
+from shelfmart.sources.tables import read_table
 from tests.rows import (
     HEADER,
     RECORD,
@@ -29,6 +39,7 @@ from tests.rows import (
     volume_body,
 )
 from tests.services import catalog_service, volume_service
+from tests.sql_comparison import run_sql
 
 
 def sales_of(spark, *titles):
@@ -57,6 +68,15 @@ def test_titles_outside_the_sample_take_the_defaults(spark):
     assert values(enriched, "api_found") == [False, False, False, True, True]
 
 
+def test_a_trial_run_counts_every_sale_of_the_sampled_titles(spark, medium_tables):
+    requests = catalog_requests(read_table(spark, medium_tables, STAGING))
+    sampled = set(values(sample_keys(requests, "request", 50), "request"))
+    _, sales = run_sql(medium_tables, f"SELECT title, api_found FROM ({CATALOG_ENRICHMENT_SQL})")
+    found = sum(is_found and title.strip() in sampled for title, is_found in sales)
+    expected = (len(sales), 25, 50, found, pytest.approx(100 * found / len(sales)))
+    assert tuples(trial_enrichment_summary(spark, medium_tables)) == [expected]
+
+
 def test_defaults_fill_only_the_columns_that_are_there(spark):
     books = frame(spark, DIM_BOOK, [{"book_id": 1}]).select("title", "api_language")
     assert tuples(fill_catalog_defaults(books)) == [(None, "en")]
@@ -69,6 +89,8 @@ def test_csv_goes_through_catalog_enrichment_to_the_processed_data_set(spark, tm
     run = enrichment.enrich_with_catalog(spark, [str(source)], output, catalog)
     assert csv_header(spark, output) == [*SALE_FIELDS, *CATALOG_COLUMNS]
     assert tuples(read_sales(spark, output)) == tuples(run.rows)
+    with pytest.raises(InputError, match="overwrite the input"):
+        enrichment.enrich_with_catalog(spark, [output], output, catalog)
 
     run.write_summary(str(tmp_path / "summary.json"))
     summary = json.loads((tmp_path / "summary.json").read_text())

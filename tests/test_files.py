@@ -110,6 +110,15 @@ def test_a_second_export_leaves_no_rows_of_the_first(spark, tmp_path):
     assert values(read_csv(spark, str(tmp_path), {"id": "bigint"}), "id") == [20]
 
 
+def test_an_export_replaces_nothing_but_an_earlier_one(spark, tmp_path):
+    notes = tmp_path / "notes.csv"
+    notes.write_text("keep")
+    for location in (tmp_path, notes):
+        with pytest.raises(InputError, match="not a CSV data set"):
+            write_csv(spark.range(1), str(location))
+    assert notes.read_text() == "keep"
+
+
 def test_a_data_set_with_another_header_is_refused(spark, tmp_path):
     write_csv(spark.range(1), str(tmp_path))
     with pytest.raises(Exception, match="header"):

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import math
+import statistics
 
 import numpy as np
 import pytest
@@ -16,7 +17,7 @@ from shelfmart.models.feature_sets import CLASSIFIER_FEATURES, CORE_FEATURES
 from shelfmart.models.regressors import Boosting, Forest, Ridge
 from shelfmart.models.validation import Task, cross_validate, predict_with_holdout
 from shelfmart.operators.encoding import LabelEncoder
-from shelfmart.operators.sampling import fold_number
+from shelfmart.operators.sampling import fold_number, training_side
 from shelfmart.operators.scaling import Scaler
 from shelfmart.plans import classification, regression
 from shelfmart.queries import features, training
@@ -102,6 +103,15 @@ def test_scores_are_the_same_before_and_after_reloading(spark, small_tables, tmp
     assert tuples(reloaded) == tuples(classification.score_staged(trained.classifier, sales))
 
 
+def test_a_strict_holdout_learns_nothing_from_test_rows(spark, small_tables, tmp_path):
+    settings = ClassifierSettings(trees=1, strict_holdout=True)
+    trained = classification.train(open_tables(spark, small_tables), str(tmp_path), settings)
+    seen = training_side(trained.cases)
+    cities = trained.classifier.encoder.codes.where("column_name = 'city'")
+    assert set(values(cities, "value")) == set(values(seen, "city"))
+    assert trained.threshold == float(statistics.median(values(seen, "profit")))
+
+
 def test_unseen_places_are_scored_and_money_is_ignored(spark, classifier_run):
     classifier = ProfitClassifier.load(spark, str(classifier_run[0] / "model"))
     sales = staged(spark, sale(1), sale(2, profit=9000, total_amount=9999), sale(3, quantity=0))
