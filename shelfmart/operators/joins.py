@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfmart.functions.sql_text import literals, quoted
+from shelfmart.operators.partitions import for_sketching, shuffle_partitions
 
 HOT_SHARE_OF_PARTITION = 0.25
 SALTS_PER_PARTITION = 32
@@ -45,10 +46,12 @@ def join_lookups(
 ) -> DataFrame:
     """Join ``rows`` to each lookup; the result equals that of plain joins.
 
-    Hot keys are spread by the hash of ``row_id``, or of the whole row if ``rows`` has no such
-    column. The salt is thus repeatable, and a task that runs again sends each row the same way.
+    Hot keys are spread by the hash of ``row_id``. Without that column the whole row is hashed with
+    the number of its partition, which parts even identical rows. Neither depends on chance or on
+    row order, so a task that runs again sends each row the same way.
     """
-    spread = F.xxhash64(row_id if row_id in rows.columns else "*")
+    identity = [row_id] if row_id in rows.columns else ["*", F.spark_partition_id()]
+    spread = F.xxhash64(*identity)
     joined, large = rows, []
     for lookup in lookups:
         if fits_broadcast(lookup.table):
@@ -87,8 +90,8 @@ def _hot_key_salts(rows: DataFrame, lookups: Sequence[Lookup]) -> list[dict[int,
     sketches = [
         f"approx_top_k({lookup.key_hash}, {MAX_HOT_KEYS}, {_TRACKED_KEYS})" for lookup in lookups
     ]
-    total, *leaders = rows.selectExpr("count(*)", *sketches).first()
-    rows_per_partition = total / int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    total, *leaders = for_sketching(rows).selectExpr("count(*)", *sketches).first()
+    rows_per_partition = total / shuffle_partitions(rows.sparkSession)
     return [
         {
             key: math.ceil(SALTS_PER_PARTITION * count / rows_per_partition)

@@ -34,9 +34,10 @@ def sorted_slices(rows: DataFrame, order_by: Sequence[str]) -> DataFrame:
     Spark picks the bounds of the slices at random. The result is written out so that every
     later read, on whichever executor, sees the same slices.
     """
-    ordered = rows.repartitionByRange(*order_by).sortWithinPartitions(*order_by)
+    if order_by:
+        rows = rows.repartitionByRange(*order_by).sortWithinPartitions(*order_by)
     stamps = {SLICE: F.spark_partition_id(), _PLACE: F.monotonically_increasing_id()}
-    return materialize(ordered.withColumns(stamps), "sorted")
+    return materialize(rows.withColumns(stamps), "slices")
 
 
 def number_rows(
@@ -44,8 +45,8 @@ def number_rows(
 ) -> Numbered:
     """Add the column ``name``, counting from ``start`` without gaps in ``order_by`` order.
 
-    ``order_by`` must be unique. ``within`` names a text column with a handful of values, such as
-    column names; each of them is numbered on its own.
+    ``order_by`` must be unique, or empty to number the rows as they lie and spare the sort.
+    ``within`` names a text column with a handful of values, each of which is numbered on its own.
     """
     sliced = sorted_slices(rows, [within, *order_by] if within else order_by)
     series = within or "''"

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from shelfmart.concurrency import run_concurrently
 from shelfmart.errors import InputError
+from shelfmart.functions.dates import DEFAULT_CALENDAR, Calendar
 from shelfmart.models.classifier import ClassifierSettings, ProfitClassifier
 from shelfmart.models.feature_sets import (
     CLASSIFIER_FEATURES,
@@ -105,9 +106,11 @@ def train_and_evaluate(
     return Evaluated(scores, summary)
 
 
-def score_staged(classifier: ProfitClassifier, staged: DataFrame) -> DataFrame:
+def score_staged(
+    classifier: ProfitClassifier, staged: DataFrame, calendar: Calendar = DEFAULT_CALENDAR
+) -> DataFrame:
     """``id``, ``probability`` and ``predicted`` of each valid sale, also for unseen places."""
-    scored = classifier.score(flatten_staged_sales(valid_sales(staged)), "id")
+    scored = classifier.score(flatten_staged_sales(valid_sales(staged, calendar)), "id")
     return scored.select("id", "probability", "predicted")
 
 

@@ -46,19 +46,25 @@ def dates_of(tables: Snapshot) -> DataFrame:
     return dimensions.date_dimension(tables.spark, calendar_of(tables))
 
 
-def start_empty(load: Load, calendar: Calendar) -> None:
+def start_empty(load: Load, calendar: Calendar, staging_too: bool = True) -> None:
     """Empty the star schema and its quarantine, so that all ids count from 1 again."""
     load.clear(*STAR_TABLES, REJECTED_SALES, PROCESSED_SALES)
+    if staging_too:
+        load.clear(STAGED_SALES, REJECTED_RECORDS)
     load.notes["calendar"] = [calendar.first_year, calendar.last_year]
-    load.notes["highest_ids"] = {table.name: 0 for table in STAR_TABLES}
+    load.notes["highest_ids"] = {}
 
 
 def highest_id(load: Load, table: Table, id_column: str) -> int:
     """The table's highest id. It is searched for once and from then on kept with the tables."""
     known = load.notes.setdefault("highest_ids", {})
-    if table.name not in known:
+    if table.name not in known and load.has(table):
         known[table.name] = dimensions.highest_id(load.read(table), id_column)
-    return known[table.name]
+    return known.get(table.name, 0)
+
+
+def _reserve_ids(load: Load, table: Table, up_to: int) -> None:
+    load.notes["highest_ids"][table.name] = up_to
 
 
 def stage_deliveries(load: Load, deliveries: DataFrame) -> DataFrame:
@@ -67,7 +73,7 @@ def stage_deliveries(load: Load, deliveries: DataFrame) -> DataFrame:
     A staging id is the file's number followed by the record's, so ids keep file order although
     only the file names are sorted.
     """
-    files_before = load.notes.get("staged_files", 0)
+    files_before = highest_id(load, STAGED_SALES, "id") >> _RECORD_BITS
     names = deliveries.select("file_name")
     records, numbered = run_concurrently(
         load.spark,
@@ -76,7 +82,7 @@ def stage_deliveries(load: Load, deliveries: DataFrame) -> DataFrame:
             partial(number_rows, names, ["file_name"], "file_number", files_before + 1),
         ],
     )
-    load.notes["staged_files"] = files_before + numbered.size
+    _reserve_ids(load, STAGED_SALES, ((files_before + numbered.size + 1) << _RECORD_BITS) - 1)
     staged = join_lookups(
         sound_records(records), Lookup(numbered.rows, ["file_name"]), row_id="record_number"
     ).withColumn("id", F.shiftleft("file_number", _RECORD_BITS) + F.col("record_number"))
@@ -109,7 +115,7 @@ def unseen_members(load: Load, sales: DataFrame, dimension: Dimension) -> DataFr
     highest = highest_id(load, table, dimension.id_column)
     stored = load.read(table) if load.has(table) else None
     members = dimensions.new_members(sales, dimension, stored, highest)
-    load.notes["highest_ids"][table.name] = highest + members.size
+    _reserve_ids(load, table, highest + members.size)
     return members.rows
 
 
@@ -122,11 +128,15 @@ def add_members(load: Load, sales: DataFrame) -> None:
     run_concurrently(load.spark, [partial(extend, dimension) for dimension in DIMENSIONS])
 
 
-def number_sales(load: Load, staged: DataFrame) -> DataFrame:
-    """The valid sales, typed and with the next free ``sale_id`` in order of arrival."""
+def number_sales(load: Load, staged: DataFrame, by_arrival: bool = False) -> DataFrame:
+    """The valid sales, typed and each with the next free ``sale_id``.
+
+    With ``by_arrival`` the ids rise with the staging ids, which takes a sort of all the sales.
+    """
     highest = highest_id(load, FACTS, "sale_id")
-    numbered = number_rows(valid_sales(staged, calendar_of(load)), ["id"], "sale_id", highest + 1)
-    load.notes["highest_ids"][FACTS.name] = highest + numbered.size
+    sales = valid_sales(staged, calendar_of(load))
+    numbered = number_rows(sales, ["id"] if by_arrival else [], "sale_id", highest + 1)
+    _reserve_ids(load, FACTS, highest + numbered.size)
     return numbered.rows
 
 
@@ -158,12 +168,12 @@ def not_yet_processed(load: Load, staged: DataFrame) -> DataFrame:
     return staged.join(done, "id", "left_anti")
 
 
-def add_sales(load: Load, staged: DataFrame) -> DataFrame:
+def add_sales(load: Load, staged: DataFrame, by_arrival: bool = False) -> DataFrame:
     """Take staged rows through all steps, and return the facts that were added."""
     sales, rejected, _ = run_concurrently(
         load.spark,
         [
-            partial(number_sales, load, staged),
+            partial(number_sales, load, staged, by_arrival),
             partial(quarantine, load, staged),
             partial(add_fixed_dimensions, load),
         ],

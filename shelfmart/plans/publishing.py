@@ -10,7 +10,8 @@ from shelfmart.concurrency import run_concurrently
 from shelfmart.functions.sql_text import literal, quoted
 from shelfmart.operators.reports import QUALITY_REPORT, REPORT_VIEWS
 from shelfmart.schemas import Table, ddl
-from shelfmart.sources.store import Store
+from shelfmart.sources import files
+from shelfmart.sources.store import LOAD_COLUMN, Snapshot, Store
 from shelfmart.star_schema import REJECTED_SALES, STAGED_SALES, STAR_TABLES
 
 DATABASE = "shelfmart"
@@ -22,22 +23,18 @@ PUBLISHED_TABLES = (STAGED_SALES, *STAR_TABLES, REJECTED_SALES)
 def publish(warehouse: Store, database: str = DATABASE) -> None:
     """Register the tables with their types and comments, the four views and the quality report.
 
-    The tables are external and show the warehouse as it is now; publish again after a later load.
-    A catalog table has one location, so a table that is spread over several loads is compacted.
+    The tables are external, with one partition per finished load; publish again after a later
+    load. No data moves, except that tables inherited from an older warehouse are copied in once.
     The quality report is a view and, for use from within the database, also a table function.
     """
     spark, schema = warehouse.spark, quoted(database)
-    tables = warehouse.compact(*PUBLISHED_TABLES)
+    tables = warehouse.compact(*filter(warehouse.snapshot().history, PUBLISHED_TABLES))
     home = literal(f"{warehouse.root}/_database")
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {schema} LOCATION {home}")
+    names = {table.name: f"{schema}.{table.name}" for table in PUBLISHED_TABLES}
     run_concurrently(
-        spark,
-        [
-            partial(_register, spark, schema, table, *tables.folders(table))
-            for table in PUBLISHED_TABLES
-        ],
+        spark, [partial(_register, tables, table, names[table.name]) for table in PUBLISHED_TABLES]
     )
-    names = {table.name: f"{schema}.{table.name}" for table in STAR_TABLES}
     for view, report in {**REPORT_VIEWS, QUALITY_VIEW: QUALITY_REPORT}.items():
         spark.sql(f"CREATE OR REPLACE VIEW {schema}.{view} AS {report.format(**names)}")
     spark.sql(
@@ -47,16 +44,29 @@ def publish(warehouse: Store, database: str = DATABASE) -> None:
     )
 
 
-def _register(spark: SparkSession, schema: str, table: Table, folder: str) -> None:
-    name = f"{schema}.{table.name}"
-    layout = f"PARTITIONED BY ({', '.join(table.partition_by)})" if table.partition_by else ""
+def _register(tables: Snapshot, table: Table, name: str) -> None:
+    spark = tables.spark
     _forget(spark, name)
     spark.sql(
-        f"CREATE TABLE {name} ({ddl(table.columns)}) USING parquet {layout} "
-        f"LOCATION {literal(folder)} COMMENT {literal(table.comment)}"
+        f"CREATE TABLE {name} ({ddl({**table.columns, **LOAD_COLUMN})}) USING parquet "
+        f"PARTITIONED BY ({', '.join([*LOAD_COLUMN, *table.partition_by])}) "
+        f"LOCATION {literal(tables.home(table))} COMMENT {literal(table.comment)}"
     )
-    if table.partition_by:
-        spark.catalog.recoverPartitions(name)
+    if partitions := _partitions(tables, table):
+        spark.sql(f"ALTER TABLE {name} ADD {' '.join(partitions)}")
+
+
+def _partitions(tables: Snapshot, table: Table) -> list[str]:
+    """A ``PARTITION`` clause for each folder that holds current rows of the table."""
+    below_load = "".join(f"/{column}=*" for column in table.partition_by)
+    depth = len(LOAD_COLUMN) + len(table.partition_by)
+    clauses = []
+    for load_folder in tables.folders(table):
+        for folder in files.matching(tables.spark, load_folder + below_load):
+            pairs = (level.split("=") for level in folder.split("/")[-depth:])
+            values = ", ".join(f"{column} = {literal(value)}" for column, value in pairs)
+            clauses.append(f"PARTITION ({values})")
+    return clauses
 
 
 def _forget(spark: SparkSession, name: str) -> None:

@@ -28,15 +28,7 @@ from shelfmart.schemas import SALE_FIELDS
 from shelfmart.sources.deliveries import read_deliveries
 from shelfmart.sources.services import LookupService
 from shelfmart.sources.store import Load, Snapshot, Store
-from shelfmart.star_schema import (
-    BOOKS,
-    CUSTOMERS,
-    FACTS,
-    LOCATIONS,
-    REJECTED_RECORDS,
-    REJECTED_SALES,
-    STAGED_SALES,
-)
+from shelfmart.star_schema import BOOKS, CUSTOMERS, FACTS, LOCATIONS, REJECTED_SALES, STAGED_SALES
 
 
 def load_files(
@@ -49,7 +41,6 @@ def load_files(
     deliveries = read_deliveries(warehouse.spark, *inputs)
     with warehouse.load() as load:
         loading.start_empty(load, calendar)
-        load.clear(STAGED_SALES, REJECTED_RECORDS)
         loading.add_sales(load, loading.stage_deliveries(load, deliveries))
     tables = warehouse.snapshot()
     invalid = tables.read(REJECTED_SALES).agg(F.count("*").alias("invalid_sales"))
@@ -59,22 +50,24 @@ def load_files(
 def rebuild(
     warehouse: Store, staged: DataFrame, calendar: Calendar = DEFAULT_CALENDAR
 ) -> DataFrame:
-    """Replace the star schema with the valid staged sales, processed or not; return the facts."""
+    """Replace the star schema with the valid staged sales, processed or not; return the facts.
+
+    Sale ids follow the staging ids, so the same sales always give the same tables.
+    """
     require_columns(staged, ["id", *SALE_FIELDS], "staging")
     with warehouse.load() as load:
-        loading.start_empty(load, calendar)
-        return loading.add_sales(load, staged)
+        loading.start_empty(load, calendar, staging_too=False)
+        return loading.add_sales(load, staged, by_arrival=True)
 
 
 def refresh(warehouse: Store, staged: DataFrame, calendar: Calendar = DEFAULT_CALENDAR) -> None:
-    """:func:`rebuild`, and in the same load replace the warehouse's own copy of staging."""
+    """Replace the warehouse's own copy of staging and the star schema, in one load."""
     require_columns(staged, ["id", *SALE_FIELDS], "staging")
     with warehouse.load() as load:
         loading.start_empty(load, calendar)
-        load.clear(REJECTED_RECORDS)
         run_concurrently(
             warehouse.spark,
-            [partial(load.replace, STAGED_SALES, staged), partial(loading.add_sales, load, staged)],
+            [partial(load.append, STAGED_SALES, staged), partial(loading.add_sales, load, staged)],
         )
 
 

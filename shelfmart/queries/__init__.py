@@ -6,3 +6,38 @@ it new locations in the shared scratch folder and never change their input.
 A constant ``<QUERY>_SQL`` beside a query states the same result in DuckDB SQL over views named
 like the tables. It is written for plainness, not for scale, and the tests compare the two.
 """
+
+from __future__ import annotations
+
+import importlib
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+Query = Callable[[SparkSession, str], DataFrame]
+
+AREAS = (
+    "exchange",
+    "dimensions",
+    "warehouse",
+    "reports",
+    "quality",
+    "catalog",
+    "volumes",
+    "features",
+    "training",
+    "evaluation",
+    "streams",
+)
+
+
+def all_queries() -> dict[str, Query]:
+    """Every query by name: the public functions of the area modules."""
+    queries = {}
+    for area in AREAS:
+        module = importlib.import_module(f"{__name__}.{area}")
+        for name, function in inspect.getmembers(module, inspect.isfunction):
+            if function.__module__ == module.__name__ and not name.startswith("_"):
+                queries[name] = function
+    return queries

@@ -12,6 +12,7 @@ import datetime as dt
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from dataclasses import asdict, dataclass, field
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,34 +25,55 @@ from shelfmart.schemas import Table, ddl, literal_rows
 from shelfmart.sources import files
 from shelfmart.sources.tables import table_path
 
+LOAD_COLUMN = {"load": "string"}
+
+
+@dataclass
+class Contents:
+    """The list that a load publishes.
+
+    ``loads`` has the ids of each table's folders. The tables in ``replaced`` no longer include
+    their rows from ``history``. ``notes`` is for small facts that must change with the tables.
+    """
+
+    history: str | None
+    number: int = 0
+    loads: dict[str, list[str]] = field(default_factory=dict)
+    replaced: list[str] = field(default_factory=list)
+    notes: dict[str, Any] = field(default_factory=dict)
+
 
 class Snapshot:
-    """The tables of a store at one moment, and the notes that jobs keep with them."""
+    """The tables of a store at one moment."""
 
-    def __init__(self, spark: SparkSession, root: str, contents: dict[str, Any]) -> None:
+    def __init__(self, spark: SparkSession, root: str, contents: Contents) -> None:
         self.spark = spark
         self.root = root
         self.contents = contents
+        self.notes = contents.notes
 
-    @property
-    def notes(self) -> dict[str, Any]:
-        return self.contents["notes"]
+    def home(self, table: Table) -> str:
+        """The folder under which all loads of the table lie."""
+        return f"{self.root}/{table.name}"
 
     def folders(self, table: Table) -> list[str]:
         """The folders that loads have written for the table and that still count."""
-        loads = self.contents["loads"].get(table.name, [])
-        return [f"{self.root}/{table.name}/load={load_id}" for load_id in loads]
+        loads = self.contents.loads.get(table.name, [])
+        return [f"{self.home(table)}/load={load_id}" for load_id in loads]
 
     def history(self, table: Table) -> str | None:
         """Where the table's rows from before the first load are, if it still has any."""
-        folder = self.contents["history"]
-        if folder is None or table.name in self.contents["replaced"]:
+        if self.contents.history is None or table.name in self.contents.replaced:
             return None
-        path = table_path(folder, table)
+        path = table_path(self.contents.history, table)
         return path if files.exists(self.spark, path) else None
 
+    def has(self, table: Table) -> bool:
+        """Whether the table was written or inherited, even if without rows."""
+        return bool(self.folders(table) or self.history(table))
+
     def read(self, table: Table) -> DataFrame:
-        """All rows of the table; none if it was never written."""
+        """All rows of the table; none if there is no such table yet."""
         parts = []
         if history := self.history(table):
             rows = self.spark.read.schema(ddl(table.columns)).parquet(history)
@@ -60,10 +82,6 @@ class Snapshot:
             parts.append(self._read_folders(table, folders))
         return stack(parts) if parts else literal_rows(self.spark, [], table.columns)
 
-    def has(self, table: Table) -> bool:
-        """Whether the table was ever written or inherited, even if without rows."""
-        return bool(self.folders(table) or self.history(table))
-
     def require(self, table: Table) -> DataFrame:
         """:meth:`read` for a table without which the job makes no sense."""
         if not self.has(table):
@@ -71,8 +89,8 @@ class Snapshot:
         return self.read(table)
 
     def _read_folders(self, table: Table, folders: list[str]) -> DataFrame:
-        reader = self.spark.read.schema(ddl({**table.columns, "load": "string"}))
-        rows = reader.option("basePath", f"{self.root}/{table.name}").parquet(*folders)
+        reader = self.spark.read.schema(ddl({**table.columns, **LOAD_COLUMN}))
+        rows = reader.option("basePath", self.home(table)).parquet(*folders)
         return rows.selectExpr(*table.columns)
 
 
@@ -81,16 +99,16 @@ class Load(Snapshot):
 
     def __init__(self, before: Snapshot, started_at: dt.datetime) -> None:
         super().__init__(before.spark, before.root, before.contents)
-        self.contents["number"] += 1
+        self.contents.number += 1
         self.started_at = started_at
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add rows in the table's types and with its defaults, and return them as written."""
-        load_id = f"{self.contents['number']:08d}-{uuid.uuid4().hex[:12]}"
-        folder = f"{self.root}/{table.name}/load={load_id}"
+        load_id = f"{self.contents.number:08d}-{uuid.uuid4().hex[:12]}"
+        folder = f"{self.home(table)}/load={load_id}"
         conformed = conform_to_table(rows, table, self.started_at)
         conformed.write.parquet(folder, partitionBy=list(table.partition_by) or None)
-        self.contents["loads"].setdefault(table.name, []).append(load_id)
+        self.contents.loads.setdefault(table.name, []).append(load_id)
         return self._read_folders(table, [folder])
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
@@ -101,9 +119,9 @@ class Load(Snapshot):
     def clear(self, *tables: Table) -> None:
         """Make the tables empty."""
         for table in tables:
-            self.contents["loads"][table.name] = []
-            if table.name not in self.contents["replaced"]:
-                self.contents["replaced"].append(table.name)
+            self.contents.loads[table.name] = []
+            if table.name not in self.contents.replaced:
+                self.contents.replaced.append(table.name)
 
 
 class Store:
@@ -115,21 +133,17 @@ class Store:
 
     def __init__(self, spark: SparkSession, root: str, history: str | None = None) -> None:
         self.spark = spark
-        self.root = str(root).rstrip("/")
-        self._history = history
+        self.root = files.absolute(spark, str(root))
+        self._history = None if history is None else files.absolute(spark, str(history))
 
     def snapshot(self) -> Snapshot:
         """The tables as the last finished load left them."""
         if newest := next(files.matching(self.spark, f"{self.root}/_loads/*.json"), None):
-            contents = files.read_json(self.spark, newest)
+            contents = Contents(**files.read_json(self.spark, newest))
         else:
-            contents = {
-                "number": 0,
-                "history": self._history,
-                "replaced": [],
-                "loads": {},
-                "notes": {},
-            }
+            contents = Contents(self._history)
+        if contents.history and not files.exists(self.spark, contents.history):
+            raise InputError(f"there are no tables at {contents.history}")
         return Snapshot(self.spark, self.root, contents)
 
     def read(self, table: Table) -> DataFrame:
@@ -141,14 +155,14 @@ class Store:
         """Change tables and notes; all changes take effect if the block ends without an error."""
         load = Load(self.snapshot(), started_at or utc_now())
         yield load
-        location = f"{self.root}/_loads/{load.contents['number']:08d}.json"
-        files.publish_json(self.spark, location, load.contents)
+        location = f"{self.root}/_loads/{load.contents.number:08d}.json"
+        files.publish_json(self.spark, location, asdict(load.contents))
 
     def compact(self, *tables: Table) -> Snapshot:
         """Bring each of the tables into one folder of its own, unless it is there already."""
         current = self.snapshot()
         scattered = [
-            table for table in tables if len(current.folders(table)) != 1 or current.history(table)
+            table for table in tables if len(current.folders(table)) > 1 or current.history(table)
         ]
         if not scattered:
             return current
@@ -159,7 +173,7 @@ class Store:
 
     def unused_folders(self) -> list[str]:
         """The folders of replaced and unfinished loads. Ask only while no load is running."""
-        in_use = {load_id for ids in self.snapshot().contents["loads"].values() for load_id in ids}
+        in_use = {load_id for ids in self.snapshot().contents.loads.values() for load_id in ids}
         folders = files.matching(self.spark, f"{self.root}/*/load=*")
         return sorted(folder for folder in folders if folder.rpartition("=")[2] not in in_use)
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from shelfmart.functions.dates import DEFAULT_CALENDAR, Calendar
 from shelfmart.models.classifier import ProfitClassifier
 from shelfmart.operators.conform import typed_sales
 from shelfmart.operators.constraints import is_unprocessed
@@ -45,13 +46,17 @@ def enrich_arriving_sales(
 
 
 def score_arriving_sales(
-    staging: str, model: str, output: Store, schedule: Schedule = CATCH_UP
+    staging: str,
+    model: str,
+    output: Store,
+    schedule: Schedule = CATCH_UP,
+    calendar: Calendar = DEFAULT_CALENDAR,
 ) -> DataFrame:
     """Append a score for each valid unprocessed sale to ``sale_scores`` and return that table."""
     classifier = ProfitClassifier.load(output.spark, model)
 
     def score(load: Load, staged: DataFrame) -> None:
-        load.append(SALE_SCORES, score_staged(classifier, staged))
+        load.append(SALE_SCORES, score_staged(classifier, staged, calendar))
 
     stream = staging_stream(output.spark, staging, schedule).where(is_unprocessed())
     run_stream("score_sales", stream, output, score, schedule)

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 
 from shelfmart.operators.constraints import is_unprocessed, valid_sales
 from shelfmart.operators.lifetime import lifetime_figures, merge_lifetimes, with_lifetime
+from shelfmart.plans.loading import calendar_of
 from shelfmart.schemas import DIM_CUSTOMER, FACT_SALES, Table
 from shelfmart.sources.store import Load, Snapshot, Store
 from shelfmart.star_schema import LIFETIME_COLUMNS
@@ -42,7 +43,8 @@ def track_customer_lifetimes(
         with reports.load() as load:
             stored = with_lifetime(history.require(DIM_CUSTOMER), history.require(FACT_SALES))
             load.replace(LIFETIMES, merge_lifetimes(stored, "customer_code"))
-    stream = valid_sales(staging_stream(reports.spark, staging, schedule).where(is_unprocessed()))
+    arriving = staging_stream(reports.spark, staging, schedule).where(is_unprocessed())
+    stream = valid_sales(arriving, calendar_of(history))
     apply_batch = partial(_add_changes, batches_per_merge)
     run_stream("customer_lifetime", stream, reports, apply_batch, schedule)
     if reports.snapshot().has(CHANGES):

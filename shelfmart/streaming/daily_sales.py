@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfmart.functions.dates import DEFAULT_CALENDAR, Calendar
 from shelfmart.operators.constraints import valid_sales
 from shelfmart.operators.reports import sales_totals
 from shelfmart.schemas import MONEY_TOTAL, Table
@@ -23,17 +24,22 @@ DAILY_SALES = Table(
 )
 
 
-def track_daily_sales(staging: str, reports: Store, schedule: Schedule = CATCH_UP) -> DataFrame:
+def track_daily_sales(
+    staging: str,
+    reports: Store,
+    schedule: Schedule = CATCH_UP,
+    calendar: Calendar = DEFAULT_CALENDAR,
+) -> DataFrame:
     """Keep one current row per day in ``daily_sales`` and return that table.
 
     A sale may arrive years late and still counts on its day, so there is no watermark. None is
     needed: valid sales lie in the calendar, which bounds the state at one row per day.
     """
-    sales = valid_sales(staging_stream(reports.spark, staging, schedule))
+    sales = valid_sales(staging_stream(reports.spark, staging, schedule), calendar)
     days = sales.groupBy(F.col("purchase_date").alias("full_date")).agg(*sales_totals())
     run_stream("daily_sales", days, reports, _replace_report, schedule, output_mode="complete")
     return reports.read(DAILY_SALES)
 
 
 def _replace_report(load: Load, days: DataFrame) -> None:
-    load.replace(DAILY_SALES, days.hint("rebalance"))
+    load.replace(DAILY_SALES, days)

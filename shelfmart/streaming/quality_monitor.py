@@ -2,14 +2,17 @@
 
 A copy may arrive out of order at any time, so spotting duplicates needs every distinct sale of a
 day for good. That is too much for a state store. The sales are kept in a table instead, of which
-a micro-batch reads only the days that it spans.
+a micro-batch reads only its own days.
 """
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfmart.functions.dates import DEFAULT_CALENDAR, Calendar
 from shelfmart.operators.constraints import is_valid_sale
 from shelfmart.schemas import SALE_FIELDS, Table
 from shelfmart.sources.store import Load, Store
@@ -30,15 +33,21 @@ ARRIVALS = Table(
 )
 
 
-def monitor_quality(staging: str, reports: Store, schedule: Schedule = CATCH_UP) -> DataFrame:
+def monitor_quality(
+    staging: str,
+    reports: Store,
+    schedule: Schedule = CATCH_UP,
+    calendar: Calendar = DEFAULT_CALENDAR,
+) -> DataFrame:
     """Keep one current row per arrival day in ``daily_quality`` and return that table."""
     stream = staging_stream(reports.spark, staging, schedule)
     dated = stream.withColumn("arrival_date", F.col("created_at").cast("date"))
-    run_stream("daily_quality", dated.select(*_SALE_OF_DAY), reports, _count_batch, schedule)
+    count_batch = partial(_count_batch, calendar)
+    run_stream("daily_quality", dated.select(*_SALE_OF_DAY), reports, count_batch, schedule)
     return reports.read(DAILY_QUALITY)
 
 
-def _count_batch(load: Load, batch: DataFrame) -> None:
+def _count_batch(calendar: Calendar, load: Load, batch: DataFrame) -> None:
     arrivals = load.append(ARRIVALS, _flag_first_arrivals(load, batch))
 
     def rows_where(condition: Column) -> Column:
@@ -49,7 +58,7 @@ def _count_batch(load: Load, batch: DataFrame) -> None:
         "arrival_date",
         F.col("copies").alias("total_rows"),
         rows_where(has_null).alias("rows_with_nulls"),
-        rows_where(~is_valid_sale()).alias("rejected_rows"),
+        rows_where(~is_valid_sale(calendar)).alias("rejected_rows"),
         (F.col("copies") - F.col("is_first").cast("int")).alias("duplicate_rows"),
     )
     days = load.read(DAILY_QUALITY).unionByName(added).groupBy("arrival_date")
@@ -60,12 +69,16 @@ def _flag_first_arrivals(load: Load, batch: DataFrame) -> DataFrame:
     """Group the batch together with the earlier sales of its days, which count no copies."""
     rows = batch.withColumn("copies", F.lit(1))
     if load.has(ARRIVALS):
-        day = F.col("arrival_date")
-        first_day, last_day = batch.agg(F.min(day), F.max(day)).first()
-        in_span = day.isNull() | day.between(F.lit(first_day), F.lit(last_day))
-        earlier = load.read(ARRIVALS).where(in_span & F.col("is_first"))
+        earlier = load.read(ARRIVALS).where(_on_days_of(batch) & F.col("is_first"))
         rows = rows.unionByName(earlier.select(*_SALE_OF_DAY, F.lit(0).alias("copies")))
     sales = rows.groupBy(*_SALE_OF_DAY).agg(
         F.sum("copies").alias("copies"), (F.min("copies") > 0).alias("is_first")
     )
     return sales.where(F.col("copies") > 0).sortWithinPartitions("arrival_date")
+
+
+def _on_days_of(batch: DataFrame) -> Column:
+    """A filter that names the batch's days, so that the scan can skip the files of other days."""
+    days = [day for (day,) in batch.select("arrival_date").distinct().collect()]
+    dated = F.col("arrival_date").isin([day for day in days if day is not None])
+    return dated | F.col("arrival_date").isNull() if None in days else dated

@@ -55,6 +55,14 @@ def test_hot_and_null_keys_are_spread_over_all_partitions(shuffling_spark, row_i
     assert max(sizes) < 1.5 * statistics.mean(sizes)
 
 
+def test_identical_rows_are_spread_too(shuffling_spark):
+    copies = shuffling_spark.range(0, 4000, numPartitions=40).selectExpr("'hot' AS key")
+    joined = join_lookups(copies, Lookup(lookup_table(shuffling_spark), ["key"]))
+    sizes = values(joined.groupBy(F.spark_partition_id()).count(), "count")
+    assert sum(sizes) == 8000
+    assert max(sizes) < 4000
+
+
 def test_only_a_table_of_small_size_is_broadcast(spark, shuffling_spark):
     assert fits_broadcast(lookup_table(spark))
     assert not fits_broadcast(spark.range(10**9))

@@ -125,7 +125,7 @@ def test_a_second_refresh_leaves_no_rows_of_the_first(spark, tmp_path):
     assert (len(figures), figures["Total Revenue"]) == (9, "INR 120.00")
     for table in PUBLISHED_TABLES:
         assert spark.catalog.getTable(f"refreshed.{table.name}").description == table.comment
-        assert dict(spark.table(f"refreshed.{table.name}").dtypes) == table.columns
+        assert dict(spark.table(f"refreshed.{table.name}").drop("load").dtypes) == table.columns
 
     warehouse.append_unprocessed(store, staged(spark, sale(3, purchase_date="2019-01-01")))
     publish(store, "refreshed")
