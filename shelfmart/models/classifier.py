@@ -12,15 +12,23 @@ from pyspark.sql import functions as F
 from shelfmart.concurrency import run_concurrently
 from shelfmart.errors import InputError
 from shelfmart.functions.features import flag
-from shelfmart.models import examples
-from shelfmart.models.feature_sets import CLASSIFIER_FEATURES, classifier_features
+from shelfmart.models.feature_sets import (
+    CLASSIFIER_FEATURES,
+    CLASSIFIER_INPUTS,
+    classifier_features,
+)
+from shelfmart.models.training_set import FEATURES, WEIGHT, TrainingSet, feature_vector
 from shelfmart.operators.classification_metrics import DECISION_THRESHOLD
 from shelfmart.operators.encoding import LabelEncoder
+from shelfmart.operators.joins import Lookup, join_lookups
 from shelfmart.operators.labels import LABEL
 from shelfmart.operators.sampling import SEED
 from shelfmart.operators.scaling import Scaler
+from shelfmart.scratch import materialize
 from shelfmart.sources import files
 
+TREES_PER_CHECKPOINT = 25
+
 
 @dataclass(frozen=True)
 class ClassifierSettings:
@@ -49,12 +57,11 @@ class ProfitClassifier:
 
     @classmethod
     def fit(
-        cls, training: DataFrame, encoder: LabelEncoder, settings: ClassifierSettings
+        cls, sales: DataFrame, encoder: LabelEncoder, settings: ClassifierSettings
     ) -> ProfitClassifier:
         """Fit the scaler and the trees on labelled, flattened sales."""
-        cases = classifier_features(training, encoder, "sale_id")
-        scaler = Scaler.fit(cases, CLASSIFIER_FEATURES)
-        standardised = scaler.transform(cases, suffix="")
+        cases = classifier_features(sales, encoder)
+        training = TrainingSet.for_classes(cases, CLASSIFIER_FEATURES, LABEL)
         learner = GBTClassifier(
             maxIter=settings.trees,
             stepSize=settings.learning_rate,
@@ -62,19 +69,27 @@ class ProfitClassifier:
             minInstancesPerNode=settings.min_rows_per_leaf,
             subsamplingRate=settings.subsample,
             seed=settings.seed,
-            weightCol=examples.WEIGHT,
+            weightCol=WEIGHT,
+            checkpointInterval=TREES_PER_CHECKPOINT,
         )
-        trees = learner.fit(examples.class_examples(standardised, CLASSIFIER_FEATURES, LABEL))
-        return cls(encoder, scaler, trees)
-
-    def score(self, flat: DataFrame, row_id: str) -> DataFrame:
-        """Add the ``probability`` of a high profit and the ``predicted`` class."""
-        vector = examples.feature_vector(map(self.scaler.scaled, CLASSIFIER_FEATURES))
-        cases = classifier_features(flat, self.encoder, row_id)
-        scored = self.trees.transform(cases.withColumn(examples.FEATURES, vector))
+        return cls(encoder, training.scaler, learner.fit(training.examples))
+
+    def score(self, sales: DataFrame, row_id: str) -> DataFrame:
+        """Add the ``probability`` of a high profit and the ``predicted`` class to flattened sales.
+
+        Walking all the trees costs several times as much as a join, so each distinct combination
+        of inputs is scored only once. A sale with a null input gets no score.
+        """
+        cases = classifier_features(sales.select(*CLASSIFIER_INPUTS).distinct(), self.encoder)
+        vectors = cases.withColumn(FEATURES, feature_vector(self.scaler.all_scaled()))
         probability = vector_to_array(F.col("probability"))[1].alias("probability")
-        predicted = flag(F.col("probability") >= DECISION_THRESHOLD)
-        return scored.select(*flat.columns, probability).withColumn("predicted", predicted)
+        scores = (
+            self.trees.transform(vectors)
+            .select(*CLASSIFIER_INPUTS, probability)
+            .withColumn("predicted", flag(F.col("probability") >= DECISION_THRESHOLD))
+        )
+        by_inputs = Lookup(materialize(scores, "scores"), CLASSIFIER_INPUTS)
+        return join_lookups(sales, by_inputs, row_id=row_id)
 
     def save(self, spark: SparkSession, location: str) -> None:
         """Write to a new folder. The scaler goes last and marks the folder as complete."""

@@ -19,6 +19,7 @@ from shelfmart.operators.volumes import join_cache
 from shelfmart.scratch import materialize
 
 CLASSIFIER_TEXTS = ("category", "city", "state")
+CLASSIFIER_INPUTS = (*CLASSIFIER_TEXTS, "month", "quarter", "quantity")
 CLASSIFIER_FEATURES = (
     "category_encoded",
     "city_encoded",
@@ -147,13 +148,13 @@ def fit_threshold_and_encoder(flat: DataFrame) -> tuple[Number | None, LabelEnco
     return threshold, encoder
 
 
-def classifier_features(flat: DataFrame, encoder: LabelEncoder, row_id: str) -> DataFrame:
+def classifier_features(flat: DataFrame, encoder: LabelEncoder) -> DataFrame:
     """Add the classifier's nine features, not yet standardised, to flattened sales."""
     derived = {
         **features.month_features(F.col("month")),
         **features.quantity_features(F.col("quantity")),
     }
-    return encoder.transform(flat, row_id).withColumns(derived)
+    return encoder.transform(flat, "sale_id").withColumns(derived)
 
 
 def book_sales(

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Protocol
 
@@ -11,8 +10,7 @@ from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRe
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfmart.errors import InputError
-from shelfmart.models.examples import FEATURES, LABEL, WEIGHT, feature_vector, mean_examples
+from shelfmart.models.training_set import FEATURES, LABEL, WEIGHT, TrainingSet, feature_vector
 from shelfmart.operators.sampling import SEED
 from shelfmart.operators.scaling import Scaler
 
@@ -27,8 +25,8 @@ class Predictor(Protocol):
 class Regressor(Protocol):
     """A kind of regression model with its hyperparameters."""
 
-    def fit(self, cases: DataFrame, features: Sequence[str], target: str) -> Predictor:
-        """Learn from all of the given cases."""
+    def fit(self, training: TrainingSet) -> Predictor:
+        """Learn from the training set."""
 
 
 @dataclass(frozen=True)
@@ -49,13 +47,13 @@ class LinearPredictor:
 
 @dataclass(frozen=True)
 class TreePredictor:
-    """An MLlib tree ensemble and the features that it reads."""
+    """An MLlib tree ensemble over standardised features."""
 
+    scaler: Scaler
     model: Model
-    features: Sequence[str]
 
     def predict(self, cases: DataFrame, name: str) -> DataFrame:
-        vectors = cases.withColumn(FEATURES, feature_vector(map(F.col, self.features)))
+        vectors = cases.withColumn(FEATURES, feature_vector(self.scaler.all_scaled()))
         predicted = self.model.transform(vectors).drop(FEATURES)
         return predicted.withColumnRenamed(self.model.getPredictionCol(), name)
 
@@ -69,21 +67,21 @@ class Ridge:
 
     penalty: float = 1.0
 
-    def fit(self, cases: DataFrame, features: Sequence[str], target: str) -> LinearPredictor:
-        scaler = Scaler.fit(cases, [*features, target])
-        target_mean, target_deviation = scaler.moments[target]
-        if target_mean is None:
-            raise InputError("there are no rows to train on")
-        weights = dict.fromkeys(features, 0.0)
-        varied = [name for name in features if scaler.moments[name].deviation]
-        if not varied or not target_deviation:
-            return LinearPredictor(scaler, target_mean, weights)
-
-        # MLlib averages the squared errors and divides its penalty by the target's deviation.
-        strength = self.penalty * target_deviation / cases.count()
-        learner = LinearRegression(solver="normal", regParam=strength, standardization=False)
+    def fit(self, training: TrainingSet) -> LinearPredictor:
+        scaler = training.scaler
+        labels = Scaler.fit(training.groups, [LABEL], weight=WEIGHT).moments[LABEL]
+        weights = dict.fromkeys(training.features, 0.0)
+        varied = [name for name in training.features if scaler.moments[name].deviation]
+        if not varied or not labels.deviation:
+            return LinearPredictor(scaler, labels.mean, weights)
+
+        # MLlib averages the squared errors and divides its penalty by the labels' deviation.
+        strength = self.penalty * labels.deviation / training.row_count
+        learner = LinearRegression(
+            solver="normal", regParam=strength, standardization=False, weightCol=WEIGHT
+        )
         vector = feature_vector(map(scaler.scaled, varied)).alias(FEATURES)
-        model = learner.fit(cases.select(vector, F.col(target).cast("double").alias(LABEL)))
+        model = learner.fit(training.groups.select(vector, LABEL, WEIGHT))
         weights.update(zip(varied, model.coefficients.toArray().tolist()))
         return LinearPredictor(scaler, model.intercept, weights)
 
@@ -98,7 +96,7 @@ class Forest:
     feature_share: float = 0.6
     seed: int = SEED
 
-    def fit(self, cases: DataFrame, features: Sequence[str], target: str) -> TreePredictor:
+    def fit(self, training: TrainingSet) -> TreePredictor:
         learner = RandomForestRegressor(
             numTrees=self.trees,
             maxDepth=self.depth,
@@ -107,7 +105,7 @@ class Forest:
             seed=self.seed,
             weightCol=WEIGHT,
         )
-        return TreePredictor(learner.fit(mean_examples(cases, features, target)), features)
+        return TreePredictor(training.scaler, learner.fit(training.examples))
 
 
 @dataclass(frozen=True)
@@ -120,7 +118,7 @@ class Boosting:
     min_rows_per_leaf: int = 10
     seed: int = SEED
 
-    def fit(self, cases: DataFrame, features: Sequence[str], target: str) -> TreePredictor:
+    def fit(self, training: TrainingSet) -> TreePredictor:
         learner = GBTRegressor(
             maxIter=self.trees,
             stepSize=self.learning_rate,
@@ -129,4 +127,4 @@ class Boosting:
             seed=self.seed,
             weightCol=WEIGHT,
         )
-        return TreePredictor(learner.fit(mean_examples(cases, features, target)), features)
+        return TreePredictor(training.scaler, learner.fit(training.examples))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -11,12 +11,15 @@ from pyspark.sql import functions as F
 
 from shelfmart.concurrency import run_concurrently
 from shelfmart.errors import InputError, require_columns
-from shelfmart.models.regressors import Regressor
+from shelfmart.models.regressors import Predictor, Regressor
+from shelfmart.models.training_set import TrainingSet
 from shelfmart.operators.combine import stack
 from shelfmart.operators.regression_metrics import HELD_OUT_FOLD, compare_models, regression_metrics
 from shelfmart.operators.sampling import SEED, fold_number, split_rows, training_side
 from shelfmart.scratch import materialize
 
+Regressors = Mapping[str, Regressor]
+
 FOLDS = 5
 
 
@@ -37,30 +40,36 @@ class Task:
         require_columns(rows, columns, "training rows")
         return materialize(rows.select(*columns), "cases")
 
+    def fit(self, cases: DataFrame, regressors: Regressors) -> dict[str, Predictor]:
+        """Fit each of the regressors on all of the cases."""
+        training = TrainingSet.for_numbers(cases, self.features, self.target)
+        return {name: regressor.fit(training) for name, regressor in regressors.items()}
 
-def predict_with_holdout(
-    rows: DataFrame, task: Task, regressors: Mapping[str, Regressor]
-) -> DataFrame:
+
+def predict_with_holdout(rows: DataFrame, task: Task, regressors: Regressors) -> DataFrame:
     """All cases with ``data_split`` and one prediction column per regressor, named by its key.
 
     The regressors share one split and learn from its training side only.
     """
     cases = split_rows(task.prepare(rows), task.row_id, seed=task.seed)
-    training = training_side(cases)
-    fits = [partial(kind.fit, training, task.features, task.target) for kind in regressors.values()]
-    for name, predictor in zip(regressors, run_concurrently(rows.sparkSession, fits)):
-        cases = predictor.predict(cases, name)
-    return cases.select(task.row_id, task.target, "data_split", *regressors)
+    return _predictions(task, regressors, training_side(cases), cases)
+
+
+def as_scores(predictions: DataFrame, task: Task, regressors: Regressors) -> DataFrame:
+    """Prediction columns as the rows that the metrics take: one per case and model."""
+    kept = [name for name in ("data_split", "fold") if name in predictions.columns]
+    actual = F.col(task.target).cast("double").alias("actual")
+    return predictions.unpivot([*kept, actual], list(regressors), "model_name", "predicted")
 
 
 def cross_validate(
     rows: DataFrame, task: Task, regressor: Regressor, folds: int = FOLDS
 ) -> DataFrame:
     """One row per fold with its R squared, and the mean and population deviation over all folds."""
-    cases = task.prepare(rows)
-    fits = [partial(_fold_scores, cases, task, regressor, n + 1, folds) for n in range(folds)]
-    per_fold = regression_metrics(stack(run_concurrently(rows.sparkSession, fits)), ["fold"])
-    overall = per_fold.agg(
+    regressors = {"validated": regressor}
+    runs = _fold_runs(task, regressors, task.prepare(rows), folds)
+    scores = as_scores(stack(run_concurrently(rows.sparkSession, runs)), task, regressors)
+    overall = regression_metrics(scores, ["fold"]).agg(
         F.sort_array(F.collect_list(F.struct("fold", "case_count", "r2"))).alias("folds"),
         F.sum("case_count").alias("total_rows"),
         F.avg("r2").alias("cv_r2_mean"),
@@ -71,34 +80,34 @@ def cross_validate(
 
 
 def compare_regressors(
-    rows: DataFrame, task: Task, regressors: Mapping[str, Regressor], folds: int = FOLDS
+    rows: DataFrame, task: Task, regressors: Regressors, folds: int = FOLDS
 ) -> DataFrame:
     """One row per regressor: its fit on both sides of one split and over the training folds."""
     cases = split_rows(task.prepare(rows), task.row_id, seed=task.seed)
     training = training_side(cases)
+    runs = [
+        partial(_predictions, task, regressors, training, cases),
+        *_fold_runs(task, regressors, training, folds),
+    ]
+    scores = as_scores(stack(run_concurrently(rows.sparkSession, runs)), task, regressors)
+    return compare_models(scores.withColumn("target", F.lit(task.target))).drop("target")
 
-    def scores(name: str, fold: int | None) -> DataFrame:
-        regressor = regressors[name]
-        if fold is None:
-            scored = _scores(regressor, task, training, cases)
-        else:
-            scored = _fold_scores(training, task, regressor, fold, folds)
-        return scored.withColumns({"target": F.lit(task.target), "model_name": F.lit(name)})
 
-    runs = [None, *range(1, folds + 1)]
-    fits = [partial(scores, name, fold) for fold in runs for name in regressors]
-    return compare_models(stack(run_concurrently(rows.sparkSession, fits))).drop("target")
-
-
-def _scores(regressor: Regressor, task: Task, training: DataFrame, tested: DataFrame) -> DataFrame:
-    predictor = regressor.fit(training, task.features, task.target)
-    scored = predictor.predict(tested, "predicted").drop(*task.features)
-    return scored.withColumn("actual", F.col(task.target).cast("double"))
+def _predictions(
+    task: Task, regressors: Regressors, training: DataFrame, cases: DataFrame
+) -> DataFrame:
+    for name, predictor in task.fit(training, regressors).items():
+        cases = predictor.predict(cases, name)
+    return cases.drop(*task.features)
 
 
-def _fold_scores(
-    cases: DataFrame, task: Task, regressor: Regressor, fold: int, folds: int
-) -> DataFrame:
-    held_out = fold_number(task.row_id, folds, task.seed) == fold
-    scored = _scores(regressor, task, cases.where(~held_out), cases.where(held_out))
-    return scored.withColumns({"data_split": F.lit(HELD_OUT_FOLD), "fold": F.lit(fold)})
+def _fold_runs(
+    task: Task, regressors: Regressors, cases: DataFrame, folds: int
+) -> Iterator[Callable[[], DataFrame]]:
+    """For each fold, an action that learns from the other folds and predicts this one."""
+    folded = cases.withColumns(
+        {"fold": fold_number(task.row_id, folds, task.seed), "data_split": F.lit(HELD_OUT_FOLD)}
+    )
+    for fold in range(1, folds + 1):
+        others, held_out = folded.where(F.col("fold") != fold), folded.where(F.col("fold") == fold)
+        yield partial(_predictions, task, regressors, others, held_out)

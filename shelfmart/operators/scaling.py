@@ -9,6 +9,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfmart.functions.sql_text import literal, quoted
 from shelfmart.sources import files
 
 
@@ -26,26 +27,26 @@ class Scaler:
     moments: Mapping[str, Moments]
 
     @classmethod
-    def fit(cls, rows: DataFrame, columns: Sequence[str]) -> Scaler:
-        """Take the moments of all columns in one pass, ignoring nulls."""
-        aggregates = []
-        for name in columns:
-            value = F.col(name).cast("double")
-            # Summing leaves a tiny error that would make a constant column look varied.
-            constant = F.min(value) == F.max(value)
-            mean = F.when(constant, F.min(value)).otherwise(F.avg(value))
-            aggregates.append(F.array(mean, F.when(constant, 0.0).otherwise(F.stddev_pop(value))))
-        pairs = rows.agg(*aggregates).first()
+    def fit(cls, rows: DataFrame, columns: Sequence[str], weight: str | None = None) -> Scaler:
+        """Take the moments of all columns in one pass, ignoring nulls.
+
+        ``weight`` names a column that says how many rows each row stands for.
+        """
+        pairs = rows.selectExpr(*(_moments(quoted(name), weight) for name in columns)).first()
         return cls({name: Moments(*pair) for name, pair in zip(columns, pairs)})
 
     def scaled(self, name: str) -> Column:
         """The standardised column. Null stays null."""
         mean, deviation = self.moments[name]
-        return (F.col(name).cast("double") - F.lit(mean)) / (deviation or 1.0)
+        return F.expr(f"(double({quoted(name)}) - {literal(mean)}) / {literal(deviation or 1.0)}")
+
+    def all_scaled(self) -> list[Column]:
+        """All standardised columns, in the order in which they were fitted."""
+        return [self.scaled(name) for name in self.moments]
 
-    def transform(self, rows: DataFrame, suffix: str = "_scaled") -> DataFrame:
-        """Add the standardised columns; with an empty suffix they replace the originals."""
-        return rows.withColumns({name + suffix: self.scaled(name) for name in self.moments})
+    def transform(self, rows: DataFrame) -> DataFrame:
+        """Add ``<column>_scaled`` for each column."""
+        return rows.withColumns({f"{name}_scaled": self.scaled(name) for name in self.moments})
 
     def save(self, spark: SparkSession, location: str) -> None:
         """Write the means and deviations as one JSON file."""
@@ -57,3 +58,17 @@ class Scaler:
         """Read a saved scaler."""
         document = files.read_json(spark, location)
         return cls({name: Moments(**moments) for name, moments in document.items()})
+
+
+def _moments(column: str, weight: str | None) -> str:
+    """SQL for an array of the column's mean and population deviation."""
+    value = f"double({column})"
+    if weight is None:
+        mean, deviation = f"avg({value})", f"stddev_pop({value})"
+    else:
+        rows = f"sum({weight}) FILTER (WHERE {value} IS NOT NULL)"
+        mean = f"sum({weight} * {value}) / {rows}"
+        mean_square = f"sum({weight} * {value} * {value}) / {rows}"
+        deviation = f"sqrt(abs({mean_square} - pow({mean}, 2)))"
+    # Summing leaves a tiny error that would make a constant column look varied.
+    return f"if(min({value}) = max({value}), array(min({value}), 0), array({mean}, {deviation}))"

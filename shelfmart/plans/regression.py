@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from shelfmart.models.feature_sets import book_sales, regression_features
-from shelfmart.models.regressors import Boosting, Forest, Regressor, Ridge
-from shelfmart.models.validation import FOLDS, Task, compare_regressors, predict_with_holdout
+from shelfmart.models.regressors import Boosting, Forest, Ridge
+from shelfmart.models.training_set import TrainingSet
+from shelfmart.models.validation import (
+    FOLDS,
+    Regressors,
+    Task,
+    as_scores,
+    compare_regressors,
+    predict_with_holdout,
+)
 from shelfmart.operators.regression_metrics import regression_metrics
 from shelfmart.operators.sampling import TEST
 from shelfmart.schemas import DIM_BOOK, DIM_CATEGORY, FACT_SALES, literal_rows
@@ -28,14 +33,12 @@ def warehouse_cases(tables: Snapshot, cache: DataFrame) -> DataFrame:
 
 def ridge_weights(cases: DataFrame, task: Task, penalty: float = 1.0) -> DataFrame:
     """The intercept and each feature's ``coefficient`` per standard deviation, from all cases."""
-    model = Ridge(penalty).fit(task.prepare(cases), task.features, task.target)
+    model = Ridge(penalty).fit(TrainingSet.for_numbers(cases, task.features, task.target))
     terms = [("intercept", model.intercept), *model.weights.items()]
     return literal_rows(cases.sparkSession, terms, {"term": "string", "coefficient": "double"})
 
 
-def train_and_test(
-    cases: DataFrame, task: Task, regressors: Mapping[str, Regressor], output: str
-) -> DataFrame:
+def train_and_test(cases: DataFrame, task: Task, regressors: Regressors, output: str) -> DataFrame:
     """Fit the regressors on one split and return every case with their predictions.
 
     The new folder ``output`` gets these ``predictions`` and a ``summary.json`` with the features,
@@ -43,15 +46,14 @@ def train_and_test(
     """
     predicted = predict_with_holdout(cases, task, regressors)
     predictions = write_table(predicted, f"{output}/predictions")
-    actual = F.col(task.target).cast("double").alias("actual")
-    scores = predictions.unpivot(["data_split", actual], list(regressors), "model", "predicted")
-    figures = regression_metrics(scores, ["model", "data_split"]).collect()
+    scores = as_scores(predictions, task, regressors)
+    figures = regression_metrics(scores, ["model_name", "data_split"]).collect()
     summary = {
         "target": task.target,
         "features": list(task.features),
         "rows_used": {row.data_split: row.case_count for row in figures},
         "models": {
-            row.model: {"r2_test": row.r2, "mae": row.mae, "rmse": row.rmse}
+            row.model_name: {"r2_test": row.r2, "mae": row.mae, "rmse": row.rmse}
             for row in figures
             if row.data_split == TEST
         },
@@ -64,7 +66,7 @@ def study(
     cases: DataFrame,
     task: Task,
     output: str,
-    regressors: Mapping[str, Regressor] = STUDIED_REGRESSORS,
+    regressors: Regressors = STUDIED_REGRESSORS,
     folds: int = FOLDS,
 ) -> DataFrame:
     """Train and cross-validate the regressors and return one row of figures for each.

@@ -144,7 +144,7 @@ def feature_matrix(spark: SparkSession, folder: str) -> DataFrame:
     """The classifier's nine features and its label."""
     flat = star_join(spark, folder)
     threshold, encoder = feature_sets.fit_threshold_and_encoder(flat)
-    cases = feature_sets.classifier_features(label_high_profit(flat, threshold), encoder, "sale_id")
+    cases = feature_sets.classifier_features(label_high_profit(flat, threshold), encoder)
     return cases.select("sale_id", *feature_sets.CLASSIFIER_FEATURES, LABEL)
 
 

@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from shelfmart.errors import InputError
 from shelfmart.models.classifier import ClassifierSettings, ProfitClassifier
-from shelfmart.models.examples import FEWEST_EXAMPLES, class_examples
 from shelfmart.models.feature_sets import CLASSIFIER_FEATURES, CORE_FEATURES
 from shelfmart.models.regressors import Boosting, Forest, Ridge
+from shelfmart.models.training_set import FEWEST_EXAMPLES, TrainingSet
 from shelfmart.models.validation import Task, cross_validate, predict_with_holdout
 from shelfmart.operators.encoding import LabelEncoder
 from shelfmart.operators.sampling import fold_number, training_side
@@ -58,14 +58,21 @@ def test_codes_follow_code_points_and_survive_saving(spark, tmp_path):
 def test_scaler_uses_the_population_deviation_and_survives_saving(spark, tmp_path):
     rows = spark.range(1, 5).selectExpr("nullif(id, 4) AS x", "0.1D AS same", "double(NULL) AS gap")
     Scaler.fit(rows, rows.columns).save(spark, str(tmp_path / "scaler.json"))
-    scaled = Scaler.load(spark, str(tmp_path / "scaler.json")).transform(rows, suffix="")
-    assert values(scaled, "x") == pytest.approx([None, -math.sqrt(1.5), 0, math.sqrt(1.5)])
-    assert set(tuples(scaled, "same", "gap")) == {(0, None)}
+    scaled = Scaler.load(spark, str(tmp_path / "scaler.json")).transform(rows)
+    assert values(scaled, "x_scaled") == pytest.approx([None, -math.sqrt(1.5), 0, math.sqrt(1.5)])
+    assert set(tuples(scaled, "same_scaled", "gap_scaled")) == {(0, None)}
+
+
+def test_weighted_moments_equal_those_of_the_repeated_rows(spark):
+    rows = spark.range(100).selectExpr("nullif(floor(sqrt(id)), 3) - 9 AS x", "0.1D AS same")
+    weighted = Scaler.fit(rows.groupBy(rows.columns).count(), rows.columns, weight="count")
+    for name, moments in Scaler.fit(rows, rows.columns).moments.items():
+        assert weighted.moments[name] == pytest.approx(moments, rel=1e-12)
 
 
 def test_merged_examples_stand_for_every_row_and_none_for_many(spark):
     cases = spark.range(1_000_000).selectExpr("id % 3 AS x", "int(id < 10) AS y")
-    weights = values(class_examples(cases, ["x"], "y"), "weight")
+    weights = values(TrainingSet.for_classes(cases, ["x"], "y").examples, "weight")
     assert sum(weights) == pytest.approx(1_000_000)
     assert max(weights) <= 1_000_000 / FEWEST_EXAMPLES
     assert len(weights) <= FEWEST_EXAMPLES + 6
@@ -187,8 +194,8 @@ def test_no_model_learns_from_test_rows(noisy_line):
 
 @pytest.mark.parametrize("regressor", [Forest(trees=10), Boosting(trees=3)])
 def test_trees_learn_from_few_distinct_feature_values(noisy_line, regressor):
-    predicted = regressor.fit(noisy_line, ["x"], "y").predict(noisy_line, "guess")
-    assert r_squared(tuples(predicted, "y", "guess")) > 0.8
+    predictor = regressor.fit(TrainingSet.for_numbers(noisy_line, ["x"], "y"))
+    assert r_squared(tuples(predictor.predict(noisy_line, "guess"), "y", "guess")) > 0.8
 
 
 def test_the_target_cannot_be_a_feature(noisy_line):
