@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from shelfmart.functions.presence import is_finite
 from shelfmart.functions.sql_text import literals
 from shelfmart.operators.numbering import SLICE, sorted_slices
-from shelfmart.operators.partitions import for_sketching
+from shelfmart.operators.partitions import with_bounded_partitions
 
 DECISION_THRESHOLD = 0.5
 AUC_QUANTILES = 500
@@ -136,7 +136,7 @@ def approximate_roc_auc(scores: DataFrame, quantiles: int = AUC_QUANTILES) -> Da
         F.count_if(F.col("actual") == 1).alias("positives"),
         F.count_if(F.col("actual") == 0).alias("negatives"),
     )
-    sketches = for_sketching(_usable(scores)).groupBy("model_name")
+    sketches = with_bounded_partitions(_usable(scores)).groupBy("model_name")
     points = sketches.agg(sizes.alias("sizes"), sketch(1).alias("high"), sketch(0).alias("low"))
     is_high = F.col("position") < F.size("high")
     ties = (

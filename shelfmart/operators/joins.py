@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfmart.functions.sql_text import literals, quoted
-from shelfmart.operators.partitions import for_sketching, shuffle_partitions
+from shelfmart.operators.partitions import shuffle_partitions, with_bounded_partitions
 
 HOT_SHARE_OF_PARTITION = 0.25
 SALTS_PER_PARTITION = 32
@@ -90,7 +90,7 @@ def _hot_key_salts(rows: DataFrame, lookups: Sequence[Lookup]) -> list[dict[int,
     sketches = [
         f"approx_top_k({lookup.key_hash}, {MAX_HOT_KEYS}, {_TRACKED_KEYS})" for lookup in lookups
     ]
-    total, *leaders = for_sketching(rows).selectExpr("count(*)", *sketches).first()
+    total, *leaders = with_bounded_partitions(rows).selectExpr("count(*)", *sketches).first()
     rows_per_partition = total / shuffle_partitions(rows.sparkSession)
     return [
         {

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfmart.functions.features import flag
 from shelfmart.operators.order_statistics import Number
-from shelfmart.operators.partitions import for_sketching
+from shelfmart.operators.partitions import with_bounded_partitions
 
 LABEL = "is_high_profit"
 RANK_ERROR = 0.0002
@@ -33,7 +33,7 @@ def class_shares(labelled: DataFrame) -> DataFrame:
 def approximate_threshold(sales: DataFrame, rank_error: float = RANK_ERROR) -> DataFrame:
     """One row: a profit within ``rank_error`` of the middle rank, and how many sales reach it."""
     sketch = F.percentile_approx("profit", 0.5, round(1 / rank_error))
-    (middle,) = for_sketching(sales).agg(sketch).first()
+    (middle,) = with_bounded_partitions(sales).agg(sketch).first()
     threshold = F.lit(middle).cast(sales.schema["profit"].dataType)
     return sales.agg(
         F.count("*").alias("total_rows"),

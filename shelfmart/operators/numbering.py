@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfmart.functions.sql_text import literals
+from shelfmart.operators.partitions import with_bounded_partitions
 from shelfmart.scratch import materialize
 
 SLICE = "_slice"
@@ -36,6 +37,8 @@ def sorted_slices(rows: DataFrame, order_by: Sequence[str]) -> DataFrame:
     """
     if order_by:
         rows = rows.repartitionByRange(*order_by).sortWithinPartitions(*order_by)
+    else:
+        rows = with_bounded_partitions(rows)
     stamps = {SLICE: F.spark_partition_id(), _PLACE: F.monotonically_increasing_id()}
     return materialize(rows.withColumns(stamps), "slices")
 

@@ -10,10 +10,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def for_sketching(rows: DataFrame) -> DataFrame:
+def with_bounded_partitions(rows: DataFrame) -> DataFrame:
     """The rows in no more partitions than the cluster needs, without a shuffle.
 
-    One task merges the sketches of all partitions, and a large table has hundreds of thousands.
+    This is for work that brings a sketch or a count from every partition to one place, since a
+    large table is read in hundreds of thousands of them.
     """
     spark = rows.sparkSession
     return rows.coalesce(max(shuffle_partitions(spark), 4 * spark.sparkContext.defaultParallelism))

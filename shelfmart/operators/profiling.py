@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfmart.functions.sql_text import literal, literals, quoted
-from shelfmart.operators.partitions import for_sketching
+from shelfmart.operators.partitions import with_bounded_partitions
 
 # 2 ** 15 registers give a standard error of 0.6%.
 SKETCH_BITS = 15
@@ -33,7 +33,7 @@ def approximate_profile(rows: DataFrame) -> DataFrame:
         return f"""count({column}) AS non_null_count, count(*) - count({column}) AS null_count,
             hll_sketch_estimate(hll_union({sketch}, {sketch})) AS approx_distinct"""
 
-    return _per_column(for_sketching(rows), figures)
+    return _per_column(with_bounded_partitions(rows), figures)
 
 
 def column_profile(rows: DataFrame, weight: str | None = None) -> DataFrame:

@@ -59,6 +59,7 @@ def train(tables: Snapshot, model: str, settings: ClassifierSettings = DEFAULT_S
     By default the threshold and the vocabularies come from all sales, while the scaler and the
     trees see only the training side of a split that keeps the class shares.
     """
+    files.require_unused(tables.spark, model)
     star = map(tables.require, (FACT_SALES, DIM_CATEGORY, DIM_LOCATION))
     flat = materialize(flatten_sales(*star, calendar_of(tables)), "flat-sales")
     if flat.isEmpty():

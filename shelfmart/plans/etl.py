@@ -16,11 +16,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfmart.concurrency import run_concurrently
-from shelfmart.errors import require_columns
 from shelfmart.functions.dates import DEFAULT_CALENDAR, Calendar
 from shelfmart.functions.presence import is_positive
 from shelfmart.operators.combine import stack_labelled
-from shelfmart.operators.constraints import is_valid_sale, valid_sales
+from shelfmart.operators.conform import typed_sales
 from shelfmart.operators.dimensions import DIMENSIONS
 from shelfmart.operators.integrity import duplicate_sales
 from shelfmart.operators.profiling import missing_counts
@@ -97,9 +96,7 @@ class EtlChain:
         loading.start_empty(load, self.calendar)
         load.clear(QUALITY_FINDINGS, ENRICHED_SALES)
         if files.holds_parquet(load.spark, self.source):
-            sales = read_sales(load.spark, self.source)
-            require_columns(sales, ["id", *SALE_FIELDS], "staging")
-            staged = load.append(STAGED_SALES, sales)
+            staged = loading.stage(load, read_sales(load.spark, self.source))
         else:
             staged = loading.stage_deliveries(load, read_deliveries(load.spark, self.source))
         loading.quarantine(load, staged)
@@ -133,7 +130,7 @@ class EtlChain:
         breaches = load.read(REJECTED_SALES).select(F.inline("reasons"))
         findings = {
             "nulls": nulls.withColumnRenamed("missing_count", "row_count"),
-            "duplicates": duplicate_sales(staged.where(is_valid_sale(self.calendar))).agg(surplus),
+            "duplicates": duplicate_sales(staged.where("is_valid")).agg(surplus),
             "broken_rule": breaches.groupBy(*breaches.columns).agg(F.count("*").alias("row_count")),
         }
         load.replace(QUALITY_FINDINGS, stack_labelled(findings, "finding"))
@@ -165,7 +162,7 @@ class EtlChain:
         return stack_labelled(counts, "output_name")
 
     def _valid_sales(self, load: Load) -> DataFrame:
-        return valid_sales(load.read(STAGED_SALES), self.calendar)
+        return typed_sales(load.read(STAGED_SALES).where("is_valid"))
 
     def _run_step(self, name: str, step: Callable[[Load], None], finished: list[str]) -> None:
         for retries_left in range(self.retries, -1, -1):

@@ -8,15 +8,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfmart.concurrency import run_concurrently
+from shelfmart.errors import require_columns
 from shelfmart.functions.dates import DEFAULT_CALENDAR, Calendar
 from shelfmart.operators import dimensions
-from shelfmart.operators.constraints import rejected_sales, valid_sales
+from shelfmart.operators.constraints import is_valid_sale, rejected_sales, valid_sales
 from shelfmart.operators.deliveries import parse_deliveries, quarantined_records, sound_records
 from shelfmart.operators.dimensions import DIMENSIONS, Dimension
 from shelfmart.operators.facts import build_facts
 from shelfmart.operators.joins import Lookup, join_lookups
 from shelfmart.operators.numbering import number_rows
-from shelfmart.schemas import Table
+from shelfmart.schemas import SALE_FIELDS, Table
 from shelfmart.scratch import materialize
 from shelfmart.sources.store import Load, Snapshot
 from shelfmart.star_schema import (
@@ -67,6 +68,12 @@ def _reserve_ids(load: Load, table: Table, up_to: int) -> None:
     load.notes["highest_ids"][table.name] = up_to
 
 
+def stage(load: Load, sales: DataFrame) -> DataFrame:
+    """Append sales to staging and return them. ``is_valid`` spares later readers the rules."""
+    require_columns(sales, ["id", *SALE_FIELDS], "staging")
+    return load.append(STAGED_SALES, sales.withColumn("is_valid", is_valid_sale(calendar_of(load))))
+
+
 def stage_deliveries(load: Load, deliveries: DataFrame) -> DataFrame:
     """Append the files' sound records to staging, quarantine the rest, and return the former.
 
@@ -89,7 +96,7 @@ def stage_deliveries(load: Load, deliveries: DataFrame) -> DataFrame:
     written, _ = run_concurrently(
         load.spark,
         [
-            partial(load.append, STAGED_SALES, staged),
+            partial(stage, load, staged),
             partial(load.append, REJECTED_RECORDS, quarantined_records(records)),
         ],
     )

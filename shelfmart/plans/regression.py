@@ -44,6 +44,7 @@ def train_and_test(cases: DataFrame, task: Task, regressors: Regressors, output:
     The new folder ``output`` gets these ``predictions`` and a ``summary.json`` with the features,
     the rows used and each model's test figures.
     """
+    files.require_unused(cases.sparkSession, output)
     predicted = predict_with_holdout(cases, task, regressors)
     predictions = write_table(predicted, f"{output}/predictions")
     scores = as_scores(predictions, task, regressors)
@@ -73,6 +74,7 @@ def study(
 
     The new folder ``output`` gets this ``comparison`` and a ``summary.json`` that names the best.
     """
+    files.require_unused(cases.sparkSession, output)
     figures = compare_regressors(cases, task, regressors, folds)
     comparison = write_table(figures, f"{output}/comparison")
     models = {row.model_name: row.asDict() for row in comparison.collect()}

@@ -57,7 +57,6 @@ def resolve_against(tables: Snapshot, staged: DataFrame, rejects: str) -> DataFr
     ``rejects``.
     """
     members = {dimension: tables.require(dimension.table) for dimension in DIMENSIONS}
-    flagged = flag_unresolved(typed_sales(staged), members, calendar_of(tables))
-    resolved = materialize(flagged, "resolved")
+    resolved = flag_unresolved(typed_sales(staged), members, calendar_of(tables))
     write_table(resolved.where("rejected").drop("rejected"), rejects)
     return resolved

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import logging
-import math
 import uuid
 from functools import partial
 
@@ -15,13 +13,10 @@ from shelfmart.functions.lookup_keys import volume_title
 from shelfmart.functions.replies import FAILED
 from shelfmart.operators.volumes import look_up_volumes
 from shelfmart.schemas import VOLUME_CACHE, Table
-from shelfmart.scratch import materialize
 from shelfmart.sources.cache_files import read_cache_files
 from shelfmart.sources.services import LookupService
 from shelfmart.sources.store import Store
 
-log = logging.getLogger(__name__)
-
 CACHED = "cached"
 
 _ENTRIES = VOLUME_CACHE.extended({"outcome": "string", "run_id": "string"})
@@ -56,12 +51,7 @@ class VolumeCache:
         If the sales have ``api_isbn`` or ``api_author``, those of a title's first sale guide the
         search.
         """
-        missing = materialize(self._missing(_wanted_titles(sales)), "uncached")
-        count = missing.count()
-        portions = math.ceil(count / service.policy.save_every)
-        log.info("looking up %d titles in %d portions", count, portions)
-        for number in range(portions):
-            portion = missing.where(F.pmod(F.xxhash64("title"), F.lit(portions)) == number)
+        for portion in service.portions(self._missing(_wanted_titles(sales)), "title"):
             self._save(look_up_volumes(portion, service, row_id="title"))
 
     def import_files(self, location: str) -> None:

@@ -28,7 +28,7 @@ from shelfmart.schemas import SALE_FIELDS
 from shelfmart.sources.deliveries import read_deliveries
 from shelfmart.sources.services import LookupService
 from shelfmart.sources.store import Load, Snapshot, Store
-from shelfmart.star_schema import BOOKS, CUSTOMERS, FACTS, LOCATIONS, REJECTED_SALES, STAGED_SALES
+from shelfmart.star_schema import BOOKS, CUSTOMERS, FACTS, LOCATIONS, REJECTED_SALES
 
 
 def load_files(
@@ -67,7 +67,7 @@ def refresh(warehouse: Store, staged: DataFrame, calendar: Calendar = DEFAULT_CA
         loading.start_empty(load, calendar)
         run_concurrently(
             warehouse.spark,
-            [partial(load.append, STAGED_SALES, staged), partial(loading.add_sales, load, staged)],
+            [partial(loading.stage, load, staged), partial(loading.add_sales, load, staged)],
         )
 
 

@@ -45,6 +45,12 @@ def first_existing(spark: SparkSession, locations: Sequence[str]) -> str:
     raise InputError(f"no input found at {', '.join(locations) or 'any location'}")
 
 
+def require_unused(spark: SparkSession, folder: str) -> None:
+    """Fail before long work, not after it, if its output folder already holds something."""
+    if count_matching(spark, f"{folder}/*") or is_file(spark, folder):
+        raise InputError(f"{folder} is already in use; choose a new output folder")
+
+
 def matching(spark: SparkSession, pattern: str) -> Iterator[str]:
     """The paths that match a glob pattern, from the one that sorts last to the first."""
     matches = _glob(spark, pattern)

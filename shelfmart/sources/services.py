@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterator
 from dataclasses import replace
 from functools import partial
 
@@ -10,10 +12,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from shelfmart.scratch import scratch_path
+from shelfmart.scratch import materialize, scratch_path
 from shelfmart.sources import client, files
 from shelfmart.sources.client import RequestPolicy, Transport
-from shelfmart.sources.tables import write_table
 
 # Executors then need nothing installed beyond PySpark.
 cloudpickle.register_pickle_by_value(client)
@@ -21,6 +22,8 @@ cloudpickle.register_pickle_by_value(client)
 CATALOG_POLICY = RequestPolicy(attempts=3, requests_per_second=5.0)
 VOLUME_POLICY = RequestPolicy(attempts=1, requests_per_second=2.0)
 
+_REPLIES = from_arrow_schema(client.REPLY_SCHEMA)
+
 
 class LookupService:
     """A service that is reached through any picklable :data:`Transport`."""
@@ -35,12 +38,26 @@ class LookupService:
         The columns are ``request``, ``attempts``, ``answered``, ``http_status`` and ``body``.
         They are written first, to ``location`` if given, so reading them sends nothing again.
         """
+        spark = requests.sparkSession
+        location = location or scratch_path(spark, "replies")
+        files.require_unused(spark, location)
         distinct = requests.select("request").dropna().distinct()
-        replies = self._dispatch(distinct).mapInArrow(
-            partial(client.ask_all, self.transport, self.policy),
-            from_arrow_schema(client.REPLY_SCHEMA),
-        )
-        return write_table(replies, location or scratch_path(requests.sparkSession, "replies"))
+        paced = self.policy.requests_per_second is not None
+        ask = partial(client.ask_all, self.transport, self.policy)
+        for portion in self.portions(distinct, "request") if paced else [distinct]:
+            self._dispatch(portion).mapInArrow(ask, _REPLIES).write.parquet(location, mode="append")
+        return spark.read.schema(_REPLIES).parquet(location)
+
+    def portions(self, rows: DataFrame, key: str) -> Iterator[DataFrame]:
+        """All the rows, in at least one portion of about ``policy.save_every``.
+
+        At a service's pace a large lookup takes days. Done portion by portion, it loses only
+        minutes of work with an executor.
+        """
+        written = materialize(rows, "pending")
+        count = max(1, math.ceil(written.count() / self.policy.save_every))
+        portion = F.pmod(F.xxhash64(key), F.lit(count))
+        return (written.where(portion == number) for number in range(count))
 
     def _dispatch(self, requests: DataFrame) -> DataFrame:
         """The rows that the transport is given, in one partition per paced connection."""

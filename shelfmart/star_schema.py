@@ -85,7 +85,9 @@ FACTS = schemas.FACT_SALES.extended(
     derive=computed_fact_keys,
 )
 
-STAGED_SALES = schemas.STAGING.extended({"file_name": "string", **schemas.OPTIONAL_BOOK_FIELDS})
+STAGED_SALES = schemas.STAGING.extended(
+    {"is_valid": "boolean", "file_name": "string", **schemas.OPTIONAL_BOOK_FIELDS}
+)
 
 REJECTED_SALES = Table(
     "rejected_sales",

@@ -10,6 +10,7 @@ from shelfmart.operators import classification_metrics as metrics
 from shelfmart.operators.profiling import approximate_profile
 from shelfmart.queries import catalog, evaluation, features, quality, reports
 from shelfmart.schemas import literal_rows
+from tests.brute_force import pairwise_auc
 from tests.rows import tuples
 from tests.sql_comparison import run_sql
 
@@ -17,13 +18,6 @@ SCORE_COLUMNS = {"model_name": "string", "actual": "int", "predicted": "double"}
 ALL_TABLES = ["medium_tables", "awkward_tables", "empty_tables"]
 
 
-def pairwise_auc(cases):
-    """The definition itself, over pairs of class and score."""
-    high = [score for label, score in cases if label == 1]
-    low = [score for label, score in cases if label == 0]
-    return sum((a > b) + (a == b) / 2 for a in high for b in low) / (len(high) * len(low))
-
-
 def test_figures_of_a_known_confusion_matrix(spark):
     cells = {(1, 0.5): 306, (0, 0.9): 31, (1, 0.49): 42, (0, 0.0): 317}
     rows = [("m", *case) for case, count in cells.items() for _ in range(count)]

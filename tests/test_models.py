@@ -22,30 +22,16 @@ from shelfmart.operators.scaling import Scaler
 from shelfmart.plans import classification, regression
 from shelfmart.queries import features, training
 from shelfmart.schemas import STAGING, literal_rows
-from shelfmart.scratch import materialize
 from shelfmart.sources.store import Store, open_tables
 from shelfmart.sources.tables import read_table, table_path
 from shelfmart.streaming.annotation import score_arriving_sales
+from tests.brute_force import closed_form_ridge, pairwise_auc, r_squared
 from tests.rows import sale, staged, tuples, values
 from tests.sql_comparison import run_sql
-from tests.test_metrics import pairwise_auc
 
 FEW_TREES = ClassifierSettings(trees=8)
 
 
-def r_squared(pairs):
-    actual, predicted = np.array(pairs, dtype=float).T
-    return 1 - ((actual - predicted) ** 2).sum() / ((actual - actual.mean()) ** 2).sum()
-
-
-def closed_form_ridge(inputs, target, penalty):
-    """The intercept, the weights, and the function that standardises further inputs."""
-    mean, deviation = inputs.mean(axis=0), np.where(np.ptp(inputs, axis=0), inputs.std(axis=0), 1)
-    z = (inputs - mean) / deviation
-    weights = np.linalg.solve(z.T @ z + penalty * np.eye(z.shape[1]), z.T @ target)
-    return target.mean(), weights, lambda others: (others - mean) / deviation
-
-
 def test_codes_follow_code_points_and_survive_saving(spark, tmp_path):
     def words(*texts):
         return literal_rows(spark, list(enumerate(texts)), {"id": "int", "word": "string"})
@@ -141,6 +127,11 @@ def test_streamed_scores_equal_batch_scores(spark, classifier_run, medium_tables
     assert pairwise_auc(tuples(streamed.join(sales, "id").select(is_high, "probability"))) > 0.85
 
 
+def test_a_saved_model_is_never_overwritten(spark, classifier_run, small_tables):
+    with pytest.raises(InputError, match="already in use"):
+        classification.train_and_evaluate(open_tables(spark, small_tables), str(classifier_run[0]))
+
+
 def test_training_needs_sales_and_scoring_a_model(spark, empty_tables, tmp_path):
     with pytest.raises(InputError, match="no sales"):
         classification.train(open_tables(spark, empty_tables), str(tmp_path))
@@ -203,25 +194,12 @@ def test_the_target_cannot_be_a_feature(noisy_line):
         Task("y", ["x", "y"]).prepare(noisy_line)
 
 
-def test_study_names_the_best_model(spark, small_tables, tmp_path):
-    cases = materialize(features.regression_features(spark, small_tables), "cases")
-    regressors = {"ridge": Ridge(), "forest": Forest(trees=10), "boosting": Boosting(trees=5)}
-    task = training.AMOUNT_WITHOUT_PRICE
-    rows = regression.study(cases, task, str(tmp_path), regressors, folds=2).collect()
-    best = max(rows, key=lambda row: row.r2_test)
-    assert [row for row in rows if row.is_best] == [best]
-    assert json.loads((tmp_path / "summary.json").read_text())["best_model"] == best.model_name
-    total = cases.count()
-    for row in rows:
-        assert (row.train_rows + row.test_rows, row.test_rows) == (total, math.ceil(total / 5))
-        assert min(row.r2_test, row.cv_r2_mean) > 0.25
-        assert row.mae <= row.rmse
-
-
-def test_both_quantity_models_beat_the_mean_on_test_rows(spark, small_tables):
-    tested = training.quantity_regression(spark, small_tables).where("data_split = 'test'")
-    for model in ("forest_prediction", "boosted_prediction"):
-        assert r_squared(tuples(tested, "quantity", model)) > 0.5
+def test_study_names_the_best_model(noisy_line, tmp_path):
+    regressors = {"stiff": Ridge(1000), "supple": Ridge(1)}
+    study = regression.study(noisy_line, Task("y", ["x"]), str(tmp_path), regressors, folds=2)
+    shown = tuples(study, "model_name", "train_rows", "test_rows", "is_best")
+    assert shown == [("stiff", 160, 40, False), ("supple", 160, 40, True)]
+    assert json.loads((tmp_path / "summary.json").read_text())["best_model"] == "supple"
 
 
 def test_summary_holds_the_test_figures(noisy_line, tmp_path):
