@@ -15,7 +15,8 @@ NULL_TOKENS = ("", "NA", "N/A", "NULL", "NaN", "nan")
 _QUOTED = r'"(?:[^"]++|"")*+"'
 _LINE_END = r"\r?\n|\z"
 _FIELD = rf"(?:{_QUOTED}(?=,|{_LINE_END})|(?:[^,\r\n]++|\r(?!\n))*+)"
-_RECORD = rf"(?!{_LINE_END}){_FIELD}(?:,{_FIELD})*+"
+_LINE_WITHOUT_QUOTES = rf'[^"\r\n]++(?={_LINE_END})'
+_RECORD = rf"{_LINE_WITHOUT_QUOTES}|(?!{_LINE_END}){_FIELD}(?:,{_FIELD})*+"
 _FIELD_AND_COMMA = rf"({_QUOTED}|[^,]*+),"
 
 _WHOLE_NUMBER = r"\A-?[0-9]+\z"

@@ -15,7 +15,7 @@ from shelfmart.functions.lookup_keys import catalog_title
 from shelfmart.functions.replies import CATALOG_SITE
 from shelfmart.functions.sql_text import literal, quoted
 from shelfmart.functions.text import trimmed
-from shelfmart.operators.joins import Lookup, join_lookups
+from shelfmart.operators.joins import Lookup, distinct_keys, join_lookups
 from shelfmart.operators.sampling import SEED, sample_keys
 from shelfmart.schemas import CATALOG_COLUMNS
 from shelfmart.sources.services import LookupService
@@ -50,7 +50,7 @@ def fill_catalog_defaults(rows: DataFrame, site: str = CATALOG_SITE) -> DataFram
 
 def catalog_requests(rows: DataFrame, title: str = "title") -> DataFrame:
     """The distinct titles worth asking for, as ``request``."""
-    return rows.select(catalog_title(F.col(title)).alias("request")).distinct().dropna()
+    return distinct_keys(rows, title, catalog_title).toDF("request")
 
 
 @dataclass(frozen=True)

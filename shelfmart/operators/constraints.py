@@ -37,7 +37,9 @@ def _rules(name: str, calendar: Calendar) -> dict[str, str]:
     elif name in MONEY_FIELDS:
         rules["negative"] = f"{name} >= 0"
     else:
-        rules["too_long"] = f"length({name}) <= {MAX_LENGTHS[name]}"
+        # The number of bytes is known, and spares nearly every text the counting of characters.
+        limit = MAX_LENGTHS[name]
+        rules["too_long"] = f"octet_length({name}) <= {limit} OR length({name}) <= {limit}"
     return rules
 
 

@@ -13,7 +13,7 @@ from shelfmart import star_schema
 from shelfmart.functions.dates import DEFAULT_CALENDAR, Calendar, fiscal_quarter, fiscal_year
 from shelfmart.functions.profit import PROFIT_RANGES, ProfitRange
 from shelfmart.operators.conform import with_defaults
-from shelfmart.operators.joins import Lookup, narrowed_to
+from shelfmart.operators.joins import Lookup, narrowed_to, not_in
 from shelfmart.operators.numbering import Numbered, number_rows
 from shelfmart.schemas import CATALOG_COLUMNS, Table, literal_rows
 
@@ -75,7 +75,7 @@ def new_members(
     if stored is not None:
         sale_keys, keys = list(dimension.keys), list(dimension.keys.values())
         known = narrowed_to(sales, Lookup(stored.select(*keys).toDF(*sale_keys), sale_keys))
-        members = members.join(known.toDF(*keys).distinct(), keys, "left_anti")
+        members = not_in(members, Lookup(known.table.toDF(*keys), keys))
     rows, size = number_rows(members, ["first_id"], dimension.id_column, start=after_id + 1)
     table = dimension.table
     completed = with_defaults(rows.drop("first_id"), table.defaults).withColumns(table.derive())

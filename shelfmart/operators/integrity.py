@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfmart.operators.combine import stack
+from shelfmart.operators.joins import Lookup, not_in
 from shelfmart.operators.reports import money_sum
 from shelfmart.schemas import SALE_FIELDS
 
@@ -40,4 +41,4 @@ def orphan_keys(facts: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFr
         .agg(F.count("*").alias("total_sales"), money_sum("total_amount").alias("total_revenue"))
     )
     known = stack(rows.select(F.lit(name), name).toDF(*key) for name, rows in dimensions.items())
-    return used.join(known, key, "left_anti")
+    return not_in(used, Lookup(known, key))

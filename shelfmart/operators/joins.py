@@ -8,7 +8,7 @@ copied. One bestseller or walk-in customer may therefore hold any share of the r
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from itertools import chain
 from typing import Literal, NamedTuple
 
@@ -57,21 +57,41 @@ def join_lookups(
         if fits_broadcast(lookup.table):
             joined = joined.join(F.broadcast(lookup.table), list(lookup.on), how)
         else:
-            large.append(Lookup(narrowed_to(rows, lookup), lookup.on))
+            large.append(narrowed_to(rows, lookup))
     for lookup, salts in zip(large, _hot_key_salts(rows, large)):
         joined = _salted_join(joined, lookup, how, salts, spread)
     return joined
 
 
-def narrowed_to(rows: DataFrame, lookup: Lookup) -> DataFrame:
-    """The lookup table, cut down to the keys of ``rows`` if these are few and the table is large.
+def not_in(groups: DataFrame, known: Lookup) -> DataFrame:
+    """The rows of an aggregate whose key the known table lacks.
+
+    An anti join would say the same, but Spark may move that below the aggregate, where it meets
+    every single row of a hot key.
+    """
+    keys = known.table.select(*known.on).distinct().withColumn("_known", F.lit(True))
+    return groups.join(keys, list(known.on), "left").where("_known IS NULL").drop("_known")
+
+
+def distinct_keys(rows: DataFrame, column: str, clean: Callable[[Column], Column]) -> DataFrame:
+    """The distinct non-null keys that ``clean`` makes of a column, cleaning each value only once.
+
+    Nulls are dropped by exploding, since Spark would run a filter on every row of the input.
+    """
+    key = F.explode(F.array_compact(F.array(clean(F.col(column))))).alias(column)
+    return rows.select(column).distinct().select(key).distinct()
+
+
+def narrowed_to(rows: DataFrame, lookup: Lookup) -> Lookup:
+    """The lookup, cut down to the keys of ``rows`` if these are few and the table is large.
 
     A small batch then only scans a large dimension instead of shuffling it.
     """
     keys = rows.select(*lookup.on)
     if fits_broadcast(lookup.table) or not fits_broadcast(keys):
-        return lookup.table
-    return lookup.table.join(F.broadcast(keys.distinct()), list(lookup.on), "left_semi")
+        return lookup
+    wanted = lookup.table.join(F.broadcast(keys.distinct()), list(lookup.on), "left_semi")
+    return Lookup(wanted, lookup.on)
 
 
 def fits_broadcast(table: DataFrame) -> bool:

@@ -123,12 +123,13 @@ def as_enriched(rows: DataFrame) -> DataFrame:
 
 
 def attach_volumes(sales: DataFrame, cache: DataFrame) -> DataFrame:
-    """The sales with the five ``google_`` columns, never null, in place of any earlier ones."""
-    entries = cache.select("title", F.struct(*VOLUME_DEFAULTS).alias("_entry"))
+    """The sales with a ``google_`` column, never null, for each of the values in ``cache``."""
+    values = [name for name in VOLUME_DEFAULTS if name in cache.columns]
+    entries = cache.select("title", F.struct(*values).alias("_entry"))
     kept = [quoted(name) for name in sales.columns if name not in VOLUME_COLUMNS]
     added = [
-        f"coalesce(_entry.{name}, {literal(default)}) AS {ENRICHED_NAMES[name]}"
-        for name, default in VOLUME_DEFAULTS.items()
+        f"coalesce(_entry.{name}, {literal(VOLUME_DEFAULTS[name])}) AS {ENRICHED_NAMES[name]}"
+        for name in values
     ]
     return join_cache(sales, entries).selectExpr(*kept, *added)
 

@@ -26,7 +26,7 @@ from shelfmart.operators.profiling import missing_counts
 from shelfmart.operators.volumes import attach_volumes
 from shelfmart.plans import loading
 from shelfmart.plans.volume_cache import VolumeCache
-from shelfmart.schemas import SALE_FIELDS, TYPED_SALE_FIELDS, VOLUME_COLUMNS, Table
+from shelfmart.schemas import SALE_FIELDS, Table
 from shelfmart.sources import files
 from shelfmart.sources.csv_datasets import read_csv, write_csv
 from shelfmart.sources.deliveries import read_deliveries
@@ -43,12 +43,6 @@ QUALITY_FINDINGS = Table(
     {"finding": "string", "column_name": "string", "broken_rule": "string", "row_count": "bigint"},
 )
 
-EXPORT_COLUMNS = {
-    name: data_type
-    for name, data_type in {**TYPED_SALE_FIELDS, **VOLUME_COLUMNS}.items()
-    if name != "google_description"
-}
-
 
 @dataclass(frozen=True)
 class EtlChain:
@@ -139,11 +133,12 @@ class EtlChain:
         """Bring the lookup cache up to date and write the loaded sales with its values."""
         sales = self._valid_sales(load)
         self.cache.top_up(sales, self.volumes)
-        load.replace(ENRICHED_SALES, attach_volumes(sales, self.cache.entries()))
+        entries = self.cache.entries().drop("description")
+        load.replace(ENRICHED_SALES, attach_volumes(sales, entries))
 
     def export_for_training(self, load: Load) -> None:
-        """Overwrite the CSV data set with the enriched sales, leaving out their free text."""
-        write_csv(load.read(ENRICHED_SALES).select(*EXPORT_COLUMNS), self.export)
+        """Overwrite the CSV data set with the enriched sales."""
+        write_csv(load.read(ENRICHED_SALES), self.export)
 
     def output_counts(self) -> DataFrame:
         """``output_name`` and ``row_count``, all read from what the steps wrote."""
@@ -154,7 +149,7 @@ class EtlChain:
             "rejected": tables.read(REJECTED_SALES),
             **{table.name: tables.read(table) for table in star},
             "rated": tables.read(ENRICHED_SALES).where(is_positive(F.col("google_rating"))),
-            "ml_export": read_csv(tables.spark, self.export, EXPORT_COLUMNS),
+            "ml_export": read_csv(tables.spark, self.export, ENRICHED_SALES.columns),
         }
         counts = {name: rows.agg(F.count("*").alias("row_count")) for name, rows in outputs.items()}
         duplicates = tables.read(QUALITY_FINDINGS).where(F.col("finding") == "duplicates")

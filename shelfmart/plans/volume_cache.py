@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from shelfmart.concurrency import run_concurrently
 from shelfmart.functions.lookup_keys import volume_title
 from shelfmart.functions.replies import FAILED
+from shelfmart.operators.joins import Lookup, distinct_keys, narrowed_to, not_in
 from shelfmart.operators.volumes import look_up_volumes
 from shelfmart.schemas import VOLUME_CACHE, Table
 from shelfmart.sources.cache_files import read_cache_files
@@ -58,7 +59,7 @@ class VolumeCache:
         """Add the entries of JSON cache files, keeping those that the cache has."""
         entries = read_cache_files(self._store.spark, location)
         with self._store.load() as load:
-            load.append(_ENTRIES, entries.join(load.read(_ENTRIES), "title", "left_anti"))
+            load.append(_ENTRIES, not_in(entries, Lookup(load.read(_ENTRIES), ["title"])))
 
     def compact(self) -> None:
         """Merge the inherited entries and all saved portions into one written table."""
@@ -68,7 +69,7 @@ class VolumeCache:
         saved = self._store.snapshot()
         failed_in_this_run = saved.read(_FAILURES).where(F.col("run_id") == self._run_id)
         settled = saved.read(_ENTRIES).select("title").union(failed_in_this_run.select("title"))
-        return titles.join(settled, "title", "left_anti")
+        return not_in(titles, narrowed_to(titles, Lookup(settled, ["title"])))
 
     def _save(self, results: DataFrame) -> None:
         stamped = results.withColumn("run_id", F.lit(self._run_id))
@@ -86,9 +87,9 @@ class VolumeCache:
 def _wanted_titles(sales: DataFrame) -> DataFrame:
     """The distinct usable titles, with the search hints of their first sale if there are any."""
     hints = [name for name in _SEARCH_HINTS if name in sales.columns]
-    keyed = sales.withColumn("title", volume_title(F.col("title")))
     if not hints:
-        return keyed.select("title").distinct().dropna()
+        return distinct_keys(sales, "title", volume_title)
+    keyed = sales.withColumn("title", volume_title(F.col("title")))
     arrival = F.col("id") if "id" in sales.columns else F.lit(0)
     variants = keyed.groupBy("title", *hints).agg(F.min(arrival).alias("first_id"))
     first = variants.groupBy("title").agg(F.min(F.struct("first_id", *hints)).alias("first"))

@@ -120,8 +120,15 @@ PROCESSED_SALES = Table(
 
 ENRICHED_SALES = Table(
     "enriched_sales",
-    "Staged sales with their book's rating, pages, categories and description",
-    {"id": "bigint", **schemas.TYPED_SALE_FIELDS, **schemas.VOLUME_COLUMNS},
+    "Staged sales with their book's rating, pages and categories; descriptions stay in the cache",
+    {
+        "id": "bigint",
+        **schemas.TYPED_SALE_FIELDS,
+        "google_rating": "double",
+        "google_ratings_count": "int",
+        "google_page_count": "int",
+        "google_categories": "string",
+    },
 )
 
 STAR_TABLES = (DATES, PROFIT_RANGES, BOOKS, CUSTOMERS, CATEGORIES, LOCATIONS, FACTS)

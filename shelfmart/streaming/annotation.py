@@ -38,7 +38,7 @@ def enrich_arriving_sales(
 
     def enrich(load: Load, sales: DataFrame) -> None:
         cache.top_up(sales, volumes)
-        load.append(ENRICHED_SALES, attach_volumes(sales, cache.entries()))
+        load.append(ENRICHED_SALES, attach_volumes(sales, cache.entries().drop("description")))
 
     stream = typed_sales(staging_stream(output.spark, staging, schedule))
     run_stream("enrich_sales", stream, output, enrich, schedule)

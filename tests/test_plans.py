@@ -6,7 +6,12 @@ import re
 
 import pytest
 
+from shelfmart.operators.catalog import catalog_requests
+from shelfmart.operators.joins import Lookup, not_in
 from shelfmart.queries import catalog, evaluation, exchange, features, quality, reports, volumes
+from shelfmart.schemas import STAGING
+from shelfmart.sources.tables import read_table
+from tests.rows import values
 
 PER_SALE_QUERIES = [
     catalog.catalog_enrichment,
@@ -29,6 +34,19 @@ def test_no_plan_funnels_rows_or_needs_a_broadcast(shuffling_spark, small_tables
     assert not re.findall("SinglePartition|Cartesian|Broadcast|EvalPython|MapInArrow", plan)
 
 
+def test_unseen_keys_are_sought_only_after_the_rows_are_grouped(spark, capsys):
+    groups = spark.range(1000).selectExpr("id % 7 AS key").groupBy("key").count()
+    unseen = not_in(groups, Lookup(spark.range(5).toDF("key"), ["key"]))
+    assert values(unseen, "key") == [5, 6]
+    plan = plan_of(unseen, capsys)
+    assert plan.index("Join") < plan.index("HashAggregate")
+
+
+def test_titles_are_cleaned_only_after_they_are_made_distinct(spark, small_tables, capsys):
+    plan = plan_of(catalog_requests(read_table(spark, small_tables, STAGING)), capsys)
+    assert plan.index("hashpartitioning") < plan.index("RLIKE")
+
+
 def test_reports_read_only_their_columns(spark, small_tables, capsys):
     plan = plan_of(reports.top_books(spark, small_tables), capsys)
     assert "struct<book_id:bigint,total_amount:decimal(12,2),profit:decimal(10,2)>" in plan

@@ -72,7 +72,7 @@ def test_only_a_table_of_small_size_is_broadcast(spark, shuffling_spark):
 def test_a_small_batch_cuts_a_large_table_down_before_the_join(spark):
     batch = literal_rows(spark, [(5,), (5,), (-1,), (None,)], {"key": "bigint"})
     large = Lookup(spark.range(3_000_000).selectExpr("id AS key", "2 * id AS value"), ["key"])
-    assert tuples(narrowed_to(batch, large)) == [(5, 10)]
+    assert tuples(narrowed_to(batch, large).table) == [(5, 10)]
     assert tuples(join_lookups(batch, large)) == [(None, None), (-1, None), (5, 10), (5, 10)]
 
 
