@@ -11,7 +11,7 @@ from shelfmart.errors import require_columns
 from shelfmart.functions.dates import DEFAULT_CALENDAR, Calendar
 from shelfmart.functions.profit import profit_margin
 from shelfmart.operators.dimensions import Dimension, member_ids
-from shelfmart.operators.joins import Lookup, join_lookups
+from shelfmart.operators.joins import Lookup, join_all_matches, join_lookups
 from shelfmart.schemas import LEGACY_BOOKS
 from shelfmart.star_schema import computed_fact_keys
 
@@ -57,15 +57,8 @@ def with_natural_keys(facts: DataFrame, members: Members) -> DataFrame:
 
 
 def with_legacy_books(sales: DataFrame, books: DataFrame) -> DataFrame:
-    """Each sale once per book row of exactly its title, or once without a book if there is none.
-
-    Identical book rows cross the join as one row with a count and are unfolded afterwards, so
-    neither a bestseller nor a heap of copies in the book list lands in a single task.
-    """
+    """Each sale once per book row of exactly its title, or once without a book if there is none."""
     require_columns(sales, ["title"], "sales")
     require_columns(books, LEGACY_BOOKS.columns, "book list")
-    distinct = books.groupBy(*LEGACY_BOOKS.columns).agg(F.count("*").alias("_copies"))
-    paired = join_lookups(sales, Lookup(distinct, ["title"]), row_id="id")
-    copies = F.array_repeat(F.lit(True), F.coalesce("_copies", F.lit(1)).cast("int"))
-    unfolded = paired.withColumn("_copy", F.explode(copies))
-    return unfolded.select(*sales.columns, "book_age", "author")
+    by_title = Lookup(books.select(*LEGACY_BOOKS.columns), ["title"])
+    return join_all_matches(sales, by_title, row_id="id")

@@ -17,10 +17,12 @@ from pyspark.sql import functions as F
 
 from shelfmart.functions.sql_text import literals, quoted
 from shelfmart.operators.partitions import shuffle_partitions, with_bounded_partitions
+from shelfmart.scratch import materialize
 
 HOT_SHARE_OF_PARTITION = 0.25
 SALTS_PER_PARTITION = 32
 MAX_HOT_KEYS = 256
+ROWS_PER_SHARD = 1_000
 
 _SALT = "_salt"
 _TRACKED_KEYS = 8 * MAX_HOT_KEYS
@@ -46,12 +48,9 @@ def join_lookups(
 ) -> DataFrame:
     """Join ``rows`` to each lookup; the result equals that of plain joins.
 
-    Hot keys are spread by the hash of ``row_id``. Without that column the whole row is hashed with
-    the number of its partition, which parts even identical rows. Neither depends on chance or on
-    row order, so a task that runs again sends each row the same way.
+    A lookup should have few rows per key. ``row_id`` names the column that tells the rows of a
+    hot key apart, if ``rows`` has one.
     """
-    identity = [row_id] if row_id in rows.columns else ["*", F.spark_partition_id()]
-    spread = F.xxhash64(*identity)
     joined, large = rows, []
     for lookup in lookups:
         if fits_broadcast(lookup.table):
@@ -59,10 +58,32 @@ def join_lookups(
         else:
             large.append(narrowed_to(rows, lookup))
     for lookup, salts in zip(large, _hot_key_salts(rows, large)):
-        joined = _salted_join(joined, lookup, how, salts, spread)
+        joined = _salted_join(joined, lookup, how, salts, _row_hash(rows, row_id))
     return joined
 
 
+def join_all_matches(rows: DataFrame, lookup: Lookup, row_id: str | None = None) -> DataFrame:
+    """A left join for a lookup table that may itself have any number of rows per key.
+
+    The lookup rows of such a crowded key are dealt into shards, and each row with that key goes
+    to every shard.
+    """
+    if fits_broadcast(lookup.table):
+        return join_lookups(rows, lookup)
+    table = lookup.table.dropna(subset=list(lookup.on))
+    shards = F.ceil(F.count("*") / ROWS_PER_SHARD).alias("_shards")
+    crowded_keys = table.groupBy(*lookup.on).agg(shards).where("_shards > 1")
+    crowded = Lookup(materialize(crowded_keys, "crowded-keys"), lookup.on)
+
+    shard = F.pmod(_row_hash(table, None), F.expr("coalesce(_shards, 1)"))
+    dealt = join_lookups(table, crowded).withColumns({"_shard": shard, "_matched": F.lit(True)})
+    every_shard = F.expr("explode(sequence(0, coalesce(_shards, 1) - 1))")
+    visiting = join_lookups(rows, crowded, row_id=row_id).withColumn("_shard", every_shard)
+    by_shard = Lookup(dealt.drop("_shards"), [*lookup.on, "_shard"])
+    joined = join_lookups(visiting, by_shard, row_id=row_id)
+    return joined.where("_matched OR _shards IS NULL").drop("_shards", "_shard", "_matched")
+
+
 def not_in(groups: DataFrame, known: Lookup) -> DataFrame:
     """The rows of an aggregate whose key the known table lacks.
 
@@ -100,10 +121,21 @@ def fits_broadcast(table: DataFrame) -> bool:
     return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
 
 
+def _row_hash(rows: DataFrame, row_id: str | None) -> Column:
+    """A hash of the row's id, or else of the whole row and its partition, which parts copies too.
+
+    It depends neither on chance nor on row order, so a task that runs again sends each row the
+    same way.
+    """
+    identity = [row_id] if row_id in rows.columns else ["*", F.spark_partition_id()]
+    return F.xxhash64(*identity)
+
+
 def _hot_key_salts(rows: DataFrame, lookups: Sequence[Lookup]) -> list[dict[int, int]]:
     """Per lookup, the hash of each hot key and a number of salts in proportion to its rows.
 
-    One pass over the key columns feeds a fixed-size frequent-items sketch for each lookup.
+    One pass over the key columns feeds a fixed-size frequent-items sketch for each lookup. The
+    sketch only steers the shuffle: a key that it misses is joined all the same.
     """
     if not lookups:
         return []

@@ -14,7 +14,13 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from shelfmart.operators import order_statistics
-from shelfmart.operators.joins import Lookup, fits_broadcast, join_lookups, narrowed_to
+from shelfmart.operators.joins import (
+    Lookup,
+    fits_broadcast,
+    join_all_matches,
+    join_lookups,
+    narrowed_to,
+)
 from shelfmart.operators.numbering import number_rows
 from shelfmart.operators.order_statistics import median, medians
 from shelfmart.operators.sampling import (
@@ -63,6 +69,18 @@ def test_identical_rows_are_spread_too(shuffling_spark):
     assert max(sizes) < 4000
 
 
+def test_a_key_that_is_hot_in_the_lookup_table_is_spread_and_joined_whole(shuffling_spark):
+    table = shuffling_spark.range(33_000).selectExpr(
+        "CASE WHEN id < 30000 THEN 'editions' WHEN id < 32500 THEN 'copies' END AS key",
+        "if(id < 30000, id, NULL) AS value",
+    )
+    keys = enumerate(["editions", "copies", "copies", "absent", None])
+    rows = literal_rows(shuffling_spark, keys, {"id": "int", "key": "string"})
+    joined = join_all_matches(rows, Lookup(table, ["key"]), row_id="id")
+    assert tuples(joined) == tuples(rows.join(table, "key", "left"))
+    assert max(values(joined.groupBy(F.spark_partition_id()).count(), "count")) < 18_000
+
+
 def test_only_a_table_of_small_size_is_broadcast(spark, shuffling_spark):
     assert fits_broadcast(lookup_table(spark))
     assert not fits_broadcast(spark.range(10**9))
