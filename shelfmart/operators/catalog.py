@@ -15,6 +15,7 @@ from shelfmart.functions.lookup_keys import catalog_title
 from shelfmart.functions.replies import CATALOG_SITE
 from shelfmart.functions.sql_text import literal, quoted
 from shelfmart.functions.text import trimmed
+from shelfmart.operators.conform import with_defaults
 from shelfmart.operators.joins import Lookup, distinct_keys, join_lookups
 from shelfmart.operators.sampling import SEED, sample_keys
 from shelfmart.schemas import CATALOG_COLUMNS
@@ -43,9 +44,7 @@ def parse_catalog_replies(responses: DataFrame, site: str = CATALOG_SITE) -> Dat
 def fill_catalog_defaults(rows: DataFrame, site: str = CATALOG_SITE) -> DataFrame:
     """Replace nulls with the not-found values, in those ``api_`` columns that the rows have."""
     defaults = replies.catalog_defaults(site)
-    return rows.withColumns(
-        {name: F.coalesce(name, F.lit(defaults[name])) for name in defaults if name in rows.columns}
-    )
+    return with_defaults(rows, {name: defaults[name] for name in rows.columns if name in defaults})
 
 
 def catalog_requests(rows: DataFrame, title: str = "title") -> DataFrame:
