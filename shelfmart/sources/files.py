@@ -80,7 +80,12 @@ def read_json(spark: SparkSession, location: str) -> Any:
 
 def write_json(spark: SparkSession, location: str, document: Any) -> None:
     """Write one small JSON document, such as a run summary."""
-    content = json.dumps(document, indent=2, ensure_ascii=False, default=str).encode()
+    content = json.dumps(document, indent=2, ensure_ascii=False, default=str)
+    write_bytes(spark, location, content.encode())
+
+
+def write_bytes(spark: SparkSession, location: str, content: bytes) -> None:
+    """Write one small file."""
     file_system, path = resolve(spark, location)
     stream = file_system.create(path)
     try:
