@@ -15,13 +15,14 @@ import heapq
 import math
 from collections import defaultdict
 from collections.abc import Mapping
-from typing import NamedTuple
+from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfmart.errors import InputError
 from shelfmart.llm.expressions import quotient, uniform, utf8
+from shelfmart.llm.identity import uniquely_keyed
 from shelfmart.llm.ordering import with_total_before
 from shelfmart.schemas import literal_rows
 from shelfmart.scratch import materialize
@@ -69,7 +70,7 @@ def mix_sources(
     """
     if min(block_size, epochs) < 1 or temperature <= 0:
         raise ValueError("block_size, epochs and temperature must be positive")
-    size = F.octet_length(utf8()) + 1 if size is None else size
+    size = _default_size() if size is None else size
     units = F.greatest(size.cast("long"), F.lit(1)).alias("size")
     sized = materialize(docs.select("doc_id", F.col("source").cast("string"), units), "sizes")
     supply = _supply(sized)
@@ -93,16 +94,19 @@ def mix_sources(
     return scheduled.withColumn("in_mixture", in_mixture).where("in_mixture OR epoch = 0")
 
 
-def mixed_documents(docs: DataFrame, schedule: DataFrame) -> DataFrame:
-    """The whole documents that start within the mixture, in its order, once per pass.
+def mix_documents(docs: DataFrame, size: Column | None = None, **options: Any) -> DataFrame:
+    """The whole documents that start within the mixture, in its order and with all their columns.
 
-    Rows that share an id follow each other at the first of their places.
+    The arguments are those of :func:`mix_sources`. Every row counts, whatever its id.
     """
-    starts = schedule.where("in_mixture AND start = 0").groupBy("doc_id", "epoch")
-    places = materialize(starts.agg(F.min(F.struct("slot", "offset")).alias("place")), "places")
-    packed = docs.select(F.struct("*").alias("row"))
-    placed = packed.join(places, F.col("row.doc_id").eqNullSafe(places["doc_id"]))
-    return placed.orderBy("place.slot", "place.offset").select("row.*")
+    size = _default_size() if size is None else size
+    measured = docs.select("doc_id", "text", size.alias("size"), F.struct("*").alias("document"))
+    keyed = uniquely_keyed(measured)
+    sizes = keyed.select(F.col("key").alias("doc_id"), "row.document.source", "row.size")
+    starts = mix_sources(sizes, size=F.col("size"), **options).where("in_mixture AND start = 0")
+    places = materialize(starts.select(F.col("doc_id").alias("key"), "slot", "offset"), "places")
+    documents = keyed.select("key", "row.document").join(places, "key")
+    return documents.orderBy("slot", "offset").select("document.*")
 
 
 def whole_quotas(weights: Mapping[Source, float]) -> dict[Source, int]:
@@ -136,6 +140,10 @@ def pfair_cycle(quotas: Mapping[Source, int]) -> list[Turn]:
     return cycle
 
 
+def _default_size() -> Column:
+    return F.octet_length(utf8()) + 1
+
+
 def _supply(sized: DataFrame) -> dict[Source, int]:
     totals = sized.groupBy("source").sum("size").orderBy("source").take(MAX_SOURCES + 1)
     if len(totals) > MAX_SOURCES:

@@ -11,13 +11,19 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfmart.llm.archive_reader import read_packages, resolve_revisits
+from shelfmart.llm.archive_writer import write_packages
 from shelfmart.llm.expressions import fold_of, utf8
 from shelfmart.llm.languages import identify_languages, learn_languages
 from shelfmart.llm.mixing import mix_sources
+from shelfmart.llm.near_duplicates import near_duplicate_groups
 from shelfmart.llm.packing import pack_documents
+from shelfmart.llm.repeats import remove_repeats
 from shelfmart.llm.sharding import assign_shards
-from shelfmart.llm.tables import DOCUMENTS, EMBEDDINGS
+from shelfmart.llm.tables import DOCUMENTS, EMBEDDINGS, LABELS, PAGES
+from shelfmart.llm.toxicity import learn_toxicity, score_toxicity
 from shelfmart.llm.vector_search import nearest_vectors
+from shelfmart.scratch import scratch_path
 from shelfmart.sources.tables import read_table
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
@@ -55,6 +61,68 @@ QUALIFY rank <= 20
 """
 
 
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's toxicity and its evidence, learned from the labels of four of five folds."""
+    docs, held_out = read_table(spark, folder, DOCUMENTS), fold_of("doc_id", 5) == 0
+    model = learn_toxicity(docs, read_table(spark, folder, LABELS).where(~held_out))
+    return score_toxicity(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "score", "predicted", "terms", "neighbours"
+    )
+
+
+def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's class under links of at least 0.85 between sets of three-word shingles."""
+    return near_duplicate_groups(read_table(spark, folder, DOCUMENTS), words=3, threshold=0.85)
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Archive all pages in ZIP packages and report each record as it is read back from them."""
+    location = scratch_path(spark, "packages")
+    write_packages(read_table(spark, folder, PAGES), location)
+    page_id = F.col("fields")["warc-page-id"].cast("long").alias("page_id")
+    content = F.struct(
+        page_id,
+        F.length("payload").cast("long").alias("payload_bytes"),
+        F.sha2("payload", 256).alias("payload_digest"),
+    )
+    return resolve_revisits(read_packages(spark, location), content).select(
+        page_id,
+        "content.payload_bytes",
+        "content.payload_digest",
+        "record_type",
+        F.when(F.col("record_type") == "revisit", F.col("content.page_id")).alias("refers_to"),
+    )
+
+
+ARCHIVED_PAGES_SQL = """
+WITH payloads AS (
+    SELECT page_id, strlen(coalesce(html, '')) AS payload_bytes,
+           sha256(coalesce(html, '')) AS payload_digest,
+           min(page_id) OVER (PARTITION BY coalesce(html, '')) AS first_id
+    FROM pages
+), marked AS (
+    SELECT *, payload_bytes >= 100 AND page_id > first_id AS revisit FROM payloads
+)
+SELECT page_id, payload_bytes, payload_digest, if(revisit, 'revisit', 'response') AS record_type,
+       if(revisit, first_id, NULL) AS refers_to
+FROM marked
+"""
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What every document loses to strings of 100 bytes that occurred before, and what remains."""
+    remains = remove_repeats(read_table(spark, folder, DOCUMENTS), window=100)
+    nothing = F.lit(0).cast("long")
+    removed = F.aggregate("spans", nothing, lambda total, span: total + span["end"] - span["start"])
+    return remains.select(
+        "doc_id",
+        (F.length("kept") + removed).alias("n_bytes"),
+        removed.alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's place in a mixture that weighs sources by the root of their size."""
     return mix_sources(read_table(spark, folder, DOCUMENTS))
