@@ -56,8 +56,8 @@ def mix_sources(
 
     ``size`` measures a document, by default in UTF-8 bytes plus one for a separator; ``lit(1)``
     mixes by count and cuts nothing. Without ``weights``, a source weighs its size to the power
-    1 / ``temperature``. Weights are rounded to one part in :data:`CYCLE_SLOTS`, never to nothing,
-    and ``weight`` is the share that results.
+    1 / ``temperature``. Small whole weights hold exactly. Others are rounded to one part in
+    :data:`CYCLE_SLOTS`, never to nothing, and ``weight`` is the share that results.
 
     A piece is ``length`` units from ``start`` of its document and lies at ``offset`` in the
     source's ``block``, which has a ``release``, a ``slot`` and a ``deadline``. The mixture ends at
@@ -114,11 +114,9 @@ def whole_quotas(weights: Mapping[Source, float]) -> dict[Source, int]:
     if not all(0 <= weight < math.inf for weight in weights.values()):
         raise ValueError("weights must be finite and not negative")
     total = sum(weights.values())
-    quotas = {
-        source: max(1, round(CYCLE_SLOTS * weight / total))
-        for source, weight in weights.items()
-        if weight
-    }
+    whole = all(float(weight).is_integer() for weight in weights.values())
+    slots = total if whole and total <= CYCLE_SLOTS else CYCLE_SLOTS
+    quotas = {name: max(1, round(slots * share / total)) for name, share in weights.items() if share}
     common = math.gcd(*quotas.values())
     return {source: quota // common for source, quota in quotas.items()}
 
