@@ -64,9 +64,9 @@ def read_packages(
     """The records of one package, or of all ``.wacz`` and ``.zip`` files below a folder.
 
     The columns are ``record_id``, ``record_type``, ``url``, ``refers_to``, all header ``fields``,
-    ``payload``, ``package`` and ``archive``. A stored archive gives the records that an index lists.
-    One that is deflated or in no index is read from start to end. ``where`` is a condition on
-    ``url``, which is applied to the index before anything is read.
+    ``payload``, ``package`` and ``archive``. A stored archive gives the records that an index
+    lists. One that is deflated or in no index is read from start to end. ``where`` is a condition
+    on ``url``, which is applied to the index before anything is read.
 
     A damaged package fails the job with its name. A folder without packages gives no rows.
     """

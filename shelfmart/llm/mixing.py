@@ -116,7 +116,8 @@ def whole_quotas(weights: Mapping[Source, float]) -> dict[Source, int]:
     total = sum(weights.values())
     whole = all(float(weight).is_integer() for weight in weights.values())
     slots = total if whole and total <= CYCLE_SLOTS else CYCLE_SLOTS
-    quotas = {name: max(1, round(slots * share / total)) for name, share in weights.items() if share}
+    shares = {source: weight / total for source, weight in weights.items() if weight}
+    quotas = {source: max(1, round(slots * share)) for source, share in shares.items()}
     common = math.gcd(*quotas.values())
     return {source: quota // common for source, quota in quotas.items()}
 

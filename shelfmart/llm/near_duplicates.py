@@ -87,8 +87,8 @@ def near_duplicate_groups(
     classes = classes.select("digest", F.coalesce("component", "id").alias("component"))
     placed = join_lookups(sketches.drop("registers"), Lookup(classes, ["digest"]), row_id="doc_id")
     component = F.when(linkable, F.col("component")).otherwise(F.col("doc_id"))
-    kept = component.eqNullSafe(F.col("doc_id"))
-    return placed.select("doc_id", "n_shingles", component.alias("component_id"), kept.alias("kept"))
+    kept = component.eqNullSafe(F.col("doc_id")).alias("kept")
+    return placed.select("doc_id", "n_shingles", component.alias("component_id"), kept)
 
 
 def drop_near_duplicates(docs: DataFrame, words: int = 5, threshold: float = 0.8) -> DataFrame:

@@ -214,10 +214,12 @@ def _merged_spans(repeats: DataFrame, window: int) -> DataFrame:
 def _without(text: Column, spans: Column, whole_characters: bool) -> Column:
     """The bytes between the spans."""
 
+    def opens_character(position: Column) -> Column:
+        return ~text.substr(position + 1, F.lit(1)).between(b"\x80", b"\xbf")
+
     def on_boundary(position: Column, direction: int) -> Column:
         steps = F.array(*(position + direction * step for step in range(4)))
-        opening = F.filter(steps, lambda at: ~text.substr(at + 1, F.lit(1)).between(b"\x80", b"\xbf"))
-        return F.coalesce(F.get(opening, 0), position)
+        return F.coalesce(F.get(F.filter(steps, opens_character), 0), position)
 
     def narrowed(span: Column) -> Column:
         start, end = on_boundary(span["start"], 1), on_boundary(span["end"], -1)

@@ -49,7 +49,7 @@ def assign_shards(
 
 
 def write_shards(assigned: DataFrame, location: str, rows_per_file: int = 100_000) -> None:
-    """Write a new folder ``shard=<n>/part=<m>`` for every ``rows_per_file`` slots, in slot order."""
+    """Write a new folder ``shard=<n>/part=<m>`` for every ``rows_per_file`` slots, in order."""
     parts = assigned.withColumn("part", quotient(F.col("slot"), rows_per_file))
     ordered = parts.repartition("shard", "part").sortWithinPartitions("shard", "part", "slot")
     ordered.write.partitionBy("shard", "part").parquet(location)

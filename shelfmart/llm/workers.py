@@ -26,7 +26,9 @@ PORTION_BYTES = 1 << 20
 _supplied_contexts: WeakSet = WeakSet()
 
 
-def map_batches(rows: DataFrame, work: Callable[[Batches], Batches], schema: pa.Schema) -> DataFrame:
+def map_batches(
+    rows: DataFrame, work: Callable[[Batches], Batches], schema: pa.Schema
+) -> DataFrame:
     """``mapInArrow`` for a function of this library."""
     supply_library(rows.sparkSession)
     return rows.mapInArrow(work, from_arrow_schema(schema))

@@ -44,7 +44,7 @@ def edited(text: str, changes: int, seed: int) -> str:
 
 
 def documents(spark: SparkSession, rows: Iterable[Sequence]) -> DataFrame:
-    """A documents table from rows that start with id and text and may go on with lang and source."""
+    """A documents table from rows of id and text, which may go on with lang and source."""
     padded = ((*row, None, None)[:4] for row in rows)
     full = [(*row, None if row[1] is None else len(row[1])) for row in padded]
     return literal_rows(spark, full, DOCUMENTS.columns)
@@ -80,7 +80,8 @@ def components_of(nodes: Iterable[int], links: Iterable[tuple[int, int]]) -> dic
 
 def classes_by_all_pairs(texts: dict[int, str | None], words: int, threshold: str) -> list[tuple]:
     """Id, set size, component and whether kept, from comparing every two documents."""
-    sets, least = {key: shingles_of(text, words) for key, text in texts.items()}, Fraction(threshold)
+    sets = {key: shingles_of(text, words) for key, text in texts.items()}
+    least = Fraction(threshold)
 
     def linked(left: set, right: set) -> bool:
         shared = len(left & right)

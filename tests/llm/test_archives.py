@@ -49,7 +49,7 @@ def index_line(url: str, offset: int, length: int, filename: str) -> str:
 def test_members_are_found_behind_any_directory(tmp_path, monkeypatch, zip64):
     if zip64:
         monkeypatch.setattr(zipfile, "ZIP64_LIMIT", 10)
-    contents = {"a.txt": b"stored" * 9, "ü/b": prose(0, 9_000).encode(), "empty": b"", "c": b"c" * 99}
+    contents = {"a": b"stored" * 9, "ü/b": prose(0, 9_000).encode(), "empty": b"", "c": b"c" * 99}
     with zipfile.ZipFile(tmp_path / "a.zip", "w") as package:
         package.comment = b"PK\x05\x06 is only a comment here, though long enough for a record"
         for number, (name, content) in enumerate(contents.items()):

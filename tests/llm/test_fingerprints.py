@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections import Counter
 
 import pytest
-from pyspark.sql import functions as F
 
 from shelfmart.llm.fingerprints import (
     CHARACTERS,
@@ -69,7 +68,7 @@ def test_texts_without_spaces_can_be_compared_by_characters(spark):
     assert 0.8 < found < 1
 
 
-def test_odd_rows_get_signatures_without_python_or_a_shuffle(spark):
+def test_odd_rows_get_signatures_without_python(spark):
     rows = [(1, None), (2, ""), (3, " \n"), (None, "one"), (4, "one"), (4, "one"), (5, "one two")]
     signed = fingerprint_documents(with_clashing_columns(documents(spark, rows)))
     prints = [value for (value,) in signed.select(as_hex("signature")).collect()]

@@ -82,11 +82,12 @@ def test_a_tie_goes_to_the_first_language_and_is_not_kept(spark):
 
 
 def test_kept_documents_take_the_predicted_language_and_keep_their_columns(spark, models):
-    rows = [(1, prose(95, 30), None), (2, prose(96, 30, "да"), "ka"), (3, None, "ka"), (4, "7", "el")]
+    rows = [(1, prose(95, 30)), (2, prose(96, 30, "да"), "ka"), (3, None, "ka"), (4, "7", "el")]
     docs = with_clashing_columns(documents(spark, rows))
     kept = keep_identified(docs, models)
     assert kept.dtypes == docs.dtypes
-    assert kept.select("doc_id", "lang", "score").collect() == [(1, "ka", "score"), (2, "да", "score")]
+    found = kept.select("doc_id", "lang", "score").collect()
+    assert found == [(1, "ka", "score"), (2, "да", "score")]
 
 
 def test_an_empty_table_teaches_no_language(spark):

@@ -16,7 +16,7 @@ from shelfmart.sources.tables import read_table
 from tests.llm.corpus import documents, runs_python, with_clashing_columns
 
 SOURCES = ["hot"] * 12 + ["warm"] * 5 + [None, None, "rare"]
-ROWS = [(key, "text", None, SOURCES[key % 20] if key < 900 else f"one{key}") for key in range(1_003)]
+ROWS = [(key, "x", None, SOURCES[key % 20] if key < 900 else f"one{key}") for key in range(1_003)]
 
 
 def assert_balanced(assigned: list, shards: int) -> None:

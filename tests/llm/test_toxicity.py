@@ -67,8 +67,8 @@ def test_terms_are_words_and_stems_and_all_other_words_count_as_one():
 
 def test_unlabelled_documents_are_judged_by_their_text_with_evidence(shuffling_spark):
     long_text = f"{prose(1, 50_000)} {' '.join(INSULTS * 20)}"
-    odd = [(401, None), (402, ""), (403, "?!"), (404, long_text), (None, comment(8)), (8, comment(8))]
-    rows = [(key, comment(key)) for key in range(400)] + odd
+    odd = [(401, None), (402, ""), (403, "?!"), (404, long_text), (None, comment(8))]
+    rows = [(key, comment(key)) for key in (*range(400), 8)] + odd
     docs = with_clashing_columns(documents(shuffling_spark, rows))
     labelled = [(key, int(key % 4 == 0)) for key in range(300)] + [(301, None), (999, 1), (None, 1)]
     model = learn_toxicity(docs, literal_rows(shuffling_spark, labelled, LABELS.columns), 5, 200)

@@ -22,7 +22,8 @@ def table_of(spark, rows, number="long"):
 def by_all_pairs(vectors: np.ndarray, query_ids, k: int, metric: str) -> list[tuple]:
     expected = []
     for query in query_ids:
-        products, distances = vectors @ vectors[query], ((vectors - vectors[query]) ** 2).sum(axis=1)
+        products = vectors @ vectors[query]
+        distances = ((vectors - vectors[query]) ** 2).sum(axis=1)
         scores, sign = (products, -1) if metric == "inner_product" else (distances, 1)
         best = [other for other in np.argsort(sign * scores, kind="stable") if other != query][:k]
         expected += [(query, rank, other, scores[other]) for rank, other in enumerate(best, 1)]
