@@ -17,12 +17,12 @@ from shelfmart.models.feature_sets import (
     CLASSIFIER_INPUTS,
     classifier_features,
 )
-from shelfmart.models.training_set import FEATURES, WEIGHT, TrainingSet, feature_vector
+from shelfmart.models.training_set import FEATURES, TrainingSet, feature_vector
 from shelfmart.operators.classification_metrics import DECISION_THRESHOLD
 from shelfmart.operators.encoding import LabelEncoder
 from shelfmart.operators.joins import Lookup, join_lookups
 from shelfmart.operators.labels import LABEL
-from shelfmart.operators.sampling import SEED
+from shelfmart.operators.sampling import SEED, sample_by_class
 from shelfmart.operators.scaling import Scaler
 from shelfmart.scratch import materialize
 from shelfmart.sources import files
@@ -36,6 +36,9 @@ class ClassifierSettings:
 
     With ``strict_holdout`` even the profit threshold and the vocabularies are learned without the
     test rows. The split is then not stratified, as there are no classes before the threshold.
+
+    The trees read their rows hundreds of times. ``max_training_rows`` bounds how many they learn
+    from, by a seeded sample that keeps the class shares; None lifts the bound. Every row is scored.
     """
 
     trees: int = 150
@@ -45,6 +48,7 @@ class ClassifierSettings:
     subsample: float = 0.8
     seed: int = SEED
     strict_holdout: bool = False
+    max_training_rows: int | None = 50_000_000
 
 
 @dataclass(frozen=True)
@@ -60,8 +64,8 @@ class ProfitClassifier:
         cls, sales: DataFrame, encoder: LabelEncoder, settings: ClassifierSettings
     ) -> ProfitClassifier:
         """Fit the scaler and the trees on labelled, flattened sales."""
-        cases = classifier_features(sales, encoder)
-        training = TrainingSet.for_classes(cases, CLASSIFIER_FEATURES, LABEL)
+        drawn = sample_by_class(sales, "sale_id", LABEL, settings.max_training_rows, settings.seed)
+        training = TrainingSet(classifier_features(drawn, encoder), CLASSIFIER_FEATURES, LABEL)
         learner = GBTClassifier(
             maxIter=settings.trees,
             stepSize=settings.learning_rate,
@@ -69,7 +73,6 @@ class ProfitClassifier:
             minInstancesPerNode=settings.min_rows_per_leaf,
             subsamplingRate=settings.subsample,
             seed=settings.seed,
-            weightCol=WEIGHT,
             checkpointInterval=TREES_PER_CHECKPOINT,
         )
         return cls(encoder, training.scaler, learner.fit(training.examples))

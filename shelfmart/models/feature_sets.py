@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,7 +13,7 @@ from shelfmart.functions.dates import DEFAULT_CALENDAR, Calendar
 from shelfmart.operators.dimensions import CATEGORY, LOCATION
 from shelfmart.operators.encoding import LabelEncoder
 from shelfmart.operators.facts import with_natural_keys
-from shelfmart.operators.imputation import median_filled
+from shelfmart.operators.imputation import filled_with, known_medians
 from shelfmart.operators.joins import Lookup, join_lookups
 from shelfmart.operators.order_statistics import Number, median
 from shelfmart.operators.scaling import Scaler
@@ -196,11 +198,17 @@ def raw_interactions(sales: DataFrame) -> DataFrame:
     return coded.withColumns({**products, "price_per_page": per_page})
 
 
-def regression_features(sales: DataFrame) -> DataFrame:
-    """Add every regression feature to :func:`book_sales`; unknown values take the median."""
+def regression_features(sales: DataFrame, fills: Mapping[str, float] | None = None) -> DataFrame:
+    """Add every regression feature to rows like :func:`book_sales`.
+
+    Unknown ratings and page counts take the ``fills``, by default the medians of the known ones.
+    """
     encoder, cleaned = run_concurrently(
         sales.sparkSession,
-        [lambda: LabelEncoder.fit(sales, ["category"]), lambda: median_filled(sales, fallback=0.0)],
+        [
+            lambda: LabelEncoder.fit(sales, ["category"]),
+            lambda: filled_with(fills or known_medians(sales, fallback=0.0)),
+        ],
     )
     rating, pages = F.col("google_rating_clean"), F.col("google_page_count_clean")
     code, age = F.col("category_encoded"), F.col("book_age")

@@ -103,7 +103,6 @@ class Forest:
             minInstancesPerNode=self.min_rows_per_leaf,
             featureSubsetStrategy=str(float(self.feature_share)),
             seed=self.seed,
-            weightCol=WEIGHT,
         )
         return TreePredictor(training.scaler, learner.fit(training.examples))
 
@@ -125,6 +124,5 @@ class Boosting:
             maxDepth=self.depth,
             minInstancesPerNode=self.min_rows_per_leaf,
             seed=self.seed,
-            weightCol=WEIGHT,
         )
         return TreePredictor(training.scaler, learner.fit(training.examples))

@@ -1,9 +1,7 @@
 """Training rows in the form that MLlib takes.
 
-A tree ensemble reads its examples once per level of every tree: 750 times for the classifier.
-Features made of categories, months and quantities repeat heavily, so rows with equal features
-are first merged into weighted groups. Training then costs as much as there are distinct
-combinations, however many sales stand behind them, and no sale is left out.
+Equal rows are first merged into weighted groups. The scaler and ridge regression learn from these,
+which is exact. Trees count and sample rows, so they are given one example for every row.
 """
 
 from __future__ import annotations
@@ -21,8 +19,7 @@ from shelfmart.operators.scaling import Scaler
 from shelfmart.scratch import checkpoint, materialize
 
 FEATURES, LABEL, WEIGHT = "features", "label", "weight"
-FEWEST_EXAMPLES = 10_000
-MIN_EXAMPLES_PER_TASK, MAX_EXAMPLES_PER_TASK = 10_000, 2_000_000
+MIN_ROWS_PER_TASK, MAX_ROWS_PER_TASK = 2_000, 2_000_000
 
 
 def feature_vector(values: Iterable[Column]) -> Column:
@@ -31,31 +28,17 @@ def feature_vector(values: Iterable[Column]) -> Column:
 
 
 class TrainingSet:
-    """A written table of ``groups``: the features, a ``label`` and the rows as ``weight``."""
+    """The cases that have a target, as written ``groups`` of features, ``label`` and ``weight``."""
 
-    def __init__(self, groups: DataFrame, features: Sequence[str]) -> None:
+    def __init__(self, cases: DataFrame, features: Sequence[str], target: str) -> None:
+        label = F.col(target).cast("double").alias(LABEL)
+        groups = cases.dropna(subset=[target]).groupBy(*features, label)
         self.features = features
-        self.groups = materialize(groups, "training")
-        self.group_count, self.row_count = self.groups.agg(F.count("*"), F.sum(WEIGHT)).first()
-        if not self.group_count:
+        self.groups = materialize(groups.agg(F.count("*").alias(WEIGHT)), "training")
+        (self.row_count,) = self.groups.agg(F.sum(WEIGHT)).first()
+        if not self.row_count:
             raise InputError("there are no rows to train on")
 
-    @classmethod
-    def for_classes(cls, cases: DataFrame, features: Sequence[str], label: str) -> TrainingSet:
-        """One group per combination of features and class."""
-        groups = cases.groupBy(*features, F.col(label).cast("double").alias(LABEL))
-        return cls(groups.agg(F.count("*").alias(WEIGHT)), features)
-
-    @classmethod
-    def for_numbers(cls, cases: DataFrame, features: Sequence[str], target: str) -> TrainingSet:
-        """One group per combination of features, labelled with its mean target.
-
-        Under squared error these give the same weights, split gains and leaves as the rows.
-        """
-        groups = cases.dropna(subset=[target]).groupBy(*features)
-        mean = F.avg(F.col(target).cast("double")).alias(LABEL)
-        return cls(groups.agg(mean, F.count("*").alias(WEIGHT)), features)
-
     @cached_property
     def scaler(self) -> Scaler:
         """The mean and deviation of each feature over the rows."""
@@ -63,23 +46,24 @@ class TrainingSet:
 
     @cached_property
     def examples(self) -> DataFrame:
-        """Standardised examples for trees, checkpointed in a fixed order.
+        """One standardised example per row, checkpointed.
 
-        Trees draw samples of examples and count them per leaf, so a group that holds a large share
-        of the rows is cut into equal pieces. The fixed order lets a task that runs again draw the
-        same sample.
+        MLlib seeds its samples per partition. The partitions and their order depend on the rows
+        alone, so every cluster, and a task that runs again, draws the same samples. The rows of a
+        group are dealt out in turn, so a large group fills no task.
         """
-        pieces = F.ceil(F.col(WEIGHT) / math.ceil(self.row_count / FEWEST_EXAMPLES)).cast("int")
-        spread = self.groups.repartition(self._task_count(), *self.features)
-        examples = spread.sortWithinPartitions(*self.features, LABEL).select(
+        tasks, values = self._task_count(), [*self.features, LABEL]
+        turn = F.explode(F.sequence(F.lit(1), F.least(WEIGHT, F.lit(tasks))))
+        task = F.pmod(F.hash(*values) + F.col("_turn"), tasks).cast("int")
+        dealt = self.groups.withColumn("_turn", turn).repartitionById(tasks, task)
+        copies = f"({WEIGHT} - _turn) div {tasks} + 1"
+        examples = dealt.sortWithinPartitions(*values).select(
             feature_vector(self.scaler.all_scaled()).alias(FEATURES),
-            LABEL,
-            F.explode(F.array_repeat(F.col(WEIGHT) / pieces, pieces)).alias(WEIGHT),
+            F.expr(f"explode(array_repeat({LABEL}, int({copies})))").alias(LABEL),
         )
         return checkpoint(examples)
 
     def _task_count(self) -> int:
-        """One task per core, unless that makes tasks too large, or too small to be worth it."""
-        fewest = math.ceil(self.group_count / MAX_EXAMPLES_PER_TASK)
-        most = math.ceil(self.group_count / MIN_EXAMPLES_PER_TASK)
-        return max(fewest, min(self.groups.sparkSession.sparkContext.defaultParallelism, most))
+        """Tasks grow in number and in size alike, until they have reached their largest size."""
+        balanced = math.sqrt(self.row_count / MIN_ROWS_PER_TASK)
+        return math.ceil(max(balanced, self.row_count / MAX_ROWS_PER_TASK))

@@ -42,7 +42,7 @@ class Task:
 
     def fit(self, cases: DataFrame, regressors: Regressors) -> dict[str, Predictor]:
         """Fit each of the regressors on all of the cases."""
-        training = TrainingSet.for_numbers(cases, self.features, self.target)
+        training = TrainingSet(cases, self.features, self.target)
         return {name: regressor.fit(training) for name, regressor in regressors.items()}
 
 
@@ -65,11 +65,16 @@ def as_scores(predictions: DataFrame, task: Task, regressors: Regressors) -> Dat
 def cross_validate(
     rows: DataFrame, task: Task, regressor: Regressor, folds: int = FOLDS
 ) -> DataFrame:
-    """One row per fold with its R squared, and the mean and population deviation over all folds."""
+    """One row per fold with its R squared, and the mean and population deviation over all folds.
+
+    A fold that no row falls into has a null R squared and does not count in the mean.
+    """
     regressors = {"validated": regressor}
     runs = _fold_runs(task, regressors, task.prepare(rows), folds)
     scores = as_scores(stack(run_concurrently(rows.sparkSession, runs)), task, regressors)
-    overall = regression_metrics(scores, ["fold"]).agg(
+    numbers = rows.sparkSession.range(1, folds + 1).selectExpr("int(id) AS fold")
+    rated = numbers.join(regression_metrics(scores, ["fold"]), "fold", "left")
+    overall = rated.fillna(0, ["case_count"]).agg(
         F.sort_array(F.collect_list(F.struct("fold", "case_count", "r2"))).alias("folds"),
         F.sum("case_count").alias("total_rows"),
         F.avg("r2").alias("cv_r2_mean"),
@@ -83,14 +88,21 @@ def compare_regressors(
     rows: DataFrame, task: Task, regressors: Regressors, folds: int = FOLDS
 ) -> DataFrame:
     """One row per regressor: its fit on both sides of one split and over the training folds."""
+    scores = validated_scores(rows, task, regressors, folds)
+    return compare_models(scores.withColumn("target", F.lit(task.target))).drop("target")
+
+
+def validated_scores(
+    rows: DataFrame, task: Task, regressors: Regressors, folds: int = FOLDS
+) -> DataFrame:
+    """The scores of both sides of one split, and those of each fold of its training side."""
     cases = split_rows(task.prepare(rows), task.row_id, seed=task.seed)
     training = training_side(cases)
     runs = [
         partial(_predictions, task, regressors, training, cases),
         *_fold_runs(task, regressors, training, folds),
     ]
-    scores = as_scores(stack(run_concurrently(rows.sparkSession, runs)), task, regressors)
-    return compare_models(scores.withColumn("target", F.lit(task.target))).drop("target")
+    return as_scores(stack(run_concurrently(rows.sparkSession, runs)), task, regressors)
 
 
 def _predictions(

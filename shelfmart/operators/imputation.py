@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,20 +26,21 @@ def complete_rows(rows: DataFrame, required: Sequence[str]) -> DataFrame:
     return rows.where(present or "true").dropna(subset=list(required))
 
 
-def median_filled(
+def known_medians(
     population: DataFrame, weight: Column | None = None, fallback: float | None = None
-) -> dict[str, Column]:
-    """Expressions for clean ratings and page counts, learned from ``population``.
+) -> dict[str, float | None]:
+    """The exact median of the ``rating`` and ``pages`` above 0, or ``fallback`` without any."""
+    middle = medians(population, {name: _known(name) for name in CLEAN_NAMES}, weight)
+    return {name: fallback if middle[name] is None else middle[name] for name in CLEAN_NAMES}
 
-    A value above 0 stays. Any other becomes the exact median of the population's known values,
-    or ``fallback`` if it has none.
-    """
-    known = {clean: if_positive(F.col(name)).cast("double") for name, clean in CLEAN_NAMES.items()}
-    middle = medians(population, known, weight)
-    return {
-        name: F.coalesce(value, F.lit(middle[name]), F.lit(fallback))
-        for name, value in known.items()
-    }
+
+def filled_with(fills: Mapping[str, float | None]) -> dict[str, Column]:
+    """Expressions for clean ratings and page counts: a value above 0 stays, others are filled."""
+    return {CLEAN_NAMES[name]: F.coalesce(_known(name), F.lit(fills[name])) for name in fills}
+
+
+def _known(name: str) -> Column:
+    return if_positive(F.col(name)).cast("double")
 
 
 def impute_volume_values(sales: DataFrame, cache: DataFrame) -> DataFrame:
@@ -50,4 +51,4 @@ def impute_volume_values(sales: DataFrame, cache: DataFrame) -> DataFrame:
     values = cache.select("title", *CLEAN_NAMES)
     titles = join_cache(sales.groupBy("title").count(), values, row_id="title")
     pairs = materialize(titles.groupBy(*CLEAN_NAMES).agg(F.sum("count").alias("sales")), "values")
-    return join_cache(sales, values).withColumns(median_filled(pairs, weight=F.col("sales")))
+    return join_cache(sales, values).withColumns(filled_with(known_medians(pairs, F.col("sales"))))

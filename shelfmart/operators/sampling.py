@@ -64,19 +64,34 @@ def split_rows(
     """
     if not 0 <= test_share <= 1:
         raise ValueError("test_share must lie between 0 and 1")
-    label = F.col(stratify_by) if stratify_by else F.lit("all")
-    lot = _draw(row_id, "split", seed)
+    is_test = _lowest_lots(rows, _draw(row_id, "split", seed), stratify_by, test_share)
+    return rows.withColumn("data_split", F.when(is_test, TEST).otherwise(TRAIN))
 
-    def last_test_ranks(sizes: Mapping[Hashable, int]) -> dict[Hashable, list[int]]:
-        return {name: [size] for name, size in held_out_sizes(sizes, test_share).items() if size}
 
-    lots = rows.select(label.alias("series"), lot.alias("value"), F.lit(1).alias("weight"))
-    is_test = F.lit(False)
-    for name, (last_lot,) in values_at_ranks(lots, last_test_ranks).items():
-        is_test |= label.eqNullSafe(name) & (lot <= last_lot)
-    return rows.withColumn("data_split", F.when(is_test, TEST).otherwise(TRAIN))
+def sample_by_class(
+    rows: DataFrame, row_id: str, label: str, size: int | None, seed: int = SEED
+) -> DataFrame:
+    """Exactly ``size`` rows with the shares that the classes have, or all if there are no more."""
+    if size is None or (total := rows.count()) <= size:
+        return rows
+    lot = _draw(row_id, "sample", seed)
+    return rows.where(_lowest_lots(rows, lot, label, Fraction(size, total)))
 
 
 def training_side(rows: DataFrame) -> DataFrame:
     """The rows of a split that a model may learn from."""
     return rows.where(F.col("data_split") == TRAIN)
+
+
+def _lowest_lots(rows: DataFrame, lot: Column, by: str | None, share: float | Fraction) -> Column:
+    """Whether a row is among the ``share`` of its class with the lowest lots."""
+    label = F.col(by) if by else F.lit("all")
+
+    def last_ranks(sizes: Mapping[Hashable, int]) -> dict[Hashable, list[int]]:
+        return {name: [size] for name, size in held_out_sizes(sizes, share).items() if size}
+
+    lots = rows.select(label.alias("series"), lot.alias("value"), F.lit(1).alias("weight"))
+    wins = F.lit(False)
+    for name, (last_lot,) in values_at_ranks(lots, last_ranks).items():
+        wins |= label.eqNullSafe(name) & (lot <= last_lot)
+    return wins

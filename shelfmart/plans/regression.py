@@ -2,8 +2,13 @@
 
 from __future__ import annotations
 
+import statistics
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from shelfmart.errors import require_columns
+from shelfmart.functions.dates import written_date_sql
 from shelfmart.models.feature_sets import book_sales, regression_features
 from shelfmart.models.regressors import Boosting, Forest, Ridge
 from shelfmart.models.training_set import TrainingSet
@@ -14,15 +19,36 @@ from shelfmart.models.validation import (
     as_scores,
     compare_regressors,
     predict_with_holdout,
+    validated_scores,
 )
-from shelfmart.operators.regression_metrics import regression_metrics
-from shelfmart.operators.sampling import TEST
+from shelfmart.operators.facts import with_legacy_books
+from shelfmart.operators.imputation import complete_rows, known_medians
+from shelfmart.operators.numbering import number_rows
+from shelfmart.operators.regression_metrics import HELD_OUT_FOLD, regression_metrics
+from shelfmart.operators.sampling import TEST, TRAIN
+from shelfmart.operators.volumes import join_cache
+from shelfmart.plans.enrichment import EXTRACT_FIELDS
+from shelfmart.plans.volume_cache import VolumeCache
 from shelfmart.schemas import DIM_BOOK, DIM_CATEGORY, FACT_SALES, literal_rows
+from shelfmart.scratch import materialize
 from shelfmart.sources import files
+from shelfmart.sources.services import LookupService
 from shelfmart.sources.store import Snapshot
 from shelfmart.sources.tables import write_table
 
 STUDIED_REGRESSORS = {"ridge": Ridge(), "forest": Forest(), "boosting": Boosting()}
+FINAL_MODEL = "Gradient Boosting Regressor"
+FINAL_BOOSTING = Boosting(trees=25, learning_rate=0.25, depth=5)
+FINAL_FIGURES = {
+    "model": "string",
+    "features": "string",
+    "extract_rows": "bigint",
+    "case_rows": "bigint",
+    "rating_fill": "double",
+    "pages_fill": "double",
+    "test_rows": "bigint",
+    **dict.fromkeys(("r2_test", "mae", "rmse", "cv_r2_mean", "cv_r2_std"), "double"),
+}
 
 
 def warehouse_cases(tables: Snapshot, cache: DataFrame) -> DataFrame:
@@ -33,7 +59,7 @@ def warehouse_cases(tables: Snapshot, cache: DataFrame) -> DataFrame:
 
 def ridge_weights(cases: DataFrame, task: Task, penalty: float = 1.0) -> DataFrame:
     """The intercept and each feature's ``coefficient`` per standard deviation, from all cases."""
-    model = Ridge(penalty).fit(TrainingSet.for_numbers(cases, task.features, task.target))
+    model = Ridge(penalty).fit(TrainingSet(cases, task.features, task.target))
     terms = [("intercept", model.intercept), *model.weights.items()]
     return literal_rows(cases.sparkSession, terms, {"term": "string", "coefficient": "double"})
 
@@ -86,3 +112,61 @@ def study(
     }
     files.write_json(cases.sparkSession, f"{output}/summary.json", summary)
     return comparison
+
+
+def summarize_final_regressor(
+    sales: DataFrame,
+    books: DataFrame,
+    cache: VolumeCache,
+    volumes: LookupService,
+    task: Task,
+    summary: str,
+    boosting: Boosting = FINAL_BOOSTING,
+) -> DataFrame:
+    """Go from raw sales to the tested and cross-validated final model; return its figures.
+
+    The sales get their legacy book's age and their volume data. The cases are those with a real
+    date, a positive quantity, a category, an age and the target. A fifth of them is held out, and
+    the folds divide the rest. ``summary`` is the JSON file that records the figures.
+    """
+    spark = sales.sparkSession
+    require_columns(sales, EXTRACT_FIELDS, "sales")
+    cache.top_up(sales, volumes)
+    numbers = cache.entries().select("title", "rating", "ratings_count", "pages")
+    extract = join_cache(with_legacy_books(sales, books), numbers)
+    extract = extract.withColumn("purchase_date", F.expr(written_date_sql("string(purchase_date)")))
+    required = ["purchase_date", "quantity", "category", "book_age", task.target]
+    useful = {"id", *required, "item_price", *numbers.columns} - {"title"}
+    extract = materialize(extract.select(*sorted(useful & set(extract.columns))), "extract")
+
+    complete = complete_rows(extract, required).where("quantity > 0")
+    cases = number_rows(complete, complete.columns, task.row_id)
+    fills = known_medians(cases.rows, fallback=0.0)
+    scores = validated_scores(regression_features(cases.rows, fills), task, {"final": boosting})
+    unseen = scores.where(F.col("data_split") != TRAIN)
+    rated = regression_metrics(unseen, ["data_split", "fold"]).collect()
+    (test,) = (row for row in rated if row.data_split == TEST)
+    folds = [row.r2 for row in rated if row.data_split == HELD_OUT_FOLD]
+
+    figures = {
+        "model": FINAL_MODEL,
+        "features": list(task.features),
+        "extract_rows": extract.count(),
+        "case_rows": cases.size,
+        "rating_fill": float(fills["rating"]),
+        "pages_fill": float(fills["pages"]),
+        "test_rows": test.case_count,
+        "r2_test": test.r2,
+        "mae": test.mae,
+        "rmse": test.rmse,
+        "cv_r2_mean": statistics.fmean(folds),
+        "cv_r2_std": statistics.pstdev(folds),
+    }
+    about = {
+        "target": task.target,
+        "category_column": "category",
+        "shape_after_dropping": {"rows": cases.size, "columns": len(task.features) + 1},
+    }
+    files.write_json(spark, summary, figures | about)
+    row = figures | {"features": ",".join(task.features)}
+    return literal_rows(spark, [tuple(row.values())], FINAL_FIGURES)

@@ -9,7 +9,8 @@ from shelfmart.models.classifier import ProfitClassifier
 from shelfmart.models.regressors import Boosting, Forest, Regressor
 from shelfmart.models.validation import Task, cross_validate
 from shelfmart.plans import classification, regression
-from shelfmart.schemas import DIM_CATEGORY, FACT_SALES, STAGING, VOLUME_CACHE
+from shelfmart.queries.inputs import delivered_sales, recorded_volumes, working_cache
+from shelfmart.schemas import DIM_CATEGORY, FACT_SALES, LEGACY_BOOKS, STAGING, VOLUME_CACHE
 from shelfmart.scratch import scratch_path
 from shelfmart.sources.store import open_tables
 from shelfmart.sources.tables import read_table
@@ -93,3 +94,15 @@ def priced_regression_study(spark: SparkSession, folder: str) -> DataFrame:
     """The same comparison on twelve features with the price per page, to show what it leaks."""
     cases = _regression_cases(spark, folder)
     return regression.study(cases, AMOUNT_WITH_PRICE, scratch_path(spark, "priced-study"))
+
+
+def final_regressor_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """The held-out and cross-validated fit of boosted trees on extracted, enriched sales."""
+    return regression.summarize_final_regressor(
+        delivered_sales(spark, folder),
+        read_table(spark, folder, LEGACY_BOOKS),
+        working_cache(spark, folder),
+        recorded_volumes(spark, folder),
+        AMOUNT,
+        f"{scratch_path(spark, 'summary')}.json",
+    )

@@ -8,16 +8,17 @@ import statistics
 
 import numpy as np
 import pytest
+from pyspark import SparkContext
 from pyspark.sql import functions as F
 
 from shelfmart.errors import InputError
 from shelfmart.models.classifier import ClassifierSettings, ProfitClassifier
-from shelfmart.models.feature_sets import CLASSIFIER_FEATURES, CORE_FEATURES
+from shelfmart.models.feature_sets import CLASSIFIER_FEATURES, CLASSIFIER_TEXTS, CORE_FEATURES
 from shelfmart.models.regressors import Boosting, Forest, Ridge
-from shelfmart.models.training_set import FEWEST_EXAMPLES, TrainingSet
+from shelfmart.models.training_set import TrainingSet
 from shelfmart.models.validation import Task, cross_validate, predict_with_holdout
 from shelfmart.operators.encoding import LabelEncoder
-from shelfmart.operators.sampling import fold_number, training_side
+from shelfmart.operators.sampling import fold_number, sample_by_class, training_side
 from shelfmart.operators.scaling import Scaler
 from shelfmart.plans import classification, regression
 from shelfmart.queries import features, training
@@ -56,12 +57,55 @@ def test_weighted_moments_equal_those_of_the_repeated_rows(spark):
         assert weighted.moments[name] == pytest.approx(moments, rel=1e-12)
 
 
-def test_merged_examples_stand_for_every_row_and_none_for_many(spark):
-    cases = spark.range(1_000_000).selectExpr("id % 3 AS x", "int(id < 10) AS y")
-    weights = values(TrainingSet.for_classes(cases, ["x"], "y").examples, "weight")
-    assert sum(weights) == pytest.approx(1_000_000)
-    assert max(weights) <= 1_000_000 / FEWEST_EXAMPLES
-    assert len(weights) <= FEWEST_EXAMPLES + 6
+def flat_sales(spark, count: int, quantity: str, label: str):
+    same = [f"'{name}' AS {name}" for name in CLASSIFIER_TEXTS] + ["1 AS month", "1 AS quarter"]
+    varied = ["id AS sale_id", f"int({quantity}) AS quantity", f"int({label}) AS is_high_profit"]
+    return spark.range(count).selectExpr(*same, *varied)
+
+
+def probabilities_by_quantity(sales, settings: ClassifierSettings) -> list[float]:
+    classifier = ProfitClassifier.fit(sales, LabelEncoder.fit(sales, CLASSIFIER_TEXTS), settings)
+    scored = classifier.score(sales.dropDuplicates(["quantity"]), "sale_id")
+    return [probability for _, probability in tuples(scored, "quantity", "probability")]
+
+
+def test_trees_get_one_example_per_row_however_alike_the_rows_are(spark):
+    cases = spark.range(100_003).selectExpr("int(id % 50 = 0) AS x", "int(id < 10) AS y")
+    examples = TrainingSet(cases, ["x"], "y").examples
+    assert tuples(examples.groupBy("label").count()) == [(0, 99_993), (1, 10)]
+    sizes = values(examples.groupBy(F.spark_partition_id()).count(), "count")
+    assert len(sizes) > 4 and max(sizes) - min(sizes) <= 4
+
+
+def test_a_few_separable_rows_are_learned_among_a_million(spark):
+    sales = flat_sales(spark, 1_000_000, "if(id < 300, 2, 1)", "id < 300")
+    settings = ClassifierSettings(trees=3, max_training_rows=None)
+    common, rare = probabilities_by_quantity(sales, settings)
+    assert common < 0.5 < rare
+
+
+def test_scores_depend_neither_on_the_cores_nor_on_how_the_rows_lie(spark, monkeypatch):
+    sales, scores = flat_sales(spark, 30_000, "id % 9000", "hash(id) % 9000 < id % 9000"), []
+    for cores in (1, 7):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        spread = sales.repartition(cores)
+        scores.append(probabilities_by_quantity(spread, ClassifierSettings(trees=2)))
+    assert scores[0] == pytest.approx(scores[1], abs=1e-9)
+
+
+def test_the_bound_on_labelled_rows_keeps_the_class_shares(spark):
+    sales = flat_sales(spark, 1_000, "1", "id % 10 = 0")
+    drawn = sample_by_class(sales, "sale_id", "is_high_profit", 150)
+    assert tuples(drawn.groupBy("is_high_profit").count()) == [(0, 135), (1, 15)]
+    assert sample_by_class(sales, "sale_id", "is_high_profit", 1_000) is sales
+
+
+def test_a_fold_without_rows_is_still_reported(spark):
+    cases = spark.range(40).withColumns({"x": F.col("id"), "y": 2 * F.col("id")})
+    without_fourth = cases.where(fold_number("id", 5) != 4)
+    folds = cross_validate(without_fourth, Task("y", ["x"], "id"), Ridge()).collect()
+    assert [row.fold for row in folds] == [1, 2, 3, 4, 5]
+    assert (folds[3].fold_rows, folds[3].r2) == (0, None)
 
 
 @pytest.fixture(scope="module")
@@ -185,7 +229,7 @@ def test_no_model_learns_from_test_rows(noisy_line):
 
 @pytest.mark.parametrize("regressor", [Forest(trees=10), Boosting(trees=3)])
 def test_trees_learn_from_few_distinct_feature_values(noisy_line, regressor):
-    predictor = regressor.fit(TrainingSet.for_numbers(noisy_line, ["x"], "y"))
+    predictor = regressor.fit(TrainingSet(noisy_line, ["x"], "y"))
     assert r_squared(tuples(predictor.predict(noisy_line, "guess"), "y", "guess")) > 0.8
 
 

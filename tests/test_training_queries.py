@@ -8,7 +8,7 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from shelfmart.queries import features, streams, training
-from shelfmart.queries.sql_parts import FLAT_SALES, checked
+from shelfmart.queries.sql_parts import FLAT_SALES, UPDATED_CACHE, checked, trim
 from tests.brute_force import pairwise_auc, r_squared
 from tests.sql_comparison import run_sql
 
@@ -23,6 +23,7 @@ QUERIES = (
     training.forest_regression,
     training.boosted_regression,
     training.quantity_regression,
+    training.final_regressor_summary,
 )
 
 
@@ -89,3 +90,21 @@ def test_knowing_the_price_helps_every_model(rows_of):
     priced = {row.model_name: row.r2_test for row in rows_of(training.priced_regression_study)}
     assert set(without) == {"ridge", "forest", "boosting"}
     assert all(priced[name] > r2 > 0.25 for name, r2 in without.items())
+
+
+def test_the_final_summary_counts_and_fills_the_complete_extract_rows(rows_of, small_tables):
+    sql = f"""
+    WITH {checked()}, {UPDATED_CACHE},
+    extract AS (
+        SELECT rating, pages, day IS NOT NULL AND quantity > 0 AND category IS NOT NULL
+            AND book_age IS NOT NULL AND total_amount IS NOT NULL AS is_case
+        FROM checked s LEFT JOIN legacy_books USING (title)
+        LEFT JOIN updated_cache c ON c.title = {trim("s.title")})
+    SELECT count(*), count(*) FILTER (is_case),
+        median(rating) FILTER (is_case AND rating > 0 AND NOT isnan(rating)),
+        median(pages::DOUBLE) FILTER (is_case AND pages > 0)
+    FROM extract"""
+    (summary,) = rows_of(training.final_regressor_summary)
+    assert [summary[2:6]] == run_sql(small_tables, sql)[1]
+    assert summary.test_rows == math.ceil(summary.case_rows / 5)
+    assert min(summary.r2_test, summary.cv_r2_mean) > 0.25 and summary.mae <= summary.rmse
