@@ -1,6 +1,6 @@
 """Join a very large table to lookup tables without letting one key fill one task.
 
-A lookup table that Spark measures as small is broadcast. Any other is joined by shuffle, with
+A lookup table that is measured to be small is broadcast. Any other is joined by shuffle, with
 the hot keys salted: their rows are spread over all partitions and only their lookup rows are
 copied. One bestseller or walk-in customer may therefore hold any share of the rows.
 """
@@ -8,31 +8,38 @@ copied. One bestseller or walk-in customer may therefore hold any share of the r
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 from collections.abc import Callable, Sequence
-from itertools import chain
 from typing import Literal, NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfmart.functions.sql_text import literals, quoted
-from shelfmart.operators.partitions import shuffle_partitions, with_bounded_partitions
+from shelfmart.operators.combine import stack
+from shelfmart.operators.partitions import shuffle_partitions
 from shelfmart.scratch import materialize
 
 HOT_SHARE_OF_PARTITION = 0.25
 SALTS_PER_PARTITION = 32
-MAX_HOT_KEYS = 256
+SAMPLED_ROWS_PER_PARTITION = 1_000
 ROWS_PER_SHARD = 1_000
+# Spark's broadcast threshold is meant for compressed files, which usually decode to this multiple.
+DECODED_PER_STORED_BYTE = 8
 
 _SALT = "_salt"
-_TRACKED_KEYS = 8 * MAX_HOT_KEYS
+_UNBOUNDED_TYPES = ("string", "binary", "array", "map", "struct")
 
 
 class Lookup(NamedTuple):
-    """A table to join and the key columns, which have the same names and types on both sides."""
+    """A table to join and the key columns, which have the same names and types on both sides.
+
+    ``key_counts`` has the keys and the ``count`` of joining rows for each, if that is known.
+    """
 
     table: DataFrame
     on: Sequence[str]
+    key_counts: DataFrame | None = None
 
     @property
     def key_hash(self) -> str:
@@ -53,10 +60,10 @@ def join_lookups(
     """
     joined, large = rows, []
     for lookup in lookups:
-        if fits_broadcast(lookup.table):
+        if fits_broadcast(lookup.table, lookup.on):
             joined = joined.join(F.broadcast(lookup.table), list(lookup.on), how)
         else:
-            large.append(narrowed_to(rows, lookup))
+            large.append(_narrowed(rows, lookup))
     for lookup, salts in zip(large, _hot_key_salts(rows, large)):
         joined = _salted_join(joined, lookup, how, salts, _row_hash(rows, row_id))
     return joined
@@ -69,7 +76,7 @@ def join_all_matches(rows: DataFrame, lookup: Lookup, row_id: str | None = None)
     to every shard.
     """
     if fits_broadcast(lookup.table):
-        return join_lookups(rows, lookup)
+        return rows.join(F.broadcast(lookup.table), list(lookup.on), "left")
     table = lookup.table.dropna(subset=list(lookup.on))
     shards = F.ceil(F.count("*") / ROWS_PER_SHARD).alias("_shards")
     crowded_keys = table.groupBy(*lookup.on).agg(shards).where("_shards > 1")
@@ -108,17 +115,41 @@ def narrowed_to(rows: DataFrame, lookup: Lookup) -> Lookup:
 
     A small batch then only scans a large dimension instead of shuffling it.
     """
+    return lookup if _looks_small(lookup.table) else _narrowed(rows, lookup)
+
+
+def fits_broadcast(table: DataFrame, keys: Sequence[str] = ()) -> bool:
+    """Whether the table is within ``spark.sql.autoBroadcastJoinThreshold``, also once decoded.
+
+    Spark goes by the size of the files, but repeated text may decode to thousands of times that. A
+    table that looks small and has text besides its distinct ``keys`` is therefore measured.
+    """
+    texts = [name for name, kind in table.dtypes if kind.startswith(_UNBOUNDED_TYPES)]
+    if not _looks_small(table):
+        return False
+    if set(texts) <= set(keys):
+        return True
+    lengths = (f"nvl(octet_length(string({quoted(name)})), 0)" for name in texts)
+    row_bytes = " + ".join([f"{8 * len(table.columns)}L", *lengths])
+    (decoded,) = table.selectExpr(f"nvl(sum({row_bytes}), 0)").first()
+    return decoded <= DECODED_PER_STORED_BYTE * _broadcast_threshold(table)
+
+
+def _broadcast_threshold(table: DataFrame) -> int:
+    return table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
+def _looks_small(table: DataFrame) -> bool:
+    estimate = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return estimate <= _broadcast_threshold(table)
+
+
+def _narrowed(rows: DataFrame, lookup: Lookup) -> Lookup:
     keys = rows.select(*lookup.on)
-    if fits_broadcast(lookup.table) or not fits_broadcast(keys):
+    if not _looks_small(keys):
         return lookup
     wanted = lookup.table.join(F.broadcast(keys.distinct()), list(lookup.on), "left_semi")
-    return Lookup(wanted, lookup.on)
-
-
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether the table's size is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+    return lookup._replace(table=wanted)
 
 
 def _row_hash(rows: DataFrame, row_id: str | None) -> Column:
@@ -131,37 +162,47 @@ def _row_hash(rows: DataFrame, row_id: str | None) -> Column:
     return F.xxhash64(*identity)
 
 
-def _hot_key_salts(rows: DataFrame, lookups: Sequence[Lookup]) -> list[dict[int, int]]:
-    """Per lookup, the hash of each hot key and a number of salts in proportion to its rows.
+def _hot_key_salts(rows: DataFrame, lookups: Sequence[Lookup]) -> list[dict[int, list[int]]]:
+    """Per lookup, the hashes of the hot keys by a number of salts in proportion to their rows.
 
-    One pass over the key columns feeds a fixed-size frequent-items sketch for each lookup. The
-    sketch only steers the shuffle: a key that it misses is joined all the same.
+    A key is hot if it would fill a quarter of a partition, so there are at most four per partition.
+    Their counts only steer the shuffle: a key that is missed is joined all the same.
     """
-    if not lookups:
-        return []
-    sketches = [
-        f"approx_top_k({lookup.key_hash}, {MAX_HOT_KEYS}, {_TRACKED_KEYS})" for lookup in lookups
-    ]
-    total, *leaders = with_bounded_partitions(rows).selectExpr("count(*)", *sketches).first()
+    salts = [defaultdict(list) for _ in lookups]
+    if not lookups or not (total := rows.count()):
+        return salts
     rows_per_partition = total / shuffle_partitions(rows.sparkSession)
-    return [
-        {
-            key: math.ceil(SALTS_PER_PARTITION * count / rows_per_partition)
-            for key, count in frequent
-            if count > HOT_SHARE_OF_PARTITION * rows_per_partition
-        }
-        for frequent in leaders
-    ]
+    counts = _key_counts(rows, lookups, min(1.0, SAMPLED_ROWS_PER_PARTITION / rows_per_partition))
+    totals = counts.groupBy("lookup", "key").agg(F.sum("count").alias("count"))
+    hot = totals.where(F.col("count") > HOT_SHARE_OF_PARTITION * rows_per_partition)
+    for lookup, key, count in hot.collect():
+        doublings = math.ceil(math.log2(SALTS_PER_PARTITION * count / rows_per_partition))
+        salts[lookup][1 << doublings].append(key)
+    return salts
+
+
+def _key_counts(rows: DataFrame, lookups: Sequence[Lookup], share: float) -> DataFrame:
+    """The counts that the lookups bring, or else estimates from one sample of the rows."""
+    if all(lookup.key_counts is not None for lookup in lookups):
+        return stack(
+            lookup.key_counts.selectExpr(f"{number} lookup", f"{lookup.key_hash} key", "count")
+            for number, lookup in enumerate(lookups)
+        )
+    keys = rows.selectExpr(f"array({', '.join(lookup.key_hash for lookup in lookups)}) AS keys")
+    return keys.sample(share, seed=0).select(
+        F.posexplode("keys").alias("lookup", "key"), F.lit(1 / share).alias("count")
+    )
 
 
 def _salted_join(
-    rows: DataFrame, lookup: Lookup, how: str, salts: dict[int, int], spread: Column
+    rows: DataFrame, lookup: Lookup, how: str, salts: dict[int, list[int]], spread: Column
 ) -> DataFrame:
+    # Spark would broadcast a table that only looks small.
+    table = lookup.table.hint("merge") if _looks_small(lookup.table) else lookup.table
     if not salts:
-        return rows.join(lookup.table, list(lookup.on), how)
-    key = lookup.key_hash
-    hot_salts = f"map({literals(chain(*salts.items()))})[{key}]"
-    key_salts = F.expr(f"if({key} IN ({literals(salts)}), {hot_salts}, 1)")
+        return rows.join(table, list(lookup.on), how)
+    tiers = (f"WHEN {lookup.key_hash} IN ({literals(keys)}) THEN {n}" for n, keys in salts.items())
+    key_salts = F.expr(f"CASE {' '.join(tiers)} ELSE 1 END")
     salted = rows.withColumn(_SALT, F.pmod(spread, key_salts).cast("int"))
-    copies = lookup.table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), key_salts - 1)))
+    copies = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), key_salts - 1)))
     return salted.join(copies, [*lookup.on, _SALT], how).drop(_SALT)
