@@ -43,15 +43,15 @@ VOLUME_DEFAULTS = {
     "description": "",
 }
 
-_CATALOG_BODY = """struct<docs: array<struct<
+_DOC = """struct<
     key: string, title: string, author_name: array<string>, first_publish_year: int,
     isbn: array<string>, publisher: array<string>, language: array<string>,
     number_of_pages_median: int, subject: array<string>, edition_count: int,
-    has_fulltext: boolean>>>"""
+    has_fulltext: boolean>"""
 
-_VOLUME_BODY = """struct<items: array<struct<volumeInfo: struct<
+_VOLUME = """struct<
     averageRating: double, ratingsCount: int, pageCount: int,
-    categories: array<string>, description: string>>>>"""
+    categories: array<string>, description: string>"""
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _LIST_SEPARATOR = ", "
@@ -62,41 +62,33 @@ def catalog_defaults(site: str = CATALOG_SITE) -> dict[str, object]:
     return {**CATALOG_DEFAULTS, "api_search_url": f"{site}/"}
 
 
-def _enveloped(status: Column, body: Column, body_type: str) -> Column:
-    """Parse a body of status 200 into ``struct<body, complete>``.
+def is_answer(status: Column, body: Column) -> Column:
+    """Whether a reply has status 200 and a body that is exactly one JSON object; never null.
 
     On its own ``from_json`` reads a cut-off body like an honest "no such book" and ignores text
-    after the object. A marker placed behind the body is reached only if the body is exactly one
-    JSON value, so a single pass both validates and extracts.
+    after the object. The body is therefore listed with a marker, its own hash, which is the second
+    and last element only if the body is a single value.
     """
-    text = F.when(status == 200, F.concat(F.lit('{"body":'), body, F.lit(',"complete":true}')))
-    return F.from_json(text, f"body {body_type}, complete boolean", _STRICT_JSON)
+    marker = F.xxhash64(body)
+    listed = F.concat(F.lit("["), body, F.lit(',{"_end":'), marker, F.lit("}]"))
+    values = F.from_json(listed, "array<struct<_end: string>>", _STRICT_JSON)
+    whole = F.slice(values["_end"], 2, 2) == F.array(marker.cast("string"))
+    return F.coalesce((status == 200) & body.rlike(r"\A\s*+\{") & whole, F.lit(False))
 
 
-def catalog_reply(status: Column, body: Column) -> Column:
-    """A parsed catalog reply, for :func:`first_doc` and :func:`outcome`."""
-    return _enveloped(status, body, _CATALOG_BODY)
+def first_doc(answered: Column, body: Column) -> Column:
+    """The best match in a catalog reply, or null. Later matches are not looked at."""
+    return F.when(answered, F.from_json(F.get_json_object(body, "$.docs[0]"), _DOC))
 
 
-def volume_reply(status: Column, body: Column) -> Column:
-    """A parsed volume reply, for :func:`first_volume` and :func:`outcome`."""
-    return _enveloped(status, body, _VOLUME_BODY)
+def first_volume(answered: Column, body: Column) -> Column:
+    """The best match in a volume reply, or null."""
+    return F.when(answered, F.from_json(F.get_json_object(body, "$.items[0].volumeInfo"), _VOLUME))
 
 
-def first_doc(reply: Column) -> Column:
-    """The best match of a parsed catalog reply, or null."""
-    return F.when(reply["complete"], F.get(reply["body"]["docs"], 0))
-
-
-def first_volume(reply: Column) -> Column:
-    """The best match of a parsed volume reply, or null."""
-    return F.when(reply["complete"], F.get(reply["body"]["items"], 0)["volumeInfo"])
-
-
-def outcome(reply: Column, match: Column) -> Column:
-    """``found``, ``not_found`` for a sound reply without a match, else ``failed``."""
-    sound = reply["complete"] & reply["body"].isNotNull()
-    return F.when(match.isNotNull(), FOUND).when(sound, NOT_FOUND).otherwise(FAILED)
+def outcome(answered: Column, match: Column) -> Column:
+    """``found``, ``not_found`` for an answer without a match, else ``failed``."""
+    return F.when(match.isNotNull(), FOUND).when(answered, NOT_FOUND).otherwise(FAILED)
 
 
 def _listed(values: Column, at_most: int | None = None) -> Column:

@@ -19,7 +19,8 @@ from shelfmart.operators.conform import with_defaults
 from shelfmart.operators.joins import Lookup, distinct_keys, join_lookups
 from shelfmart.operators.sampling import SEED, sample_keys
 from shelfmart.schemas import CATALOG_COLUMNS
-from shelfmart.sources.services import LookupService
+from shelfmart.scratch import materialize
+from shelfmart.sources.services import LookupService, with_answered
 
 log = logging.getLogger(__name__)
 
@@ -32,13 +33,11 @@ _BOOK = "_catalog_book"
 
 def parse_catalog_replies(responses: DataFrame, site: str = CATALOG_SITE) -> DataFrame:
     """Replace ``http_status`` and ``body`` with ``outcome`` and the fifteen columns."""
-    reply, doc = F.col("_reply"), F.col("_doc")
-    return (
-        responses.withColumn("_reply", replies.catalog_reply(F.col("http_status"), F.col("body")))
-        .withColumn("_doc", replies.first_doc(reply))
-        .withColumns({"outcome": replies.outcome(reply, doc), **replies.catalog_values(doc, site)})
-        .drop("http_status", "body", "_reply", "_doc")
-    )
+    answered, doc = F.col("answered"), F.col("_doc")
+    values = {"outcome": replies.outcome(answered, doc), **replies.catalog_values(doc, site)}
+    match = replies.first_doc(answered, F.col("body"))
+    matched = with_answered(responses).withColumn("_doc", match)
+    return matched.withColumns(values).drop("http_status", "body", "answered", "_doc")
 
 
 def fill_catalog_defaults(rows: DataFrame, site: str = CATALOG_SITE) -> DataFrame:
@@ -73,7 +72,7 @@ class CatalogMatches:
         requests = sample_keys(catalog_requests(rows, title), "request", sample_size, seed)
         parsed = parse_catalog_replies(service.fetch(requests).where("answered"), site)
         book = F.struct(*CATALOG_COLUMNS).alias(_BOOK)
-        return cls(parsed.select(F.col("request").alias(_KEY), book), site)
+        return cls(materialize(parsed.select(F.col("request").alias(_KEY), book), "books"), site)
 
     def attach(self, rows: DataFrame, title: str = "title", row_id: str = "id") -> DataFrame:
         """The rows with the fifteen columns, never null. A name in use gets ``_api_dup``."""

@@ -12,7 +12,8 @@ from shelfmart.functions.sql_text import literal, quoted
 from shelfmart.functions.text import trimmed
 from shelfmart.operators.joins import Lookup, join_lookups
 from shelfmart.schemas import VOLUME_COLUMNS
-from shelfmart.sources.services import LookupService
+from shelfmart.scratch import materialize
+from shelfmart.sources.services import LookupService, with_answered
 
 # The column of an enriched sale that each cached value fills.
 ENRICHED_NAMES = dict(zip(VOLUME_DEFAULTS, VOLUME_COLUMNS))
@@ -48,12 +49,12 @@ def possible_requests(books: DataFrame) -> DataFrame:
 
 def _with_volume(responses: DataFrame) -> DataFrame:
     """Replace ``http_status`` and ``body`` with ``outcome`` and the matched ``volume``."""
-    reply = F.col("_reply")
+    answered = F.col("answered")
     return (
-        responses.withColumn("_reply", replies.volume_reply(F.col("http_status"), F.col("body")))
-        .withColumn("volume", replies.first_volume(reply))
-        .withColumn("outcome", replies.outcome(reply, F.col("volume")))
-        .drop("http_status", "body", "_reply")
+        with_answered(responses)
+        .withColumn("volume", replies.first_volume(answered, F.col("body")))
+        .withColumn("outcome", replies.outcome(answered, F.col("volume")))
+        .drop("http_status", "body", "answered")
     )
 
 
@@ -98,7 +99,8 @@ def _try_unmatched(
 ) -> DataFrame:
     asking = books.withColumn("request", F.when(F.col("_match").isNull(), request))
     answers = _with_volume(service.fetch(asking)).select("request", "outcome", "volume")
-    answered = join_lookups(asking, Lookup(answers, ["request"]), row_id=row_id)
+    by_request = Lookup(materialize(answers, "volumes"), ["request"])
+    answered = join_lookups(asking, by_request, row_id=row_id)
     progress = {
         "_match": F.coalesce("_match", "volume"),
         "_failed": F.col("_failed") | F.col("outcome").eqNullSafe(FAILED),

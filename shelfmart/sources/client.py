@@ -1,4 +1,4 @@
-"""What runs on the executors during a lookup: pacing, retries and the two transports.
+"""What runs on the executors during a lookup: pacing, retries and the HTTP transport.
 
 This module is sent along with the tasks, so it imports nothing else from the package.
 """
@@ -135,11 +135,3 @@ def send_over_http(url: str, row: Mapping[str, Any], attempt: int, timeout: floa
         if isinstance(error.reason, TimeoutError):
             raise TimeoutError(str(error)) from error
         raise
-
-
-def replay(row: Mapping[str, Any], attempt: int, timeout: float) -> Reply:
-    """The reply recorded for this attempt, which travels with the row; without one, a timeout."""
-    for recorded in row["recorded"] or ():
-        if recorded["attempt"] == attempt:
-            return Reply(recorded["http_status"], recorded["body"])
-    raise TimeoutError(f"no reply within {timeout} seconds")

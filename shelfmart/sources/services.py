@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from dataclasses import replace
 from functools import partial
@@ -12,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from shelfmart.functions.replies import is_answer
 from shelfmart.scratch import materialize, scratch_path
 from shelfmart.sources import client, files
 from shelfmart.sources.client import RequestPolicy, Transport
@@ -25,90 +27,127 @@ VOLUME_POLICY = RequestPolicy(attempts=1, requests_per_second=2.0)
 _REPLIES = from_arrow_schema(client.REPLY_SCHEMA)
 
 
-class LookupService:
-    """A service that is reached through any picklable :data:`Transport`."""
+def with_answered(responses: DataFrame) -> DataFrame:
+    """Rows of ``http_status`` and ``body`` with ``answered``, which a service's replies have."""
+    if "answered" in responses.columns:
+        return responses
+    return responses.withColumn("answered", is_answer(F.col("http_status"), F.col("body")))
 
-    def __init__(self, transport: Transport, policy: RequestPolicy) -> None:
-        self.transport = transport
+
+class LookupService(ABC):
+    """A service that answers requests. ``journal`` is a folder in which to keep its replies."""
+
+    def __init__(self, policy: RequestPolicy, journal: str | None = None) -> None:
         self.policy = policy
+        self.journal = journal
 
     def fetch(self, requests: DataFrame, location: str | None = None) -> DataFrame:
         """Ask once for each distinct non-null ``request`` and return the final replies.
 
-        The columns are ``request``, ``attempts``, ``answered``, ``http_status`` and ``body``.
-        They are written first, to ``location`` if given, so reading them sends nothing again.
+        The columns are ``request``, ``attempts``, ``answered``, ``http_status`` and ``body``. They
+        are written first, to ``location`` or the journal if there is one, so reading them sends
+        nothing again. Neither does a later fetch ask for what is already saved there.
         """
         spark = requests.sparkSession
-        location = location or scratch_path(spark, "replies")
-        files.require_unused(spark, location)
-        distinct = requests.select("request").dropna().distinct()
+        location = location or self.journal or scratch_path(spark, "replies")
+        saved = partial(spark.read.schema(_REPLIES).parquet, location)
+        wanted = pending = requests.select("request").dropna().distinct()
+        if resumed := files.count_matching(spark, f"{location}/*.parquet"):
+            wanted = materialize(wanted, "requests")
+            pending = wanted.join(saved(), "request", "left_anti")
         paced = self.policy.requests_per_second is not None
-        ask = partial(client.ask_all, self.transport, self.policy)
-        for portion in self.portions(distinct, "request") if paced else [distinct]:
-            self._dispatch(portion).mapInArrow(ask, _REPLIES).write.parquet(location, mode="append")
-        return spark.read.schema(_REPLIES).parquet(location)
+        for portion in self.portions(pending, "request") if paced else [pending]:
+            self._ask(portion).write.parquet(location, mode="append")
+        return saved().join(wanted, "request", "left_semi") if resumed else saved()
 
     def portions(self, rows: DataFrame, key: str) -> Iterator[DataFrame]:
         """All the rows, in at least one portion of about ``policy.save_every``.
 
         At a service's pace a large lookup takes days. Done portion by portion, it loses only
-        minutes of work with an executor.
+        minutes of work with an executor. Each portion is a folder of its own.
         """
-        written = materialize(rows, "pending")
-        count = max(1, math.ceil(written.count() / self.policy.save_every))
-        portion = F.pmod(F.xxhash64(key), F.lit(count))
-        return (written.where(portion == number) for number in range(count))
+        spark, written = rows.sparkSession, materialize(rows, "pending")
+        count = math.ceil(written.count() / self.policy.save_every)
+        if count <= 1:
+            return iter([written])
+        folder = scratch_path(spark, "portions")
+        dealt = written.withColumn("portion", F.pmod(F.xxhash64(key), F.lit(count)))
+        dealt.hint("rebalance", "portion").write.parquet(folder, partitionBy="portion")
+        return map(spark.read.schema(rows.schema).parquet, files.matching(spark, f"{folder}/*=*"))
+
+    @abstractmethod
+    def _ask(self, requests: DataFrame) -> DataFrame:
+        """The final reply to each of the distinct requests."""
+
+
+class LiveService(LookupService):
+    """A service that executors reach through any picklable :data:`Transport`."""
+
+    def __init__(
+        self, transport: Transport, policy: RequestPolicy, journal: str | None = None
+    ) -> None:
+        super().__init__(policy, journal)
+        self.transport = transport
 
-    def _dispatch(self, requests: DataFrame) -> DataFrame:
-        """The rows that the transport is given, in one partition per paced connection."""
-        if self.policy.requests_per_second is None:
-            return requests
-        return requests.repartition(self.policy.connections, "request")
+    def _ask(self, requests: DataFrame) -> DataFrame:
+        if self.policy.requests_per_second is not None:
+            requests = requests.repartition(self.policy.connections, "request")
+        return requests.mapInArrow(partial(client.ask_all, self.transport, self.policy), _REPLIES)
 
 
-class HttpService(LookupService):
+class HttpService(LiveService):
     """A live service, such as ``https://catalog.example/search.json?limit=1&title={request}``."""
 
-    def __init__(self, url: str, policy: RequestPolicy) -> None:
+    def __init__(self, url: str, policy: RequestPolicy, journal: str | None = None) -> None:
         if "{request}" not in url:
             raise ValueError("the service's URL needs a {request} placeholder")
-        super().__init__(partial(client.send_over_http, url), policy)
+        super().__init__(partial(client.send_over_http, url), policy, journal)
 
 
 class RecordedService(LookupService):
     """Recorded replies in place of a service, for backfills and trial runs.
 
-    Attempt n of a request gets its nth recording by ``response_id``. The recordings reach the
-    executors through a join, so there may be any number of them. Of ``policy`` only the number of
-    attempts applies, as there is nobody to wait for.
+    Attempt n of a request gets its nth recording by ``response_id``, and times out without one. Of
+    ``policy`` only the number of attempts applies, as there is nobody to wait for.
     """
 
     SAVE_EVERY = 20_000_000
 
-    def __init__(self, recordings: DataFrame, request_column: str, policy: RequestPolicy) -> None:
-        unhurried = replace(
-            policy, requests_per_second=None, wait_after_timeout=0, save_every=self.SAVE_EVERY
-        )
-        super().__init__(client.replay, unhurried)
+    def __init__(
+        self,
+        recordings: DataFrame,
+        request_column: str,
+        policy: RequestPolicy,
+        journal: str | None = None,
+    ) -> None:
+        unhurried = replace(policy, requests_per_second=None, save_every=self.SAVE_EVERY)
+        super().__init__(unhurried, journal)
         self._recordings = recordings.withColumnRenamed(request_column, "request")
 
-    def _dispatch(self, requests: DataFrame) -> DataFrame:
-        turn = F.row_number().over(Window.partitionBy("request").orderBy("response_id"))
-        recorded = (
-            self._recordings.withColumn("attempt", turn)
-            .where(F.col("attempt") <= self.policy.attempts)
-            .groupBy("request")
-            .agg(F.collect_list(F.struct("attempt", "http_status", "body")).alias("recorded"))
+    def _ask(self, requests: DataFrame) -> DataFrame:
+        last, in_order = self.policy.attempts, Window.partitionBy("request").orderBy("response_id")
+        wanted = self._recordings.join(requests, "request", "left_semi")
+        tries = wanted.withColumn("attempts", F.row_number().over(in_order))
+        tries = with_answered(tries.where(F.col("attempts") <= last))
+        answers = F.count_if("answered").over(in_order)
+        is_final = F.when(F.col("answered"), answers == 1).otherwise(
+            (answers == 0) & (F.col("attempts") == last)
         )
+        final = tries.withColumn("final", is_final).where("final").select(*_REPLIES.names)
         # Both sides are already partitioned by request, so merging them costs no further shuffle.
-        return requests.join(recorded.hint("merge"), "request", "left")
+        replies = requests.join(final.hint("merge"), "request", "left")
+        return replies.fillna({"attempts": last, "answered": False})
 
 
 def open_service(
-    spark: SparkSession, address: str, request_column: str, policy: RequestPolicy
+    spark: SparkSession,
+    address: str,
+    request_column: str,
+    policy: RequestPolicy,
+    journal: str | None = None,
 ) -> LookupService:
     """The live service at an HTTP address, or else the recordings in the Parquet table there."""
     if address.startswith(("http://", "https://")):
-        return HttpService(address, policy)
+        return HttpService(address, policy, journal)
     recordings = spark.read.parquet(files.first_existing(spark, [address]))
-    return RecordedService(recordings, request_column, policy)
+    return RecordedService(recordings, request_column, policy, journal)

@@ -12,7 +12,7 @@ import pytest
 
 from shelfmart.sources import client
 from shelfmart.sources.client import Connection, Reply, RequestPolicy
-from shelfmart.sources.services import HttpService, LookupService
+from shelfmart.sources.services import HttpService, LiveService
 from tests.rows import tuples
 
 GOOD = Reply(200, "{}")
@@ -110,7 +110,7 @@ def test_a_paced_fetch_asks_once_per_request_and_never_again_on_reading(spark, t
             print(row["request"], time.time(), file=lines)
         return Reply(200, "{}")
 
-    service = LookupService(transport, RequestPolicy(requests_per_second=10, connections=2))
+    service = LiveService(transport, RequestPolicy(requests_per_second=10, connections=2))
     replies = service.fetch(spark.range(100).selectExpr("nullif(string(id % 9), '8') AS request"))
     assert tuples(replies) == tuples(replies) == [(str(n), 1, True, 200, "{}") for n in range(8)]
     sent = [line.split() for line in (tmp_path / "journal").read_text().splitlines()]

@@ -62,5 +62,7 @@ def test_filters_reach_the_scan(spark, small_tables, capsys):
 
 
 @pytest.mark.parametrize("query", [catalog.parse_catalog_search, volumes.parse_volume_info])
-def test_each_reply_is_parsed_once(spark, small_tables, capsys, query):
-    assert plan_of(query(spark, small_tables), capsys).count("from_json") == 1
+def test_each_reply_is_checked_once_and_its_match_typed_once(spark, small_tables, capsys, query):
+    plan = plan_of(query(spark, small_tables), capsys)
+    steps = re.findall(r"from_json\((?:Array|Struct)|get_json_object", plan)
+    assert sorted(steps) == ["from_json(Array", "from_json(Struct", "get_json_object"]
