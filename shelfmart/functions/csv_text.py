@@ -1,12 +1,13 @@
 """SQL expressions that split CSV text into records and fields, and type the fields.
 
-Spark's CSV reader gives all files of a scan one column order, whereas each till has its own.
-These expressions keep the work in the JVM while letting every file bring its header. All
+Spark's CSV reader opens files, whereas an archive holds each file's text in a column. All
 quantifiers are possessive, so the patterns neither backtrack nor recurse on long fields.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from shelfmart.functions.sql_text import literal, literals
 
 # What tills and spreadsheets write for a missing value.
@@ -40,7 +41,7 @@ def unquoted(field: str) -> str:
     return f"""if({field} LIKE '"%"', replace({inner}, '""', '"'), {field})"""
 
 
-def typed(text: str, data_type: str) -> str:
+def typed(text: str, data_type: str, null_tokens: Sequence[str] = NULL_TOKENS) -> str:
     """The text as ``data_type``; null for a null token and for what is unreadable or too large.
 
     Numbers must be plain digits, since a cast alone would also accept padding and exponents.
@@ -50,5 +51,5 @@ def typed(text: str, data_type: str) -> str:
     elif data_type.startswith("decimal"):
         readable = f"{text} RLIKE {literal(_DECIMAL_NUMBER)}"
     else:
-        readable = f"{text} NOT IN ({literals(NULL_TOKENS)})"
+        readable = f"{text} NOT IN ({literals(null_tokens)})" if null_tokens else "true"
     return f"if({readable}, try_cast({text} AS {data_type}), NULL)"

@@ -1,64 +1,58 @@
-"""Turn delivered CSV files into staged sales, whatever each file's header spelling and order."""
+"""Turn delivered CSV files into staged sales, whatever each file's header spelling and order.
+
+Files come as *text records*: one row per record with its ``file_name``, its ``record_number`` and
+the text of each known field, or its whole text as ``malformed`` if its field count differs from the
+header's. Every file also has a row number 0 of its own. ``missing_fields`` names the sale fields
+that the file lacks, and ``unread`` says why it was not opened.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfmart.functions.csv_text import split_fields, split_records, typed, unquoted
+from shelfmart.functions.csv_text import NULL_TOKENS, split_fields, split_records, typed, unquoted
 from shelfmart.functions.sql_text import literal
 from shelfmart.operators.conform import HEADER_SPELLINGS
-from shelfmart.schemas import OPTIONAL_BOOK_FIELDS, SALE_FIELDS
+from shelfmart.schemas import CATALOG_COLUMNS, SALE_FIELDS
 
-MISSING_FIELDS, WRONG_FIELD_COUNT = "missing_fields", "wrong_field_count"
+UNREAD_FILE, MISSING_FIELDS = "unread_file", "missing_fields"
+WRONG_FIELD_COUNT = "wrong_field_count"
 RECORDS_PER_PIECE = 2_000
 
-_FIELDS = {**SALE_FIELDS, **OPTIONAL_BOOK_FIELDS}
+_FIELDS = {**SALE_FIELDS, **CATALOG_COLUMNS}
+_ABOUT = ("file_name", "record_number", "missing_fields", "unread", "malformed")
 
 
-def audit_deliveries(deliveries: DataFrame) -> DataFrame:
+def audit_deliveries(records: DataFrame) -> DataFrame:
     """Per file: the sale fields that its header lacks, its records and the malformed ones."""
-    malformed = f"filter(records, record -> size({split_fields('record')}) != width)"
-    counts = (
-        _pieces(deliveries)
-        .groupBy("file_name", "missing_fields")
-        .agg(
-            F.sum(F.size("records")).alias("records"),
-            F.sum(F.size(F.expr(malformed))).alias("malformed_records"),
-        )
+    counts = records.groupBy("file_name", "missing_fields", "unread").agg(
+        F.count_if(F.col("record_number") > 0).alias("records"),
+        F.count("malformed").alias("malformed_records"),
     )
     accepted = (F.col("missing_fields") == "").alias("accepted")
-    return counts.select("file_name", "missing_fields", accepted, "records", "malformed_records")
+    figures = ["records", "malformed_records", "unread"]
+    return counts.select("file_name", "missing_fields", accepted, *figures)
 
 
-def parse_deliveries(deliveries: DataFrame) -> DataFrame:
+def parse_deliveries(records: DataFrame, null_tokens: Sequence[str] = NULL_TOKENS) -> DataFrame:
     """One row per record, with its fields in staging's types or with a ``problem``.
 
-    A file that lacks a sale field gives a single row, number 0, whose ``detail`` names the fields.
-    A record whose field count differs from the header's keeps its text as ``detail``. Use
-    :func:`sound_records` and :func:`quarantined_records` to part the rows.
+    A file that is unread or lacks a sale field gives a single row, number 0, whose ``detail`` says
+    why. A malformed record keeps its text as ``detail``. Use :func:`sound_records` and
+    :func:`quarantined_records` to part the rows.
     """
-    lines = _pieces(deliveries).selectExpr(
+    return records.where("(record_number = 0) = (missing_fields != '')").selectExpr(
         "file_name",
-        "piece",
-        "positions",
-        "width",
-        "missing_fields != '' AS skipped",
-        """posexplode(CASE WHEN missing_fields = '' THEN records
-                           WHEN piece = 0 THEN array(missing_fields) END) AS (place, record)""",
+        "record_number",
+        f"""CASE WHEN unread IS NOT NULL THEN {literal(UNREAD_FILE)}
+                 WHEN missing_fields != '' THEN {literal(MISSING_FIELDS)}
+                 WHEN malformed IS NOT NULL THEN {literal(WRONG_FIELD_COUNT)} END AS problem""",
+        "coalesce(unread, nullif(missing_fields, ''), malformed) AS detail",
+        *(f"{typed(name, kind, null_tokens)} AS {name}" for name, kind in _FIELDS.items()),
     )
-    texts = lines.withColumn("fields", F.expr(split_fields("record"))).selectExpr(
-        "file_name",
-        f"if(skipped, 0, bigint(piece) * {RECORDS_PER_PIECE} + place + 1) AS record_number",
-        f"""CASE WHEN skipped THEN {literal(MISSING_FIELDS)}
-                 WHEN size(fields) != width THEN {literal(WRONG_FIELD_COUNT)} END AS problem""",
-        "if(skipped OR size(fields) != width, record, NULL) AS detail",
-        *(f"get(fields, positions.{name}) AS {name}" for name in _FIELDS),
-    )
-    about = ["file_name", "record_number", "problem", "detail"]
-    values = texts.selectExpr(*about, *(f"{unquoted(name)} AS {name}" for name in _FIELDS))
-    fields = (f"{typed(name, data_type)} AS {name}" for name, data_type in _FIELDS.items())
-    return values.selectExpr(*about, *fields)
 
 
 def sound_records(records: DataFrame) -> DataFrame:
@@ -71,29 +65,50 @@ def quarantined_records(records: DataFrame) -> DataFrame:
     return records.where("problem IS NOT NULL").drop(*_FIELDS)
 
 
-def _pieces(deliveries: DataFrame) -> DataFrame:
+def archived_records(archive: DataFrame) -> DataFrame:
+    """The text records of a table that has each file's ``file_name`` and ``file_text``."""
+    lines = with_layout(_pieces(archive)).selectExpr(
+        "* EXCEPT (records)", "posexplode(array_prepend(records, NULL)) AS (place, record)"
+    )
+    numbered = lines.where("place > 0 OR piece = 0").selectExpr(
+        "*",
+        f"bigint(piece) * {RECORDS_PER_PIECE} + place AS record_number",
+        f"{split_fields('record')} AS fields",
+        "string(NULL) AS unread",
+    )
+    malformed = F.expr("if(size(fields) != width, record, NULL)")
+    texts = text_records(numbered.withColumn("malformed", malformed))
+    return texts.selectExpr(*_ABOUT, *(f"{unquoted(name)} AS {name}" for name in _FIELDS))
+
+
+def with_layout(rows: DataFrame) -> DataFrame:
+    """Replace the array ``header`` with its ``width``, ``positions`` and ``missing_fields``."""
+    positions = ", ".join(f"{_position(name)} AS {name}" for name in _FIELDS)
+    absent = ", ".join(f"if(positions.{name} < 0, '{name}', NULL)" for name in SALE_FIELDS)
+    placed = rows.selectExpr("*", "size(header) AS width", f"struct({positions}) AS positions")
+    return placed.selectExpr("* EXCEPT (header)", f"concat_ws(',', {absent}) AS missing_fields")
+
+
+def text_records(rows: DataFrame) -> DataFrame:
+    """Pick the known fields from the array ``fields`` of rows that have their file's layout."""
+    return rows.selectExpr(*_ABOUT, *(f"get(fields, positions.{name}) {name}" for name in _FIELDS))
+
+
+def _pieces(archive: DataFrame) -> DataFrame:
     """Cut each file into pieces of records and spread the pieces over the cluster.
 
     Finding where records end is the only work done per file; even one huge file has its fields
-    parsed everywhere. Every piece carries its file's layout, and every file has a piece 0.
+    parsed everywhere. Every piece carries its file's header, and every file has a piece 0.
     """
-    lines = deliveries.selectExpr("file_name", f"{split_records('file_text')} AS lines")
+    lines = archive.selectExpr("file_name", f"{split_records('file_text')} AS lines")
     starts = f"sequence(2, greatest(size(lines), 2), {RECORDS_PER_PIECE})"
     pieces = lines.selectExpr(
         "file_name",
         "coalesce(get(lines, 0), '') AS header",
         f"transform({starts}, start -> slice(lines, start, {RECORDS_PER_PIECE})) AS pieces",
     ).selectExpr("file_name", "header", "posexplode_outer(pieces) AS (piece, records)")
-
     header = f"transform({split_fields('header')}, name -> {unquoted('name')})"
-    positions = ", ".join(f"{_position(name)} AS {name}" for name in _FIELDS)
-    absent = ", ".join(f"if(positions.{name} < 0, '{name}', NULL)" for name in SALE_FIELDS)
-    return (
-        pieces.repartition("file_name", "piece")
-        .withColumn("header", F.expr(header))
-        .selectExpr("*", "size(header) AS width", f"struct({positions}) AS positions")
-        .withColumn("missing_fields", F.expr(f"concat_ws(',', {absent})"))
-    )
+    return pieces.repartition("file_name", "piece").withColumn("header", F.expr(header))
 
 
 def _position(name: str) -> str:

@@ -5,6 +5,8 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from decimal import Decimal
+from itertools import chain
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,10 +14,12 @@ from pyspark.sql import functions as F
 from shelfmart import star_schema
 from shelfmart.functions.dates import DEFAULT_CALENDAR, Calendar, fiscal_quarter, fiscal_year
 from shelfmart.functions.profit import PROFIT_RANGES, ProfitRange
+from shelfmart.operators.combine import stack_labelled
 from shelfmart.operators.conform import with_defaults
 from shelfmart.operators.joins import Lookup, narrowed_to, not_in
-from shelfmart.operators.numbering import Numbered, number_rows
+from shelfmart.operators.numbering import number_rows
 from shelfmart.schemas import CATALOG_COLUMNS, Table, literal_rows
+from shelfmart.scratch import materialize
 
 
 @dataclass(frozen=True, eq=False)
@@ -45,41 +49,79 @@ LOCATION = Dimension(
 DIMENSIONS = (BOOK, CUSTOMER, CATEGORY, LOCATION)
 
 
-def first_appearances(sales: DataFrame, dimension: Dimension) -> DataFrame:
-    """One row per complete natural key: its lowest ``id`` as ``first_id``, and its attributes.
+class NewMembers(NamedTuple):
+    """Rows for a dimension, and how many they are."""
 
-    Sales are first reduced to distinct combinations by a hash aggregate, so the costlier choice
-    of first values sees few rows even for a key that holds most sales.
-    """
-    keys = list(dimension.keys.values())
-    attributes = [name for name in dimension.attributes if name in sales.columns]
-    keyed = sales.select("id", *dimension.keys, *attributes).toDF("id", *keys, *attributes)
-    seen = keyed.dropna(subset=keys).groupBy(*keys, *attributes).agg(F.min("id").alias("first_id"))
-    if not attributes:
-        return seen
-    first_known = [
-        F.min_by(name, F.when(F.col(name).isNotNull(), F.col("first_id"))).alias(name)
-        for name in attributes
-    ]
-    return seen.groupBy(*keys).agg(F.min("first_id").alias("first_id"), *first_known)
+    rows: DataFrame
+    size: int
 
 
-def new_members(
-    sales: DataFrame, dimension: Dimension, stored: DataFrame | None = None, after_id: int = 0
-) -> Numbered:
-    """The keys of the sales that ``stored`` lacks, with ids, attributes and defaults.
+class Census:
+    """Every natural key that the sales have for some dimensions, found in one grouped pass."""
 
-    Ids continue from ``after_id`` without gaps, in order of first appearance.
-    """
-    members = first_appearances(sales, dimension)
-    if stored is not None:
-        sale_keys, keys = list(dimension.keys), list(dimension.keys.values())
-        known = narrowed_to(sales, Lookup(stored.select(*keys).toDF(*sale_keys), sale_keys))
-        members = not_in(members, Lookup(known.table.toDF(*keys), keys))
-    rows, size = number_rows(members, ["first_id"], dimension.id_column, start=after_id + 1)
-    table = dimension.table
-    completed = with_defaults(rows.drop("first_id"), table.defaults).withColumns(table.derive())
-    return Numbered(completed, size)
+    def __init__(self, sales: DataFrame, dimensions: Sequence[Dimension] = DIMENSIONS) -> None:
+        self.dimensions = dimensions
+        self._sales = sales
+        self._columns = {
+            dimension: [*dimension.keys, *filter(sales.columns.__contains__, dimension.attributes)]
+            for dimension in dimensions
+        }
+        self._grouped = list(dict.fromkeys(chain(*self._columns.values())))
+        groups = sales.groupingSets(list(self._columns.values()), *self._grouped).agg(
+            F.grouping_id().alias("absent"),
+            F.min("id").alias("first_id"),
+            F.count("*").alias("count"),
+        )
+        self._groups = materialize(groups, "census")
+
+    def key_counts(self, dimension: Dimension) -> DataFrame:
+        """The ``count`` of sales and their ``first_id``, per key and combination of attributes."""
+        columns = self._columns[dimension]
+        absent = int("".join("0" if name in columns else "1" for name in self._grouped), 2)
+        return self._groups.where(F.col("absent") == absent).select(*columns, "first_id", "count")
+
+    def first_appearances(self, dimension: Dimension) -> DataFrame:
+        """One row per complete key: its ``first_id`` and each attribute's first known value."""
+        seen = self.key_counts(dimension).dropna(subset=list(dimension.keys)).drop("count")
+        first_known = [
+            F.min_by(name, F.when(F.col(name).isNotNull(), F.col("first_id"))).alias(name)
+            for name in self._columns[dimension][len(dimension.keys) :]
+        ]
+        if not first_known:
+            return seen
+        return seen.groupBy(*dimension.keys).agg(F.min("first_id").alias("first_id"), *first_known)
+
+    def new_members(
+        self, stored: Mapping[Dimension, DataFrame], highest_ids: Mapping[Dimension, int]
+    ) -> dict[Dimension, NewMembers]:
+        """The keys that the ``stored`` dimensions lack, with ids, attributes and defaults.
+
+        Ids continue from each dimension's highest without gaps, in order of first appearance.
+        """
+        unseen = {}
+        for dimension in self.dimensions:
+            members = self.first_appearances(dimension)
+            if dimension in stored:
+                known = stored[dimension].select(*dimension.keys.values()).toDF(*dimension.keys)
+                members = not_in(members, narrowed_to(self._sales, Lookup(known, known.columns)))
+            unseen[dimension.name] = members
+        all_unseen = stack_labelled(unseen, "dimension")
+        numbered = number_rows(all_unseen, ["first_id"], "number", within="dimension")
+
+        def completed(dimension: Dimension) -> NewMembers:
+            new_id = (F.col("number") + highest_ids.get(dimension, 0)).alias(dimension.id_column)
+            own = numbered.rows.where(F.col("dimension") == dimension.name)
+            rows = own.select(*self._columns[dimension], new_id).withColumnsRenamed(dimension.keys)
+            table = dimension.table
+            rows = with_defaults(rows, table.defaults).withColumns(table.derive())
+            return NewMembers(rows, numbered.sizes[dimension.name])
+
+        return {dimension: completed(dimension) for dimension in self.dimensions}
+
+
+def new_members(sales: DataFrame, dimension: Dimension) -> NewMembers:
+    """The members that the sales give an empty dimension."""
+    return Census(sales, [dimension]).new_members({}, {})[dimension]
 
 
 def member_ids(members: DataFrame, dimension: Dimension) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from shelfmart.errors import require_columns
 from shelfmart.functions.dates import DEFAULT_CALENDAR, Calendar
 from shelfmart.functions.profit import profit_margin
-from shelfmart.operators.dimensions import Dimension, member_ids
+from shelfmart.operators.dimensions import Census, Dimension, member_ids
 from shelfmart.operators.joins import Lookup, join_all_matches, join_lookups
 from shelfmart.schemas import LEGACY_BOOKS
 from shelfmart.star_schema import computed_fact_keys
@@ -18,11 +18,14 @@ from shelfmart.star_schema import computed_fact_keys
 Members = Mapping[Dimension, DataFrame]
 
 
-def resolve_keys(sales: DataFrame, members: Members) -> DataFrame:
-    """Add each dimension's id, null where the key is null or unknown. No sale multiplies."""
+def resolve_keys(sales: DataFrame, members: Members, census: Census | None = None) -> DataFrame:
+    """Add each dimension's id, null where the key is null or unknown. No sale multiplies.
+
+    A ``census`` of the sales spares the pass that looks for their hot keys.
+    """
     lookups = [
-        Lookup(member_ids(rows, dimension), list(dimension.keys))
-        for dimension, rows in members.items()
+        Lookup(member_ids(rows, one), list(one.keys), census.key_counts(one) if census else None)
+        for one, rows in members.items()
     ]
     return join_lookups(sales, *lookups, row_id="id")
 
@@ -39,12 +42,16 @@ def flag_unresolved(
 
 
 def build_facts(
-    sales: DataFrame, members: Members, calendar: Calendar = DEFAULT_CALENDAR
+    sales: DataFrame,
+    members: Members,
+    calendar: Calendar = DEFAULT_CALENDAR,
+    census: Census | None = None,
 ) -> DataFrame:
     """Valid sales with all six dimension ids, the margin and their ``id`` as ``staging_id``."""
     margin = profit_margin(F.col("profit"), F.col("total_amount"))
     computed = {**computed_fact_keys(calendar), "profit_margin": margin}
-    return resolve_keys(sales, members).withColumns(computed).withColumnRenamed("id", "staging_id")
+    resolved = resolve_keys(sales, members, census)
+    return resolved.withColumns(computed).withColumnRenamed("id", "staging_id")
 
 
 def with_natural_keys(facts: DataFrame, members: Members) -> DataFrame:

@@ -6,6 +6,8 @@ the sizes of the slices before it, so only one count per slice is ever collected
 
 from __future__ import annotations
 
+import json
+from collections import Counter
 from collections.abc import Sequence
 from itertools import chain
 from typing import NamedTuple
@@ -14,7 +16,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfmart.functions.sql_text import literals
-from shelfmart.operators.partitions import with_bounded_partitions
 from shelfmart.scratch import materialize
 
 SLICE = "_slice"
@@ -23,10 +24,15 @@ _PLACE = "_place"
 
 
 class Numbered(NamedTuple):
-    """Numbered rows and how many they are."""
+    """Numbered rows and how many of them each series has."""
 
     rows: DataFrame
-    size: int
+    sizes: Counter[str]
+
+    @property
+    def size(self) -> int:
+        """How many rows there are in all."""
+        return self.sizes.total()
 
 
 def sorted_slices(rows: DataFrame, order_by: Sequence[str]) -> DataFrame:
@@ -37,8 +43,6 @@ def sorted_slices(rows: DataFrame, order_by: Sequence[str]) -> DataFrame:
     """
     if order_by:
         rows = rows.repartitionByRange(*order_by).sortWithinPartitions(*order_by)
-    else:
-        rows = with_bounded_partitions(rows)
     stamps = {SLICE: F.spark_partition_id(), _PLACE: F.monotonically_increasing_id()}
     return materialize(rows.withColumns(stamps), "slices")
 
@@ -55,17 +59,18 @@ def number_rows(
     series = within or "''"
     runs = sliced.groupBy(SLICE, F.expr(series)).agg(F.min(_PLACE), F.count("*")).collect()
     if not runs:
-        return Numbered(sliced.drop(SLICE).withColumnRenamed(_PLACE, name), 0)
+        return Numbered(sliced.drop(SLICE).withColumnRenamed(_PLACE, name), Counter())
 
     slice_shifts = [0] * (max(run[0] for run in runs) + 1)
     series_starts: dict[str, int] = {}
-    rows_before = 0
+    sizes, rows_before = Counter(), 0
     for slice_number, label, first_place, size in sorted(runs):
         slice_shifts[slice_number] = rows_before - first_place
         series_starts.setdefault(label, rows_before)
+        sizes[label] += size
         rows_before += size
 
-    position = f"{_PLACE} + array({literals(slice_shifts)})[{SLICE}]"
+    position = f"{_PLACE} + from_json('{json.dumps(slice_shifts)}', 'array<long>')[{SLICE}]"
     series_start = f"map({literals(chain(*series_starts.items()))})[{series}]"
     number = F.expr(f"{position} - {series_start} + {start}")
-    return Numbered(sliced.withColumn(name, number).drop(SLICE, _PLACE), rows_before)
+    return Numbered(sliced.withColumn(name, number).drop(SLICE, _PLACE), sizes)

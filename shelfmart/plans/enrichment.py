@@ -1,6 +1,7 @@
 """Jobs that extract sales, enrich them from the two services and hand them on as CSV.
 
-Sales are read from the first existing location of ``inputs``, as Parquet or as CSV.
+Sales are read from the first existing location of ``inputs``, as Parquet or as CSV. In CSV, text
+that is one of the ``null_tokens`` is read as null.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmart.concurrency import run_concurrently
-from shelfmart.errors import InputError, require_columns
+from shelfmart.errors import require_columns
 from shelfmart.functions.dates import utc_now
 from shelfmart.functions.replies import CATALOG_SITE
 from shelfmart.models.feature_sets import PROCESSED_COLUMNS, process_enriched_sales
@@ -26,8 +27,8 @@ from shelfmart.plans.volume_cache import VolumeCache
 from shelfmart.schemas import CATALOG_COLUMNS, SALE_FIELDS, STAGING
 from shelfmart.scratch import materialize
 from shelfmart.sources import files
-from shelfmart.sources.csv_datasets import read_csv, write_csv
-from shelfmart.sources.sales import read_sales
+from shelfmart.sources.csv_datasets import source_apart_from, write_csv
+from shelfmart.sources.sales import ARRIVAL, arrival_order, read_sales
 from shelfmart.sources.services import LookupService
 
 log = logging.getLogger(__name__)
@@ -87,13 +88,14 @@ def enrich_with_catalog(
     catalog: LookupService,
     sample_size: int | None = None,
     site: str = CATALOG_SITE,
+    null_tokens: Sequence[str] = (),
 ) -> CatalogRun:
     """Write the sales with the fifteen catalog columns, leaving out staging's bookkeeping.
 
     With ``sample_size`` only that many titles are looked up and the rest take the defaults.
     """
-    source = _source(spark, inputs, output)
-    sales = read_sales(spark, source)
+    source = source_apart_from(spark, inputs, output)
+    sales = read_sales(spark, source, null_tokens=null_tokens)
     enriched = enrich_from_catalog(sales, catalog, sample_size=sample_size, site=site)
     write_csv(enriched.drop(*BOOKKEEPING), output)
     return CatalogRun(enriched, source, output, sample_size)
@@ -105,15 +107,17 @@ def enrich_with_volumes(
     output: str,
     cache: VolumeCache,
     volumes: LookupService,
+    null_tokens: Sequence[str] = (),
 ) -> DataFrame:
     """Write the sales with the five ``google_`` columns, and return them.
 
     Only titles that the cache lacks are looked up, and a rerun repeats no saved lookup.
     """
-    sales = read_sales(spark, _source(spark, inputs, output))
+    source = source_apart_from(spark, inputs, output)
+    sales = read_sales(spark, source, null_tokens=null_tokens, in_order=True)
     require_columns(sales, ["title"], "sales")
     cache.top_up(sales, volumes)
-    enriched = attach_volumes(sales, cache.entries())
+    enriched = attach_volumes(sales.drop(ARRIVAL), cache.entries())
     write_csv(enriched, output)
     return enriched
 
@@ -122,7 +126,8 @@ def report_coverage(enriched: DataFrame) -> DataFrame:
     """Log the first rows of volume-enriched sales and return their coverage."""
     shown = ["title", "google_rating", "google_page_count"]
     require_columns(enriched, [*shown, "google_description"], "enriched sales")
-    for row in enriched.select(*shown).take(PREVIEW_ROWS):
+    in_order = enriched.select(*shown, arrival_order(enriched).alias("arrival")).orderBy("arrival")
+    for *row, _ in in_order.take(PREVIEW_ROWS):
         log.info("title %r, rating %s, %s pages", *row)
     return coverage(enriched)
 
@@ -136,8 +141,8 @@ def extract_enrich_and_check(
     extract = extract_sales(sales, books, extract_location)
     if sales.isEmpty():
         return coverage(attach_volumes(extract, cache.entries()))
-    enriched = enrich_with_volumes(spark, [extract_location], enriched_location, cache, volumes)
-    return report_coverage(read_csv(spark, enriched_location, dict(enriched.dtypes)))
+    enrich_with_volumes(spark, [extract_location], enriched_location, cache, volumes)
+    return report_coverage(read_sales(spark, enriched_location, in_order=True))
 
 
 def write_processed_dataset(enriched: DataFrame, output: str) -> DataFrame:
@@ -168,10 +173,3 @@ def profile_processed(dataset: DataFrame) -> DataFrame:
     books = dataset.drop(*per_sale)
     per_book = column_profile(books.groupBy(*books.columns).count(), weight="count")
     return column_profile(dataset.select(*per_sale)).union(per_book)
-
-
-def _source(spark: SparkSession, inputs: Sequence[str], output: str) -> str:
-    source = files.first_existing(spark, inputs)
-    if f"{source}/".startswith(f"{output.rstrip('/')}/"):
-        raise InputError(f"writing to {output} would overwrite the input")
-    return source

@@ -93,6 +93,7 @@ class EtlChain:
             staged = loading.stage(load, read_sales(load.spark, self.source))
         else:
             staged = loading.stage_deliveries(load, read_deliveries(load.spark, self.source))
+        loading.refuse_to_empty(self.warehouse.snapshot(), staged)
         loading.quarantine(load, staged)
 
     def build_dimensions(self, load: Load) -> None:

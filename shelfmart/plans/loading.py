@@ -2,18 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfmart.concurrency import run_concurrently
-from shelfmart.errors import require_columns
+from shelfmart.errors import InputError, require_columns
+from shelfmart.functions.csv_text import NULL_TOKENS
 from shelfmart.functions.dates import DEFAULT_CALENDAR, Calendar
 from shelfmart.operators import dimensions
 from shelfmart.operators.constraints import is_valid_sale, rejected_sales, valid_sales
 from shelfmart.operators.deliveries import parse_deliveries, quarantined_records, sound_records
-from shelfmart.operators.dimensions import DIMENSIONS, Dimension
+from shelfmart.operators.dimensions import DIMENSIONS, Census, Dimension
 from shelfmart.operators.facts import build_facts
 from shelfmart.operators.joins import Lookup, join_lookups
 from shelfmart.operators.numbering import number_rows
@@ -56,6 +58,12 @@ def start_empty(load: Load, calendar: Calendar, staging_too: bool = True) -> Non
     load.notes["highest_ids"] = {}
 
 
+def refuse_to_empty(before: Snapshot, staged: DataFrame) -> None:
+    """Fail if a load that replaces the warehouse has found no sale to put in place of its facts."""
+    if before.has(FACTS) and staged.isEmpty() and not before.read(FACTS).isEmpty():
+        raise InputError(f"the input has no readable sale; {before.root} is left as it was")
+
+
 def highest_id(load: Load, table: Table, id_column: str) -> int:
     """The table's highest id. It is searched for once and from then on kept with the tables."""
     known = load.notes.setdefault("highest_ids", {})
@@ -74,21 +82,18 @@ def stage(load: Load, sales: DataFrame) -> DataFrame:
     return load.append(STAGED_SALES, sales.withColumn("is_valid", is_valid_sale(calendar_of(load))))
 
 
-def stage_deliveries(load: Load, deliveries: DataFrame) -> DataFrame:
+def stage_deliveries(
+    load: Load, deliveries: DataFrame, null_tokens: Sequence[str] = NULL_TOKENS
+) -> DataFrame:
     """Append the files' sound records to staging, quarantine the rest, and return the former.
 
     A staging id is the file's number followed by the record's, so ids keep file order although
     only the file names are sorted.
     """
     files_before = highest_id(load, STAGED_SALES, "id") >> _RECORD_BITS
-    names = deliveries.select("file_name")
-    records, numbered = run_concurrently(
-        load.spark,
-        [
-            partial(materialize, parse_deliveries(deliveries), "records"),
-            partial(number_rows, names, ["file_name"], "file_number", files_before + 1),
-        ],
-    )
+    records = materialize(parse_deliveries(deliveries, null_tokens), "records")
+    names = records.select("file_name").distinct()
+    numbered = number_rows(names, ["file_name"], "file_number", files_before + 1)
     _reserve_ids(load, STAGED_SALES, ((files_before + numbered.size + 1) << _RECORD_BITS) - 1)
     staged = join_lookups(
         sound_records(records), Lookup(numbered.rows, ["file_name"]), row_id="record_number"
@@ -116,23 +121,36 @@ def add_fixed_dimensions(load: Load) -> None:
         load.append(PROFIT_RANGES, dimensions.profit_range_dimension(load.spark))
 
 
-def unseen_members(load: Load, sales: DataFrame, dimension: Dimension) -> DataFrame:
-    """The sales' keys that the dimension lacks, with ids that are now reserved for them."""
-    table = dimension.table
-    highest = highest_id(load, table, dimension.id_column)
-    stored = load.read(table) if load.has(table) else None
-    members = dimensions.new_members(sales, dimension, stored, highest)
-    _reserve_ids(load, table, highest + members.size)
-    return members.rows
+def unseen_members(load: Load, census: Census) -> dict[Dimension, DataFrame]:
+    """The keys of a census that each dimension lacks, with ids that are now reserved for them."""
+    counted = census.dimensions
+    highest = {one: highest_id(load, one.table, one.id_column) for one in counted}
+    stored = {one: load.read(one.table) for one in counted if load.has(one.table)}
+    unseen = census.new_members(stored, highest)
+    for dimension, members in unseen.items():
+        _reserve_ids(load, dimension.table, highest[dimension] + members.size)
+    return {dimension: members.rows for dimension, members in unseen.items()}
 
 
-def add_members(load: Load, sales: DataFrame) -> None:
-    """Append the unseen keys of typed sales to the four dimensions."""
+def add_members(load: Load, sales: DataFrame) -> Census:
+    """Append the unseen keys of typed sales to the four dimensions, and return their census."""
+    _reserve_orphan_ids(load)
+    census = Census(sales)
+    unseen = unseen_members(load, census)
+    run_concurrently(load.spark, [partial(load.append, one.table, unseen[one]) for one in unseen])
+    return census
 
-    def extend(dimension: Dimension) -> None:
-        load.append(dimension.table, unseen_members(load, sales, dimension))
 
-    run_concurrently(load.spark, [partial(extend, dimension) for dimension in DIMENSIONS])
+def _reserve_orphan_ids(load: Load) -> None:
+    """Inherited facts may have ids beyond their dimension's, which no new member must adopt."""
+    if load.notes.get("orphan_ids_reserved"):
+        return
+    if load.has(FACTS):
+        in_facts = load.read(FACTS).agg(*(F.max(one.id_column) for one in DIMENSIONS)).first()
+        for dimension, used in zip(DIMENSIONS, in_facts):
+            highest = highest_id(load, dimension.table, dimension.id_column)
+            _reserve_ids(load, dimension.table, max(highest, used or 0))
+    load.notes["orphan_ids_reserved"] = True
 
 
 def number_sales(load: Load, staged: DataFrame, by_arrival: bool = False) -> DataFrame:
@@ -147,14 +165,13 @@ def number_sales(load: Load, staged: DataFrame, by_arrival: bool = False) -> Dat
     return numbered.rows
 
 
-def add_facts(load: Load, sales: DataFrame) -> DataFrame:
+def add_facts(load: Load, sales: DataFrame, census: Census | None = None) -> DataFrame:
     """Append numbered sales, whose keys the dimensions must have, to the fact table.
 
     With a folder per year and files in date order, a query for some days skips all the others.
     """
     members = {dimension: load.read(dimension.table) for dimension in DIMENSIONS}
-    facts = build_facts(sales, members, calendar_of(load))
-    return load.append(FACTS, facts.sortWithinPartitions(*FACTS.partition_by, "purchase_date"))
+    return load.append(FACTS, build_facts(sales, members, calendar_of(load), census))
 
 
 def mark_processed(load: Load, loaded: DataFrame, rejected: DataFrame) -> None:
@@ -185,8 +202,8 @@ def add_sales(load: Load, staged: DataFrame, by_arrival: bool = False) -> DataFr
             partial(add_fixed_dimensions, load),
         ],
     )
-    run_concurrently(
+    census, _ = run_concurrently(
         load.spark,
         [partial(add_members, load, sales), partial(mark_processed, load, sales, rejected)],
     )
-    return add_facts(load, sales)
+    return add_facts(load, sales, census)

@@ -2,39 +2,46 @@
 
 from __future__ import annotations
 
+import logging
 from functools import partial
 
-from pyspark.sql import SparkSession
-
 from shelfmart.concurrency import run_concurrently
 from shelfmart.functions.sql_text import literal, quoted
 from shelfmart.operators.reports import QUALITY_REPORT, REPORT_VIEWS
-from shelfmart.schemas import Table, ddl
-from shelfmart.sources import files
-from shelfmart.sources.store import LOAD_COLUMN, Snapshot, Store
+from shelfmart.plans.loading import add_fixed_dimensions
+from shelfmart.sources.catalog_tables import register
+from shelfmart.sources.store import Store
 from shelfmart.star_schema import REJECTED_SALES, STAGED_SALES, STAR_TABLES
 
+log = logging.getLogger(__name__)
+
 DATABASE = "shelfmart"
 QUALITY_VIEW = "vw_quality_report"
 QUALITY_FUNCTION = "get_data_quality_report"
+# A load shows in this order, so no report meets a fact before its dimension members.
 PUBLISHED_TABLES = (STAGED_SALES, *STAR_TABLES, REJECTED_SALES)
 
 
 def publish(warehouse: Store, database: str = DATABASE) -> None:
     """Register the tables with their types and comments, the four views and the quality report.
 
-    The tables are external, with one partition per finished load; publish again after a later
-    load. No data moves, except that tables inherited from an older warehouse are copied in once.
+    This is needed once: the warehouse remembers it, and every later load shows as soon as it is
+    finished. No data moves, except that tables inherited from an older warehouse are copied in.
     The quality report is a view and, for use from within the database, also a table function.
     """
     spark, schema = warehouse.spark, quoted(database)
-    tables = warehouse.compact(*filter(warehouse.snapshot().history, PUBLISHED_TABLES))
+    if spark.conf.get("spark.sql.catalogImplementation") == "in-memory":
+        log.warning("the catalog is in memory, so the views in %s end with this job", database)
     home = literal(f"{warehouse.root}/_database")
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {schema} LOCATION {home}")
     names = {table.name: f"{schema}.{table.name}" for table in PUBLISHED_TABLES}
-    run_concurrently(
-        spark, [partial(_register, tables, table, names[table.name]) for table in PUBLISHED_TABLES]
-    )
+    with warehouse.load() as load:
+        copies = [partial(load.rewrite, table) for table in filter(load.history, PUBLISHED_TABLES)]
+        run_concurrently(spark, copies)
+        add_fixed_dimensions(load)
+        for table in PUBLISHED_TABLES:
+            register(spark, names[table.name], table, load.home(table))
+            load.contents.published[names[table.name]] = table.name
     for view, report in {**REPORT_VIEWS, QUALITY_VIEW: QUALITY_REPORT}.items():
         spark.sql(f"CREATE OR REPLACE VIEW {schema}.{view} AS {report.format(**names)}")
     spark.sql(
@@ -42,34 +49,3 @@ def publish(warehouse: Store, database: str = DATABASE) -> None:
         "RETURNS TABLE (metric_name STRING, metric_value STRING) "
         f"RETURN SELECT * FROM {schema}.{QUALITY_VIEW}"
     )
-
-
-def _register(tables: Snapshot, table: Table, name: str) -> None:
-    spark = tables.spark
-    _forget(spark, name)
-    spark.sql(
-        f"CREATE TABLE {name} ({ddl({**table.columns, **LOAD_COLUMN})}) USING parquet "
-        f"PARTITIONED BY ({', '.join([*LOAD_COLUMN, *table.partition_by])}) "
-        f"LOCATION {literal(tables.home(table))} COMMENT {literal(table.comment)}"
-    )
-    if partitions := _partitions(tables, table):
-        spark.sql(f"ALTER TABLE {name} ADD {' '.join(partitions)}")
-
-
-def _partitions(tables: Snapshot, table: Table) -> list[str]:
-    """A ``PARTITION`` clause for each folder that holds current rows of the table."""
-    below_load = "".join(f"/{column}=*" for column in table.partition_by)
-    depth = len(LOAD_COLUMN) + len(table.partition_by)
-    clauses = []
-    for load_folder in tables.folders(table):
-        for folder in files.matching(tables.spark, load_folder + below_load):
-            pairs = (level.split("=") for level in folder.split("/")[-depth:])
-            values = ", ".join(f"{column} = {literal(value)}" for column, value in pairs)
-            clauses.append(f"PARTITION ({values})")
-    return clauses
-
-
-def _forget(spark: SparkSession, name: str) -> None:
-    """Drop an earlier registration. A managed table is left alone, as its files would go too."""
-    if spark.catalog.tableExists(name) and spark.catalog.getTable(name).tableType == "EXTERNAL":
-        spark.sql(f"DROP TABLE {name}")

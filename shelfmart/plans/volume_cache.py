@@ -14,7 +14,9 @@ from shelfmart.functions.replies import FAILED
 from shelfmart.operators.joins import Lookup, distinct_keys, narrowed_to, not_in
 from shelfmart.operators.volumes import look_up_volumes
 from shelfmart.schemas import VOLUME_CACHE, Table
+from shelfmart.scratch import materialize
 from shelfmart.sources.cache_files import read_cache_files
+from shelfmart.sources.sales import arrival_order
 from shelfmart.sources.services import LookupService
 from shelfmart.sources.store import Store
 
@@ -72,7 +74,7 @@ class VolumeCache:
         return not_in(titles, narrowed_to(titles, Lookup(settled, ["title"])))
 
     def _save(self, results: DataFrame) -> None:
-        stamped = results.withColumn("run_id", F.lit(self._run_id))
+        stamped = materialize(results.withColumn("run_id", F.lit(self._run_id)), "lookups")
         failed = F.col("outcome") == FAILED
         with self._store.load() as load:
             run_concurrently(
@@ -89,8 +91,7 @@ def _wanted_titles(sales: DataFrame) -> DataFrame:
     hints = [name for name in _SEARCH_HINTS if name in sales.columns]
     if not hints:
         return distinct_keys(sales, "title", volume_title)
-    keyed = sales.withColumn("title", volume_title(F.col("title")))
-    arrival = F.col("id") if "id" in sales.columns else F.lit(0)
-    variants = keyed.groupBy("title", *hints).agg(F.min(arrival).alias("first_id"))
+    keyed = sales.withColumns({"title": volume_title(F.col("title")), "id": arrival_order(sales)})
+    variants = keyed.groupBy("title", *hints).agg(F.min("id").alias("first_id"))
     first = variants.groupBy("title").agg(F.min(F.struct("first_id", *hints)).alias("first"))
     return first.select("title", "first.*").drop("first_id").dropna(subset=["title"])

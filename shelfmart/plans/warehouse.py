@@ -14,39 +14,84 @@ from pyspark.sql import functions as F
 
 from shelfmart.concurrency import run_concurrently
 from shelfmart.errors import require_columns
+from shelfmart.functions.csv_text import NULL_TOKENS
 from shelfmart.functions.dates import DEFAULT_CALENDAR, Calendar, timestamp_literal
 from shelfmart.functions.replies import CATALOG_SITE
-from shelfmart.operators.catalog import upsert_books
+from shelfmart.operators.catalog import enrich_from_catalog, upsert_books
 from shelfmart.operators.combine import side_by_side
 from shelfmart.operators.conform import conform_to_table, typed_sales
 from shelfmart.operators.constraints import is_unprocessed
-from shelfmart.operators.dimensions import BOOK, DIMENSIONS, Dimension
+from shelfmart.operators.deliveries import parse_deliveries, quarantined_records, sound_records
+from shelfmart.operators.dimensions import BOOK, DIMENSIONS, Census, Dimension
 from shelfmart.operators.lifetime import with_lifetime
 from shelfmart.operators.reports import sales_totals
 from shelfmart.plans import loading
 from shelfmart.schemas import SALE_FIELDS
+from shelfmart.scratch import materialize
+from shelfmart.sources.csv_datasets import source_apart_from, write_csv
 from shelfmart.sources.deliveries import read_deliveries
 from shelfmart.sources.services import LookupService
 from shelfmart.sources.store import Load, Snapshot, Store
-from shelfmart.star_schema import BOOKS, CUSTOMERS, FACTS, LOCATIONS, REJECTED_SALES
+from shelfmart.star_schema import (
+    BOOKS,
+    CUSTOMERS,
+    FACTS,
+    LOCATIONS,
+    REJECTED_RECORDS,
+    REJECTED_SALES,
+)
 
 
 def load_files(
-    warehouse: Store, inputs: Sequence[str], calendar: Calendar = DEFAULT_CALENDAR
+    warehouse: Store,
+    inputs: Sequence[str],
+    calendar: Calendar = DEFAULT_CALENDAR,
+    null_tokens: Sequence[str] = NULL_TOKENS,
+    rejected_before: DataFrame | None = None,
 ) -> DataFrame:
     """Build the warehouse from the CSV files at the first of ``inputs`` that exists.
 
-    Returns the :func:`verify` row of the written tables, with the number of ``invalid_sales``.
+    Catalog columns that the files have go into the book dimension. ``rejected_before`` holds
+    records that an earlier step could not read, for the same quarantine. Returns the
+    :func:`verify` row of the written tables, with the number of ``invalid_sales``.
     """
     deliveries = read_deliveries(warehouse.spark, *inputs)
     with warehouse.load() as load:
         loading.start_empty(load, calendar)
-        loading.add_sales(load, loading.stage_deliveries(load, deliveries))
+        staged = loading.stage_deliveries(load, deliveries, null_tokens)
+        loading.refuse_to_empty(warehouse.snapshot(), staged)
+        loading.add_sales(load, staged)
+        if rejected_before is not None:
+            load.append(REJECTED_RECORDS, rejected_before)
     tables = warehouse.snapshot()
     invalid = tables.read(REJECTED_SALES).agg(F.count("*").alias("invalid_sales"))
     return side_by_side(verify(tables), invalid)
 
 
+def enrich_and_load_files(
+    warehouse: Store,
+    inputs: Sequence[str],
+    catalog: LookupService,
+    enriched: str,
+    calendar: Calendar = DEFAULT_CALENDAR,
+    null_tokens: Sequence[str] = NULL_TOKENS,
+    processed: str | None = None,
+) -> DataFrame:
+    """Write delivered sales with their catalog columns to ``enriched``, then :func:`load_files`.
+
+    The data set keeps the order of the files and their records. The richest one that exists is
+    loaded: ``processed``, if it is given, then the enriched one, then the plain files.
+    """
+    source = source_apart_from(warehouse.spark, inputs, enriched)
+    parsed = parse_deliveries(read_deliveries(warehouse.spark, source), null_tokens)
+    records = materialize(parsed, "records")
+    order = ["file_name", "record_number"]
+    sales = enrich_from_catalog(sound_records(records).select(*order, *SALE_FIELDS), catalog)
+    write_csv(sales.orderBy(*order).drop(*order), enriched)
+    data_sets = [location for location in (processed, enriched, source) if location]
+    return load_files(warehouse, data_sets, calendar, null_tokens, quarantined_records(records))
+
+
 def rebuild(
     warehouse: Store, staged: DataFrame, calendar: Calendar = DEFAULT_CALENDAR
 ) -> DataFrame:
@@ -88,18 +133,17 @@ def merge_dimensions(warehouse: Store, staged: DataFrame) -> dict[Dimension, Dat
 
     Returns each written dimension with ``is_new`` added.
     """
-    sales = typed_sales(staged)
 
-    def merge(load: Load, dimension: Dimension) -> DataFrame:
+    def merge(load: Load, dimension: Dimension, highest: int, unseen: DataFrame) -> DataFrame:
         table = dimension.table
-        highest = loading.highest_id(load, table, dimension.id_column)
-        unseen = loading.unseen_members(load, sales, dimension)
         merged = load.read(table).unionByName(conform_to_table(unseen, table, load.started_at))
         is_new = F.col(dimension.id_column) > highest
         return load.replace(table, merged).withColumn("is_new", is_new)
 
     with warehouse.load() as load:
-        merges = [partial(merge, load, dimension) for dimension in DIMENSIONS]
+        highest = {one: loading.highest_id(load, one.table, one.id_column) for one in DIMENSIONS}
+        unseen = loading.unseen_members(load, Census(typed_sales(staged)))
+        merges = [partial(merge, load, one, highest[one], unseen[one]) for one in DIMENSIONS]
         return dict(zip(DIMENSIONS, run_concurrently(warehouse.spark, merges)))
 
 
@@ -112,7 +156,7 @@ def enrich_books(
     """
     require_columns(staged, ["id", "title"], "staging")
     with warehouse.load() as load:
-        unseen = loading.unseen_members(load, staged, BOOK)
+        unseen = loading.unseen_members(load, Census(staged, [BOOK]))[BOOK]
         books = upsert_books(load.read(BOOKS), unseen, catalog, load.started_at, site)
         load.replace(BOOKS, books)
     return books

@@ -68,7 +68,7 @@ layouts AS (
         [n[1] FOR n IN names IF NOT list_has_any(header, n)] AS missing
     FROM headers),
 texts AS (
-    SELECT file_name,
+    SELECT file_name, number,
         [CASE WHEN fields[p] NOT IN ('', 'NA', 'N/A', 'NULL', 'NaN', 'nan') THEN fields[p] END
          FOR p IN places] AS v
     FROM cells JOIN layouts USING (file_name)
@@ -78,7 +78,7 @@ numbers AS (
                THEN TRY_CAST(m AS DECIMAL(30,2)) END FOR m IN v[5:7]] AS money
     FROM texts),
 file_records AS (
-    SELECT file_name, v[1] AS purchase_date, v[2] AS customer_id, v[3] AS title,
+    SELECT file_name, number, v[1] AS purchase_date, v[2] AS customer_id, v[3] AS title,
         CASE WHEN regexp_full_match(v[4], '-?[0-9]+') THEN TRY_CAST(v[4] AS INT) END AS quantity,
         TRY_CAST(money[1] AS DECIMAL(10,2)) AS item_price,
         TRY_CAST(money[2] AS DECIMAL(12,2)) AS total_amount,

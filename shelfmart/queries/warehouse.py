@@ -2,24 +2,36 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmart.operators.combine import stack_labelled
 from shelfmart.operators.dimensions import DIMENSIONS
-from shelfmart.operators.reports import REPORT_VIEWS, money_sum, rolled_up_totals
+from shelfmart.operators.reports import REPORT_VIEWS, money_sum, rolled_up_totals, sales_totals
 from shelfmart.plans.etl import EtlChain
 from shelfmart.plans.publishing import publish
 from shelfmart.plans.screening import resolve_against
-from shelfmart.plans.warehouse import append_unprocessed, load_files, rebuild, refresh, verify
+from shelfmart.plans.warehouse import (
+    append_unprocessed,
+    enrich_and_load_files,
+    load_files,
+    rebuild,
+    refresh,
+    verify,
+)
 from shelfmart.queries.inputs import (
     delivered_sales,
     empty_store,
+    recorded_catalog,
     recorded_volumes,
     stored_warehouse,
     working_cache,
 )
 from shelfmart.queries.sql_parts import (
+    API_COLUMNS,
+    CATALOG_DOCS,
     FILE_RECORDS,
     IN_CALENDAR,
     SALE_COLUMNS,
@@ -30,12 +42,28 @@ from shelfmart.queries.sql_parts import (
 )
 from shelfmart.schemas import MEASURES, SALE_FILES, STAGING
 from shelfmart.scratch import scratch_path
-from shelfmart.sources.store import open_tables
+from shelfmart.sources.store import Store, open_tables
 from shelfmart.sources.tables import table_path
-from shelfmart.star_schema import FACTS
+from shelfmart.star_schema import BOOKS, FACTS
 
-TRIAL_DATABASE = "shelfmart_trial"
 MEMBER_IDS = tuple(dimension.id_column for dimension in DIMENSIONS)
+BOOK_ATTRIBUTES = (
+    "category",
+    "api_found",
+    "api_author",
+    "api_first_publish_year",
+    "api_isbn",
+    "api_publisher",
+    "api_number_of_pages",
+    "api_subject",
+)
+
+
+def _publish_apart(warehouse: Store) -> str:
+    """Publish in a new database, so that no other query's views are replaced, and name it."""
+    database = f"shelfmart_trial_{uuid.uuid4().hex}"
+    publish(warehouse, database)
+    return database
 
 
 def warehouse_load(spark: SparkSession, folder: str) -> DataFrame:
@@ -55,6 +83,33 @@ SELECT count(*) AS total_sales, count(DISTINCT title) AS total_books,
 FROM valid"""
 
 
+def enriched_sales_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Enrich the delivered files from the catalog, load them, and total the sales of each book."""
+    warehouse, catalog = empty_store(spark), recorded_catalog(spark, folder)
+    inputs, enriched = [table_path(folder, SALE_FILES)], scratch_path(spark, "enriched")
+    enrich_and_load_files(warehouse, inputs, catalog, enriched)
+    totals = warehouse.read(FACTS).groupBy("book_id").agg(*sales_totals())
+    books = warehouse.read(BOOKS).join(totals, "book_id")
+    return books.select("title", "book_id", *BOOK_ATTRIBUTES, "total_sales", "total_revenue")
+
+
+_FIRST_KNOWN = ", ".join(
+    f"arg_min({name}, place) "
+    f"FILTER ({name}::VARCHAR NOT IN ('', 'NA', 'N/A', 'NULL', 'NaN', 'nan')) AS {name}"
+    for name in BOOK_ATTRIBUTES
+)
+
+ENRICHED_SALES_LOAD_SQL = f"""
+WITH {FILE_RECORDS}, {checked("file_records")}, {CATALOG_DOCS},
+enriched AS (
+    SELECT row_number() OVER (ORDER BY file_name, number) AS place, title, category, total_amount,
+        {API_COLUMNS}
+    FROM valid LEFT JOIN catalog_docs ON search_title = {trim("title")})
+SELECT title, row_number() OVER (ORDER BY min(place)) AS book_id, {_FIRST_KNOWN},
+    count(*) AS total_sales, sum(total_amount)::DECIMAL(22,2) AS total_revenue
+FROM enriched GROUP BY title"""
+
+
 def load_verification(spark: SparkSession, folder: str) -> DataFrame:
     """The readings taken after every load, here of the stored warehouse."""
     return verify(open_tables(spark, folder))
@@ -74,10 +129,10 @@ def warehouse_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Replace the warehouse from staging, publish it, and total each of the four report views."""
     warehouse = empty_store(spark)
     refresh(warehouse, delivered_sales(spark, folder))
-    publish(warehouse, TRIAL_DATABASE)
+    database = _publish_apart(warehouse)
     row_count = F.count("*").alias("row_count")
     totals = {
-        view: spark.table(f"{TRIAL_DATABASE}.{view}").agg(row_count, *rolled_up_totals())
+        view: spark.table(f"{database}.{view}").agg(row_count, *rolled_up_totals())
         for view in REPORT_VIEWS
     }
     return stack_labelled(totals, "view_name").fillna(0)
@@ -100,6 +155,48 @@ FROM (VALUES ('vw_sales_by_category'), ('vw_sales_by_date'), ('vw_sales_by_locat
 LEFT JOIN view_rows USING (view_name) GROUP BY view_name"""
 
 
+def current_report_views(spark: SparkSession, folder: str) -> DataFrame:
+    """Every row of the four report views, which were published before the last load."""
+    warehouse = stored_warehouse(spark, folder)
+    database = _publish_apart(warehouse)
+    append_unprocessed(warehouse, delivered_sales(spark, folder))
+    members = {
+        "vw_sales_by_category": ["category_name AS member"],
+        "vw_sales_by_date": ["string(full_date) AS member"],
+        "vw_sales_by_location": ["city AS member", "state"],
+        "vw_top_books": ["title AS member"],
+    }
+    totals = ["total_sales", "total_revenue", "total_profit"]
+    rows = {
+        view: spark.table(f"{database}.{view}").selectExpr(*member, *totals)
+        for view, member in members.items()
+    }
+    return stack_labelled(rows, "view_name").select("view_name", "member", "state", *totals)
+
+
+CURRENT_REPORT_VIEWS_SQL = f"""
+WITH {checked()},
+sales AS (
+    SELECT category_name AS category, purchase_date AS day, city, state, b.book_id, title,
+        NULL AS id, total_amount, profit
+    FROM fact_sales f LEFT JOIN dim_category USING (category_id)
+    LEFT JOIN dim_location USING (location_id) LEFT JOIN dim_book b ON b.book_id = f.book_id
+    UNION ALL
+    SELECT category, day, ship_city, ship_state,
+        (SELECT min(book_id) FROM dim_book b WHERE b.title = v.title), title,
+        id, total_amount, profit
+    FROM valid v WHERE processed IS NOT TRUE)
+SELECT 'vw_sales_by_category' AS view_name, category AS member, NULL::VARCHAR AS state, {TOTALS}
+FROM sales WHERE category IS NOT NULL GROUP BY category
+UNION ALL SELECT 'vw_sales_by_date', day::VARCHAR, NULL, {TOTALS}
+FROM sales WHERE day {IN_CALENDAR} GROUP BY day
+UNION ALL SELECT 'vw_sales_by_location', city, state, {TOTALS}
+FROM sales WHERE city IS NOT NULL GROUP BY city, state
+UNION ALL (SELECT 'vw_top_books', title, NULL, {TOTALS}
+           FROM sales WHERE title IS NOT NULL GROUP BY book_id, title
+           ORDER BY total_revenue DESC, book_id NULLS LAST, min(id) LIMIT 10)"""
+
+
 def fact_build(spark: SparkSession, folder: str) -> DataFrame:
     """The fact table that the valid staged sales make in an empty warehouse."""
     facts = rebuild(empty_store(spark), delivered_sales(spark, folder))

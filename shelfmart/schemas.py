@@ -37,6 +37,7 @@ class Table:
     columns: Columns
     defaults: Mapping[str, object] = field(default_factory=dict)
     partition_by: Sequence[str] = ()
+    sort_by: Sequence[str] = ()
     derive: Callable[[], dict[str, Column]] = dict
 
     def extended(self, columns: Columns, **changes: object) -> Table:
@@ -82,11 +83,6 @@ CATALOG_COLUMNS = {
     "api_search_url": "string",
 }
 
-# What the book dimension takes from a delivered file that was enriched beforehand.
-OPTIONAL_BOOK_FIELDS = {
-    name: CATALOG_COLUMNS[name] for name in ("api_found", "api_author", "api_first_publish_year")
-}
-
 VOLUME_COLUMNS = {
     "google_rating": "double",
     "google_ratings_count": "int",

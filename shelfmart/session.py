@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -25,3 +26,15 @@ def build_session(
     if master is not None:
         builder = builder.master(master)
     return builder.getOrCreate()
+
+
+def embedded_metastore(folder: str) -> dict[str, str]:
+    """Settings for a catalog in a local folder. It outlives the job and needs no server.
+
+    One job at a time can open it. A cluster has its own metastore and needs none of this.
+    """
+    url = f"jdbc:derby:;databaseName={Path(folder).resolve() / 'metastore'};create=true"
+    return {
+        "spark.sql.catalogImplementation": "hive",
+        "spark.hadoop.javax.jdo.option.ConnectionURL": url,
+    }

@@ -7,10 +7,12 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfmart.errors import InputError
 from shelfmart.schemas import VOLUME_CACHE, ddl, literal_rows
 from shelfmart.sources import files
 
 BYTES_PER_FILE = 8 * 1024 * 1024
+LARGEST_FILE = 1024 * 1024 * 1024
 
 # The name that each cache column has in a file.
 FILE_FIELDS = {
@@ -49,10 +51,14 @@ def write_cache_files(
 def read_cache_files(spark: SparkSession, location: str) -> DataFrame:
     """The entries of one cache file or a folder of them; none if the location is missing.
 
-    A file that is not JSON is an error. Of several files with one title, the newest wins.
+    A file that is not JSON, or too large to be one value, is an error. Of several files with one
+    title, the newest wins.
     """
     if not files.exists(spark, location):
         return literal_rows(spark, [], VOLUME_CACHE.columns)
+    for name, size in files.walk(spark, location):
+        if size > LARGEST_FILE:
+            raise InputError(f"the cache file {name} has over {LARGEST_FILE} bytes; split it")
     fields = {name: VOLUME_CACHE.columns[column] for column, name in FILE_FIELDS.items()}
     document = F.from_json("value", f"map<string, struct<{ddl(fields)}>>", {"mode": "FAILFAST"})
     entries = spark.read.text(location, wholetext=True).select(

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,6 +38,14 @@ def write_csv(rows: DataFrame, location: str) -> None:
     writer.mode("overwrite").csv(location)
 
 
+def source_apart_from(spark: SparkSession, inputs: Sequence[str], output: str) -> str:
+    """The first of the inputs that exists, which writing to ``output`` must not overwrite."""
+    source = files.first_existing(spark, inputs)
+    if f"{files.absolute(spark, source)}/".startswith(f"{files.absolute(spark, output)}/"):
+        raise InputError(f"writing to {output} would overwrite the input")
+    return source
+
+
 def csv_header(spark: SparkSession, location: str) -> list[str]:
     """The column names of the data set."""
     return spark.read.options(**_DIALECT, multiLine=True).csv(location).columns

@@ -1,37 +1,112 @@
-"""The CSV files that tills deliver, as rows of ``file_name`` and ``file_text``.
+"""The CSV files that tills deliver, as the text records of ``operators.deliveries``.
 
-A location is either a folder of the files themselves or a Parquet archive with one row per file.
-Spark does not list files of zero bytes, so only an archive can report those.
+A location is one file, a folder of files at any depth, or a Parquet archive with one row per file.
+A file is known by its path below the folder. Spark's CSV reader streams the files, so they may be
+of any size, and every file that is not read is reported with the reason.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
-from shelfmart.schemas import SALE_FILES, ddl
+from shelfmart.errors import InputError
+from shelfmart.functions.csv_text import split_fields, unquoted
+from shelfmart.operators.combine import stack
+from shelfmart.operators.deliveries import archived_records, text_records, with_layout
+from shelfmart.operators.joins import Lookup, join_lookups
+from shelfmart.schemas import SALE_FILES, ddl, literal_rows
+from shelfmart.scratch import materialize
 from shelfmart.sources import files
 
+HIDDEN_NAME, OTHER_FORMAT = "hidden_name", "not_named_csv"
+
 _BYTE_ORDER_MARK = r"\A\x{FEFF}"
+_FINAL_RETURN = r"\r\z"
+# The line separator is fixed, so that one file may end its lines in both LF and CRLF.
+_DIALECT = {"multiLine": True, "escape": '"', "lineSep": "\n"}
 
 
 def read_deliveries(spark: SparkSession, *locations: str) -> DataFrame:
-    """The files at the first of the locations that exists; fail if none does."""
+    """The records at the first of the locations that exists; fail if it has no file to read."""
     location = files.first_existing(spark, locations)
-    return scan_deliveries(spark.read, location, files.holds_parquet(spark, location))
-
-
-def scan_deliveries(
-    reader: DataFrameReader | DataStreamReader, location: str, archived: bool
-) -> DataFrame:
-    """The files at the location, through a batch or a stream reader."""
-    if archived:
-        archive = reader.schema(ddl(SALE_FILES.columns)).parquet(location)
-        return archive.select("file_name", "file_text")
-    texts = reader.schema("value string").text(location, wholetext=True, pathGlobFilter="*.csv*")
-    escaped_name = F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B"))
-    return texts.select(
-        F.url_decode(escaped_name).alias("file_name"),
-        F.regexp_replace("value", _BYTE_ORDER_MARK, "").alias("file_text"),
+    if files.holds_parquet(spark, location):
+        return archived_records(spark.read.schema(ddl(SALE_FILES.columns)).parquet(location))
+    names = [name for name, _ in files.walk(spark, location)]
+    unread = unread_reasons(spark, location, names)
+    if len(unread) == len(names):
+        raise InputError(f"none of the {len(names)} files at {location} is a readable CSV file")
+    return read_named_files(spark, location, names)
+
+
+def unread_reasons(spark: SparkSession, location: str, names: Sequence[str]) -> dict[str, str]:
+    """Why some files are not read. A file that is asked for by itself may have any extension."""
+    in_folder = not files.is_file(spark, location)
+    others = {name: OTHER_FORMAT for name in names if in_folder and not files.CSV_NAME.search(name)}
+    return others | {name: HIDDEN_NAME for name in names if files.is_hidden(name)}
+
+
+def read_named_files(spark: SparkSession, location: str, names: Sequence[str]) -> DataFrame:
+    """The records of some of the files at the location, given by their paths below it."""
+    folder, unread = files.folder_of(spark, location), unread_reasons(spark, location, names)
+    headers = _headers(spark, folder, [name for name in names if name not in unread])
+    listed = [(name, headers.get(name, []), unread.get(name)) for name in names]
+    columns = {"file_name": "string", "header": "array<string>", "unread": "string"}
+    layouts = with_layout(literal_rows(spark, listed, columns))
+    nothing = {"fields": F.lit(None).cast("array<string>"), "malformed": F.lit(None).cast("string")}
+    of_files = layouts.withColumns({"record_number": F.lit(0).cast("long"), **nothing})
+    if not headers:
+        return text_records(of_files)
+
+    lines = materialize(_split_lines(spark, folder, headers), "lines")
+    starts = lines.groupBy("file_name").agg(F.min("place").alias("header_place"))
+    by_file = Lookup(materialize(layouts.join(starts, "file_name"), "layouts"), ["file_name"])
+    placed = join_lookups(lines, by_file, row_id="place")
+    numbered = placed.withColumn("record_number", F.col("place") - F.col("header_place"))
+    return text_records(stack([of_files, numbered.where("record_number > 0")]))
+
+
+def name_below(spark: SparkSession, folder: str) -> Column:
+    """The path below the folder of the file that a row is read from."""
+    depth = files.resolve(spark, files.absolute(spark, folder))[1].depth()
+    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    return F.regexp_replace(path, rf"\A[^:]+:(//[^/]*)?(/[^/]+){{{depth}}}/", "").alias("file_name")
+
+
+def _paths(folder: str, names: Sequence[str]) -> list[str]:
+    return [files.literal_pattern(f"{folder}/{name}") for name in names]
+
+
+def _headers(spark: SparkSession, folder: str, names: Sequence[str]) -> dict[str, list[str]]:
+    """The column names in the first non-empty line of each file that has one."""
+    if not names:
+        return {}
+    line = F.regexp_replace("value", f"{_BYTE_ORDER_MARK}|{_FINAL_RETURN}", "").alias("line")
+    starts = spark.read.text(_paths(folder, names)).where("_metadata.file_block_start = 0")
+    lines = starts.where(~F.col("value").isin("", "\N{BYTE ORDER MARK}")).select(
+        name_below(spark, folder), "value", F.monotonically_increasing_id().alias("place")
     )
+    first = lines.groupBy("file_name").agg(F.min_by("value", "place").alias("value"))
+    header = f"transform({split_fields('line')}, name -> {unquoted('name')})"
+    return dict(first.select("file_name", line).selectExpr("file_name", header).collect())
+
+
+def _split_lines(spark: SparkSession, folder: str, headers: Mapping[str, list[str]]) -> DataFrame:
+    """All records with their ``place``, by one scan for each number of columns."""
+    by_width = defaultdict(list)
+    for name, header in headers.items():
+        by_width[len(header)].append(name)
+    scans = []
+    for width, names in by_width.items():
+        *others, last = columns = [f"field_{number}" for number in range(width)]
+        reader = spark.read.schema(ddl(dict.fromkeys([*columns, "malformed"], "string")))
+        rows = reader.csv(_paths(folder, names), columnNameOfCorruptRecord="malformed", **_DIALECT)
+        fields = F.array(*others, F.regexp_replace(last, _FINAL_RETURN, "")).alias("fields")
+        malformed = F.regexp_replace("malformed", r"\A[\r\n]+|\r?\n?\z", "").alias("malformed")
+        text = F.coalesce("malformed", last, F.lit(",")) if width == 1 else F.col("malformed")
+        filled = ~F.coalesce(text.rlike(rf"{_BYTE_ORDER_MARK}?[\r\n]*\z"), F.lit(False))
+        scans.append(rows.where(filled).select(name_below(spark, folder), fields, malformed))
+    return stack(scans).withColumn("place", F.monotonically_increasing_id())

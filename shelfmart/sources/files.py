@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 import uuid
 from collections.abc import Iterator, Sequence
 from typing import Any
@@ -12,6 +13,13 @@ from pyspark.sql import SparkSession
 
 from shelfmart.errors import InputError, ShelfmartError
 
+CSV_NAME = re.compile(r"(?i:\.csv)(\.(gz|bz2|deflate|lz4|snappy|zst))?\Z")
+
+# What Spark never reads, and among that the marks and checksums that its own writers leave.
+_HIDDEN_NAME = re.compile(r"(\A|/)(\.|_[^=/]*(/|\Z))")
+_WRITER_MARK = re.compile(r"(\A|/)(_SUCCESS|\.[^/]*\.crc)\Z")
+_PARQUET_MAGIC = b"PAR1"
+
 
 def resolve(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system and path of a location."""
@@ -62,18 +70,65 @@ def count_matching(spark: SparkSession, pattern: str) -> int:
     return len(_glob(spark, pattern))
 
 
+def literal_pattern(location: str) -> str:
+    """The glob pattern that matches just this location."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", location)
+
+
+def partition_names(spark: SparkSession, folder: str) -> list[str]:
+    """The names, like ``year=2024``, of the partition folders directly below a folder."""
+    return sorted(path.rpartition("/")[2] for path in matching(spark, f"{folder}/*=*"))
+
+
+def folder_of(spark: SparkSession, location: str) -> str:
+    """The location itself if it is a folder, else the folder that it is in."""
+    full = absolute(spark, location)
+    return full.rpartition("/")[0] if is_file(spark, location) else full
+
+
+def walk(spark: SparkSession, location: str) -> Iterator[tuple[str, int]]:
+    """The size of each file at or below the location, by its path below :func:`folder_of`."""
+    file_system, top = resolve(spark, location)
+    pending = [("", top)]
+    while pending:
+        prefix, folder = pending.pop()
+        for status in file_system.listStatus(folder):
+            path = status.getPath()
+            name = prefix + path.getName()
+            if status.isDirectory():
+                pending.append((f"{name}/", path))
+            elif not _WRITER_MARK.search(name):
+                yield name, status.getLen()
+
+
+def is_hidden(name: str) -> bool:
+    """Whether Spark skips a relative path, because a part of it starts with ``.`` or ``_``."""
+    return bool(_HIDDEN_NAME.search(name))
+
+
 def holds_parquet(spark: SparkSession, location: str) -> bool:
-    """Whether the location is a Parquet file or a folder of them."""
-    named_so = location.rstrip("/").endswith(".parquet")
-    return named_so or count_matching(spark, f"{location}/*.parquet") > 0
+    """Whether the first data file at any depth is Parquet, by its content, and not named CSV."""
+    folder = folder_of(spark, location)
+    for name, size in walk(spark, location):
+        if size and not is_hidden(name):
+            if CSV_NAME.search(name):
+                return False
+            if read_bytes(spark, f"{folder}/{name}", len(_PARQUET_MAGIC)) == _PARQUET_MAGIC:
+                return True
+    return location.rstrip("/").endswith(".parquet")
 
 
 def read_json(spark: SparkSession, location: str) -> Any:
     """Read one small JSON document."""
+    return json.loads(read_bytes(spark, location))
+
+
+def read_bytes(spark: SparkSession, location: str, limit: int | None = None) -> bytes:
+    """Read one small file, or at most ``limit`` bytes from the start of any file."""
     file_system, path = resolve(spark, location)
     stream = file_system.open(path)
     try:
-        return json.loads(stream.readAllBytes())
+        return bytes(stream.readAllBytes() if limit is None else stream.readNBytes(limit))
     finally:
         stream.close()
 

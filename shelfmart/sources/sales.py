@@ -2,36 +2,69 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
 
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from shelfmart.errors import InputError
 from shelfmart.functions.csv_text import typed
 from shelfmart.functions.sql_text import quoted
 from shelfmart.operators.conform import canonical_columns
-from shelfmart.schemas import CATALOG_COLUMNS, LEGACY_BOOKS, STAGING, VOLUME_COLUMNS
+from shelfmart.schemas import CATALOG_COLUMNS, LEGACY_BOOKS, STAGING, VOLUME_COLUMNS, Table
 from shelfmart.sources import files
 from shelfmart.sources.csv_datasets import csv_header, read_csv
+from shelfmart.sources.store import owning_store
 
 DECLARED_TYPES = {**STAGING.columns, **LEGACY_BOOKS.columns, **CATALOG_COLUMNS, **VOLUME_COLUMNS}
+ARRIVAL = "_arrival"
 
 
-def read_sales(spark: SparkSession, *locations: str) -> DataFrame:
+def read_sales(
+    spark: SparkSession, *locations: str, null_tokens: Sequence[str] = (), in_order: bool = False
+) -> DataFrame:
     """Read the first of the locations that exists; fail if none does.
 
     CSV columns take their declared types, and an unreadable number becomes null. Text and
-    undeclared columns pass through unchanged.
+    undeclared columns pass through unchanged, unless they are one of the ``null_tokens``. Of a
+    store's table only the finished loads are read. ``in_order`` gives rows without an ``id`` the
+    column :data:`ARRIVAL`, for :func:`arrival_order`.
     """
     location = files.first_existing(spark, locations)
-    if files.holds_parquet(spark, location):
-        return canonical_columns(spark.read.parquet(location))
-    header = dict.fromkeys(csv_header(spark, location), "string")
-    sales = canonical_columns(read_csv(spark, location, header))
-    return sales.selectExpr(*map(_in_declared_type, sales.columns))
+    if is_parquet := files.holds_parquet(spark, location):
+        rows = spark.read.parquet(*_finished_folders(spark, location))
+    else:
+        rows = read_csv(spark, location, dict.fromkeys(csv_header(spark, location), "string"))
+    if in_order and "id" not in rows.columns:
+        file_order = ["_metadata.file_path", "_metadata.file_block_start"]
+        rows = rows.withColumn(ARRIVAL, F.struct(*file_order, F.monotonically_increasing_id()))
+    sales = canonical_columns(rows)
+    if is_parquet:
+        return sales
+    return sales.selectExpr(*(_in_declared_type(name, null_tokens) for name in sales.columns))
+
+
+def arrival_order(sales: DataFrame) -> Column:
+    """What rises with the order of arrival: the id, or else the place in the files."""
+    known = [name for name in ("id", ARRIVAL) if name in sales.columns]
+    return F.col(known[0]) if known else F.monotonically_increasing_id()
+
+
+def _finished_folders(spark: SparkSession, location: str) -> list[str]:
+    if (owner := owning_store(spark, location)) is None:
+        return [location]
+    store, name = owner
+    if folders := store.snapshot().folders(Table(name, "", {})):
+        return folders
+    raise InputError(f"no finished load has written {location}")
 
 
-def _in_declared_type(name: str) -> str:
+def _in_declared_type(name: str, null_tokens: Sequence[str]) -> str:
     data_type = DECLARED_TYPES.get(name, "string")
+    if name == ARRIVAL:
+        return name
     if data_type == "string":
-        return quoted(name)
+        return f"{typed(quoted(name), data_type, null_tokens)} AS {quoted(name)}"
     # pandas writes a column of whole numbers as 4.0 as soon as one of them is missing.
     text = f"regexp_replace({name}, '[.]0$', '')" if data_type.endswith("int") else name
     return f"{typed(text, data_type)} AS {name}"

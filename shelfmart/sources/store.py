@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from bisect import bisect
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
@@ -23,23 +24,25 @@ from shelfmart.operators.combine import stack
 from shelfmart.operators.conform import conform_to_table
 from shelfmart.schemas import Table, ddl, literal_rows
 from shelfmart.sources import files
+from shelfmart.sources.catalog_tables import LOAD_COLUMN, show_loads
 from shelfmart.sources.tables import table_path
 
-LOAD_COLUMN = {"load": "string"}
-
 
 @dataclass
 class Contents:
     """The list that a load publishes.
 
-    ``loads`` has the ids of each table's folders. The tables in ``replaced`` no longer include
-    their rows from ``history``. ``notes`` is for small facts that must change with the tables.
+    ``loads`` has the ids of each table's folders, and ``added`` those that brought new rows in this
+    load. The tables in ``replaced`` no longer include their rows from ``history``. ``published``
+    has the table behind each catalog name. ``notes`` has small facts that change with the tables.
     """
 
     history: str | None
     number: int = 0
     loads: dict[str, list[str]] = field(default_factory=dict)
+    added: dict[str, list[str]] = field(default_factory=dict)
     replaced: list[str] = field(default_factory=list)
+    published: dict[str, str] = field(default_factory=dict)
     notes: dict[str, Any] = field(default_factory=dict)
 
 
@@ -100,22 +103,35 @@ class Load(Snapshot):
     def __init__(self, before: Snapshot, started_at: dt.datetime) -> None:
         super().__init__(before.spark, before.root, before.contents)
         self.contents.number += 1
+        self.contents.added = {}
         self.started_at = started_at
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add rows in the table's types and with its defaults, and return them as written."""
-        load_id = f"{self.contents.number:08d}-{uuid.uuid4().hex[:12]}"
-        folder = f"{self.home(table)}/load={load_id}"
-        conformed = conform_to_table(rows, table, self.started_at)
-        conformed.write.parquet(folder, partitionBy=list(table.partition_by) or None)
+        load_id = self._write(table, rows)
         self.contents.loads.setdefault(table.name, []).append(load_id)
-        return self._read_folders(table, [folder])
+        self.contents.added.setdefault(table.name, []).append(load_id)
+        return self._read_folders(table, [f"{self.home(table)}/load={load_id}"])
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Make the rows, which may derive from the table itself, its whole content."""
         self.clear(table)
         return self.append(table, rows)
 
+    def replace_partitions(self, table: Table, rows: DataFrame) -> None:
+        """Replace just the partitions that the rows are in, in a table only ever written so."""
+        load_id = self._write(table, rows)
+        names = set(files.partition_names(self.spark, f"{self.home(table)}/load={load_id}"))
+        ids = self.contents.loads.setdefault(table.name, [])
+        ids[:] = [old for old in ids if old.partition("/")[2] not in names]
+        ids += [f"{load_id}/{name}" for name in sorted(names)]
+
+    def rewrite(self, table: Table) -> None:
+        """Write the table's rows again, into one folder of well-sized files."""
+        load_id = self._write(table, self.read(table).hint("rebalance", *table.partition_by))
+        self.clear(table)
+        self.contents.loads[table.name].append(load_id)
+
     def clear(self, *tables: Table) -> None:
         """Make the tables empty."""
         for table in tables:
@@ -123,6 +139,15 @@ class Load(Snapshot):
             if table.name not in self.contents.replaced:
                 self.contents.replaced.append(table.name)
 
+    def _write(self, table: Table, rows: DataFrame) -> str:
+        load_id = f"{self.contents.number:08d}-{uuid.uuid4().hex[:12]}"
+        conformed = conform_to_table(rows, table, self.started_at)
+        if table.sort_by:
+            conformed = conformed.sortWithinPartitions(*table.partition_by, *table.sort_by)
+        folder = f"{self.home(table)}/load={load_id}"
+        conformed.write.parquet(folder, partitionBy=list(table.partition_by) or None)
+        return load_id
+
 
 class Store:
     """A folder of tables with one writer at a time.
@@ -134,12 +159,13 @@ class Store:
     def __init__(self, spark: SparkSession, root: str, history: str | None = None) -> None:
         self.spark = spark
         self.root = files.absolute(spark, str(root))
+        self.log = f"{self.root}/_loads"
         self._history = None if history is None else files.absolute(spark, str(history))
 
     def snapshot(self) -> Snapshot:
         """The tables as the last finished load left them."""
-        if newest := next(files.matching(self.spark, f"{self.root}/_loads/*.json"), None):
-            contents = Contents(**files.read_json(self.spark, newest))
+        if newest := self._finished_loads():
+            contents = Contents(**files.read_json(self.spark, self._list_of(newest)))
         else:
             contents = Contents(self._history)
         if contents.history and not files.exists(self.spark, contents.history):
@@ -155,8 +181,9 @@ class Store:
         """Change tables and notes; all changes take effect if the block ends without an error."""
         load = Load(self.snapshot(), started_at or utc_now())
         yield load
-        location = f"{self.root}/_loads/{load.contents.number:08d}.json"
-        files.publish_json(self.spark, location, asdict(load.contents))
+        files.publish_json(self.spark, self._list_of(load.contents.number), asdict(load.contents))
+        for name, table in load.contents.published.items():
+            show_loads(self.spark, name, f"{self.root}/{table}", load.contents.loads.get(table, []))
 
     def compact(self, *tables: Table) -> Snapshot:
         """Bring each of the tables into one folder of its own, unless it is there already."""
@@ -168,14 +195,40 @@ class Store:
             return current
         with self.load() as load:
             for table in scattered:
-                load.replace(table, load.read(table))
+                load.rewrite(table)
         return load
 
     def unused_folders(self) -> list[str]:
         """The folders of replaced and unfinished loads. Ask only while no load is running."""
         in_use = {load_id for ids in self.snapshot().contents.loads.values() for load_id in ids}
-        folders = files.matching(self.spark, f"{self.root}/*/load=*")
-        return sorted(folder for folder in folders if folder.rpartition("=")[2] not in in_use)
+        in_part = {load_id.partition("/")[0] for load_id in in_use} - in_use
+        unused = []
+        for folder in files.matching(self.spark, f"{self.root}/*/load=*"):
+            split = folder.rpartition("/load=")[2] in in_part
+            parts = files.matching(self.spark, f"{folder}/*=*") if split else [folder]
+            unused += (part for part in parts if part.rpartition("/load=")[2] not in in_use)
+        return sorted(unused)
+
+    def _list_of(self, number: int) -> str:
+        return f"{self.log}/{number:08d}.json"
+
+    def _finished_loads(self) -> int:
+        """Loads are numbered without gaps, so the last is found without listing them all."""
+
+        def is_missing(number: int) -> bool:
+            return not files.exists(self.spark, self._list_of(number))
+
+        beyond = 1
+        while not is_missing(beyond):
+            beyond *= 2
+        return bisect(range(beyond), False, lo=beyond // 2 + 1, key=is_missing) - 1
+
+
+def owning_store(spark: SparkSession, location: str) -> tuple[Store, str] | None:
+    """The store and the table's name, if the location is the folder of a store's table."""
+    root, _, name = files.absolute(spark, location).rpartition("/")
+    has_loads = files.count_matching(spark, f"{location}/load={'[0-9]' * 8}-*")
+    return (Store(spark, root), name) if has_loads else None
 
 
 def open_tables(spark: SparkSession, location: str) -> Snapshot:

@@ -82,11 +82,12 @@ FACTS = schemas.FACT_SALES.extended(
         "purchase_year": "int",
     },
     partition_by=("purchase_year",),
+    sort_by=("purchase_date",),
     derive=computed_fact_keys,
 )
 
 STAGED_SALES = schemas.STAGING.extended(
-    {"is_valid": "boolean", "file_name": "string", **schemas.OPTIONAL_BOOK_FIELDS}
+    {"is_valid": "boolean", "file_name": "string", **schemas.CATALOG_COLUMNS}
 )
 
 REJECTED_SALES = Table(

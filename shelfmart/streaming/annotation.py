@@ -15,7 +15,7 @@ from shelfmart.schemas import Table
 from shelfmart.sources.services import LookupService
 from shelfmart.sources.store import Load, Store
 from shelfmart.star_schema import ENRICHED_SALES
-from shelfmart.streaming.runner import CATCH_UP, Schedule, run_stream, staging_stream
+from shelfmart.streaming.runner import CATCH_UP, Schedule, run_stream, staging_feed
 
 SALE_SCORES = Table(
     "sale_scores",
@@ -36,12 +36,13 @@ def enrich_arriving_sales(
     What one micro-batch looks up is saved to the cache, where later ones find it.
     """
 
-    def enrich(load: Load, sales: DataFrame) -> None:
+    def enrich(load: Load, staged: DataFrame) -> None:
+        sales = typed_sales(staged)
         cache.top_up(sales, volumes)
         load.append(ENRICHED_SALES, attach_volumes(sales, cache.entries().drop("description")))
 
-    stream = typed_sales(staging_stream(output.spark, staging, schedule))
-    run_stream("enrich_sales", stream, output, enrich, schedule)
+    feed = staging_feed(output.spark, staging, schedule)
+    run_stream("enrich_sales", feed, output, enrich, schedule)
     return output.read(ENRICHED_SALES)
 
 
@@ -56,8 +57,8 @@ def score_arriving_sales(
     classifier = ProfitClassifier.load(output.spark, model)
 
     def score(load: Load, staged: DataFrame) -> None:
-        load.append(SALE_SCORES, score_staged(classifier, staged, calendar))
+        load.append(SALE_SCORES, score_staged(classifier, staged.where(is_unprocessed()), calendar))
 
-    stream = staging_stream(output.spark, staging, schedule).where(is_unprocessed())
-    run_stream("score_sales", stream, output, score, schedule)
+    feed = staging_feed(output.spark, staging, schedule)
+    run_stream("score_sales", feed, output, score, schedule)
     return output.read(SALE_SCORES)

@@ -1,7 +1,7 @@
 """Keep each customer's lifetime figures current while sales arrive.
 
-A micro-batch touches few of the customers, so it only appends its own totals per customer. These
-changes are merged into the customer table every so many batches and at the end of a run.
+The customer table is split into buckets by a hash of the code. Every micro-batch is upserted at
+once, by rewriting just the buckets that its customers are in.
 """
 
 from __future__ import annotations
@@ -9,23 +9,25 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from shelfmart.functions.dates import Calendar
 from shelfmart.operators.constraints import is_unprocessed, valid_sales
 from shelfmart.operators.lifetime import lifetime_figures, merge_lifetimes, with_lifetime
+from shelfmart.operators.partitions import shuffle_partitions
 from shelfmart.plans.loading import calendar_of
 from shelfmart.schemas import DIM_CUSTOMER, FACT_SALES, Table
+from shelfmart.scratch import materialize
 from shelfmart.sources.store import Load, Snapshot, Store
 from shelfmart.star_schema import LIFETIME_COLUMNS
-from shelfmart.streaming.runner import CATCH_UP, Schedule, run_stream, staging_stream
-
-BATCHES_PER_MERGE = 20
+from shelfmart.streaming.runner import CATCH_UP, Schedule, run_stream, staging_feed
 
 LIFETIMES = Table(
     "customer_lifetime",
     "Lifetime figures, one row per customer code",
-    {"customer_code": "string", **LIFETIME_COLUMNS},
+    {"customer_code": "string", **LIFETIME_COLUMNS, "bucket": "int"},
+    partition_by=("bucket",),
 )
-CHANGES = Table("customer_changes", "Totals of batches not merged yet", LIFETIMES.columns)
 
 
 def track_customer_lifetimes(
@@ -33,37 +35,36 @@ def track_customer_lifetimes(
     history: Snapshot,
     reports: Store,
     schedule: Schedule = CATCH_UP,
-    batches_per_merge: int = BATCHES_PER_MERGE,
+    buckets: int | None = None,
 ) -> DataFrame:
     """Upsert valid unprocessed sales into ``customer_lifetime`` and return that table.
 
-    The first run starts from the customers and facts of the warehouse ``history``.
+    The first run starts from the customers and facts of the warehouse ``history``, and fixes the
+    number of ``buckets``, by default one per shuffle partition.
     """
-    if not reports.snapshot().has(LIFETIMES):
+    if "lifetime_buckets" not in reports.snapshot().notes:
         with reports.load() as load:
+            load.notes["lifetime_buckets"] = buckets or shuffle_partitions(reports.spark)
             stored = with_lifetime(history.require(DIM_CUSTOMER), history.require(FACT_SALES))
-            load.replace(LIFETIMES, merge_lifetimes(stored, "customer_code"))
-    arriving = staging_stream(reports.spark, staging, schedule).where(is_unprocessed())
-    stream = valid_sales(arriving, calendar_of(history))
-    apply_batch = partial(_add_changes, batches_per_merge)
-    run_stream("customer_lifetime", stream, reports, apply_batch, schedule)
-    if reports.snapshot().has(CHANGES):
-        with reports.load() as load:
-            _merge_changes(load)
-    return reports.read(LIFETIMES)
+            _write_buckets(load, stored)
+    feed = staging_feed(reports.spark, staging, schedule)
+    run_stream("customer_lifetime", feed, reports, partial(_upsert, calendar_of(history)), schedule)
+    return reports.read(LIFETIMES).drop("bucket")
 
 
-def current_lifetimes(tables: Snapshot) -> DataFrame:
-    """One row per customer with every batch so far, also between two merges."""
-    return merge_lifetimes(tables.read(LIFETIMES).union(tables.read(CHANGES)), "customer_code")
+def _upsert(calendar: Calendar, load: Load, staged: DataFrame) -> None:
+    sales = valid_sales(staged.where(is_unprocessed()), calendar)
+    changes = materialize(_with_bucket(load, lifetime_figures(sales, "customer_code")), "changes")
+    touched = [bucket for (bucket,) in changes.select("bucket").distinct().collect()]
+    stored = load.read(LIFETIMES).where(F.col("bucket").isin(touched))
+    _write_buckets(load, stored.unionByName(changes))
 
 
-def _add_changes(batches_per_merge: int, load: Load, sales: DataFrame) -> None:
-    load.append(CHANGES, lifetime_figures(sales, "customer_code"))
-    if len(load.folders(CHANGES)) >= batches_per_merge:
-        _merge_changes(load)
+def _write_buckets(load: Load, figures: DataFrame) -> None:
+    merged = _with_bucket(load, merge_lifetimes(figures, "customer_code"))
+    load.replace_partitions(LIFETIMES, merged.hint("rebalance", "bucket"))
 
 
-def _merge_changes(load: Load) -> None:
-    load.replace(LIFETIMES, current_lifetimes(load))
-    load.clear(CHANGES)
+def _with_bucket(load: Load, customers: DataFrame) -> DataFrame:
+    bucket = F.pmod(F.xxhash64("customer_code"), load.notes["lifetime_buckets"])
+    return customers.withColumn("bucket", bucket)

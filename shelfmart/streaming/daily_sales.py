@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from shelfmart.functions.dates import DEFAULT_CALENDAR, Calendar
 from shelfmart.operators.constraints import valid_sales
-from shelfmart.operators.reports import sales_totals
+from shelfmart.operators.reports import rolled_up_totals, sales_totals
 from shelfmart.schemas import MONEY_TOTAL, Table
 from shelfmart.sources.store import Load, Store
-from shelfmart.streaming.runner import CATCH_UP, Schedule, run_stream, staging_stream
+from shelfmart.streaming.runner import CATCH_UP, Schedule, run_stream, staging_feed
 
 DAILY_SALES = Table(
     "daily_sales",
@@ -33,13 +33,14 @@ def track_daily_sales(
     """Keep one current row per day in ``daily_sales`` and return that table.
 
     A sale may arrive years late and still counts on its day, so there is no watermark. None is
-    needed: valid sales lie in the calendar, which bounds the state at one row per day.
+    needed: valid sales lie in the calendar, which bounds the report at one row per day.
     """
-    sales = valid_sales(staging_stream(reports.spark, staging, schedule), calendar)
-    days = sales.groupBy(F.col("purchase_date").alias("full_date")).agg(*sales_totals())
-    run_stream("daily_sales", days, reports, _replace_report, schedule, output_mode="complete")
-    return reports.read(DAILY_SALES)
 
+    def add_batch(load: Load, staged: DataFrame) -> None:
+        days = valid_sales(staged, calendar).groupBy(F.col("purchase_date").alias("full_date"))
+        both = load.read(DAILY_SALES).unionByName(days.agg(*sales_totals()))
+        load.replace(DAILY_SALES, both.groupBy("full_date").agg(*rolled_up_totals()))
 
-def _replace_report(load: Load, days: DataFrame) -> None:
-    load.replace(DAILY_SALES, days)
+    feed = staging_feed(reports.spark, staging, schedule)
+    run_stream("daily_sales", feed, reports, add_batch, schedule)
+    return reports.read(DAILY_SALES)

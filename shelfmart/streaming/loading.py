@@ -2,25 +2,38 @@
 
 from __future__ import annotations
 
+from shelfmart.operators.deliveries import parse_deliveries, quarantined_records
 from shelfmart.plans.loading import stage_deliveries
 from shelfmart.plans.warehouse import add_unprocessed
+from shelfmart.sources import files
+from shelfmart.sources.deliveries import read_named_files
 from shelfmart.sources.store import Store
-from shelfmart.streaming.runner import (
-    CATCH_UP,
-    Schedule,
-    delivery_stream,
-    run_stream,
-    staging_stream,
-)
+from shelfmart.star_schema import REJECTED_RECORDS
+from shelfmart.streaming.runner import CATCH_UP, Schedule, delivery_feed, run_stream, staging_feed
 
 
 def stage_arriving_files(deliveries: str, warehouse: Store, schedule: Schedule = CATCH_UP) -> None:
-    """Stage each delivered CSV file once; skipped files and malformed records are quarantined."""
-    stream = delivery_stream(warehouse.spark, deliveries, schedule)
-    run_stream("stage_files", stream, warehouse, stage_deliveries, schedule)
+    """Stage each delivered CSV file once; skipped files and malformed records are quarantined.
+
+    A stream is not shown files that are empty or hidden. They are quarantined when the job starts.
+    """
+    feed = delivery_feed(warehouse.spark, deliveries, schedule)
+    if not files.holds_parquet(warehouse.spark, deliveries):
+        _quarantine_unlisted(deliveries, warehouse)
+    run_stream("stage_files", feed, warehouse, stage_deliveries, schedule)
 
 
 def load_arriving_sales(staging: str, warehouse: Store, schedule: Schedule = CATCH_UP) -> None:
     """Load each unprocessed staged sale once, however late, adding unseen dimension members."""
-    stream = staging_stream(warehouse.spark, staging, schedule)
-    run_stream("load_sales", stream, warehouse, add_unprocessed, schedule)
+    feed = staging_feed(warehouse.spark, staging, schedule)
+    run_stream("load_sales", feed, warehouse, add_unprocessed, schedule)
+
+
+def _quarantine_unlisted(deliveries: str, warehouse: Store) -> None:
+    listed = files.walk(warehouse.spark, deliveries)
+    names = [name for name, size in listed if not size or files.is_hidden(name)]
+    records = parse_deliveries(read_named_files(warehouse.spark, deliveries, names))
+    new = quarantined_records(records).join(warehouse.read(REJECTED_RECORDS), "file_name", "anti")
+    if not new.isEmpty():
+        with warehouse.load() as load:
+            load.append(REJECTED_RECORDS, new)

@@ -1,8 +1,8 @@
 """Count nulls, rejects and duplicates per arrival day while sales arrive.
 
 A copy may arrive out of order at any time, so spotting duplicates needs every distinct sale of a
-day for good. That is too much for a state store. The sales are kept in a table instead, of which
-a micro-batch reads only its own days.
+day for good. That is too much for a state store. The sales are kept in a table with a folder per
+day instead. A micro-batch opens only its own days and shuffles only the sales that it has too.
 """
 
 from __future__ import annotations
@@ -14,9 +14,11 @@ from pyspark.sql import functions as F
 
 from shelfmart.functions.dates import DEFAULT_CALENDAR, Calendar
 from shelfmart.operators.constraints import is_valid_sale
+from shelfmart.operators.joins import Lookup, narrowed_to
 from shelfmart.schemas import SALE_FIELDS, Table
+from shelfmart.scratch import materialize
 from shelfmart.sources.store import Load, Store
-from shelfmart.streaming.runner import CATCH_UP, Schedule, run_stream, staging_stream
+from shelfmart.streaming.runner import CATCH_UP, Schedule, run_stream, staging_feed
 
 _SALE_OF_DAY = {"arrival_date": "date", **SALE_FIELDS}
 _COUNTS = ("total_rows", "rows_with_nulls", "rejected_rows", "duplicate_rows")
@@ -28,8 +30,9 @@ DAILY_QUALITY = Table(
 )
 ARRIVALS = Table(
     "arrivals",
-    "Each micro-batch's distinct sales per day, and whether the day had not seen them before",
-    {**_SALE_OF_DAY, "copies": "bigint", "is_first": "boolean"},
+    "The distinct sales of each arrival day",
+    _SALE_OF_DAY,
+    partition_by=("arrival_date",),
 )
 
 
@@ -40,15 +43,15 @@ def monitor_quality(
     calendar: Calendar = DEFAULT_CALENDAR,
 ) -> DataFrame:
     """Keep one current row per arrival day in ``daily_quality`` and return that table."""
-    stream = staging_stream(reports.spark, staging, schedule)
-    dated = stream.withColumn("arrival_date", F.col("created_at").cast("date"))
-    count_batch = partial(_count_batch, calendar)
-    run_stream("daily_quality", dated.select(*_SALE_OF_DAY), reports, count_batch, schedule)
+    feed = staging_feed(reports.spark, staging, schedule)
+    run_stream("daily_quality", feed, reports, partial(_count_batch, calendar), schedule)
     return reports.read(DAILY_QUALITY)
 
 
-def _count_batch(calendar: Calendar, load: Load, batch: DataFrame) -> None:
-    arrivals = load.append(ARRIVALS, _flag_first_arrivals(load, batch))
+def _count_batch(calendar: Calendar, load: Load, staged: DataFrame) -> None:
+    batch = staged.select(F.col("created_at").cast("date").alias("arrival_date"), *SALE_FIELDS)
+    arrivals = materialize(_flag_first_arrivals(load, batch), "arrivals")
+    load.append(ARRIVALS, arrivals.where("is_first").hint("rebalance", "arrival_date"))
 
     def rows_where(condition: Column) -> Column:
         return F.when(condition, F.col("copies")).otherwise(0)
@@ -69,12 +72,14 @@ def _flag_first_arrivals(load: Load, batch: DataFrame) -> DataFrame:
     """Group the batch together with the earlier sales of its days, which count no copies."""
     rows = batch.withColumn("copies", F.lit(1))
     if load.has(ARRIVALS):
-        earlier = load.read(ARRIVALS).where(_on_days_of(batch) & F.col("is_first"))
+        sale = F.xxhash64(*_SALE_OF_DAY)
+        of_days = load.read(ARRIVALS).where(_on_days_of(batch)).withColumn("sale", sale)
+        earlier = narrowed_to(batch.withColumn("sale", sale), Lookup(of_days, ["sale"])).table
         rows = rows.unionByName(earlier.select(*_SALE_OF_DAY, F.lit(0).alias("copies")))
     sales = rows.groupBy(*_SALE_OF_DAY).agg(
         F.sum("copies").alias("copies"), (F.min("copies") > 0).alias("is_first")
     )
-    return sales.where(F.col("copies") > 0).sortWithinPartitions("arrival_date")
+    return sales.where(F.col("copies") > 0)
 
 
 def _on_days_of(batch: DataFrame) -> Column:

@@ -4,15 +4,18 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from shelfmart.schemas import STAGING, ddl
+from shelfmart.operators.deliveries import archived_records
+from shelfmart.schemas import SALE_FILES, STAGING, ddl, literal_rows
 from shelfmart.scratch import scratch_scope
 from shelfmart.sources import files
-from shelfmart.sources.deliveries import scan_deliveries
-from shelfmart.sources.store import Load, Store
+from shelfmart.sources.deliveries import name_below, read_named_files
+from shelfmart.sources.store import Load, Store, owning_store
 
 
 @dataclass(frozen=True)
@@ -20,7 +23,7 @@ class Schedule:
     """How a stream is cut into micro-batches.
 
     Without ``interval`` a job takes all that has arrived and ends. With one, such as
-    ``"5 minutes"``, it keeps running.
+    ``"5 minutes"``, it keeps running. In a table of a store, a whole load counts as one file.
     """
 
     files_per_batch: int = 1_000
@@ -30,25 +33,57 @@ class Schedule:
 CATCH_UP = Schedule()
 
 
-def staging_stream(spark: SparkSession, location: str, schedule: Schedule) -> DataFrame:
-    """The staged rows of the Parquet files at the location, under the declared schema."""
-    reader = _reader(spark, schedule).schema(ddl(STAGING.columns))
-    return reader.parquet(_watched_path(spark, location))
+class Feed(NamedTuple):
+    """A stream, and what turns one of its micro-batches into the rows that have arrived."""
 
+    stream: DataFrame
+    rows_of: Callable[[DataFrame], DataFrame] = lambda batch: batch
 
-def delivery_stream(spark: SparkSession, location: str, schedule: Schedule) -> DataFrame:
-    """The delivered CSV files at the location, a folder of them or a Parquet archive."""
-    path, archived = _watched_path(spark, location), files.holds_parquet(spark, location)
-    return scan_deliveries(_reader(spark, schedule), path, archived)
+
+def staging_feed(spark: SparkSession, location: str, schedule: Schedule) -> Feed:
+    """The staged rows of the Parquet files at the location, under the declared schema.
+
+    If the location is a table of a store, the feed follows that store's finished loads. It then
+    sees neither the files of a load that stopped nor those that compaction wrote.
+    """
+    columns, owner = ddl(STAGING.columns), owning_store(spark, location)
+    if owner is None:
+        rows = _reader(spark, schedule).schema(columns).parquet(_watched_path(spark, location))
+        return Feed(rows.select(*STAGING.columns))
+    store, table = owner
+
+    def added_rows(loads: DataFrame) -> DataFrame:
+        added = loads.select(F.explode(F.col("added")[table])).collect()
+        folders = [f"{store.root}/{table}/load={load_id}" for (load_id,) in added]
+        if not folders:
+            return literal_rows(spark, [], STAGING.columns)
+        return spark.read.schema(columns).parquet(*folders)
+
+    reader = _reader(spark, schedule).schema("added map<string, array<string>>")
+    return Feed(reader.json(store.log, multiLine=True, pathGlobFilter="*.json"), added_rows)
+
+
+def delivery_feed(spark: SparkSession, location: str, schedule: Schedule) -> Feed:
+    """The text records of the CSV files at the location, a folder of them or a Parquet archive."""
+    path, reader = _watched_path(spark, location), _reader(spark, schedule)
+    if files.holds_parquet(spark, location):
+        return Feed(reader.schema(ddl(SALE_FILES.columns)).parquet(path), archived_records)
+
+    def records(names: DataFrame) -> DataFrame:
+        return read_named_files(spark, location, [name for (name,) in names.collect()])
+
+    listing = reader.options(recursiveFileLookup=True, ignoreMissingFiles=True).load(
+        path, "binaryFile", "path string, modificationTime timestamp, length long, content binary"
+    )
+    return Feed(listing.select(name_below(spark, files.folder_of(spark, location))), records)
 
 
 def run_stream(
     name: str,
-    stream: DataFrame,
+    feed: Feed,
     store: Store,
     apply_batch: Callable[[Load, DataFrame], object],
     schedule: Schedule,
-    output_mode: str = "append",
 ) -> None:
     """Run the stream, making each micro-batch one load of the store.
 
@@ -59,17 +94,18 @@ def run_stream(
 
     def apply_once(batch: DataFrame, batch_id: int) -> None:
         if batch_id <= store.snapshot().notes.get("last_batches", {}).get(name, -1):
-            # Spark commits the state of an aggregation only for a batch that was read to its end.
-            batch.write.format("noop").mode("append").save()
             return
-        with scratch_scope(store.spark), store.load() as load:
-            apply_batch(load, batch)
-            load.notes.setdefault("last_batches", {})[name] = batch_id
+        with scratch_scope(store.spark):
+            rows = feed.rows_of(batch)
+            # A job that follows its own store would otherwise wake itself up for ever.
+            if not rows.isEmpty():
+                with store.load() as load:
+                    apply_batch(load, rows)
+                    load.notes.setdefault("last_batches", {})[name] = batch_id
 
     trigger = {"processingTime": schedule.interval} if schedule.interval else {"availableNow": True}
     query = (
-        stream.writeStream.foreachBatch(apply_once)
-        .outputMode(output_mode)
+        feed.stream.writeStream.foreachBatch(apply_once)
         .option("checkpointLocation", f"{store.root}/_checkpoints/{name}")
         .trigger(**trigger)
         .start()
@@ -81,7 +117,9 @@ def run_stream(
 
 
 def _reader(spark: SparkSession, schedule: Schedule) -> DataStreamReader:
-    return spark.readStream.option("maxFilesPerTrigger", schedule.files_per_batch)
+    """By default Spark ignores a file that arrives with a time stamp more than a week old."""
+    options = {"maxFilesPerTrigger": schedule.files_per_batch, "maxFileAge": "36500d"}
+    return spark.readStream.options(**options)
 
 
 def _watched_path(spark: SparkSession, location: str) -> str:

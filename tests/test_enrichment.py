@@ -4,15 +4,21 @@ from __future__ import annotations
 
 import json
 import logging
+from dataclasses import replace
 from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
 from shelfmart.errors import InputError
-from shelfmart.operators.catalog import catalog_requests, enrich_from_catalog, fill_catalog_defaults
+from shelfmart.operators.catalog import (
+    catalog_requests,
+    enrich_from_catalog,
+    fill_catalog_defaults,
+    parse_catalog_replies,
+)
 from shelfmart.operators.sampling import sample_keys
-from shelfmart.operators.volumes import coverage, look_up_volumes
+from shelfmart.operators.volumes import coverage, look_up_volumes, parse_volume_replies
 from shelfmart.plans import enrichment
 from shelfmart.plans.volume_cache import VolumeCache
 from shelfmart.queries.catalog import CATALOG_ENRICHMENT_SQL, trial_enrichment_summary
@@ -23,7 +29,9 @@ from shelfmart.schemas import (
     SALE_FIELDS,
     STAGING,
     VOLUME_COLUMNS,
+    literal_rows,
 )
+from shelfmart.sources.client import Reply
 from shelfmart.sources.csv_datasets import csv_header
 from shelfmart.sources.sales import read_sales
 from shelfmart.sources.tables import read_table
@@ -197,3 +205,66 @@ def test_coverage_percentages_go_half_to_even(spark):
         "'' AS google_description",
     )
     assert tuples(coverage(enriched)) == [(2000, 5, Decimal("0.2"), 7, Decimal("0.4"), 0)]
+
+
+# Made-up bodies, most of them damaged on purpose.
+OUTCOMES = {
+    '{"docs":[{"title":"T"}]},"x":1': "failed",
+    '{},"totalItems":3': "failed",
+    '{},{"_end":1}]': "failed",
+    "{},{}": "failed",
+    "{}{}": "failed",
+    "{}]": "failed",
+    '{"docs":[': "failed",
+    '{"docs":NaN}': "failed",
+    "[{}]": "failed",
+    "": "failed",
+    ' {"docs":5,"items":{},"_end":[]}\n': "not_found",
+    '{"docs":[{"title":"T"},5],"items":[{"volumeInfo":{}},"x"]}': "found",
+}
+
+
+@pytest.mark.parametrize("parse", [parse_catalog_replies, parse_volume_replies])
+def test_a_body_must_be_one_whole_object_and_later_matches_do_not_matter(spark, parse):
+    columns = {"sent": "string", "http_status": "int", "body": "string"}
+    responses = literal_rows(spark, [(body, 200, body) for body in OUTCOMES], columns)
+    assert dict(tuples(parse(responses), "sent", "outcome")) == OUTCOMES
+    assert all(Reply(200, body).answered == (OUTCOMES[body] != "failed") for body in OUTCOMES)
+
+
+def test_the_first_row_of_a_csv_file_guides_the_search(spark, tmp_path):
+    source, output = tmp_path / "sales.csv", str(tmp_path / "enriched")
+    source.write_text(f"{HEADER},api_isbn\n{RECORD},999\n{RECORD},0\n")
+    volumes = volume_service(spark, ("isbn:999", 200, volume_body()))
+    cache = VolumeCache(spark, str(tmp_path / "cache"))
+    enrichment.enrich_with_volumes(spark, [str(source)], output, cache, volumes)
+    assert volumes.asked == ["isbn:999"]
+
+
+def test_coverage_shows_the_first_rows_of_the_first_file_however_small(spark, tmp_path, caplog):
+    caplog.set_level(logging.INFO, "shelfmart")
+    for name, numbers in {"part-0.csv": range(2), "part-1.csv": range(2, 400)}.items():
+        lines = "".join(f"T{number},4,100,x\n" for number in numbers)
+        header = "title,google_rating,google_page_count,google_description\n"
+        (tmp_path / name).write_text(header + lines)
+    enrichment.report_coverage(read_sales(spark, str(tmp_path), in_order=True))
+    assert caplog.messages == [f"title 'T{number}', rating 4.0, 100 pages" for number in range(3)]
+
+
+def test_a_stopped_catalog_run_repeats_no_saved_request(spark, tmp_path, monkeypatch):
+    titles, sent = list("ABCDEFGH"), []
+    catalog = catalog_service(spark, *((title, 200, catalog_body()) for title in titles))
+    catalog.policy = replace(catalog.policy, requests_per_second=5.0, save_every=3)
+    catalog.journal, ask = str(tmp_path), catalog._ask
+
+    def ask_or_stop(portion):
+        sent.append(values(portion, "request"))
+        if len(sent) == 2:
+            raise ConnectionError("the service is down")
+        return ask(portion)
+
+    monkeypatch.setattr(catalog, "_ask", ask_or_stop)
+    with pytest.raises(ConnectionError):
+        enrich_from_catalog(sales_of(spark, *titles), catalog)
+    assert values(enrich_from_catalog(sales_of(spark, *titles), catalog), "api_found") == [True] * 8
+    assert sorted(sum(sent[2:], sent[0])) == titles

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import csv
 import datetime as dt
+import gzip
 import io
 import json
 import random
@@ -18,6 +19,7 @@ from shelfmart.operators import deliveries
 from shelfmart.operators.conform import conform_sales
 from shelfmart.plans.screening import ingest_files
 from shelfmart.schemas import SALE_FIELDS, SALE_FILES, VOLUME_CACHE, literal_rows
+from shelfmart.sources import cache_files
 from shelfmart.sources.cache_files import read_cache_files, write_cache_files
 from shelfmart.sources.csv_datasets import read_csv, write_csv
 from shelfmart.sources.deliveries import read_deliveries
@@ -34,7 +36,7 @@ def odd_texts(count: int) -> list[str]:
 
 def parse(spark, text):
     archive = frame(spark, SALE_FILES, [{"file_name": "till.csv", "file_text": text}])
-    return deliveries.parse_deliveries(archive)
+    return deliveries.parse_deliveries(deliveries.archived_records(archive))
 
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
@@ -69,8 +71,10 @@ def test_a_folder_of_files_gives_what_their_archive_gives(spark, tmp_path, awkwa
     folder = ingest_files(spark, inputs, str(tmp_path / "_quarantine"))
     archive = ingest_files(spark, [f"{awkward_tables}/sale_files.parquet"], str(tmp_path / "_more"))
     assert tuples(folder.accepted) == tuples(archive.accepted)
+    assert tuples(folder.rejected) == tuples(archive.rejected)
     assert tuples(folder.rejected, "file_name", "record_number", "problem") == [
         ("blank.csv", 0, "missing_fields"),
+        ("empty.csv", 0, "missing_fields"),
         ("ragged.csv", 1, "wrong_field_count"),
         ("ragged.csv", 3, "wrong_field_count"),
         ("ragged.csv", 4, "wrong_field_count"),
@@ -79,8 +83,56 @@ def test_a_folder_of_files_gives_what_their_archive_gives(spark, tmp_path, awkwa
 
 
 def test_file_names_survive_and_a_byte_order_mark_does_not(spark, tmp_path):
-    (tmp_path / "till 1+2 100%.csv").write_text(HEADER, encoding="utf-8-sig")
-    assert tuples(read_deliveries(spark, str(tmp_path))) == [("till 1+2 100%.csv", HEADER)]
+    folder, name = tmp_path / "in 1%", "till 1+2 100% [a]{b}.csv"
+    folder.mkdir()
+    (folder / name).write_text(f"{HEADER}\n{RECORD}", encoding="utf-8-sig")
+    audit = deliveries.audit_deliveries(read_deliveries(spark, str(folder)))
+    assert tuples(audit) == [(name, "", True, 1, 0, None)]
+
+
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_a_streamed_file_is_read_back_in_order(spark, tmp_path, line_end):
+    titles = [*odd_texts(300), '"long", ' * 200_000, 'The 5" Disk']
+    with (tmp_path / "till.csv").open("w", newline="") as file:
+        writer = csv.DictWriter(file, list(SALE_FIELDS), lineterminator=line_end)
+        writer.writeheader()
+        writer.writerows({"title": title, "ship_state": f"{title}."} for title in titles[:-1])
+        file.write(RECORD.replace("Dune Roads", titles[-1]).replace("MH", f"{titles[-1]}."))
+    parsed = deliveries.parse_deliveries(read_deliveries(spark, str(tmp_path)))
+    expected = [(number, title, f"{title}.") for number, title in enumerate(titles, start=1)]
+    assert tuples(parsed, "record_number", "title", "ship_state") == expected
+
+
+def test_every_file_below_a_folder_is_read_or_reported(spark, tmp_path):
+    (tmp_path / "sub").mkdir()
+    for name in ("a.csv", "a.csv.tmp", "B.CSV", "c.txt", "_d.csv", "sub/e.csv"):
+        (tmp_path / name).write_text(f"{HEADER}\n{RECORD}\n")
+    (tmp_path / "empty.csv").touch()
+    (tmp_path / "f.csv.gz").write_bytes(gzip.compress(f"{HEADER}\n{RECORD}\n".encode()))
+    audit = deliveries.audit_deliveries(read_deliveries(spark, str(tmp_path)))
+    assert tuples(audit, "file_name", "accepted", "records", "unread") == [
+        ("B.CSV", True, 1, None),
+        ("_d.csv", False, 0, "hidden_name"),
+        ("a.csv", True, 1, None),
+        ("a.csv.tmp", False, 0, "not_named_csv"),
+        ("c.txt", False, 0, "not_named_csv"),
+        ("empty.csv", False, 0, None),
+        ("f.csv.gz", True, 1, None),
+        ("sub/e.csv", True, 1, None),
+    ]
+
+
+def test_null_tokens_in_text_are_an_option(spark, tmp_path):
+    (tmp_path / "sales.csv").write_text("Title,Quantity\nNA,NA\nnan,2\n")
+    assert tuples(read_sales(spark, str(tmp_path))) == [("NA", None), ("nan", 2)]
+    assert values(read_sales(spark, str(tmp_path), null_tokens=["NA"]), "title") == [None, "nan"]
+
+
+def test_an_oversized_cache_file_is_refused_by_name(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(cache_files, "LARGEST_FILE", 5)
+    (tmp_path / "cache.json").write_text('{"A": null}')
+    with pytest.raises(InputError, match="cache.json has over 5 bytes"):
+        read_cache_files(spark, str(tmp_path))
 
 
 @pytest.mark.parametrize("read", [read_deliveries, read_sales])

@@ -14,6 +14,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from shelfmart.operators import order_statistics
+from shelfmart.operators import joins
 from shelfmart.operators.joins import (
     Lookup,
     fits_broadcast,
@@ -21,7 +22,7 @@ from shelfmart.operators.joins import (
     join_lookups,
     narrowed_to,
 )
-from shelfmart.operators.numbering import number_rows
+from shelfmart.operators.numbering import number_rows, sorted_slices
 from shelfmart.operators.order_statistics import median, medians
 from shelfmart.operators.sampling import (
     flag_sample,
@@ -31,6 +32,7 @@ from shelfmart.operators.sampling import (
     split_rows,
 )
 from shelfmart.schemas import literal_rows
+from shelfmart.sources.tables import write_table
 from tests.rows import tuples, values
 
 
@@ -87,6 +89,27 @@ def test_only_a_table_of_small_size_is_broadcast(spark, shuffling_spark):
     assert not fits_broadcast(lookup_table(shuffling_spark))
 
 
+def test_text_that_is_small_only_on_disk_is_not_broadcast(spark, tmp_path, capsys):
+    texts = spark.range(0, 2_000, numPartitions=1).selectExpr("id", "repeat('x', 60000) text")
+    table = write_table(texts, str(tmp_path / "descriptions"))
+    assert sum(path.stat().st_size for path in tmp_path.rglob("*.parquet")) < 1_000_000
+    join_lookups(spark.range(10**7), Lookup(table, ["id"])).explain()
+    assert "Broadcast" not in capsys.readouterr().out
+
+
+def test_hundreds_of_keys_can_be_hot_where_there_are_thousands_of_partitions(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", 2_000)
+    rows = session.range(200_000).selectExpr("if(id % 2 = 0, id % 2000, id) key")
+    (salts,) = joins._hot_key_salts(rows, [Lookup(rows, ["key"])])
+    assert {count: len(keys) for count, keys in salts.items()} == {32: 1_000}
+
+
+def test_numbering_rows_as_they_lie_keeps_all_their_partitions(spark):
+    sliced = sorted_slices(spark.range(0, 200, numPartitions=100), [])
+    assert len(sliced.inputFiles()) == 100
+
+
 def test_a_small_batch_cuts_a_large_table_down_before_the_join(spark):
     batch = literal_rows(spark, [(5,), (5,), (-1,), (None,)], {"key": "bigint"})
     large = Lookup(spark.range(3_000_000).selectExpr("id AS key", "2 * id AS value"), ["key"])

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import os
 from pathlib import Path
 
 import pytest
@@ -14,16 +16,17 @@ from shelfmart.queries import streams
 from shelfmart.queries.sql_parts import checked
 from shelfmart.schemas import MEASURES, STAGING
 from shelfmart.sources import files
+from shelfmart.sources.sales import read_sales
 from shelfmart.sources.store import Store, open_tables
 from shelfmart.star_schema import FACTS, REJECTED_RECORDS, STAGED_SALES
 from shelfmart.streaming.annotation import enrich_arriving_sales
-from shelfmart.streaming.customer_lifetime import track_customer_lifetimes
+from shelfmart.streaming.customer_lifetime import LIFETIMES, track_customer_lifetimes
 from shelfmart.streaming.daily_sales import track_daily_sales
 from shelfmart.streaming.loading import load_arriving_sales, stage_arriving_files
-from shelfmart.streaming.quality_monitor import monitor_quality
+from shelfmart.streaming.quality_monitor import ARRIVALS, monitor_quality
 from shelfmart.streaming.runner import Schedule
 from tests.awkward_tables import STAGED, VOLUMES
-from tests.rows import HEADER, RECORD, tuples, values, write_file
+from tests.rows import HEADER, RECORD, sale, tuples, values, write_file
 from tests.services import volume_service
 from tests.sql_comparison import assert_matches_sql
 
@@ -81,9 +84,7 @@ def test_quality_monitor_finds_copies_in_other_batches(troubled_run, awkward_tab
 def test_customer_lifetimes(spark, troubled_run, awkward_tables):
     history = open_tables(spark, awkward_tables)
     report = troubled_run(
-        lambda staging, store: track_customer_lifetimes(
-            staging, history, store, ONE_FILE, batches_per_merge=2
-        )
+        lambda staging, store: track_customer_lifetimes(staging, history, store, ONE_FILE)
     )
     assert_matches_sql(report, awkward_tables, streams.STREAM_CUSTOMER_LIFETIME_SQL)
 
@@ -143,3 +144,63 @@ def test_a_restart_stages_only_new_files(spark, tmp_path):
     assert [row[1:] for row in rows] == [("b.csv", False), ("b.csv", False), ("a.csv", False)]
     assert len({row[0] for row in rows}) == 3
     assert values(store.read(REJECTED_RECORDS), "file_name") == ["b.csv", "c.csv"]
+
+
+def test_streamed_files_are_told_apart_by_path_and_none_goes_unreported(spark, tmp_path):
+    inbox, store = tmp_path / "inbox", Store(spark, tmp_path / "store")
+    for name in ("till=1/sales.csv", "till=2/sales.csv", "a.csv.tmp", "_b.csv"):
+        (inbox / name).parent.mkdir(parents=True, exist_ok=True)
+        (inbox / name).write_text(f"{HEADER}\n{RECORD}")
+    (inbox / "empty.csv").touch()
+    stage_arriving_files(str(inbox), store)
+    (inbox / "OLD.CSV").write_text(f"{HEADER}\n{RECORD}")
+    os.utime(inbox / "OLD.CSV", (1e9, 1e9))
+    stage_arriving_files(str(inbox), store)
+    staged_names = values(store.read(STAGED_SALES), "file_name")
+    assert staged_names == ["OLD.CSV", "till=1/sales.csv", "till=2/sales.csv"]
+    assert values(store.read(REJECTED_RECORDS), "file_name") == ["_b.csv", "a.csv.tmp", "empty.csv"]
+
+
+def test_a_chained_stream_sees_neither_stopped_loads_nor_compaction(spark, tmp_path, monkeypatch):
+    def stop(*arguments):
+        raise RuntimeError("stopped")
+
+    inbox, store = tmp_path / "inbox", Store(spark, tmp_path / "store")
+    inbox.mkdir()
+    (inbox / "a.csv").write_text(f"{HEADER}\n{RECORD}")
+    with monkeypatch.context() as patched, pytest.raises(StreamingQueryException, match="stopped"):
+        patched.setattr(files, "publish_json", stop)
+        stage_arriving_files(str(inbox), store)
+    stage_arriving_files(str(inbox), store)
+    staging = store.snapshot().home(STAGED_SALES)
+    load_arriving_sales(staging, store)
+    assert store.read(FACTS).count() == read_sales(spark, staging).count() == 1
+
+    (inbox / "b.csv").write_text(f"{HEADER}\n{RECORD}")
+    stage_arriving_files(str(inbox), store)
+    store.compact(STAGED_SALES)
+    assert values(track_daily_sales(staging, Store(spark, tmp_path / "days")), "total_sales") == [2]
+
+
+def test_a_batch_is_upserted_at_once_and_only_in_its_buckets(spark, tmp_path, small_tables):
+    staging, store = tmp_path / "staging", Store(spark, tmp_path / "store")
+    write_file(staging / "0.parquet", STAGING, [sale(1, customer_id="new")])
+    track_customer_lifetimes(str(staging), open_tables(spark, small_tables), store, buckets=4)
+    tables = store.snapshot()
+    assert (tables.contents.number, tables.notes["last_batches"]) == (2, {"customer_lifetime": 0})
+    assert values(tables.read(LIFETIMES).where("customer_code = 'new'"), "total_purchases") == [1]
+    assert ["load=00000002" in folder for folder in tables.folders(LIFETIMES)] == [0, 0, 0, 1]
+    (replaced,) = store.unused_folders()
+    assert "load=00000001" in replaced and "/bucket=" in replaced
+
+
+def test_the_monitor_opens_only_the_days_of_its_batch(spark, tmp_path):
+    staging, store = tmp_path / "staging", Store(spark, tmp_path / "store")
+    other_day = sale(2, created_at=dt.datetime(2023, 1, 1))
+    write_file(staging / "0.parquet", STAGING, [sale(1), other_day, sale(3, created_at=None)])
+    monitor_quality(str(staging), store)
+    (unneeded,) = (tmp_path / "store" / ARRIVALS.name).glob("*/arrival_date=2023-01-01/*.parquet")
+    unneeded.write_text("made-up damage that fails any reader")
+    write_file(staging / "1.parquet", STAGING, [sale(4), sale(5, created_at=None)])
+    report = monitor_quality(str(staging), store)
+    assert [row[1] for row in tuples(report, "arrival_date", "duplicate_rows")] == [1, 0, 1]

@@ -11,20 +11,24 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from shelfmart import star_schema
+from shelfmart.errors import InputError
 from shelfmart.functions.dates import Calendar
 from shelfmart.operators.dimensions import DIMENSIONS
 from shelfmart.plans import loading, screening, warehouse
 from shelfmart.plans.etl import QUALITY_FINDINGS, EtlChain
 from shelfmart.plans.publishing import PUBLISHED_TABLES, publish
 from shelfmart.plans.volume_cache import VolumeCache
-from shelfmart.schemas import DIM_BOOK
+from shelfmart.schemas import DIM_BOOK, FACT_SALES, STAGING
+from shelfmart.sources import files
 from shelfmart.sources.sales import read_sales
 from shelfmart.sources.store import Store, open_tables
 from shelfmart.star_schema import BOOKS, CUSTOMERS, FACTS, PROCESSED_SALES, REJECTED_SALES
+from shelfmart.streaming.loading import load_arriving_sales
 from tests.rows import (
     HEADER,
     RECORD,
     catalog_body,
+    fact,
     sale,
     staged,
     tuples,
@@ -128,7 +132,6 @@ def test_a_second_refresh_leaves_no_rows_of_the_first(spark, tmp_path):
         assert dict(spark.table(f"refreshed.{table.name}").drop("load").dtypes) == table.columns
 
     warehouse.append_unprocessed(store, staged(spark, sale(3, purchase_date="2019-01-01")))
-    publish(store, "refreshed")
     assert values(spark.table("refreshed.vw_sales_by_date"), "year") == [2019, 2024]
 
 
@@ -198,3 +201,65 @@ def test_the_chain_retries_once_stops_and_resumes_where_it_failed(spark, tmp_pat
     monkeypatch.setattr(EtlChain, "stage", stop)
     with pytest.raises(RuntimeError, match="stopped"):
         replace(chain, run_name="next day").run()
+
+
+def test_files_of_one_name_load_once_each_and_unreadable_input_changes_nothing(spark, tmp_path):
+    inbox, store = tmp_path / "inbox", Store(spark, tmp_path / "warehouse")
+    for name in ("inbox/till=1/sales.csv", "inbox/till=2/sales.csv", "drafts/a.csv.tmp"):
+        (tmp_path / name).parent.mkdir(parents=True)
+        (tmp_path / name).write_text(f"{HEADER}\n{RECORD}\n")
+    readings = warehouse.load_files(store, [str(inbox)]).first()
+    assert (readings.total_sales, readings.total_revenue) == (2, Decimal("241.00"))
+
+    (tmp_path / "other.csv").write_text("name,age\nBo,3\n")
+    for useless in ("drafts", "other.csv"):
+        with pytest.raises(InputError, match="readable"):
+            warehouse.load_files(store, [str(tmp_path / useless)])
+    assert store.read(FACTS).count() == 2
+
+
+def test_partitioned_staging_is_staged_like_flat_staging(spark, tmp_path):
+    source, store = str(tmp_path / "staging"), Store(spark, tmp_path / "warehouse")
+    sales = staged(spark, sale(1), sale(2, category="Poetry"), sale(3, ship_state="GA"))
+    sales.write.parquet(source, partitionBy=["category", "ship_state"])
+    with store.load() as load:
+        EtlChain(source, store, cache=None, volumes=None, export="").stage(load)
+    assert tuples(store.read(star_schema.STAGED_SALES), *STAGING.columns) == tuples(sales)
+
+
+def test_a_flat_file_is_enriched_and_loaded_with_all_its_catalog_columns(spark, tmp_path):
+    source, store = tmp_path / "SALES.CSV", Store(spark, tmp_path / "warehouse")
+    untitled, later = RECORD.replace("Dune Roads", "?"), RECORD.replace("Fiction", "Art")
+    source.write_text(f"{HEADER}\n{RECORD}\n{untitled}\nbroken\n{later}\n")
+    catalog = catalog_service(spark, ("Dune Roads", 200, catalog_body(isbn=["007"], key="/w/1")))
+    output = str(tmp_path / "enriched")
+    warehouse.enrich_and_load_files(store, [str(source)], catalog, output, null_tokens=["?"])
+    assert catalog.asked == ["Dune Roads"]
+    books = tuples(store.read(BOOKS), "category", "api_isbn", "api_search_url")
+    assert books == [("Fiction", "007", "https://catalog.example/w/1")]
+    assert values(store.read(star_schema.REJECTED_RECORDS), "detail") == ["broken"]
+    assert (store.read(FACTS).count(), store.read(REJECTED_SALES).count()) == (2, 1)
+
+
+def test_views_show_every_finished_load_without_being_published_again(
+    spark, tmp_path, monkeypatch, caplog
+):
+    write_file(tmp_path / "fact_sales.parquet", FACT_SALES, [fact(1, book_id=2)])
+    write_file(tmp_path / "dim_book.parquet", DIM_BOOK, [{"book_id": 1, "title": "Unsold"}])
+    store = Store(spark, tmp_path / "warehouse", history=str(tmp_path))
+    publish(store, "current")
+    assert "end with this job" in caplog.text
+    analyst = spark.newSession()
+    assert values(analyst.table("current.vw_sales_by_date"), "year") == [2020]
+
+    warehouse.append_unprocessed(store, staged(spark, sale(1)))
+    with monkeypatch.context() as patched, pytest.raises(RuntimeError, match="stopped"):
+        patched.setattr(files, "publish_json", stop)
+        warehouse.append_unprocessed(store, staged(spark, sale(2, purchase_date="2019-01-01")))
+    write_file(tmp_path / "new" / "a.parquet", STAGING, [sale(3, purchase_date="2025-01-01")])
+    load_arriving_sales(str(tmp_path / "new"), store)
+    assert values(analyst.table("current.vw_sales_by_date"), "year") == [2020, 2024, 2025]
+
+    store.compact(*PUBLISHED_TABLES)
+    top = analyst.table("current.vw_top_books")
+    assert tuples(top, "book_id", "title", "total_sales") == [(3, "Dune Roads", 2)]
