@@ -8,22 +8,26 @@ seen before are looked up. The result is that of tokenizing each whole text, sev
 from __future__ import annotations
 
 import json
+import re
+from array import array
 from functools import lru_cache
-from itertools import batched, chain
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from shelfmart.llm.arrays import binary_array, bounds_of, flat_bytes, ranges
+from shelfmart.llm.arrays import binary_array, bounds_of, flat_bytes, ranges, span_hashes
 
-REMEMBERED_BYTES = 12 << 20
-TEXTS_PER_CALL = 2048
+REMEMBERED_BYTES = 16 << 20
 
 _ALPHANUMERIC = np.array([bytes([byte]).isalnum() for byte in range(256)])
 # The byte before the last in the UTF-8 of every white-space character beyond ASCII.
 _WIDE_SPACE_MARKS = (0x80, 0x81, 0x9A, 0xC2)
+_PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ɏΑ-ΡΣ-ϵЀ-ҁ]+")
+# A byte-level vocabulary spells the bytes that do not print with the characters from U+0100 on.
+_UNPRINTABLE = [byte for byte in range(256) if not chr(byte).isprintable() or byte == ord(" ")]
+_BYTE_SPELLINGS = {byte: 0x100 + number for number, byte in enumerate(_UNPRINTABLE)}
 
 
 class Encoder:
@@ -39,9 +43,13 @@ class Encoder:
         self._tokenizer.encode_special_tokens = plain_specials
         settings = json.loads(definition)
         self._splits_words = _splits_like_byte_level_bpe(settings)
-        self._added_tokens = [token["content"] for token in settings["added_tokens"]]
+        self._model = self._tokenizer.model
+        added = [token["content"] for token in settings["added_tokens"]]
+        self._added_tokens = "|".join(rf"\Q{token}\E" for token in added)
+        self._adds_words = any(token == " " or _PLAIN_WORD.fullmatch(token) for token in added)
         self._words = pa.array([], pa.binary())
         self._ids, self._bounds = self._ask(self._words)
+        self._hashes, self._place_of_hash = np.empty(0, np.uint64), np.empty(0, np.int32)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of texts without nulls, end to end, and the bounds of each text's ids."""
@@ -49,41 +57,64 @@ class Encoder:
             return self._ask(texts)
         data, bounds = flat_bytes(texts)
         cuts = _certain_splits(data)
-        for token in self._added_tokens:
-            for row in pc.indices_nonzero(pc.match_substring_regex(texts, rf"\Q{token}\E")).tolist():
+        if self._added_tokens:
+            spelled_out = pc.match_substring_regex(texts, self._added_tokens)
+            for row in pc.indices_nonzero(spelled_out).tolist():
                 cuts[bounds[row] : bounds[row + 1]] = False
         cuts[bounds] = True
         cuts = np.flatnonzero(cuts)
 
-        words = self._remember(binary_array(data, cuts))
-        starts = self._bounds[words]
-        lengths = self._bounds[words + 1] - starts
+        words = binary_array(data, cuts).dictionary_encode()
+        places, word = self._places(words.dictionary), words.indices.to_numpy()
+        starts, ends = self._bounds[places][word], self._bounds[places + 1][word]
+        lengths = ends - starts
         return self._ids[ranges(starts, lengths)], bounds_of(lengths)[np.searchsorted(cuts, bounds)]
 
-    def _remember(self, words: pa.Array) -> np.ndarray:
-        """Each word's place in the memory, after the new ones have been tokenized."""
+    def _places(self, words: pa.Array) -> np.ndarray:
+        """Where the memory has each of these distinct words, once it has learned the new ones."""
         if self._words.total_values_length > REMEMBERED_BYTES:
-            # Frequent words were met early, so the later half goes.
-            self._words = self._words[: len(self._words) // 2]
-            self._bounds = self._bounds[: len(self._words) + 1]
-            self._ids = self._ids[: self._bounds[-1]]
-        known = len(self._words)
-        coded = pa.concat_arrays([self._words, words]).dictionary_encode()
-        ids, bounds = self._ask(coded.dictionary[known:])
-        self._words = coded.dictionary
+            self._forget_later_half()
+        data, bounds = flat_bytes(words)
+        hashes = span_hashes(data, bounds[:-1], np.diff(bounds))
+        by_hash = np.argsort(hashes)
+        slots = np.searchsorted(self._hashes, hashes[by_hash])
+        places = np.empty(len(words), np.int64)
+        places[by_hash] = np.append(self._place_of_hash, -1)[slots]
+        same = pc.equal(words, self._words.take(pa.array(places, mask=places < 0)))
+        is_new = ~same.fill_null(False).to_numpy(False)[by_hash]
+
+        new = by_hash[is_new]
+        places[new] = len(self._words) + np.arange(len(new))
+        ids, bounds = self._ask(words.take(new))
+        self._hashes = np.insert(self._hashes, slots[is_new], hashes[new])
+        self._place_of_hash = np.insert(self._place_of_hash, slots[is_new], places[new])
+        self._words = pa.concat_arrays([self._words, words.take(new)])
         self._bounds = np.concatenate([self._bounds, len(self._ids) + bounds[1:]])
         self._ids = np.concatenate([self._ids, ids])
-        return coded.indices[known:].to_numpy()
+        return places
+
+    def _forget_later_half(self) -> None:
+        """Frequent words were met early, so they stay."""
+        self._words = self._words[: len(self._words) // 2]
+        self._bounds = self._bounds[: len(self._words) + 1]
+        self._ids = self._ids[: self._bounds[-1]]
+        kept = self._place_of_hash < len(self._words)
+        self._hashes, self._place_of_hash = self._hashes[kept], self._place_of_hash[kept]
 
     def _ask(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        decoded = (text.decode(errors="replace") for text in texts.cast(pa.binary()).tolist())
-        ids = [
-            encoding.ids
-            for some in batched(decoded, TEXTS_PER_CALL)
-            for encoding in self._tokenizer.encode_batch_fast(list(some), add_special_tokens=False)
-        ]
-        lengths = np.fromiter(map(len, ids), np.int64)
-        return np.fromiter(chain.from_iterable(ids), "<u4"), bounds_of(lengths)
+        ids, bounds = array("I"), [0]
+        for text in texts.cast(pa.binary()).to_numpy(False):
+            ids.fromlist(self._ids_of(text))
+            bounds.append(len(ids))
+        return np.array(ids, "<u4"), np.array(bounds)
+
+    def _ids_of(self, content: bytes) -> list[int]:
+        """A plain word needs no further splitting, which is most of the tokenizer's work."""
+        text = content.decode(errors="replace")
+        if self._splits_words and _PLAIN_WORD.fullmatch(text) and not self._adds_words:
+            spelled = content.decode("latin-1").translate(_BYTE_SPELLINGS)
+            return [token.id for token in self._model.tokenize(spelled)]
+        return self._tokenizer.encode(text, add_special_tokens=False).ids
 
 
 @lru_cache(maxsize=1)
