@@ -18,7 +18,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfmart.errors import InputError
+from shelfmart.errors import InputError, ShelfmartError
 from shelfmart.functions.dates import utc_now
 from shelfmart.operators.combine import stack
 from shelfmart.operators.conform import conform_to_table
@@ -45,6 +45,22 @@ class Contents:
     published: dict[str, str] = field(default_factory=dict)
     notes: dict[str, Any] = field(default_factory=dict)
 
+    def on_top_of(self, newest: Contents, base: Contents) -> Contents:
+        """These changes to ``base`` after those that other loads have made to it meanwhile."""
+        if newest.history != self.history:
+            raise ShelfmartError("another job has just started this store from other tables")
+        own = {"number": newest.number + 1, "added": self.added}
+        return Contents(**_merged(*(asdict(contents) | own for contents in (base, self, newest))))
+
+
+def _merged(base: Any, ours: Any, theirs: Any, name: str = "") -> Any:
+    if ours == base or theirs == base:
+        return theirs if ours == base else ours
+    if not (isinstance(ours, dict) and isinstance(theirs, dict)):
+        raise ShelfmartError(f"another job has just changed {name}; run this one again")
+    versions = (base or {}, ours, theirs)
+    return {key: _merged(*(version.get(key) for version in versions), key) for key in theirs | ours}
+
 
 class Snapshot:
     """The tables of a store at one moment."""
@@ -150,7 +166,7 @@ class Load(Snapshot):
 
 
 class Store:
-    """A folder of tables with one writer at a time.
+    """A folder of tables. Loads may overlap, but of two that change one table the later fails.
 
     ``history`` is a folder of existing ``<name>.parquet`` tables that the store starts from.
     They are read in place and never changed, and the store remembers them from its first load.
@@ -179,8 +195,11 @@ class Store:
     @contextmanager
     def load(self, started_at: dt.datetime | None = None) -> Iterator[Load]:
         """Change tables and notes; all changes take effect if the block ends without an error."""
-        load = Load(self.snapshot(), started_at or utc_now())
+        before = self.snapshot()
+        base, load = asdict(before.contents), Load(before, started_at or utc_now())
         yield load
+        if files.exists(self.spark, self._list_of(load.contents.number)):
+            load.contents = load.contents.on_top_of(self.snapshot().contents, Contents(**base))
         files.publish_json(self.spark, self._list_of(load.contents.number), asdict(load.contents))
         for name, table in load.contents.published.items():
             show_loads(self.spark, name, f"{self.root}/{table}", load.contents.loads.get(table, []))

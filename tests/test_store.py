@@ -64,6 +64,20 @@ def test_of_two_overlapping_loads_the_later_fails(spark, tmp_path):
     assert store.snapshot().notes == {"by": "quick"}
 
 
+def test_overlapping_loads_of_different_tables_both_count(spark, tmp_path):
+    store = Store(spark, tmp_path)
+    with store.load() as slow:
+        slow.append(NUMBERS, spark.range(1))
+        slow.notes["last_batches"] = {"slow": 0}
+        for batch in range(4):
+            with store.load() as quick:
+                quick.replace(LABELLED, spark.range(batch, batch + 1))
+                quick.notes["last_batches"] = {"quick": batch}
+    tables = store.snapshot()
+    assert (tables.contents.number, tables.notes) == (5, {"last_batches": {"quick": 3, "slow": 0}})
+    assert [values(tables.read(table), "id") for table in (NUMBERS, LABELLED)] == [[0], [3]]
+
+
 def test_history_is_remembered_and_left_untouched(spark, tmp_path):
     old = tmp_path / "old" / "numbers.parquet"
     write_file(old, NUMBERS, [{"id": 7}])
