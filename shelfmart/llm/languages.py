@@ -13,7 +13,7 @@ from __future__ import annotations
 import sys
 import unicodedata
 from collections.abc import Mapping
-from functools import cache
+from functools import cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -23,9 +23,8 @@ from pyspark.sql import functions as F
 
 from shelfmart.errors import InputError
 from shelfmart.llm.arrays import flat_bytes
-from shelfmart.llm.expressions import text_or_empty
 from shelfmart.llm.suffix_automaton import Lanes, SuffixAutomaton
-from shelfmart.llm.workers import portions, supply_library
+from shelfmart.llm.workers import prepare_workers, text_function
 from shelfmart.scratch import materialize
 
 LanguageModels = Mapping[str, SuffixAutomaton]
@@ -63,7 +62,7 @@ def learn_languages(
     in_turns = passages.withColumn("turn", F.row_number().over(in_text))
     references = _first_per_language(in_turns, passages_per_language, "turn", "draw")
 
-    supply_library(labelled.sparkSession)
+    prepare_workers(labelled.sparkSession)
     built = references.groupBy("lang").applyInArrow(_build, "lang string, edges binary, size long")
     return {
         lang: SuffixAutomaton(np.frombuffer(edges, np.int32).reshape(-1, 3), size)
@@ -80,16 +79,11 @@ def identify_languages(docs: DataFrame, models: LanguageModels) -> DataFrame:
     and so is every text if no language was learned. Every row stays, repeated ones too. Columns
     with the three names are replaced.
     """
-
-    @F.arrow_udf(_PREDICTION)
-    def predict(texts: pa.Array) -> pa.Array:
-        batches = portions([pa.record_batch({"text": texts})], "text", BYTES_PER_PARSE)
-        return pa.concat_arrays([_cross_parse(models, batch["text"]) for batch in batches])
-
-    supply_library(docs.sparkSession)
-    found = predict(F.make_valid_utf8(text_or_empty())).alias("found")
+    parse = partial(_cross_parse, models)
+    found = text_function(docs.sparkSession, parse, _PREDICTION, BYTES_PER_PARSE)("text")
     others = docs.drop("lang_pred", "score", "bits_per_byte")
-    return others.select(F.struct("*").alias("row"), found).select("row.*", "found.*")
+    identified = others.select(F.struct("*").alias("row"), found.alias("found"))
+    return identified.select("row.*", "found.*")
 
 
 def keep_identified(docs: DataFrame, models: LanguageModels, min_score: float = 0.65) -> DataFrame:

@@ -26,7 +26,7 @@ from shelfmart.llm.block_max import BlockMaxIndex, SparseRows
 from shelfmart.llm.expressions import text_or_empty
 from shelfmart.llm.identity import filter_by_id
 from shelfmart.llm.terms import Terms
-from shelfmart.llm.workers import Batches, map_batches, portions, supply_library
+from shelfmart.llm.workers import Batches, map_batches, portions, prepare_workers
 from shelfmart.scratch import materialize
 
 FEWEST_TEXTS_WITH_TERM = 3
@@ -129,7 +129,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
         batches = portions([pa.record_batch({"text": texts})], "text")
         return pa.concat_arrays([model.judge(batch["text"]) for batch in batches])
 
-    supply_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     others = docs.drop("score", "predicted", "terms", "neighbours")
     judged = others.select(F.struct("*").alias("row"), judge(_valid_text()).alias("verdict"))
     return judged.select("row.*", "verdict.*")

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from shelfmart.llm.arrays import owners, ranges
-from shelfmart.llm.workers import supply_library
+from shelfmart.llm.workers import prepare_workers
 
 Metric = Literal["inner_product", "squared_distance"]
 
@@ -69,7 +69,7 @@ def nearest_vectors(
     def search(left: pa.Table, right: pa.Table) -> pa.Table:
         return search_block(left, right, k, metric, exclude_own_id)
 
-    supply_library(queries.sparkSession)
+    prepare_workers(queries.sparkSession)
     tiles = asking.groupBy("row", "column").cogroup(offered.groupBy("row", "column"))
     found = tiles.applyInArrow(search, f"query_id long, vec_id long, score {number}")
     best_first = F.desc("score") if metric == "inner_product" else F.asc("score")

@@ -12,16 +12,19 @@ from weakref import WeakSet
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 import shelfmart
+from shelfmart.llm.expressions import text_or_empty
 from shelfmart.scratch import shared_folder
 from shelfmart.sources import files
 
 Batches = Iterator[pa.RecordBatch]
 
 PORTION_BYTES = 1 << 20
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4_000_000
 
 _supplied_contexts: WeakSet = WeakSet()
 
@@ -30,23 +33,39 @@ def map_batches(
     rows: DataFrame, work: Callable[[Batches], Batches], schema: pa.Schema
 ) -> DataFrame:
     """``mapInArrow`` for a function of this library."""
-    supply_library(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     return rows.mapInArrow(work, from_arrow_schema(schema))
 
 
-def supply_library(spark: SparkSession) -> None:
-    """Let the executors import this library, unless it was already submitted as an archive."""
-    package = Path(shelfmart.__file__).parent
-    if spark.sparkContext in _supplied_contexts or not package.is_dir():
-        return
-    archive = io.BytesIO()
-    with zipfile.ZipFile(archive, "w") as modules:
-        for module in package.rglob("*.py"):
-            modules.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-    location = files.absolute(spark, f"{shared_folder(spark)}/library-{uuid.uuid4().hex}.zip")
-    files.write_bytes(spark, location, archive.getvalue())
-    spark.sparkContext.addPyFile(location)
-    _supplied_contexts.add(spark.sparkContext)
+def text_function(
+    spark: SparkSession,
+    work: Callable[[pa.Array], pa.Array],
+    returns: str,
+    size: int = PORTION_BYTES,
+) -> Callable[[Column | str], Column]:
+    """A column function that gives ``work`` the texts in portions, valid and with null as empty.
+
+    It is declared non-deterministic only so that Spark never runs it twice for one row, as it would
+    for a filter on its result.
+    """
+
+    @F.arrow_udf(returns)
+    def in_portions(texts: pa.Array) -> pa.Array:
+        batches = portions([pa.record_batch({"text": texts})], "text", size)
+        return pa.concat_arrays([work(batch["text"]) for batch in batches])
+
+    prepare_workers(spark)
+    return lambda text: in_portions.asNondeterministic()(F.make_valid_utf8(text_or_empty(text)))
+
+
+def prepare_workers(spark: SparkSession) -> None:
+    """Bound the batches that workers are sent, unless the session does, and supply this library.
+
+    Each batch is held several times over, outside the executor's heap and in its worker.
+    """
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+    _supply_library(spark)
 
 
 def portions(batches: Iterable[pa.RecordBatch], column: str, size: int = PORTION_BYTES) -> Batches:
@@ -73,3 +92,18 @@ def whole_groups(batches: Iterable[pa.RecordBatch], key: str, rows: int) -> Batc
             held.append(batch.slice(last_group))
     if held:
         yield pa.concat_batches(held)
+
+
+def _supply_library(spark: SparkSession) -> None:
+    """Let the executors import this library, unless it was already submitted as an archive."""
+    package = Path(shelfmart.__file__).parent
+    if spark.sparkContext in _supplied_contexts or not package.is_dir():
+        return
+    archive = io.BytesIO()
+    with zipfile.ZipFile(archive, "w") as modules:
+        for module in package.rglob("*.py"):
+            modules.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
+    location = files.absolute(spark, f"{shared_folder(spark)}/library-{uuid.uuid4().hex}.zip")
+    files.write_bytes(spark, location, archive.getvalue())
+    spark.sparkContext.addPyFile(location)
+    _supplied_contexts.add(spark.sparkContext)
