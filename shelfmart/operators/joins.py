@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from shelfmart.functions.sql_text import literals, quoted
 from shelfmart.operators.combine import stack
-from shelfmart.operators.partitions import shuffle_partitions
+from shelfmart.operators.partitions import estimated_bytes, shuffle_partitions
 from shelfmart.scratch import materialize
 
 HOT_SHARE_OF_PARTITION = 0.25
@@ -140,8 +140,7 @@ def _broadcast_threshold(table: DataFrame) -> int:
 
 
 def _looks_small(table: DataFrame) -> bool:
-    estimate = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return estimate <= _broadcast_threshold(table)
+    return estimated_bytes(table) <= _broadcast_threshold(table)
 
 
 def _narrowed(rows: DataFrame, lookup: Lookup) -> Lookup:

@@ -1,9 +1,16 @@
-"""Partition counts that follow the session instead of the input."""
+"""Partition counts that follow the session and the size of the input."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+MAX_BYTES_PER_TASK = 4 << 30
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """The size that Spark expects the rows to have, going by their files."""
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that a shuffle makes."""
@@ -11,10 +18,12 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 def with_bounded_partitions(rows: DataFrame) -> DataFrame:
-    """The rows in no more partitions than the cluster needs, without a shuffle.
+    """The rows in no more partitions than the cluster and their size need, without a shuffle.
 
     This is for work that brings a sketch or a count from every partition to one place, since a
     large table is read in hundreds of thousands of them.
     """
     spark = rows.sparkSession
-    return rows.coalesce(max(shuffle_partitions(spark), 4 * spark.sparkContext.defaultParallelism))
+    for_cluster = max(shuffle_partitions(spark), 4 * spark.sparkContext.defaultParallelism)
+    for_size = min(estimated_bytes(rows) // MAX_BYTES_PER_TASK, 2**31 - 1)
+    return rows.coalesce(max(for_cluster, for_size))

@@ -27,7 +27,7 @@ from shelfmart.plans.volume_cache import VolumeCache
 from shelfmart.schemas import CATALOG_COLUMNS, SALE_FIELDS, STAGING
 from shelfmart.scratch import materialize
 from shelfmart.sources import files
-from shelfmart.sources.csv_datasets import source_apart_from, write_csv
+from shelfmart.sources.csv_datasets import read_csv, source_apart_from, write_csv
 from shelfmart.sources.sales import ARRIVAL, arrival_order, read_sales
 from shelfmart.sources.services import LookupService
 
@@ -59,7 +59,7 @@ def extract_sales(sales: DataFrame, books: DataFrame, output: str) -> DataFrame:
     written = Observation()
     write_csv(extract.observe(written, F.count("*").alias("rows")), output)
     log.info("extracted %d rows to %s", written.get["rows"], output)
-    return extract
+    return read_csv(sales.sparkSession, output, dict(extract.dtypes))
 
 
 @dataclass(frozen=True)
@@ -119,7 +119,7 @@ def enrich_with_volumes(
     cache.top_up(sales, volumes)
     enriched = attach_volumes(sales.drop(ARRIVAL), cache.entries())
     write_csv(enriched, output)
-    return enriched
+    return read_csv(spark, output, dict(enriched.dtypes))
 
 
 def report_coverage(enriched: DataFrame) -> DataFrame:

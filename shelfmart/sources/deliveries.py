@@ -65,8 +65,11 @@ def read_named_files(spark: SparkSession, location: str, names: Sequence[str]) -
     starts = lines.groupBy("file_name").agg(F.min("place").alias("header_place"))
     by_file = Lookup(materialize(layouts.join(starts, "file_name"), "layouts"), ["file_name"])
     placed = join_lookups(lines, by_file, row_id="place")
-    numbered = placed.withColumn("record_number", F.col("place") - F.col("header_place"))
-    return text_records(stack([of_files, numbered.where("record_number > 0")]))
+    number = F.col("place") - F.col("header_place")
+    # Where lines end in CR alone, the header runs on through the file and is reported as malformed.
+    records = placed.where((number > 0) | F.col("malformed").isNotNull())
+    numbered = records.withColumn("record_number", F.greatest(number, F.lit(1)))
+    return text_records(stack([of_files, numbered]))
 
 
 def name_below(spark: SparkSession, folder: str) -> Column:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from shelfmart.functions.dates import DEFAULT_CALENDAR, Calendar
 from shelfmart.operators.constraints import is_valid_sale
 from shelfmart.operators.joins import Lookup, narrowed_to
+from shelfmart.operators.partitions import shuffle_partitions
 from shelfmart.schemas import SALE_FIELDS, Table
 from shelfmart.scratch import materialize
 from shelfmart.sources.store import Load, Store
@@ -51,7 +52,9 @@ def monitor_quality(
 def _count_batch(calendar: Calendar, load: Load, staged: DataFrame) -> None:
     batch = staged.select(F.col("created_at").cast("date").alias("arrival_date"), *SALE_FIELDS)
     arrivals = materialize(_flag_first_arrivals(load, batch), "arrivals")
-    load.append(ARRIVALS, arrivals.where("is_first").hint("rebalance", "arrival_date"))
+    # Ranges give a day few files, and still split a day that holds most of the batch.
+    tasks, order = shuffle_partitions(load.spark), ["arrival_date", F.xxhash64(*SALE_FIELDS)]
+    load.append(ARRIVALS, arrivals.where("is_first").repartitionByRange(tasks, *order))
 
     def rows_where(condition: Column) -> Column:
         return F.when(condition, F.col("copies")).otherwise(0)

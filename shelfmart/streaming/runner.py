@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from shelfmart.operators.deliveries import archived_records
-from shelfmart.schemas import SALE_FILES, STAGING, ddl, literal_rows
+from shelfmart.schemas import SALE_FILES, STAGING, ddl
 from shelfmart.scratch import scratch_scope
 from shelfmart.sources import files
 from shelfmart.sources.deliveries import name_below, read_named_files
@@ -34,10 +34,10 @@ CATCH_UP = Schedule()
 
 
 class Feed(NamedTuple):
-    """A stream, and what turns one of its micro-batches into the rows that have arrived."""
+    """A stream, and what turns one of its micro-batches into the rows that have arrived, if any."""
 
     stream: DataFrame
-    rows_of: Callable[[DataFrame], DataFrame] = lambda batch: batch
+    rows_of: Callable[[DataFrame], DataFrame | None] = lambda batch: batch
 
 
 def staging_feed(spark: SparkSession, location: str, schedule: Schedule) -> Feed:
@@ -52,12 +52,10 @@ def staging_feed(spark: SparkSession, location: str, schedule: Schedule) -> Feed
         return Feed(rows.select(*STAGING.columns))
     store, table = owner
 
-    def added_rows(loads: DataFrame) -> DataFrame:
+    def added_rows(loads: DataFrame) -> DataFrame | None:
         added = loads.select(F.explode(F.col("added")[table])).collect()
         folders = [f"{store.root}/{table}/load={load_id}" for (load_id,) in added]
-        if not folders:
-            return literal_rows(spark, [], STAGING.columns)
-        return spark.read.schema(columns).parquet(*folders)
+        return spark.read.schema(columns).parquet(*folders) if folders else None
 
     reader = _reader(spark, schedule).schema("added map<string, array<string>>")
     return Feed(reader.json(store.log, multiLine=True, pathGlobFilter="*.json"), added_rows)
@@ -96,9 +94,8 @@ def run_stream(
         if batch_id <= store.snapshot().notes.get("last_batches", {}).get(name, -1):
             return
         with scratch_scope(store.spark):
-            rows = feed.rows_of(batch)
-            # A job that follows its own store would otherwise wake itself up for ever.
-            if not rows.isEmpty():
+            # A job that follows its own store would wake itself up for ever with empty loads.
+            if (rows := feed.rows_of(batch)) is not None:
                 with store.load() as load:
                     apply_batch(load, rows)
                     load.notes.setdefault("last_batches", {})[name] = batch_id

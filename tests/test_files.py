@@ -122,6 +122,12 @@ def test_every_file_below_a_folder_is_read_or_reported(spark, tmp_path):
     ]
 
 
+def test_a_file_with_foreign_line_ends_is_quarantined(spark, tmp_path):
+    (tmp_path / "old.csv").write_bytes(f"{HEADER}\r{RECORD}\r".encode())
+    parsed = deliveries.parse_deliveries(read_deliveries(spark, str(tmp_path)))
+    assert values(parsed, "problem") == ["wrong_field_count"]
+
+
 def test_null_tokens_in_text_are_an_option(spark, tmp_path):
     (tmp_path / "sales.csv").write_text("Title,Quantity\nNA,NA\nnan,2\n")
     assert tuples(read_sales(spark, str(tmp_path))) == [("NA", None), ("nan", 2)]
