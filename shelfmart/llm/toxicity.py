@@ -18,18 +18,21 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfmart.llm.arrays import bounds_of, owners
 from shelfmart.llm.block_max import BlockMaxIndex, SparseRows
 from shelfmart.llm.expressions import text_or_empty
 from shelfmart.llm.identity import filter_by_id
+from shelfmart.llm.shingles import shingle_sets
 from shelfmart.llm.terms import Terms
-from shelfmart.llm.workers import Batches, map_batches, portions, prepare_workers
+from shelfmart.llm.workers import Batches, map_batches, portions, text_function
 from shelfmart.scratch import materialize
 
 FEWEST_TEXTS_WITH_TERM = 3
+SMALLEST_ODDS_RATIO = 4
+WORDS_PER_SHINGLE = 5
 # Added to every distance, so that an identical example has a large but finite weight.
 DISTANCE_FLOOR = 0.05
 
@@ -99,10 +102,11 @@ def learn_toxicity(
     """Learn from the corpus ``docs`` and from ``labels``, which has ``doc_id`` and ``toxic``.
 
     The examples are a seeded sample of at most ``max_examples`` labelled documents, and at most
-    ``max_terms`` terms are chosen from them. Labels other than 0 and 1 are ignored. Equal texts are
-    one example, which is toxic if more than half of their labels say so.
+    ``max_terms`` terms are chosen from them. Labels other than 0 and 1 are ignored. Copies and
+    most near copies of one label are one example, or each of their rare words would look telling.
     """
-    corpus = docs.select(F.col("doc_id").cast("long"), _valid_text().alias("text"))
+    text = F.make_valid_utf8(text_or_empty()).alias("text")
+    corpus = docs.select(F.col("doc_id").cast("long"), text)
     examples = materialize(_sample_examples(corpus, labels, max_examples, seed), "examples")
     vocabulary = _telling_terms(examples, max_terms)
     idf = _inverse_document_frequencies(corpus.select("text"), vocabulary)
@@ -111,9 +115,9 @@ def learn_toxicity(
     rows = counted.toArrow().sort_by("draw")
     terms, counts = (rows[name].combine_chunks() for name in ("terms", "counts"))
     bounds = bounds_of(terms.value_lengths().to_numpy())
-    vectors = tf_idf(SparseRows(bounds, terms.flatten().to_numpy(), counts.flatten().to_numpy()), idf)
+    sparse = SparseRows(bounds, terms.flatten().to_numpy(), counts.flatten().to_numpy())
     ids, toxic = rows["doc_id"].to_numpy(), rows["toxic"].to_numpy()
-    return build_model(vocabulary, idf, vectors, ids, toxic, neighbours)
+    return build_model(vocabulary, idf, tf_idf(sparse, idf), ids, toxic, neighbours)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -123,15 +127,9 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     neighbour and scores like one with only harmless neighbours. A model without examples finds
     nothing toxic. Every row stays, repeated ones too. Columns with the four names are replaced.
     """
-
-    @F.arrow_udf(_VERDICT)
-    def judge(texts: pa.Array) -> pa.Array:
-        batches = portions([pa.record_batch({"text": texts})], "text")
-        return pa.concat_arrays([model.judge(batch["text"]) for batch in batches])
-
-    prepare_workers(docs.sparkSession)
+    judge = text_function(docs.sparkSession, model.judge, _VERDICT)
     others = docs.drop("score", "predicted", "terms", "neighbours")
-    judged = others.select(F.struct("*").alias("row"), judge(_valid_text()).alias("verdict"))
+    judged = others.select(F.struct("*").alias("row"), judge("text").alias("verdict"))
     return judged.select("row.*", "verdict.*")
 
 
@@ -144,7 +142,7 @@ def build_model(
     neighbours: int,
 ) -> ToxicityModel:
     """Index the examples and calibrate their votes."""
-    # Examples with the same heaviest term become neighbours in the index, which tightens its bounds.
+    # Examples with the same heaviest term share blocks, which tightens the bounds.
     by_weight = np.lexsort((vectors.values, owners(vectors.sizes)))
     heaviest = np.append(vectors.terms[by_weight], 0)[vectors.bounds[1:] - 1]
     order = np.lexsort((vectors.sizes, heaviest))
@@ -165,27 +163,29 @@ def tf_idf(counts: SparseRows, idf: np.ndarray) -> SparseRows:
     return counts._replace(values=weights / np.sqrt(np.bincount(row, weights**2))[row])
 
 
-def _valid_text() -> Column:
-    return F.make_valid_utf8(text_or_empty())
-
-
 def _sample_examples(corpus: DataFrame, labels: DataFrame, size: int, seed: int) -> DataFrame:
     typed = labels.select(F.col("doc_id").cast("long"), F.col("toxic").cast("int"))
-    usable = typed.where("toxic IN (0, 1)").groupBy("doc_id").agg(F.avg("toxic").alias("toxic"))
-    present = usable.join(corpus.select("doc_id"), "doc_id", "semi")
-    drawn = present.orderBy(F.xxhash64("doc_id", F.lit(seed)), "doc_id").limit(size)
+    usable = typed.where("toxic IN (0, 1)").distinct().join(corpus, "doc_id", "semi")
+    drawn = usable.orderBy(F.xxhash64("doc_id", F.lit(seed)), "doc_id", "toxic").limit(size)
     drawn = materialize(drawn, "drawn-labels")
     texts = filter_by_id(corpus, "doc_id", drawn.select("doc_id")).join(drawn, "doc_id")
-    majority = (F.avg("toxic") > 0.5).cast("int")
-    examples = texts.groupBy("text").agg(F.min("doc_id").alias("doc_id"), majority.alias("toxic"))
-    return examples.withColumn("draw", F.xxhash64("text"))
+    family = text_function(corpus.sparkSession, _smallest_shingles, "long")("text")
+    example = F.struct(F.xxhash64("text").alias("draw"), "doc_id", "text")
+    families = texts.withColumn("family", family).groupBy("toxic", "family")
+    return families.agg(F.min(example).alias("example")).select("toxic", "example.*")
+
+
+def _smallest_shingles(texts: pa.Array) -> pa.Array:
+    sets, sizes = shingle_sets(texts, WORDS_PER_SHINGLE)
+    return pa.array(sets.view(np.int64)).take(pa.array(bounds_of(sizes)[:-1], mask=sizes == 0))
 
 
 def _telling_terms(examples: DataFrame, limit: int) -> pa.Array:
     """The terms whose presence depends most on the label, by the log-likelihood ratio G.
 
     Among n terms that have nothing to do with the label the largest G is about 2 ln n, so a term
-    must exceed that.
+    must exceed that. It must also change the odds by :data:`SMALLEST_ODDS_RATIO`. Otherwise enough
+    examples would admit the commonest words, which tell little and loosen every bound of the index.
     """
     total, toxic = examples.agg(F.count("*"), F.sum("toxic")).first()
     if not total or toxic in (0, total):
@@ -195,14 +195,12 @@ def _telling_terms(examples: DataFrame, limit: int) -> pa.Array:
     tested = materialize(counts.where(F.col("texts") >= FEWEST_TEXTS_WITH_TERM), "term-counts")
 
     texts, hits, rate = F.col("texts"), F.col("toxic"), toxic / total
-    observed_and_expected = [
-        (hits, texts * rate),
-        (texts - hits, texts * (1 - rate)),
-        (toxic - hits, (total - texts) * rate),
-        (total - toxic - texts + hits, (total - texts) * (1 - rate)),
-    ]
-    g = 2 * sum(F.when(n > 0, n * F.log(n / mean)).otherwise(0) for n, mean in observed_and_expected)
-    telling = tested.where(g > 2 * math.log(tested.count() + 1)).orderBy(g.desc(), "term")
+    observed = [hits, texts - hits, toxic - hits, total - toxic - texts + hits]
+    expected = [some * share for some in (texts, total - texts) for share in (rate, 1 - rate)]
+    g = 2 * sum(F.when(n > 0, n * F.log(n / m)).otherwise(0) for n, m in zip(observed, expected))
+    log_odds_ratio = sum(sign * F.log(n + 0.5) for sign, n in zip((1, -1, -1, 1), observed))
+    strong = F.abs(log_odds_ratio) >= math.log(SMALLEST_ODDS_RATIO)
+    telling = tested.where(strong & (g > 2 * math.log(tested.count() + 1))).orderBy(-g, "term")
     return pa.array(sorted(row.term for row in telling.take(limit)), pa.string())
 
 
