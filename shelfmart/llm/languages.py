@@ -23,9 +23,9 @@ from pyspark.sql import functions as F
 
 from shelfmart.errors import InputError
 from shelfmart.llm.arrays import flat_bytes
+from shelfmart.llm.expressions import uniform
 from shelfmart.llm.suffix_automaton import Lanes, SuffixAutomaton
 from shelfmart.llm.workers import prepare_workers, text_function
-from shelfmart.scratch import materialize
 
 LanguageModels = Mapping[str, SuffixAutomaton]
 
@@ -48,12 +48,17 @@ def learn_languages(
     copied one speaks for its language. Rows without a language or without a letter teach nothing.
     """
     usable = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    texts = usable.select("lang", "text", F.xxhash64("text").alias("draw"))
-    draws = _first_per_language(texts.select("lang", "draw").distinct(), texts_per_language, "draw")
-    draws = materialize(draws, "language-draws")
-    if draws.select("lang").distinct().count() > MAX_LANGUAGES:
+    texts = usable.select("lang", "text", uniform(0, "text").alias("draw"))
+    sizes = texts.groupBy("lang").agg(F.approx_count_distinct("draw")).take(MAX_LANGUAGES + 1)
+    if len(sizes) > MAX_LANGUAGES:
         raise InputError(f"the labels name more than {MAX_LANGUAGES} languages")
-    sample = texts.join(F.broadcast(draws), ["lang", "draw"], "left_semi").distinct()
+    if not sizes:
+        return {}
+    # Only draws that are low enough to be wanted, with a wide margin, leave their tasks.
+    languages, counts = (F.lit(list(column)) for column in zip(*sizes))
+    share = (2 * texts_per_language + 50) / F.map_from_arrays(languages, counts)[F.col("lang")]
+    likely = texts.where(F.col("draw") < share).distinct()
+    sample = _first_per_language(likely, texts_per_language, "draw")
 
     cut = F.regexp_extract_all("text", F.lit(rf"(?s).{{1,{PASSAGE_CHARACTERS}}}"), 0)
     passages = sample.select("lang", "draw", F.explode(F.array_distinct(cut)).alias("passage"))
