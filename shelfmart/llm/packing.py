@@ -24,7 +24,7 @@ from shelfmart.operators.joins import Lookup, join_lookups
 from shelfmart.scratch import materialize
 from shelfmart.sources import files
 
-BYTES_PER_ENCODING = 3 << 20
+BYTES_PER_ENCODING = 2 << 20
 
 _PIECES = pa.schema(
     {

@@ -19,7 +19,7 @@ from tokenizers import Tokenizer
 
 from shelfmart.llm.arrays import binary_array, bounds_of, flat_bytes, ranges, span_hashes
 
-REMEMBERED_BYTES = 16 << 20
+REMEMBERED_BYTES = 8 << 20
 
 _ALPHANUMERIC = np.array([bytes([byte]).isalnum() for byte in range(256)])
 # The byte before the last in the UTF-8 of every white-space character beyond ASCII.

@@ -33,8 +33,14 @@ def map_batches(
     rows: DataFrame, work: Callable[[Batches], Batches], schema: pa.Schema
 ) -> DataFrame:
     """``mapInArrow`` for a function of this library."""
+
+    def task(batches: Batches) -> Batches:
+        yield from work(batches)
+        # The worker lives on, and would keep all that its hungriest task has needed.
+        pa.default_memory_pool().release_unused()
+
     prepare_workers(rows.sparkSession)
-    return rows.mapInArrow(work, from_arrow_schema(schema))
+    return rows.mapInArrow(task, from_arrow_schema(schema))
 
 
 def text_function(
