@@ -1,7 +1,7 @@
 """Language identification by cross-parsing (Ziv and Merhav, 1993).
 
-Each language is a reference text held in a suffix automaton. A document is cut greedily into the
-longest phrases that occur in that reference. Naming a phrase costs about log2 of the reference's
+Each language is a sample of text held in a suffix automaton. A document is cut greedily into the
+longest phrases that occur in that sample. Naming a phrase costs about log2 of the sample's
 length, so the phrase count, normalised in that way, estimates the document's cross entropy under
 the language. The language that needs the fewest bits wins.
 
@@ -18,7 +18,7 @@ from functools import cache, partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfmart.errors import InputError
@@ -39,15 +39,16 @@ _PREDICTION = "lang_pred string, score double, bits_per_byte double"
 
 
 def learn_languages(
-    labelled: DataFrame, texts_per_language: int = 512, passages_per_language: int = 512
+    labelled: DataFrame, texts_per_language: int = 512, passages_per_language: int = 1024
 ) -> LanguageModels:
     """One automaton per ``lang``, from a bounded sample of the labelled ``text`` values.
 
     The sample is the ``texts_per_language`` distinct texts with the lowest hashes. These take turns
-    in giving random passages of :data:`PASSAGE_CHARACTERS`, so that neither a long text nor a much
-    copied one speaks for its language. Rows without a language or without a letter teach nothing.
+    in giving random passages of a line or less, so that neither a long text nor a much copied one
+    speaks for its language. A passage that turns up in several languages, such as a licence line,
+    teaches nothing, and neither do rows without a language or without a letter.
     """
-    usable = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
+    usable = labelled.where(F.col("lang").isNotNull() & _has_letter("text"))
     texts = usable.select("lang", "text", uniform(0, "text").alias("draw"))
     sizes = texts.groupBy("lang").agg(F.approx_count_distinct("draw")).take(MAX_LANGUAGES + 1)
     if len(sizes) > MAX_LANGUAGES:
@@ -60,15 +61,17 @@ def learn_languages(
     likely = texts.where(F.col("draw") < share).distinct()
     sample = _first_per_language(likely, texts_per_language, "draw")
 
-    cut = F.regexp_extract_all("text", F.lit(rf"(?s).{{1,{PASSAGE_CHARACTERS}}}"), 0)
+    cut = F.regexp_extract_all("text", F.lit(rf"(?d).{{1,{PASSAGE_CHARACTERS}}}"), 0)
     passages = sample.select("lang", "draw", F.explode(F.array_distinct(cut)).alias("passage"))
+    alike = Window.partitionBy("passage")
+    in_one_language = F.min("lang").over(alike) == F.max("lang").over(alike)
+    telling = passages.withColumn("tells", in_one_language & _has_letter("passage")).where("tells")
     in_text = Window.partitionBy("lang", "draw").orderBy(F.xxhash64("passage", "draw"))
-    passages = passages.where(F.col("passage").rlike(r"\p{L}"))
-    in_turns = passages.withColumn("turn", F.row_number().over(in_text))
-    references = _first_per_language(in_turns, passages_per_language, "turn", "draw")
+    in_turns = telling.withColumn("turn", F.row_number().over(in_text))
+    chosen = _first_per_language(in_turns, passages_per_language, "turn", "draw")
 
     prepare_workers(labelled.sparkSession)
-    built = references.groupBy("lang").applyInArrow(_build, "lang string, edges binary, size long")
+    built = chosen.groupBy("lang").applyInArrow(_build, "lang string, edges binary, size long")
     return {
         lang: SuffixAutomaton(np.frombuffer(edges, np.int32).reshape(-1, 3), size)
         for lang, edges, size in sorted(built.collect())
@@ -92,7 +95,12 @@ def identify_languages(docs: DataFrame, models: LanguageModels) -> DataFrame:
 
 
 def keep_identified(docs: DataFrame, models: LanguageModels, min_score: float = 0.65) -> DataFrame:
-    """The documents whose language is clear enough, with the prediction as their ``lang``."""
+    """The documents whose language is clear enough, with the prediction as their ``lang``.
+
+    If no language was learned, nothing is unclear: all documents with a letter stay as they are.
+    """
+    if not models:
+        return docs.where(_has_letter("text"))
     packed = docs.select(F.struct("*").alias("document"), "text")
     identified = identify_languages(packed, models)
     clear = identified.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= min_score))
@@ -122,6 +130,10 @@ def _word_characters() -> np.ndarray:
     return np.fromiter((kind[0] in "LM" for kind in kinds), bool)
 
 
+def _has_letter(text: str) -> Column:
+    return F.col(text).rlike(r"\p{L}")
+
+
 def _first_per_language(rows: DataFrame, count: int, *order: str) -> DataFrame:
     place = F.row_number().over(Window.partitionBy("lang").orderBy(*order))
     return rows.withColumn("place", place).where(F.col("place") <= count)
@@ -141,8 +153,8 @@ def _cross_parse(models: LanguageModels, texts: pa.Array) -> pa.Array:
     score, rate = np.zeros((2, len(texts)))
     if known.any():
         lanes = Lanes.of(data, lengths)
-        reference_sizes = np.array([model.text_bytes for model in models.values()])
-        costs = np.log2(reference_sizes + 1) + BITS_PER_PHRASE_LENGTH
+        sample_sizes = np.array([model.text_bytes for model in models.values()])
+        costs = np.log2(sample_sizes + 1) + BITS_PER_PHRASE_LENGTH
         phrases = np.column_stack([model.count_phrases(lanes) for model in models.values()])
         bits = phrases[known] * costs
         fewest = bits.min(axis=1)

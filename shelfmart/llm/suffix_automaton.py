@@ -1,4 +1,4 @@
-"""The suffix automaton of a reference text, and greedy parsing of other texts with it."""
+"""The suffix automaton of a sample text, and greedy parsing of other texts with it."""
 
 from __future__ import annotations
 
@@ -78,9 +78,9 @@ class SuffixAutomaton:
         return cls(np.array(edges, np.int32).reshape(-1, 3), len(text))
 
     def count_phrases(self, lanes: Lanes) -> np.ndarray:
-        """Into how many phrases each text falls, if each is a longest match in the reference.
+        """Into how many phrases each text falls, if each is a longest match in the sample.
 
-        A byte that the reference lacks is a phrase of its own. No phrase crosses lanes.
+        A byte that the sample lacks is a phrase of its own. No phrase crosses lanes.
         """
         table, column, stuck = self._table()
         state = np.full(len(lanes.text), stuck, np.int32)

@@ -36,7 +36,7 @@ WORDS_PER_SHINGLE = 5
 # Added to every distance, so that an identical example has a large but finite weight.
 DISTANCE_FLOOR = 0.05
 
-_VERDICT = """
+_JUDGEMENT = """
     score double, predicted int, terms array<string>,
     neighbours array<struct<doc_id: long, cosine: double, toxic: int>>
 """
@@ -127,10 +127,10 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     neighbour and scores like one with only harmless neighbours. A model without examples finds
     nothing toxic. Every row stays, repeated ones too. Columns with the four names are replaced.
     """
-    judge = text_function(docs.sparkSession, model.judge, _VERDICT)
+    judge = text_function(docs.sparkSession, model.judge, _JUDGEMENT)
     others = docs.drop("score", "predicted", "terms", "neighbours")
-    judged = others.select(F.struct("*").alias("row"), judge("text").alias("verdict"))
-    return judged.select("row.*", "verdict.*")
+    judged = others.select(F.struct("*").alias("row"), judge("text").alias("judgement"))
+    return judged.select("row.*", "judgement.*")
 
 
 def build_model(

@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+import os
 import random
 import re
 from collections.abc import Iterable, Sequence
 from fractions import Fraction
 from itertools import combinations
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfmart.llm.queries import TOKENIZER_FILE
 from shelfmart.llm.tables import DOCUMENTS
 from shelfmart.schemas import literal_rows
 
@@ -55,6 +58,11 @@ def with_clashing_columns(rows: DataFrame) -> DataFrame:
     return rows.withColumns({name: F.lit(name) for name in CLASHING_NAMES})
 
 
+def tokenizer_path(name: str = TOKENIZER_FILE) -> Path:
+    """Where one of the public vocabularies is."""
+    return Path(os.environ["TOKENIZER_DIR"]) / name
+
+
 def runs_python(rows: DataFrame) -> bool:
     """Whether the plan has a step that leaves the JVM."""
     plan = rows._jdf.queryExecution().executedPlan().toString()

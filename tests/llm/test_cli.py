@@ -5,7 +5,7 @@ from __future__ import annotations
 from concurrent.futures import ThreadPoolExecutor
 
 from shelfmart.llm.cli import JOBS, main
-from tests.llm.test_packing import tokenizer_path
+from tests.llm.corpus import tokenizer_path
 
 
 def run(job: str, **options: object) -> int:

@@ -23,14 +23,15 @@ from tests.llm.corpus import SYLLABLES, documents, prose, with_clashing_columns
 
 PIECES = st.sampled_from([b"a", b"b", b"c", b"\0", b"ab" * 150])
 STRINGS = st.lists(PIECES, max_size=25).map(b"".join)
+FOOTER = "Copyleft by Qux"
 
 
-def phrases_by_searching(text: bytes, reference: bytes) -> int:
+def phrases_by_searching(text: bytes, sample: bytes) -> int:
     count = 0
     for lane in (text[start : start + LANE_BYTES] for start in range(0, len(text), LANE_BYTES)):
         while lane:
             length = 1
-            while length < len(lane) and lane[: length + 1] in reference:
+            while length < len(lane) and lane[: length + 1] in sample:
                 length += 1
             lane, count = lane[length:], count + 1
     return count
@@ -38,12 +39,12 @@ def phrases_by_searching(text: bytes, reference: bytes) -> int:
 
 @settings(deadline=None)
 @given(STRINGS, st.lists(STRINGS, max_size=4))
-def test_the_automaton_counts_the_greedy_longest_matches(reference, texts):
-    automaton = SuffixAutomaton.of(reference)
+def test_the_automaton_counts_the_greedy_longest_matches(sample, texts):
+    automaton = SuffixAutomaton.of(sample)
     data, bounds = flat_bytes(pa.array(texts, pa.binary()))
     counts = automaton.count_phrases(Lanes.of(data, np.diff(bounds)))
-    assert counts.tolist() == [phrases_by_searching(text, reference) for text in texts]
-    assert len(automaton.edges) <= 3 * len(reference)
+    assert counts.tolist() == [phrases_by_searching(text, sample) for text in texts]
+    assert len(automaton.edges) <= 3 * len(sample)
 
 
 def test_only_letters_count():
@@ -53,7 +54,8 @@ def test_only_letters_count():
 
 @pytest.fixture(scope="module")
 def models(shuffling_spark):
-    rows = [(key, prose(key, 60, lang), lang) for lang in SYLLABLES for key in range(40)]
+    texts = {(key, lang): prose(key, 60, lang) for lang in SYLLABLES for key in range(40)}
+    rows = [(key, f"{text}\n{FOOTER}", lang) for (key, lang), text in texts.items()]
     mislabelled_copies = [(key, prose(0, 60, "el"), "ka") for key in range(200)]
     unusable = [(1, None, "xx"), (2, "123", "yy"), (3, "text", None)]
     labelled = documents(shuffling_spark, rows + mislabelled_copies + unusable)
@@ -63,12 +65,13 @@ def models(shuffling_spark):
 def test_the_sample_is_bounded_and_unusable_rows_teach_nothing(models):
     assert list(models) == sorted(SYLLABLES)
     assert models["ka"].text_bytes <= 60 * 129
+    assert not any(ord("q") in model.edges[:, 1] for model in models.values())
 
 
 def test_whole_unseen_texts_are_identified(spark, models):
     rows = [(key, prose(key, 12, lang).upper(), lang) for lang in SYLLABLES for key in (90, 91, 91)]
     rows.append((None, f"{prose(1, 500, 'ka')} {prose(2, 80_000, 'el')}", "el"))
-    rows += [(key, text, "und") for key, text in enumerate([None, "", "12 ?!", "́"])]
+    rows += [(key, text, "und") for key, text in enumerate([None, "", "12 ?!", "\u0301"])]
     found = identify_languages(with_clashing_columns(documents(spark, rows)), models).collect()
     assert [row.lang_pred for row in found] == [lang for *_, lang in rows]
     assert all(row.score == 0 if row.lang == "und" else 0.99 < row.score <= 1 for row in found)
@@ -95,6 +98,7 @@ def test_an_empty_table_teaches_no_language(spark):
     assert learn_languages(nothing) == {}
     assert identify_languages(nothing, {}).collect() == []
     assert identify_languages(documents(spark, [(1, "text")]), {}).first().lang_pred == "und"
+    assert keep_identified(documents(spark, [(1, "text"), (2, "7")]), {}).count() == 1
 
 
 def test_the_query_is_accurate_on_held_out_documents(spark, medium_tables):

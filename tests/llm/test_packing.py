@@ -2,11 +2,9 @@
 
 from __future__ import annotations
 
-import os
 import zlib
 from collections import Counter
 from functools import cache
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -20,17 +18,13 @@ from shelfmart.llm.packing import binary_pieces, pack_documents
 from shelfmart.llm.tables import DOCUMENTS
 from shelfmart.llm.tokenizing import Encoder
 from shelfmart.sources.tables import read_table
-from tests.llm.corpus import documents, prose, with_clashing_columns
+from tests.llm.corpus import documents, prose, tokenizer_path, with_clashing_columns
 
-WIDE_SPACES = "\x85\xa0    　"
-PIECES = [*"as1.'-é中\U0001f600́ \n\t\r\x1c\0", *WIDE_SPACES, "'ll", " the", "<|endoftext|>"]
+WIDE_SPACES = "\x85\xa0\u1680\u2003\u2028\u205f\u3000"
+PIECES = [*"as1.'-éß×Ωж中\N{BOOKS} \n\t\r\x1c\0", *WIDE_SPACES, "'ll", " the", "<|endoftext|>"]
 TEXTS = st.lists(st.lists(st.sampled_from(PIECES), max_size=30).map("".join), max_size=4)
 
 
-def tokenizer_path(name: str = queries.TOKENIZER_FILE) -> Path:
-    return Path(os.environ["TOKENIZER_DIR"]) / name
-
-
 @cache
 def both_tokenizers(name: str = queries.TOKENIZER_FILE, plain_specials: bool = False):
     plain = Tokenizer.from_file(str(tokenizer_path(name)))
