@@ -62,10 +62,10 @@ def learn_languages(
     sample = _first_per_language(likely, texts_per_language, "draw")
 
     cut = F.regexp_extract_all("text", F.lit(rf"(?d).{{1,{PASSAGE_CHARACTERS}}}"), 0)
-    passages = sample.select("lang", "draw", F.explode(F.array_distinct(cut)).alias("passage"))
-    alike = Window.partitionBy("passage")
-    in_one_language = F.min("lang").over(alike) == F.max("lang").over(alike)
-    telling = passages.withColumn("tells", in_one_language & _has_letter("passage")).where("tells")
+    passages = sample.select("lang", "draw", F.explode(cut).alias("passage")).groupBy("passage")
+    telling = passages.agg(
+        F.min("lang").alias("lang"), F.max("lang").alias("last_lang"), F.min("draw").alias("draw")
+    ).where((F.col("lang") == F.col("last_lang")) & _has_letter("passage"))
     in_text = Window.partitionBy("lang", "draw").orderBy(F.xxhash64("passage", "draw"))
     in_turns = telling.withColumn("turn", F.row_number().over(in_text))
     chosen = _first_per_language(in_turns, passages_per_language, "turn", "draw")
