@@ -3,14 +3,17 @@
 A task compares the members of one tile and reports one link per member. A small group is one
 tile. A large group is dealt into tiles twice, and its most central member visits them all, which
 joins a family of copies in linear time. Whatever is then still outside the group's largest
-component is compared with the whole group, tile by tile, so no link is ever lost.
+component is compared with the whole group, tile by tile, so no link is ever lost. That costs the
+group's size for every tile of such strays, so a caller may ask to be handed groups with many.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 from functools import partial
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -28,12 +31,22 @@ Comparison = Callable[[pa.Array], np.ndarray]
 ROWS_PER_BATCH = 1024
 
 
-def link_within_groups(members: DataFrame, payloads: DataFrame, alike: Comparison) -> DataFrame:
-    """``id`` and ``component`` of every member that is alike to another member of a group of its.
+class Linked(NamedTuple):
+    """Each linked ``id`` with its ``component``, and the ``id``s of unfinished groups, if any."""
+
+    components: DataFrame
+    crowd: DataFrame | None = None
+
+
+def link_within_groups(
+    members: DataFrame, payloads: DataFrame, alike: Comparison, max_stray_chunks: float = math.inf
+) -> Linked:
+    """The components of the members that are alike to another member of a group of theirs.
 
     ``members`` is a written table of ``group``, ``id``, ``centrality`` and ``load``, the share of
     a tile that the member takes up. ``payloads`` has ``id`` and ``payload``, and ``alike`` turns
-    some payloads into the matrix of which are linked.
+    some payloads into the matrix of which are linked. A group whose strays fill more than
+    ``max_stray_chunks`` tiles joins the crowd, whose remaining links the caller has to find.
     """
     sizes = members.groupBy("group").agg(
         F.ceil(F.sum("load")).alias("chunks"), F.max_by("id", "centrality").alias("hub")
@@ -48,16 +61,23 @@ def link_within_groups(members: DataFrame, payloads: DataFrame, alike: Compariso
     dealt = join_lookups(members, large, row_id="id")
     components = connected_components(_links_in_tiles(dealt, tiles, payloads, alike))
     if large.table.isEmpty():
-        return components
+        return Linked(components)
 
     placed = dealt.where(chunks.isNotNull()).join(components, "id", "left")
     placed = materialize(placed.withColumn("component", F.coalesce("component", "id")), "placed")
     divided = materialize(_divided_groups(placed), "divided-groups")
-    if divided.isEmpty():
-        return components
-    unsettled = join_lookups(placed, Lookup(divided, ["group"]), how="inner", row_id="id")
-    further = _links_in_tiles(unsettled, _tiles_with_strays(), payloads, alike)
-    return connected_components(components.union(further))
+    crowded = F.col("stray_chunks") > max_stray_chunks
+    to_hand_over, to_finish = divided.agg(F.count_if(crowded), F.count_if(~crowded)).first()
+
+    def members_of(groups: DataFrame) -> DataFrame:
+        return join_lookups(placed, Lookup(groups, ["group"]), how="inner", row_id="id")
+
+    if to_finish:
+        unsettled = members_of(divided.where(~crowded))
+        further = _links_in_tiles(unsettled, _tiles_with_strays(), payloads, alike)
+        components = connected_components(components.union(further))
+    crowd = members_of(divided.where(crowded)).select("id") if to_hand_over else None
+    return Linked(components, crowd)
 
 
 def _chunk(chunks: Column, deal: int) -> Column:

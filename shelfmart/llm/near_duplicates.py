@@ -3,12 +3,16 @@
 One pass turns every text into a sketch, and documents with equal shingle sets are merged. Bands of
 registers then bring candidates together. Those whose estimated similarity could reach the threshold
 form families, and only the texts of families are read again, to confirm links on the full sets.
+
+Thousands of texts may share a bucket or family without being linked, as pages of one template do.
+Such a crowd is not compared pair by pair, but split exactly by its rare shingles first.
 """
 
 from __future__ import annotations
 
+import math
 from fractions import Fraction
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -17,10 +21,12 @@ from pyspark.sql import functions as F
 
 from shelfmart.llm import hyperminhash
 from shelfmart.llm.arrays import binary_array, bounds_of, flat_bytes, mix
+from shelfmart.llm.components import connected_components
 from shelfmart.llm.expressions import utf8
-from shelfmart.llm.group_linking import link_within_groups
+from shelfmart.llm.group_linking import Linked, link_within_groups
 from shelfmart.llm.hyperminhash import BUCKETS, REGISTER
 from shelfmart.llm.identity import filter_by_id, uniquely_keyed
+from shelfmart.llm.rare_shingles import families_by_rare_shingles
 from shelfmart.llm.shingles import intersection_sizes, shingle_sets
 from shelfmart.llm.workers import Batches, map_batches, portions
 from shelfmart.operators.joins import Lookup, join_lookups
@@ -29,6 +35,8 @@ from shelfmart.scratch import materialize
 BAND_MISS_RATE = 1e-5
 ALLOWED_STANDARD_ERRORS = 6
 SHINGLES_PER_TILE = 1 << 19
+# Beyond this, sending a group to every tile of its strays costs more than ranking its shingles.
+MAX_STRAY_CHUNKS = 8
 
 _SKETCHES = pa.schema(
     {
@@ -67,21 +75,15 @@ def near_duplicate_groups(
     in_buckets = buckets.withColumns({"load": least_load, "centrality": F.bitwise_not("id")})
     least_estimate = threshold - ALLOWED_STANDARD_ERRORS * hyperminhash.standard_error(threshold)
     registers = sets.select("id", F.col("registers").alias("payload"))
-    families = link_within_groups(in_buckets, registers, partial(_may_be_alike, least_estimate))
+    may_be_alike = partial(_may_be_alike, least_estimate)
+    estimated = link_within_groups(in_buckets, registers, may_be_alike, MAX_STRAY_CHUNKS)
 
     # The original of many copies keeps the bands that most of them keep.
     centrality = buckets.groupBy("id").agg(F.sum("size").alias("centrality"))
     load = F.least(F.greatest(F.col("n_shingles") / SHINGLES_PER_TILE, least_load), F.lit(1.0))
-    in_families = (
-        families.join(centrality, "id")
-        .join(sets, "id")
-        .select(F.col("component").alias("group"), "id", "centrality", load.alias("load"))
-    )
-    components = link_within_groups(
-        materialize(in_families, "families"),
-        materialize(filter_by_id(texts, "id", families.select("id")), "family-texts"),
-        partial(_are_alike, words, Fraction(threshold).limit_denominator()),
-    )
+    members = centrality.join(sets.select("id", load.alias("load")), "id")
+    exact_threshold = Fraction(threshold).limit_denominator()
+    components = _confirmed_components(estimated, members, texts, words, exact_threshold)
 
     classes = sets.join(components, "id", "left")
     classes = classes.select("digest", F.coalesce("component", "id").alias("component"))
@@ -134,6 +136,29 @@ def _shared_buckets(sets: DataFrame, threshold: float) -> DataFrame:
     return join_lookups(bands, shared, how="inner", row_id="id").drop("band").distinct()
 
 
+def _confirmed_components(
+    estimated: Linked, members: DataFrame, texts: DataFrame, words: int, threshold: Fraction
+) -> DataFrame:
+    """The components of the links that hold on full sets, within families and within the crowd."""
+
+    def confirm(families: DataFrame, max_stray_chunks: float = math.inf) -> Linked:
+        in_families = families.withColumnRenamed("component", "group").join(members, "id")
+        return link_within_groups(
+            materialize(in_families, "families"),
+            materialize(filter_by_id(texts, "id", families.select("id")), "family-texts"),
+            partial(_are_alike, words, threshold),
+            max_stray_chunks,
+        )
+
+    confirmed = confirm(estimated.components, MAX_STRAY_CHUNKS)
+    crowds = [linked.crowd for linked in (estimated, confirmed) if linked.crowd is not None]
+    if not crowds:
+        return confirmed.components
+    crowd = filter_by_id(texts, "id", reduce(DataFrame.union, crowds).distinct())
+    in_crowd = confirm(families_by_rare_shingles(crowd, words, threshold))
+    return connected_components(confirmed.components.union(in_crowd.components))
+
+
 def _may_be_alike(least_estimate: float, sketches: pa.Array) -> np.ndarray:
     registers = flat_bytes(sketches)[0].view(REGISTER).reshape(-1, BUCKETS)
     return hyperminhash.jaccard_estimates(registers) >= least_estimate

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
@@ -10,9 +11,10 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from shelfmart.llm import hyperminhash, queries
+from shelfmart.llm import group_linking, hyperminhash, near_duplicates, queries
 from shelfmart.llm.components import connected_components
 from shelfmart.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
+from shelfmart.llm.rare_shingles import families_by_rare_shingles
 from shelfmart.llm.shingles import intersection_sizes, shingle_sets
 from shelfmart.llm.tables import DOCUMENTS
 from shelfmart.schemas import literal_rows
@@ -97,6 +99,53 @@ def test_classes_equal_those_of_all_pairs(shuffling_spark, documents_per_tile):
     assert sorted(map(tuple, found)) == classes_by_all_pairs(by_id, 3, "0.85")
 
 
+def template_pages() -> dict[int, str]:
+    """Pages with a similarity of 0.71 to each other. The first ten also have a near copy."""
+    pages = {key: f"{prose(0, 150)} {prose(key, 30)}" for key in range(1, 201)}
+    return pages | {-key: edited(pages[key], 1 + key % 3, key) for key in range(1, 11)}
+
+
+def rare_shingle_families(spark, rows, words, threshold) -> dict[int, int]:
+    texts = documents(spark, rows).selectExpr("doc_id AS id", "binary(text) AS payload")
+    return dict(families_by_rare_shingles(texts, words, Fraction(threshold)).collect())
+
+
+def test_a_template_does_not_make_its_pages_a_family(spark):
+    pages = template_pages()
+    families = rare_shingle_families(spark, [*pages.items(), (50, pages[50]), (0, "")], 5, "0.8")
+    assert families == {key: -abs(key) for key in pages if abs(key) <= 10}
+
+
+@pytest.mark.parametrize("threshold", ["0.5", "0.8"])
+def test_rare_shingles_lose_no_link_at_the_very_threshold(shuffling_spark, threshold):
+    texts = {}
+    for pair, (shared, left, right) in enumerate(np.ndindex(17, 5, 5)):
+        for side, own in enumerate([range(-left, shared), range(shared + right)]):
+            texts[2 * pair + side] = " ".join(f"p{pair}w{word}" for word in own)
+    families = rare_shingle_families(shuffling_spark, texts.items(), 1, threshold)
+    for key, _, first, _ in classes_by_all_pairs(texts, 1, threshold):
+        assert families.get(key, key) == families.get(first, first)
+
+
+@pytest.mark.parametrize("max_stray_chunks", [0, near_duplicates.MAX_STRAY_CHUNKS])
+def test_a_crowd_gets_the_classes_of_all_pairs_without_comparing_them(
+    spark, monkeypatch, max_stray_chunks
+):
+    links_in_tiles, visits = group_linking._links_in_tiles, []
+
+    def counting(members, tiles, payloads, alike):
+        if alike.func is near_duplicates._are_alike:
+            visits.extend(len(visited) for (visited,) in members.select(tiles).collect())
+        return links_in_tiles(members, tiles, payloads, alike)
+
+    monkeypatch.setattr(group_linking, "_links_in_tiles", counting)
+    monkeypatch.setattr(near_duplicates, "MAX_STRAY_CHUNKS", max_stray_chunks)
+    pages = template_pages()
+    found = near_duplicate_groups(documents(spark, pages.items()), documents_per_tile=4).collect()
+    assert sorted(map(tuple, found)) == classes_by_all_pairs(pages, 5, "0.8")
+    assert sum(visits) < 4 * len(pages)
+
+
 def test_the_query_equals_all_pairs(spark, medium_tables):
     texts = dict(row[:2] for row in read_table(spark, medium_tables, DOCUMENTS).collect())
     found = queries.near_duplicate_classes(spark, medium_tables).collect()
