@@ -50,10 +50,10 @@ def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 
 def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Interleave the sources, weighted by the root of their size, until one of them runs out.
+    """Interleave the sources, weighted by the root of their size, until all of them have run out.
 
-    The documents come in that order, none twice, and the surplus of large sources goes. Null is a
-    source, and a null text has the size of an empty one.
+    Every document comes once, in that order; a source that runs out leaves its share to the others.
+    Null is a source, and a null text has the size of an empty one.
     """
     return mix_documents(docs, temperature=2.0)
 

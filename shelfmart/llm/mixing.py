@@ -5,25 +5,36 @@ from 0, of a source of weight w is released at slot floor(j / w) and is due befo
 ceil((j + 1) / w). Every slot goes to the released block with the earliest deadline. After any
 number t of slots, each source is then less than one block away from w * t.
 
-With whole-number quotas the schedule repeats after as many slots as they add up to. One such cycle
-is worked out, and each block finds its slot from that by arithmetic.
+When a source runs out, the others divide its share in proportion to their weights, and releases
+and deadlines follow the new rates. The bound of one block thus holds up to the very last slot.
+
+With whole-number quotas the schedule falls into independent cycles, in each of which a source has
+its quota of slots, or as many as it has blocks left. The tasks work these out side by side.
 """
 
 from __future__ import annotations
 
 import heapq
 import math
+from bisect import bisect
 from collections import defaultdict
 from collections.abc import Mapping
+from fractions import Fraction
+from functools import partial
+from itertools import accumulate
 from typing import Any, NamedTuple
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmart.errors import InputError
 from shelfmart.llm.expressions import quotient, uniform, utf8
 from shelfmart.llm.identity import uniquely_keyed
 from shelfmart.llm.ordering import with_total_before
+from shelfmart.llm.workers import Batches, map_batches
+from shelfmart.operators.partitions import shuffle_partitions
 from shelfmart.schemas import literal_rows
 from shelfmart.scratch import materialize
 
@@ -32,6 +43,8 @@ Source = str | None
 CYCLE_SLOTS = 10_000
 MAX_SOURCES = 100_000
 
+_SCHEDULE = pa.schema(dict.fromkeys(("number", "block", "slot", "release", "deadline"), pa.int64()))
+
 
 class Turn(NamedTuple):
     """A source's block number ``turn`` in a cycle, and its slot in [release, deadline)."""
@@ -60,11 +73,12 @@ def mix_sources(
     :data:`CYCLE_SLOTS`, never to nothing, and ``weight`` is the share that results.
 
     A piece is ``length`` units from ``start`` of its document and lies at ``offset`` in the
-    source's ``block``, which has a ``release``, a ``slot`` and a ``deadline``. The mixture ends at
-    the first slot whose source has been through ``epochs`` passes, each in a new order.
-    ``in_mixture`` is false for the later pieces of the first ``epoch``, which is returned whole.
+    source's ``block``, which has a ``release``, a ``slot`` and a ``deadline``. The mixture ends
+    when every source has been through a whole pass. Until then a source makes up to ``epochs``
+    passes, each an ``epoch`` in a new order, and then leaves its share to the others. The weights
+    thus decide the order and the repeats, and cost no source a document.
 
-    A source without a positive weight has weight 0, no slots and no part in the mixture. Weights
+    A source without a positive weight has weight 0, no slots and a false ``in_mixture``. Weights
     of sources without documents are ignored. Null is a source like any other, a size that is null
     or below 1 counts as 1, and repeated rows are scheduled once each. Other columns are ignored.
     """
@@ -77,25 +91,25 @@ def mix_sources(
     if weights is None:
         weights = {source: total ** (1 / temperature) for source, total in supply.items()}
     quotas = whole_quotas({source: weights.get(source, 0) for source in supply})
-    cycle = pfair_cycle(quotas)
+    blocks = _block_counts(quotas, supply, block_size, epochs)
 
-    blocks = {source: -(-epochs * total // block_size) for source, total in supply.items()}
-    horizon = _first_unfilled_slot(cycle, quotas, blocks)
+    numbers, slots = {source: number for number, source in enumerate(quotas)}, sum(quotas.values())
     plan = []
     for source, total in supply.items():
-        weight = quotas.get(source, 0) / max(len(cycle), 1)
-        passes = math.ceil((weight * horizon + 1) * block_size / total) if weight else 1
-        plan.append((source, quotas.get(source), weight, min(passes, epochs)))
-    columns = {"source": "string", "quota": "long", "weight": "double", "passes": "int"}
+        weight = quotas.get(source, 0) / max(slots, 1)
+        passes = -(-blocks[source] * block_size // total) if weight else 1
+        plan.append((source, numbers.get(source), weight, min(passes, epochs)))
+    columns = {"source": "string", "number": "long", "weight": "double", "passes": "int"}
     planned = _join_by_source(sized, literal_rows(docs.sparkSession, plan, columns))
 
-    scheduled = _with_slots(_pieces(planned, block_size, seed), cycle)
-    in_mixture = F.coalesce(F.col("slot") < horizon, F.lit(False))
+    schedule = _schedule(docs.sparkSession, quotas, blocks)
+    scheduled = _with_slots(_pieces(planned, block_size, seed), schedule)
+    in_mixture = F.col("slot").isNotNull()
     return scheduled.withColumn("in_mixture", in_mixture).where("in_mixture OR epoch = 0")
 
 
 def mix_documents(docs: DataFrame, size: Column | None = None, **options: Any) -> DataFrame:
-    """The whole documents that start within the mixture, in its order and with all their columns.
+    """Every document of a weighted source, whole and with all columns, in the mixture's order.
 
     The arguments are those of :func:`mix_sources`. Every row counts, whatever its id.
     """
@@ -122,13 +136,31 @@ def whole_quotas(weights: Mapping[Source, float]) -> dict[Source, int]:
     return {source: quota // common for source, quota in quotas.items()}
 
 
-def pfair_cycle(quotas: Mapping[Source, int]) -> list[Turn]:
-    """One cycle by earliest deadline first, in slot order. Ties go to the source listed first."""
-    sources, slots = list(quotas), sum(quotas.values())
+def pfair_cycle(
+    quotas: Mapping[Source, int], left: Mapping[Source, int] | None = None
+) -> list[Turn]:
+    """One cycle by earliest deadline first, in slot order. Ties go to the source listed first.
+
+    A source with fewer blocks ``left`` than its quota runs at its full weight and stops early.
+    """
+    turns = {source: min(quota, (left or quotas)[source]) for source, quota in quotas.items()}
+    sources, slots = list(quotas), sum(turns.values())
+    by_end = sorted(sources, key=lambda source: turns[source] / quotas[source])
+    ends = [turns[source] / quotas[source] for source in by_end]
+    ended_turns = [0, *accumulate(turns[source] for source in by_end)]
+    ended_quotas = [0, *accumulate(quotas[source] for source in by_end)]
+
+    def time_of(turn: int, quota: int) -> Fraction:
+        """The slots that all sources together are owed at ``turn / quota`` of the cycle."""
+        ended = bisect(ends, turn / quota)
+        running = ended_quotas[-1] - ended_quotas[ended]
+        return Fraction(ended_turns[ended] * quota + running * turn, quota)
+
     releases = defaultdict(list)
-    for number, quota in enumerate(quotas.values()):
-        for turn in range(quota):
-            release, deadline = turn * slots // quota, -(-(turn + 1) * slots // quota)
+    for number, (source, quota) in enumerate(quotas.items()):
+        for turn in range(turns[source]):
+            release = math.floor(time_of(turn, quota))
+            deadline = math.ceil(time_of(turn + 1, quota))
             releases[release].append((deadline, number, turn, release))
     cycle, released = [], []
     for slot in range(slots):
@@ -150,15 +182,51 @@ def _supply(sized: DataFrame) -> dict[Source, int]:
     return dict(totals)
 
 
-def _first_unfilled_slot(
-    cycle: list[Turn], quotas: Mapping[Source, int], blocks: Mapping[Source, int]
-) -> int:
-    slots = (
-        blocks[turn.source] // quotas[turn.source] * len(cycle) + turn.slot
-        for turn in cycle
-        if turn.turn == blocks[turn.source] % quotas[turn.source]
-    )
-    return min(slots, default=0)
+def _block_counts(
+    quotas: Mapping[Source, int], supply: Mapping[Source, int], block_size: int, epochs: int
+) -> dict[Source, int]:
+    """How many blocks each source gives until the last of them has finished its first pass."""
+
+    def blocks(source: Source, passes: int) -> int:
+        return -(-passes * supply[source] // block_size)
+
+    cycles = max((Fraction(blocks(source, 1), quotas[source]) for source in quotas), default=0)
+    return {
+        source: min(blocks(source, epochs), math.ceil(cycles * quota))
+        for source, quota in quotas.items()
+    }
+
+
+def _schedule(
+    spark: SparkSession, quotas: Mapping[Source, int], blocks: Mapping[Source, int]
+) -> DataFrame:
+    """One row for each block, with its source's place in ``quotas`` as ``number``."""
+    per_cycle = np.array(list(quotas.values()), np.int64)
+    totals = np.array([blocks[source] for source in quotas], np.int64)
+    cycles = int((-(-totals // per_cycle)).max(initial=0))
+    tasks = max(1, min(cycles, shuffle_partitions(spark)))
+    place = partial(_place_blocks, per_cycle, totals)
+    return map_batches(spark.range(0, cycles, 1, tasks), place, _SCHEDULE)
+
+
+def _place_blocks(quotas: np.ndarray, blocks: np.ndarray, batches: Batches) -> Batches:
+    """Cycles differ only where a source runs out, so a run of equal ones is worked out once."""
+    changes = np.union1d(blocks // quotas, -(-blocks // quotas))
+    for batch in batches:
+        ids = batch["id"].to_numpy()
+        runs = np.searchsorted(changes, ids, "right")
+        for alike in np.split(ids, np.flatnonzero(np.diff(runs)) + 1):
+            used = np.minimum(blocks, alike[0] * quotas)
+            left = {int(at): int(blocks[at] - used[at]) for at in np.flatnonzero(blocks - used)}
+            cycle = pfair_cycle({at: int(quotas[at]) for at in left}, left)
+            number, turn, *times = np.array(cycle, np.int64).T
+            step = -(-CYCLE_SLOTS // len(cycle))
+            for first in range(0, len(alike), step):
+                later = alike[first : first + step, None] - alike[0]
+                block = used[number] + later * quotas[number] + turn
+                begin = used.sum() + later * len(cycle)
+                columns = [np.tile(number, len(later)), block, *(begin + time for time in times)]
+                yield pa.record_batch([column.ravel() for column in columns], _SCHEDULE)
 
 
 def _pieces(planned: DataFrame, block_size: int, seed: int) -> DataFrame:
@@ -176,7 +244,7 @@ def _pieces(planned: DataFrame, block_size: int, seed: int) -> DataFrame:
     return laid.withColumn("block", F.explode(blocks)).select(
         "doc_id",
         "source",
-        "quota",
+        "number",
         "weight",
         "epoch",
         (piece_begin - begin).alias("start"),
@@ -186,17 +254,13 @@ def _pieces(planned: DataFrame, block_size: int, seed: int) -> DataFrame:
     )
 
 
-def _with_slots(pieces: DataFrame, cycle: list[Turn]) -> DataFrame:
-    columns = dict.fromkeys(Turn._fields, "long") | {"source": "string"}
-    turns = literal_rows(pieces.sparkSession, cycle, columns)
-    in_turn = pieces.withColumn("turn", F.col("block") % F.col("quota"))
-    earlier = quotient(F.col("block"), F.col("quota")) * len(cycle)
-    times = {name: F.col(name) + earlier for name in ("slot", "release", "deadline")}
-    return _join_by_source(in_turn, turns, "turn").withColumns(times).drop("turn", "quota")
+def _with_slots(pieces: DataFrame, schedule: DataFrame) -> DataFrame:
+    # Spark takes the schedule to be as small as the list of its cycles and would broadcast it.
+    joined = pieces.join(schedule.hint("merge"), ["number", "block"], "left")
+    return joined.select(*pieces.columns, "slot", "release", "deadline").drop("number")
 
 
-def _join_by_source(rows: DataFrame, plan: DataFrame, *further_keys: str) -> DataFrame:
-    """A left join in which null is a source. A plan is bounded by the cycle and the sources."""
-    keys = ["source", *further_keys]
-    matches = [rows[key].eqNullSafe(plan[key]) for key in keys]
-    return rows.join(F.broadcast(plan), matches, "left").drop(*(plan[key] for key in keys))
+def _join_by_source(rows: DataFrame, plan: DataFrame) -> DataFrame:
+    """A left join in which null is a source. A plan has one row for each source."""
+    matches = rows["source"].eqNullSafe(plan["source"])
+    return rows.join(F.broadcast(plan), matches, "left").drop(plan["source"])

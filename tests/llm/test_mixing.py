@@ -24,6 +24,23 @@ def assert_proportionate(sources_by_slot: list, weights: dict) -> None:
         assert all(abs(taken[name] - weight * slots) < 1 for name, weight in weights.items())
 
 
+def assert_proportionate_to_the_end(sources_by_slot: list, weights: dict) -> None:
+    """Each slot is owed to the sources by weight, but to none beyond the blocks that it has."""
+    supply, taken = Counter(sources_by_slot), Counter()
+    owed = dict.fromkeys(weights, Fraction(0))
+    for source in sources_by_slot:
+        taken[source] += 1
+        rest = Fraction(1)
+        while rest:
+            running = {name: weights[name] for name in weights if owed[name] < supply[name]}
+            room = [(supply[name] - owed[name]) / weight for name, weight in running.items()]
+            step = min(rest / sum(running.values()), *room)
+            for name, weight in running.items():
+                owed[name] += step * weight
+                rest -= step * weight
+        assert all(abs(taken[name] - owed[name]) < 1 for name in weights)
+
+
 def assert_sound(pieces: list, sizes: dict, block_size: int) -> None:
     """Every document is there whole, and the mixture is gapless, on time and in proportion."""
     covered, filled = Counter(), Counter()
@@ -38,7 +55,9 @@ def assert_sound(pieces: list, sizes: dict, block_size: int) -> None:
     assert all(piece.release <= piece.slot < piece.deadline for piece in mixed)
     slots, sources = zip(*sorted({(piece.slot, piece.source) for piece in mixed}))
     assert slots == tuple(range(len(slots)))
-    assert_proportionate(sources, {piece.source: piece.weight for piece in pieces})
+    assert all(piece.in_mixture == (piece.weight > 0) for piece in pieces)
+    weights = {piece.source: Fraction(piece.weight).limit_denominator() for piece in pieces}
+    assert_proportionate_to_the_end(sources, weights)
 
 
 @settings(deadline=None)
@@ -50,13 +69,23 @@ def test_a_cycle_meets_every_deadline_and_never_deviates_by_a_block(quotas):
     assert_proportionate([turn.source for turn in cycle] * 2, weights)
 
 
+@settings(deadline=None)
+@given(st.lists(st.tuples(st.integers(1, 40), st.integers(1, 40)), min_size=1, max_size=12))
+def test_a_cycle_stays_fair_while_sources_run_out(sources):
+    quotas, left = (dict(enumerate(column)) for column in zip(*sources))
+    cycle = pfair_cycle(quotas, left)
+    assert Counter(turn.source for turn in cycle) == dict(enumerate(map(min, sources)))
+    assert all(turn.release <= turn.slot < turn.deadline for turn in cycle)
+    assert_proportionate_to_the_end([turn.source for turn in cycle], quotas)
+
+
 def test_release_times_hold_a_heavy_source_back():
     cycle = pfair_cycle(whole_quotas({"a": 0.5, **dict.fromkeys("bcde", 0.125), "f": 0}))
     assert "".join(turn.source for turn in cycle) == "abacadae"
 
 
 @pytest.mark.parametrize("epochs", [1, 3])
-def test_the_mixture_ends_when_the_scarcest_source_is_used_up(shuffling_spark, epochs):
+def test_the_mixture_goes_on_when_the_scarcest_source_is_used_up(shuffling_spark, epochs):
     sources = ["web"] * 7 + ["books", None, "unwanted"]
     rows = [(key, "é" * (key % 23), None, sources[key % 10]) for key in range(400)]
     rows += [(400, None, None, "web"), (None, "x" * 5_000, None, "web")]
@@ -78,7 +107,22 @@ def test_mixed_documents_come_in_the_order_of_the_schedule(spark):
     docs = with_clashing_columns(documents(spark, rows))
     mixed = mix_documents(docs, F.lit(1), weights={"web": 2, "books": 1}, block_size=1)
     assert mixed.dtypes == docs.dtypes
-    assert "".join(row.source[0] for row in mixed.collect()) == "wbw" * 4 + "w"
+    assert "".join(row.source[0] for row in mixed.collect()) == "wbw" * 4 + "w" * 22
+
+
+@pytest.mark.parametrize("tiny", ["rare", None])
+def test_a_tiny_source_costs_the_others_no_document(spark, tiny):
+    rows = [(key, "x" * 4_000, None, "web" if key % 4 else "books") for key in range(400)]
+    mixed = mix_documents(documents(spark, [*rows, (400, "x" * 2_000, None, tiny)]))
+    assert sorted(row.doc_id for row in mixed.collect()) == list(range(401))
+
+
+def test_enough_epochs_keep_the_weights_until_every_document_has_come(spark):
+    rows = [(key, "text", None, "web" if key < 12 else "books") for key in range(14)]
+    options = {"weights": {"web": 2, "books": 1}, "block_size": 1, "epochs": 5}
+    mixed = mix_documents(documents(spark, rows), F.lit(1), **options).collect()
+    assert "".join(row.source[0] for row in mixed) == "wbw" * 6
+    assert Counter(row.doc_id for row in mixed) == dict.fromkeys(range(12), 1) | {12: 3, 13: 3}
 
 
 def test_an_empty_table_has_no_schedule_and_bad_weights_are_refused(spark):

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 import pyarrow.parquet as pq
 import pytest
 
@@ -38,10 +40,12 @@ def test_planted_cases_go_and_clean_documents_stay(spark):
     assert after["mixing"] == after["suffix_array_dedup"]
 
 
-def test_mixing_takes_the_surplus_of_a_hot_source_away(spark):
+def test_mixing_puts_the_surplus_of_a_hot_source_last(spark):
     rows = [(key, "x" * 2_047, None, "rare" if key < 40 else "hot") for key in range(400)]
     mixed = corpus_pipeline.mix_to_target_weights(spark, documents(spark, rows), "")
-    counts = dict(mixed.groupBy("source").count().collect())
+    ids, sources = zip(*mixed.select("doc_id", "source").collect())
+    assert sorted(ids) == list(range(400))
+    counts = Counter(sources[: len(sources) - sources[::-1].index("rare")])
     assert counts == {"rare": 40, "hot": pytest.approx(120, abs=12)}
 
 
