@@ -51,9 +51,12 @@ class BlockMaxIndex:
         cells = vectors.terms.astype(np.int64) * self._blocks + block
         postings = np.argsort(cells, kind="stable")
         self._places, self._weights = place[postings].astype(np.uint8), vectors.values[postings]
-        self._cells = bounds_of(np.bincount(cells, minlength=terms * self._blocks))
-        self._maxima = np.zeros((terms, self._blocks))
-        np.maximum.at(self._maxima.ravel(), cells, vectors.values)
+        self._cells = cells[postings]
+        # Only cells with postings are held, so that many rare terms take little room.
+        filled, firsts = np.unique(self._cells, return_index=True)
+        term, block = np.divmod(filled, self._blocks)
+        maxima = np.maximum.reduceat(self._weights, firsts)
+        self._maxima = SparseRows(bounds_of(np.bincount(term, minlength=terms)), block, maxima)
 
     def search(self, queries: SparseRows, k: int) -> tuple[np.ndarray, np.ndarray]:
         """Each query's k best positions and their scores; ties go to the earlier position.
@@ -75,7 +78,9 @@ class BlockMaxIndex:
         for number in range(queries.sizes.max()):
             rows = np.flatnonzero(queries.sizes > number)
             entries = queries.bounds[rows] + number
-            bounds[rows] += queries.values[entries, None] * self._maxima[queries.terms[entries]]
+            maxima = self._maxima.take(queries.terms[entries])
+            owner = owners(maxima.sizes)
+            bounds[rows[owner], maxima.terms] += queries.values[entries][owner] * maxima.values
         promises = np.sort(_keys(bounds, BLOCK * np.arange(self._blocks)), axis=1)
 
         best = np.full((len(bounds), k), _LAST_POSITION, np.int64)
@@ -94,8 +99,9 @@ class BlockMaxIndex:
         """Each query's exact scores in its block, from the postings of its terms there."""
         query = owners(queries.sizes)
         cells = queries.terms.astype(np.int64) * self._blocks + blocks[query]
-        sizes = self._cells[cells + 1] - self._cells[cells]
-        postings = ranges(self._cells[cells], sizes)
+        firsts = np.searchsorted(self._cells, cells)
+        sizes = np.searchsorted(self._cells, cells, "right") - firsts
+        postings = ranges(firsts, sizes)
         products = np.repeat(queries.values, sizes) * self._weights[postings]
         slots = np.repeat(BLOCK * query, sizes) + self._places[postings]
         return np.bincount(slots, products, BLOCK * len(blocks)).reshape(-1, BLOCK)

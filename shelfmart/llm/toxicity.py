@@ -96,19 +96,18 @@ def learn_toxicity(
     labels: DataFrame,
     neighbours: int = 9,
     max_examples: int = 20_000,
-    max_terms: int = 1024,
     seed: int = 0,
 ) -> ToxicityModel:
     """Learn from the corpus ``docs`` and from ``labels``, which has ``doc_id`` and ``toxic``.
 
-    The examples are a seeded sample of at most ``max_examples`` labelled documents, and at most
-    ``max_terms`` terms are chosen from them. Labels other than 0 and 1 are ignored. Copies and
-    most near copies of one label are one example, or each of their rare words would look telling.
+    The examples are a seeded sample of at most ``max_examples`` labelled documents, and every
+    telling term in them is kept. Labels other than 0 and 1 are ignored. Copies and most near
+    copies of one label are one example, or each of their rare words would look telling.
     """
     text = F.make_valid_utf8(text_or_empty()).alias("text")
     corpus = docs.select(F.col("doc_id").cast("long"), text)
     examples = materialize(_sample_examples(corpus, labels, max_examples, seed), "examples")
-    vocabulary = _telling_terms(examples, max_terms)
+    vocabulary = _telling_terms(examples)
     idf = _inverse_document_frequencies(corpus.select("text"), vocabulary)
 
     counted = map_batches(examples, partial(_count_example_terms, vocabulary), _EXAMPLES)
@@ -180,7 +179,7 @@ def _smallest_shingles(texts: pa.Array) -> pa.Array:
     return pa.array(sets.view(np.int64)).take(pa.array(bounds_of(sizes)[:-1], mask=sizes == 0))
 
 
-def _telling_terms(examples: DataFrame, limit: int) -> pa.Array:
+def _telling_terms(examples: DataFrame) -> pa.Array:
     """The terms whose presence depends most on the label, by the log-likelihood ratio G.
 
     Among n terms that have nothing to do with the label the largest G is about 2 ln n, so a term
@@ -200,8 +199,8 @@ def _telling_terms(examples: DataFrame, limit: int) -> pa.Array:
     g = 2 * sum(F.when(n > 0, n * F.log(n / m)).otherwise(0) for n, m in zip(observed, expected))
     log_odds_ratio = sum(sign * F.log(n + 0.5) for sign, n in zip((1, -1, -1, 1), observed))
     strong = F.abs(log_odds_ratio) >= math.log(SMALLEST_ODDS_RATIO)
-    telling = tested.where(strong & (g > 2 * math.log(tested.count() + 1))).orderBy(-g, "term")
-    return pa.array(sorted(row.term for row in telling.take(limit)), pa.string())
+    telling = tested.where(strong & (g > 2 * math.log(tested.count() + 1)))
+    return pa.array(sorted(row.term for row in telling.select("term").collect()), pa.string())
 
 
 def _inverse_document_frequencies(corpus: DataFrame, vocabulary: pa.Array) -> np.ndarray:

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import pickle
 import random
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -58,6 +60,11 @@ def test_blocks_that_cannot_matter_are_skipped(monkeypatch):
     assert visits == [7]
 
 
+def test_an_index_of_many_rare_terms_stays_small():
+    vectors = SparseRows(np.arange(20_001), np.arange(20_000), np.ones(20_000))
+    assert len(pickle.dumps(BlockMaxIndex(vectors, 20_000))) < 2_000_000
+
+
 def test_terms_are_words_and_stems_and_all_other_words_count_as_one():
     terms = Terms(pa.array(["„ÄRGER“, ärgerlich... so so!", "", " ?! "]))
     assert set(terms.distinct().tolist()) >= {"ärger", "ärgerlich", "ärge*", "ärger*", "so"}
@@ -88,6 +95,19 @@ def test_unlabelled_documents_are_judged_by_their_text_with_evidence(shuffling_s
         assert all(near.toxic == (near.doc_id % 4 == 0) for near in row.neighbours)
 
 
+def test_every_insult_of_a_large_vocabulary_is_learned(spark):
+    # 512 insults that are made up for the test, each with two stems of its own.
+    insults = [f"z{''.join(letters)}wit" for letters in product("bcdfghjl", repeat=3)]
+    endings = insults * 8 + [""] * 12_000
+    rows = [(key, f"{prose(key, 8)} {ending}") for key, ending in enumerate(endings)]
+    labelled = [(key, int(bool(ending))) for key, ending in enumerate(endings)]
+    model = learn_toxicity(documents(spark, rows), literal_rows(spark, labelled, LABELS.columns))
+    unseen = pa.array([f"{prose(99_999, 8)} {ending}" for ending in ("", *insults)])
+    clean, *toxic = model.judge(unseen).field("predicted").tolist()
+    assert (clean, sum(toxic)) == (0, len(insults))
+    assert set(insults) <= set(model.vocabulary.tolist())
+
+
 def test_without_labels_nothing_is_toxic_and_an_empty_table_stays_empty(spark):
     nothing = documents(spark, [])
     model = learn_toxicity(nothing, literal_rows(spark, [], LABELS.columns))
