@@ -6,11 +6,20 @@ from dataclasses import dataclass
 from typing import Protocol
 
 from pyspark.ml import Model
-from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
+from pyspark.ml.regression import LinearRegression, RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfmart.models.training_set import FEATURES, LABEL, WEIGHT, TrainingSet, feature_vector
+from shelfmart.models.boosting import boost_regression
+from shelfmart.models.training_set import (
+    FEATURES,
+    LABEL,
+    WEIGHT,
+    TrainingSet,
+    feature_vector,
+    model_inputs,
+)
+from shelfmart.models.trees import Ensemble
 from shelfmart.operators.sampling import SEED
 from shelfmart.operators.scaling import Scaler
 
@@ -58,6 +67,18 @@ class TreePredictor:
         return predicted.withColumnRenamed(self.model.getPredictionCol(), name)
 
 
+@dataclass(frozen=True)
+class BoostedPredictor:
+    """Boosted trees over standardised features."""
+
+    scaler: Scaler
+    model: Ensemble
+
+    def predict(self, cases: DataFrame, name: str) -> DataFrame:
+        total = self.model.total(cases.sparkSession, model_inputs(self.scaler))
+        return cases.withColumn(name, total)
+
+
 @dataclass(frozen=True)
 class Ridge:
     """Minimises the summed squared errors plus ``penalty`` times the summed squared weights.
@@ -117,12 +138,5 @@ class Boosting:
     min_rows_per_leaf: int = 10
     seed: int = SEED
 
-    def fit(self, training: TrainingSet) -> TreePredictor:
-        learner = GBTRegressor(
-            maxIter=self.trees,
-            stepSize=self.learning_rate,
-            maxDepth=self.depth,
-            minInstancesPerNode=self.min_rows_per_leaf,
-            seed=self.seed,
-        )
-        return TreePredictor(training.scaler, learner.fit(training.examples))
+    def fit(self, training: TrainingSet) -> BoostedPredictor:
+        return BoostedPredictor(training.scaler, boost_regression(training, self))

@@ -23,6 +23,7 @@ from shelfmart.models.validation import (
 )
 from shelfmart.operators.facts import with_legacy_books
 from shelfmart.operators.imputation import complete_rows, known_medians
+from shelfmart.operators.joins import Lookup, join_all_matches
 from shelfmart.operators.numbering import number_rows
 from shelfmart.operators.regression_metrics import HELD_OUT_FOLD, regression_metrics
 from shelfmart.operators.sampling import TEST, TRAIN
@@ -133,7 +134,9 @@ def summarize_final_regressor(
     require_columns(sales, EXTRACT_FIELDS, "sales")
     cache.top_up(sales, volumes)
     numbers = cache.entries().select("title", "rating", "ratings_count", "pages")
-    extract = join_cache(with_legacy_books(sales, books), numbers)
+    # Books and volumes both go by the title, so they meet first and the sales are joined only once.
+    titles = join_cache(with_legacy_books(sales.select("title").distinct(), books), numbers)
+    extract = join_all_matches(sales, Lookup(materialize(titles, "titles"), ["title"]), row_id="id")
     extract = extract.withColumn("purchase_date", F.expr(written_date_sql("string(purchase_date)")))
     required = ["purchase_date", "quantity", "category", "book_age", task.target]
     useful = {"id", *required, "item_price", *numbers.columns} - {"title"}
