@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from shelfmart.concurrency import run_concurrently
 from shelfmart.errors import InputError, require_columns
-from shelfmart.models.regressors import Predictor, Regressor
+from shelfmart.models.regressors import Regressor
 from shelfmart.models.training_set import TrainingSet
 from shelfmart.operators.combine import stack
 from shelfmart.operators.regression_metrics import HELD_OUT_FOLD, compare_models, regression_metrics
@@ -40,10 +40,11 @@ class Task:
         require_columns(rows, columns, "training rows")
         return materialize(rows.select(*columns), "cases")
 
-    def fit(self, cases: DataFrame, regressors: Regressors) -> dict[str, Predictor]:
-        """Fit each of the regressors on all of the cases."""
-        training = TrainingSet(cases, self.features, self.target)
-        return {name: regressor.fit(training) for name, regressor in regressors.items()}
+    def training_set(self, cases: DataFrame, folds: int = 0) -> TrainingSet:
+        """All of the cases to learn from, of which each of ``folds`` folds can be left out."""
+        fold = fold_number(self.row_id, folds, self.seed)
+        members = [fold == number for number in range(1, folds + 1)]
+        return TrainingSet(cases, self.features, self.target, members)
 
 
 def predict_with_holdout(rows: DataFrame, task: Task, regressors: Regressors) -> DataFrame:
@@ -52,7 +53,7 @@ def predict_with_holdout(rows: DataFrame, task: Task, regressors: Regressors) ->
     The regressors share one split and learn from its training side only.
     """
     cases = split_rows(task.prepare(rows), task.row_id, seed=task.seed)
-    return _predictions(task, regressors, training_side(cases), cases)
+    return _predictions(task, regressors, task.training_set(training_side(cases)), cases)
 
 
 def as_scores(predictions: DataFrame, task: Task, regressors: Regressors) -> DataFrame:
@@ -70,7 +71,8 @@ def cross_validate(
     A fold that no row falls into has a null R squared and does not count in the mean.
     """
     regressors = {"validated": regressor}
-    runs = _fold_runs(task, regressors, task.prepare(rows), folds)
+    cases = task.prepare(rows)
+    runs = _fold_runs(task, regressors, task.training_set(cases, folds), cases, folds)
     scores = as_scores(stack(run_concurrently(rows.sparkSession, runs)), task, regressors)
     numbers = rows.sparkSession.range(1, folds + 1).selectExpr("int(id) AS fold")
     rated = numbers.join(regression_metrics(scores, ["fold"]), "fold", "left")
@@ -97,29 +99,29 @@ def validated_scores(
 ) -> DataFrame:
     """The scores of both sides of one split, and those of each fold of its training side."""
     cases = split_rows(task.prepare(rows), task.row_id, seed=task.seed)
-    training = training_side(cases)
+    training = task.training_set(training_side(cases), folds)
     runs = [
         partial(_predictions, task, regressors, training, cases),
-        *_fold_runs(task, regressors, training, folds),
+        *_fold_runs(task, regressors, training, training_side(cases), folds),
     ]
     return as_scores(stack(run_concurrently(rows.sparkSession, runs)), task, regressors)
 
 
 def _predictions(
-    task: Task, regressors: Regressors, training: DataFrame, cases: DataFrame
+    task: Task, regressors: Regressors, training: TrainingSet, cases: DataFrame
 ) -> DataFrame:
-    for name, predictor in task.fit(training, regressors).items():
-        cases = predictor.predict(cases, name)
+    for name, regressor in regressors.items():
+        cases = regressor.fit(training).predict(cases, name)
     return cases.drop(*task.features)
 
 
 def _fold_runs(
-    task: Task, regressors: Regressors, cases: DataFrame, folds: int
+    task: Task, regressors: Regressors, training: TrainingSet, cases: DataFrame, folds: int
 ) -> Iterator[Callable[[], DataFrame]]:
     """For each fold, an action that learns from the other folds and predicts this one."""
     folded = cases.withColumns(
         {"fold": fold_number(task.row_id, folds, task.seed), "data_split": F.lit(HELD_OUT_FOLD)}
     )
     for fold in range(1, folds + 1):
-        others, held_out = folded.where(F.col("fold") != fold), folded.where(F.col("fold") == fold)
+        others, held_out = training.without_fold(fold), folded.where(F.col("fold") == fold)
         yield partial(_predictions, task, regressors, others, held_out)
