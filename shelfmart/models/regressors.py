@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from dataclasses import dataclass
 from typing import Protocol
 
@@ -23,6 +24,10 @@ from shelfmart.models.trees import Ensemble
 from shelfmart.operators.sampling import SEED
 from shelfmart.operators.scaling import Scaler
 
+# While it fits, MLlib caches every row with a count for each tree. Forests take turns, so that the
+# folds of a study do not push each other's rows out of memory.
+_forest_turn = threading.Lock()
+
 
 class Predictor(Protocol):
     """A fitted regression model."""
@@ -125,7 +130,9 @@ class Forest:
             featureSubsetStrategy=str(float(self.feature_share)),
             seed=self.seed,
         )
-        return TreePredictor(training.scaler, learner.fit(training.examples))
+        examples = training.examples
+        with _forest_turn:
+            return TreePredictor(training.scaler, learner.fit(examples))
 
 
 @dataclass(frozen=True)
