@@ -46,7 +46,9 @@ BOOKKEEPING = tuple(name for name in STAGING.columns if name not in SALE_FIELDS)
 PREVIEW_ROWS = 3
 
 
-def extract_sales(sales: DataFrame, books: DataFrame, output: str) -> DataFrame:
+def extract_sales(
+    sales: DataFrame, books: DataFrame, output: str, compression: str | None = None
+) -> DataFrame:
     """Write the sales with the age and author of each matching legacy book, and return them.
 
     Without sales, a warning is logged and the data set at ``output`` is left as it is.
@@ -57,7 +59,7 @@ def extract_sales(sales: DataFrame, books: DataFrame, output: str) -> DataFrame:
         log.warning("there are no sales to extract; nothing is written to %s", output)
         return extract
     written = Observation()
-    write_csv(extract.observe(written, F.count("*").alias("rows")), output)
+    write_csv(extract.observe(written, F.count("*").alias("rows")), output, compression)
     log.info("extracted %d rows to %s", written.get["rows"], output)
     return read_csv(sales.sparkSession, output, dict(extract.dtypes))
 
@@ -108,6 +110,7 @@ def enrich_with_volumes(
     cache: VolumeCache,
     volumes: LookupService,
     null_tokens: Sequence[str] = (),
+    compression: str | None = None,
 ) -> DataFrame:
     """Write the sales with the five ``google_`` columns, and return them.
 
@@ -118,7 +121,7 @@ def enrich_with_volumes(
     require_columns(sales, ["title"], "sales")
     cache.top_up(sales, volumes)
     enriched = attach_volumes(sales.drop(ARRIVAL), cache.entries())
-    write_csv(enriched, output)
+    write_csv(enriched, output, compression)
     return read_csv(spark, output, dict(enriched.dtypes))
 
 
@@ -133,15 +136,26 @@ def report_coverage(enriched: DataFrame) -> DataFrame:
 
 
 def extract_enrich_and_check(
-    sales: DataFrame, books: DataFrame, output: str, cache: VolumeCache, volumes: LookupService
+    sales: DataFrame,
+    books: DataFrame,
+    output: str,
+    cache: VolumeCache,
+    volumes: LookupService,
+    compression: str | None = "gzip",
 ) -> DataFrame:
-    """Write ``<output>/extract``, enrich it into ``<output>/enriched`` and report on that."""
+    """Write ``<output>/extract``, enrich it into ``<output>/enriched`` and report on that.
+
+    Every sale repeats its book's description, which makes plain CSV many times as large as the
+    sales. Both data sets are therefore compressed, unless ``compression`` is None.
+    """
     spark = sales.sparkSession
     extract_location, enriched_location = f"{output}/extract", f"{output}/enriched"
-    extract = extract_sales(sales, books, extract_location)
+    extract = extract_sales(sales, books, extract_location, compression)
     if sales.isEmpty():
         return coverage(attach_volumes(extract, cache.entries()))
-    enrich_with_volumes(spark, [extract_location], enriched_location, cache, volumes)
+    enrich_with_volumes(
+        spark, [extract_location], enriched_location, cache, volumes, compression=compression
+    )
     return report_coverage(read_sales(spark, enriched_location, in_order=True))
 
 

@@ -27,15 +27,16 @@ _DIALECT = {
 _NO_NULL_TOKEN = "\0null\0"
 
 
-def write_csv(rows: DataFrame, location: str) -> None:
+def write_csv(rows: DataFrame, location: str, compression: str | None = None) -> None:
     """Overwrite the data set. Null is written as nothing and empty text as ``""``.
 
     Only an earlier data set is ever replaced, so a mistyped location cannot wipe out other files.
+    ``compression`` names a codec such as ``gzip``, which readers tell from the file names.
     """
     if _holds_something_else(rows.sparkSession, location):
         raise InputError(f"{location} exists and is not a CSV data set; choose another output")
     writer = rows.write.options(**_DIALECT, maxRecordsPerFile=RECORDS_PER_FILE)
-    writer.mode("overwrite").csv(location)
+    writer.mode("overwrite").csv(location, compression=compression)
 
 
 def source_apart_from(spark: SparkSession, inputs: Sequence[str], output: str) -> str:
